@@ -1,0 +1,39 @@
+"""Helpers around the Spark session. Library functions never create a session themselves."""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def build_session(master: str | None = None) -> SparkSession:
+    """The session of the command line. Sizing and storage are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("crosstally").config("spark.ui.enabled", "false")
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the duration of a block, those settings that the caller has not made."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Submit independent Spark actions at once, so that one's tail leaves no cores idle.
+
+    The actions keep the caller's job group and scheduler pool. Results come back in order, and the
+    first failure is raised once all actions have ended.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

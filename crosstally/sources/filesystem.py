@@ -1,0 +1,40 @@
+"""The few file operations that jobs need, on any store that Spark itself can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names an existing file rather than a folder."""
+    store, location = _locate(spark, path)
+    return store.exists(location) and store.getFileStatus(location).isFile()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    store, location = _locate(spark, folder)
+    if not store.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in store.listStatus(location))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file such as a report or a marker."""
+    store, location = _locate(spark, path)
+    stream = store.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that lasts until the application exits. It must not exist yet."""
+    store, location = _locate(spark, path)
+    if store.exists(location) or not store.mkdirs(location):
+        raise OSError(f"Cannot create a new folder at {path}")
+    store.deleteOnExit(location)

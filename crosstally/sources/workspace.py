@@ -1,0 +1,43 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crosstally.sources.filesystem import make_temporary_folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session, whose tasks all see the same disk, may fall back on a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="crosstally-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder inside the shared one, removed again when the application exits."""
+    folder = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    make_temporary_folder(spark, folder)
+    return folder
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute a table once, store it as Parquet and return a scan of it.
+
+    This cuts the lineage like a checkpoint, and later steps read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
