@@ -16,7 +16,7 @@ from crosstally.plans.modelling import sampling
 from crosstally.plans.modelling import structure
 from crosstally.plans.preparation import job as preparation_job
 from crosstally.plans.preparation import queries as preparation
-from crosstally.plans.preparation import validation
+from crosstally.plans.preparation import spelling, validation
 from crosstally.plans.profiling import estimates
 from crosstally.plans.profiling import queries as profiling
 from crosstally.plans.study import job as study_job
@@ -41,19 +41,23 @@ QUERIES: dict[str, Query] = {
         preparation.replace_values,
         preparation.complete_cases,
         validation.validate_responses,
+        spelling.suggest_spelling_fixes,
         preparation.impute_mode_by_group,
         interchange.read_raw_csv,
         interchange.check_export_columns,
         interchange.coded_csv_round_trip,
         interchange.infer_csv_schema,
         profiling.profile_responses,
+        profiling.profile_coded_table,
         profiling.describe_columns,
         profiling.distinct_values,
         profiling.collection_period,
         profiling.preview_responses,
         profiling.responses_by_day,
         profiling.missing_patterns,
+        profiling.breakoff_funnel,
         profiling.cleaning_impact,
+        profiling.disclosure_risk,
         estimates.approx_distinct_profile,
         estimates.approx_frequent_occupations,
         estimates.approx_submission_quantiles,
@@ -75,6 +79,7 @@ QUERIES: dict[str, Query] = {
         tabulation.weekday_crosstab,
         tabulation.pivot_observed_categories,
         tabulation.melt_answers,
+        tabulation.answer_revisions,
         tabulation.history_map_table,
         tabulation.chart_labels,
         tabulation.group_statistics,
@@ -84,10 +89,13 @@ QUERIES: dict[str, Query] = {
         tabulation.monthly_treatment_trend,
         inference.contingency_table,
         inference.chi_square_all_pairs,
+        inference.breakdown_tests,
         inference.gender_test_by_country,
         inference.interaction_scan,
         inference.answer_correlations,
+        inference.scale_reliability,
         inference.adjusted_odds_ratios,
+        inference.standardized_treatment_rates,
         inference.wave_comparison,
         inference.interaction_fit_by_country,
         deliveries.append_new_exports,
@@ -102,6 +110,7 @@ QUERIES: dict[str, Query] = {
         sampling.stratified_sample,
         sampling.bootstrap_history_gap,
         sampling.raking_weights,
+        sampling.weighted_answer_shares,
         structure.answer_segments,
         structure.latent_answer_classes,
         structure.treatment_odds_model,

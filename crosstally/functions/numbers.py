@@ -9,11 +9,6 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
-def percent_true(condition: Column) -> Column:
-    """Aggregate: the percentage of rows where a condition holds, of those where it is known."""
-    return percentage(F.count_if(condition), F.count(condition))
-
-
 def round_half_even(value: Column, scale: int) -> Column:
     """Round as NumPy does: scale the double, take the nearest even whole number, scale back.
 
@@ -44,4 +39,7 @@ def format_label(
 
 
 def _fixed_point(value: Column, decimals: int) -> Column:
+    # The JVM takes the smallest half, such as 0.0005 to three places, for an exact tie.
+    half = float(f"5e-{decimals + 1}")
+    value = F.when(F.abs(value) == half, F.signum(value) * round(half, decimals)).otherwise(value)
     return F.replace(F.format_number(value, decimals), F.lit(","), F.lit(""))

@@ -64,4 +64,5 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 def count_true(conditions: Sequence[Column]) -> Column:
     """How many of the conditions hold in a row. A null condition does not."""
-    return sum((F.when(holds, 1).otherwise(0) for holds in conditions), F.lit(0))
+    false = F.lit(False)
+    return sum((F.ifnull(holds, false).cast("int") for holds in conditions), F.lit(0))

@@ -39,3 +39,8 @@ def sql_literal(value: Scalar) -> str:
 def sql_list(values: Iterable[Scalar]) -> str:
     """Constants separated by commas, for ``IN (...)`` or ``array(...)``."""
     return ", ".join(map(sql_literal, values))
+
+
+def sql_array(expressions: Iterable[str]) -> str:
+    """An array of expressions that are SQL text already."""
+    return f"array({', '.join(expressions)})"

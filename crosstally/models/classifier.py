@@ -15,9 +15,12 @@ Features = Mapping[str, Column]
 
 _HASH_BUCKETS = 1 << 14
 
+# Predictions settle within this many passes; later ones only polish the rarest categories.
+_PASSES = 20
+
 
 def fit_classifier(
-    training: DataFrame, features: Features, label: Column, ridge: float = 10.0
+    training: DataFrame, features: Features, label: Column, ridge: float = 3.0
 ) -> PipelineModel:
     """Fit a logistic model with one coefficient per category, null being a category too.
 
@@ -35,7 +38,7 @@ def fit_classifier(
             probabilityCol="_chances",
             regParam=ridge / (training.count() + 2),
             standardization=False,
-            tol=1e-5,
+            maxIter=_PASSES,
         ),
     ]
     return Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.sql_text import sql_list, sql_literal, sql_name
 from crosstally.operators.lookups import keys_match, narrow_to_keys
+from crosstally.sources.workspace import materialize
 
 Dictionaries = Mapping[str, Collection[str]]
 
@@ -28,14 +29,30 @@ def count_copies(
     Text listed in ``missing`` counts as null and is returned as null.
     """
     packer = _RowPacker(df, dictionaries, missing)
-    return packer.aggregate(df, F.count(F.lit(1)).alias("copies"))
+    return packer.unpack(packer.group(df, "count(*) AS copies"))
+
+
+def store_copies(
+    df: DataFrame,
+    dictionaries: Dictionaries | None = None,
+    missing: Collection[str] = (),
+    **derived: Column,
+) -> DataFrame:
+    """:func:`count_copies`, computed now and stored still packed, for a job that reads it often.
+
+    ``derived`` columns are stored with it. They may use the columns that have no dictionary.
+    """
+    packer = _RowPacker(df, dictionaries, missing)
+    counted = packer.group(df, "count(*) AS copies").withColumns(derived)
+    return packer.unpack(materialize(counted, "distinct-rows"))
 
 
 def drop_duplicate_rows(
     df: DataFrame, dictionaries: Dictionaries | None = None, missing: Collection[str] = ()
 ) -> DataFrame:
     """One row of each set of equal rows."""
-    return _RowPacker(df, dictionaries, missing).aggregate(df)
+    packer = _RowPacker(df, dictionaries, missing)
+    return packer.unpack(packer.group(df))
 
 
 def first_sightings(
@@ -46,10 +63,10 @@ def first_sightings(
     ``dropDuplicates`` on a stream would send every copy of a row to the same task. An aggregation
     combines them first, and its state tells whether an earlier batch had the row.
     """
+    packer = _RowPacker(stream, dictionaries, missing)
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
-    sightings = _RowPacker(stream, dictionaries, missing).aggregate(stamped, is_new)
-    return sightings.where("_is_new").drop("_is_new")
+    sightings = packer.group(stamped, "min(_batch_time) = max(_batch_time) AS _is_new")
+    return packer.unpack(sightings.where("_is_new").drop("_is_new"))
 
 
 def duplicate_count(
@@ -65,8 +82,8 @@ def first_copies(
 ) -> DataFrame:
     """Of each set of rows equal apart from the ``order`` columns, the one that comes first."""
     packer = _RowPacker(df.drop(*order), dictionaries)
-    first = packer.aggregate(df, F.min(F.struct(*order)).alias("_first"))
-    return first.select("_first.*", *map(sql_name, packer.columns))
+    first = packer.group(df, f"min(struct({', '.join(map(sql_name, order))})) AS _first")
+    return packer.unpack(first).selectExpr("_first.*", *map(sql_name, packer.columns))
 
 
 def row_hash(columns: Sequence[str]) -> Column:
@@ -110,15 +127,26 @@ class _RowPacker:
                 offset += width
         self.plain_columns = [name for name in self.columns if name not in self.bits]
 
-    def aggregate(self, df: DataFrame, *aggregates: Column) -> DataFrame:
-        """Group equal rows in their packed form and unpack the result."""
-        keys = [*map(sql_name, self.plain_columns), "_unlisted", F.col("_slots").alias("_key")]
+    def group(self, df: DataFrame, *aggregates: str) -> DataFrame:
+        """Pack the rows and aggregate those that are equal."""
+        keys = [*map(sql_name, self.plain_columns), "_unlisted", "_slots AS _key"]
         # Returning the slots as an aggregate keeps later filters on answers above the shuffle.
         # Pushed below it, each of them would repeat the whole packing expression.
-        groups = self.pack(df).groupBy(*keys).agg(F.max("_slots").alias("_slots"), *aggregates)
-        return self.unpack(groups.drop("_key"))
+        results = ["max(_slots) AS _slots", *aggregates]
+        return self._pack(df).groupBy(*map(F.expr, keys)).agg(*map(F.expr, results)).drop("_key")
 
-    def pack(self, df: DataFrame) -> DataFrame:
+    def unpack(self, packed: DataFrame) -> DataFrame:
+        """Restore the original columns, followed by any that were added since packing."""
+        values = {name: sql_name(name) for name in self.columns}
+        for index, (name, (offset, mask)) in enumerate(self.bits.items()):
+            slot = f"INT(shiftright(_slots, {offset}) & {mask})"
+            listed = f"get(array({sql_list([None, None, *self.dictionaries[name]])}), {slot})"
+            values[name] = f"coalesce({listed}, get(_unlisted, {index})) AS {sql_name(name)}"
+        internal = {*self.columns, "_slots", "_unlisted"}
+        added = [sql_name(name) for name in packed.columns if name not in internal]
+        return packed.selectExpr(*values.values(), *added)
+
+    def _pack(self, df: DataFrame) -> DataFrame:
         """Replace the packed columns by ``_slots`` and ``_unlisted``."""
         slots = {name: f"_slot_{index}" for index, name in enumerate(self.bits)}
         shifted = [f"shiftleft(BIGINT({slots[name]}), {self.bits[name][0]})" for name in slots]
@@ -135,17 +163,6 @@ class _RowPacker:
             *others,
         )
 
-    def unpack(self, packed: DataFrame) -> DataFrame:
-        """Restore the original columns, followed by any that were added since packing."""
-        values = {name: sql_name(name) for name in self.columns}
-        for index, (name, (offset, mask)) in enumerate(self.bits.items()):
-            slot = f"INT(shiftright(_slots, {offset}) & {mask})"
-            listed = f"get(array({sql_list([None, None, *self.dictionaries[name]])}), {slot})"
-            values[name] = f"coalesce({listed}, get(_unlisted, {index})) AS {sql_name(name)}"
-        internal = {*self.columns, "_slots", "_unlisted"}
-        added = [sql_name(name) for name in packed.columns if name not in internal]
-        return packed.selectExpr(*values.values(), *added)
-
     def _slot(self, name: str) -> str:
         column = sql_name(name)
         listed = (

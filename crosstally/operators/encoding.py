@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.recoding import count_true, is_one_of, recode
@@ -58,16 +58,12 @@ def translate_by_table(
 
     Unlisted values become null. With ``count_as``, a column of that name counts them in each row.
     """
-    df, translations = _with_translations(df, table, columns)
-    changes = {name: F.expr(new) for name, new in translations.items()}
+    source, pairs = _old_and_new(df, table, columns)
+    changes = {name: new for name, (_, new) in pairs.items()}
     if count_as:
-        changes[count_as] = count_true(
-            [
-                F.expr(f"{sql_name(name)} IS NOT NULL AND {new} IS NULL")
-                for name, new in translations.items()
-            ]
-        )
-    return df.withColumns(changes).drop(*translations.values())
+        lost = [F.isnotnull(old) & F.isnull(new) for old, new in pairs.values()]
+        changes[count_as] = count_true(lost)
+    return _apply(source, df.columns, changes)
 
 
 def replace_by_table(
@@ -77,35 +73,36 @@ def replace_by_table(
 
     Unlisted values stay. With ``count_as``, a column of that name counts each row's changes.
     """
-    df, translations = _with_translations(df, table, columns)
-    changes = {
-        name: F.expr(f"coalesce({new}, {sql_name(name)})") for name, new in translations.items()
-    }
+    source, pairs = _old_and_new(df, table, columns)
+    changes = {name: F.coalesce(new, old) for name, (old, new) in pairs.items()}
     if count_as:
-        changes[count_as] = count_true(
-            [F.expr(f"{new} != {sql_name(name)}") for name, new in translations.items()]
-        )
-    return df.withColumns(changes).drop(*translations.values())
+        changes[count_as] = count_true([new != old for old, new in pairs.values()])
+    return _apply(source, df.columns, changes)
 
 
-def _with_translations(
+def _old_and_new(
     df: DataFrame, table: DataFrame, columns: Sequence[str]
-) -> tuple[DataFrame, dict[str, str]]:
-    """Add each column's new value beside it. Of several entries for a value, the lowest wins."""
-    entries = table.toDF("column_name", "old", "new").where(is_one_of("column_name", columns))
-    entries = entries.dropna().groupBy("column_name", "old").agg(F.min("new").alias("new"))
-    translations = {name: f"_new_{index}" for index, name in enumerate(columns)}
+) -> tuple[DataFrame, dict[str, tuple[Column, Column]]]:
+    """Each column's old and new value, and the table in which to evaluate them.
 
+    Of several entries for one value, the lowest wins.
+    """
+    entries = table.toDF("column_name", "old", "new").where(is_one_of("column_name", columns))
+    entries = entries.dropna()
     few = rows_if_few(entries, INLINE_ENTRIES)
-    if few is None:
-        for name, new in translations.items():
-            lookup = entries.where(F.col("column_name") == name).drop("column_name")
-            df = lookup_join(df, lookup.toDF(name, new), [name])
-        return df, translations
-
-    mappings: dict[str, dict] = {name: {} for name in columns}
-    for name, old, new in sorted(few):
-        mappings[name][old] = new
-    new_type = entries.schema["new"].dataType
-    added = {translations[name]: recode(name, mappings[name]).cast(new_type) for name in columns}
-    return df.withColumns(added), translations
+    pairs = {}
+    for index, name in enumerate(columns):
+        if few is None:
+            lookup = entries.where(F.col("column_name") == name).groupBy("old").agg(F.min("new"))
+            df = lookup_join(df, lookup.toDF(name, f"_new_{index}"), [name])
+            new = F.col(f"_new_{index}")
+        else:
+            mapping = {old: new for column, old, new in sorted(few, reverse=True) if column == name}
+            new = recode(name, mapping).cast(entries.schema["new"].dataType)
+        pairs[name] = F.expr(sql_name(name)), new
+    return df, pairs
+
+
+def _apply(source: DataFrame, kept: Sequence[str], changes: Mapping[str, Column]) -> DataFrame:
+    helpers = [name for name in source.columns if name not in kept]
+    return source.withColumns(dict(changes)).drop(*helpers)

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.recoding import count_true
 from crosstally.functions.sql_text import sql_name
 from crosstally.operators.cleaning import drop_null_keys
 from crosstally.operators.lookups import lookup_join
@@ -24,16 +23,15 @@ def impute_mode(df: DataFrame, columns: Sequence[str], count_as: str | None = No
     for name in columns:
         by_type[df.schema[name].dataType].append(name)
 
-    subqueries, modes = {}, {}
+    subqueries, filled, counts = {}, {}, []
     for index, names in enumerate(by_type.values()):
-        subqueries[f"_modes_{index}"] = column_modes(df, names).selectExpr("struct(*)").scalar()
-        modes.update({name: f"_modes_{index}.{sql_name(name)}" for name in names})
-
-    filled = {name: F.expr(f"coalesce({sql_name(name)}, {modes[name]})") for name in columns}
+        modes, nulls = f"_modes_{index}", " + ".join(f"INT({sql_name(n)} IS NULL)" for n in names)
+        fields = f"struct(*, {nulls} AS _unfillable)"
+        subqueries[modes] = column_modes(df, names).selectExpr(fields).scalar()
+        filled |= {n: F.expr(f"coalesce({sql_name(n)}, {modes}.{sql_name(n)})") for n in names}
+        counts.append(f"{nulls} - {modes}._unfillable")
     if count_as:
-        filled[count_as] = count_true(
-            [F.expr(f"{sql_name(name)} IS NULL AND {modes[name]} IS NOT NULL") for name in columns]
-        )
+        filled[count_as] = F.expr(" + ".join(counts))
     return df.withColumns(subqueries).withColumns(filled).drop(*subqueries)
 
 

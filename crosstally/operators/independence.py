@@ -82,7 +82,8 @@ def chi_square_test(
         .withColumn("dof", F.expr("coalesce((height - 1) * (width - 1), 0)"))
     )
     dof = F.col("dof")
-    chi2 = F.when(dof == 0, 0.0).when((dof == 1) & correction, F.col("yates")).otherwise(F.col("plain"))
+    two_by_two = F.col("yates" if correction else "plain")
+    chi2 = F.when(dof == 0, 0.0).when(dof == 1, two_by_two).otherwise(F.col("plain"))
     return sums.select(
         *by,
         "n",
@@ -152,15 +153,13 @@ def homogeneity_test(
         fourfold_counts(exposure, outcome, f"{sql_name(modifier)} = {sql_literal(level)}")
         for level in levels
     ]
-    tables = F.col("tables")
+    tables = F.col("tables").cast("array<struct<a: double, b: double, c: double, d: double>>")
+    no_empty_cell = F.forall(tables, lambda t: F.least(t.a, t.b, t.c, t.d) > 0)
     groups = (
         keep_on_scale(drop_null_keys(df, by), scales)
         .groupBy(*by)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.array(*counts).cast("array<struct<a:double,b:double,c:double,d:double>>").alias("tables"),
-        )
-        .withColumn("tables", F.expr("IF(forall(tables, t -> least(t.a, t.b, t.c, t.d) > 0), tables, NULL)"))
+        .agg(F.count(F.lit(1)).alias("n"), F.array(*counts).alias("tables"))
+        .withColumn("tables", F.when(no_empty_cell, tables))
         .withColumn("common_odds_ratio", _common_odds_ratio(tables))
     )
 

@@ -25,7 +25,8 @@ def sort_by_measure(df: DataFrame, measure: str, keys: Sequence[str]) -> DataFra
 
 def sort_by_category(df: DataFrame, key: str, order: Sequence[Scalar] = ()) -> DataFrame:
     """Sort rows by a declared list of categories; the unlisted follow in ascending order."""
-    return df.orderBy(position_in(key, order, len(order)).cast("bigint"), F.asc_nulls_last(key))
+    declared = [position_in(key, order).asc_nulls_last()] if order else []
+    return df.orderBy(*declared, F.asc_nulls_last(key))
 
 
 def reindex_rows(summary: DataFrame, key: str, domain: Sequence[Scalar]) -> DataFrame:

@@ -20,6 +20,11 @@ PAIR = ("question_a", "question_b")
 Codes = Mapping[str, Sequence[int]]
 
 
+def all_codes(codes: Codes) -> list[int]:
+    """Every code that is on any of the scales."""
+    return sorted({code for scale in codes.values() for code in scale})
+
+
 def pair_counts(df: DataFrame, codes: Codes, sums: Mapping[str, Column] | None = None) -> DataFrame:
     """``n`` for each pair of questions and each ``code_a`` and ``code_b`` given together.
 
@@ -51,8 +56,7 @@ def pair_counts(df: DataFrame, codes: Codes, sums: Mapping[str, Column] | None =
 
 def pair_chi_squares(df: DataFrame, codes: Codes) -> DataFrame:
     """The test of independence for every pair of questions, even one never answered together."""
-    categories = sorted({code for scale in codes.values() for code in scale})
-    tests = chi_square_test(pair_counts(df, codes), "code_a", "code_b", categories, PAIR, "n")
+    tests = chi_square_test(pair_counts(df, codes), "code_a", "code_b", all_codes(codes), PAIR, "n")
     return _for_every_pair(tests, codes).fillna({"n": 0, "dof": 0, "chi2": 0.0, "p_value": 1.0})
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.numbers import percentage
-from crosstally.functions.recoding import count_true, names_where, value_at
-from crosstally.functions.sql_text import sql_literal, sql_name
+from crosstally.functions.recoding import count_true, names_where, position_in, value_at
+from crosstally.functions.sql_text import sql_array, sql_literal, sql_name
 from crosstally.operators.ordering import reindex_rows
 
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
@@ -67,14 +67,10 @@ def distinct_values(
     df: DataFrame, columns: Sequence[str], scales: Mapping[str, Collection[str]]
 ) -> DataFrame:
     """:func:`value_counts` with ``on_scale``, which is null where there is no scale or value."""
-    answers = [
-        f"{sql_literal(name)}, array({', '.join(map(sql_literal, scale))})"
-        for name, scale in scales.items()
-    ]
-    scale = f"try_element_at(CAST(map({', '.join(answers)}) AS MAP<STRING, ARRAY<STRING>>), column_name)"
-    return value_counts(df, columns).withColumn(
-        "on_scale", F.expr(f"array_contains({scale}, STRING(category))")
-    )
+    answers = sql_array(sql_array(map(sql_literal, scale)) for scale in scales.values())
+    scale = F.get(F.expr(answers), position_in("column_name", list(scales)))
+    counts = value_counts(df, columns)
+    return counts.withColumn("on_scale", F.array_contains(scale, F.col("category")))
 
 
 def commonest(value: str, count: str) -> Column:
@@ -88,7 +84,8 @@ def commonest(value: str, count: str) -> Column:
 
 def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row holding each column's commonest value; null for a column without values."""
-    modes = value_counts(df, columns).groupBy("column_name").agg(commonest("category", "n").alias("mode"))
+    counts = value_counts(df, columns)
+    modes = counts.groupBy("column_name").agg(commonest("category", "n").alias("mode"))
     return modes.selectExpr(
         *(
             f"max(IF(column_name = {sql_literal(name)}, mode, NULL)) AS {sql_name(name)}"
@@ -120,7 +117,8 @@ def time_range(df: DataFrame, column: str, time: Column | None = None) -> DataFr
     For a text column, ``time`` is the expression that parses it.
     """
     value = F.col(sql_name(column))
-    times = df.select(value.isNull().alias("missing"), (value if time is None else time).alias("at"))
+    time = value if time is None else time
+    times = df.select(value.isNull().alias("missing"), time.alias("at"))
     return times.selectExpr(
         f"min(at) AS {sql_name(f'first_{column}')}",
         f"max(at) AS {sql_name(f'last_{column}')}",
@@ -147,6 +145,27 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     )
 
 
+def breakoff_funnel(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For columns in the order of the form: how many rows reach, skip and end with each.
+
+    A row reaches a column if it fills that one or a later one.
+    """
+    names = list(map(sql_name, columns))
+    filled = [f"WHEN {name} IS NOT NULL THEN {place}" for place, name in enumerate(names, start=1)]
+    steps = [
+        f"struct({place} AS ordinal, {sql_literal(column)} AS question, "
+        f"count_if(_last >= {place}) AS reached, "
+        f"count_if(_last > {place} AND {name} IS NULL) AS skipped, "
+        f"count_if(_last = {place}) AS ended)"
+        for place, (column, name) in enumerate(zip(columns, names), start=1)
+    ]
+    return (
+        df.selectExpr(*names, f"CASE {' '.join(reversed(filled))} END AS _last")
+        .selectExpr(f"{sql_array(steps)} AS steps")
+        .select(F.inline("steps"))
+    )
+
+
 def infer_kinds(text: DataFrame) -> DataFrame:
     """One row per text column: the narrowest ``kind`` that fits all its values, and their number.
 

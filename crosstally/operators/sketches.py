@@ -52,11 +52,12 @@ def approx_frequent_values(df: DataFrame, column: str, min_share: float) -> Data
         .select(F.col(column).alias("item"), _merge_group())
         .groupBy("_merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
+        # With a constant key, an empty table yields no row instead of a merge of no sketches.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n"))
     )
     return (
-        merged.where("n > 0")
-        .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {tracked}))")
+        merged.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {tracked}))")
         .where(F.col("count") >= F.col("n") * (min_share - error))
         .select(F.col("item").alias(column), F.col("count").alias("estimated_count"))
     )

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.numbers import percentage
-from crosstally.functions.sql_text import sql_literal, sql_name
+from crosstally.functions.recoding import value_at
+from crosstally.functions.sql_text import sql_array, sql_literal, sql_name
 from crosstally.functions.statistics import Z_95, code_moments, standard_error
-from crosstally.operators.cleaning import drop_null_keys
+from crosstally.operators.cleaning import drop_null_keys, keep_on_scale
+from crosstally.operators.lookups import lookup_join
+from crosstally.sources.workspace import materialize
 
 STATISTICS: dict[str, Callable[[Column | str], Column]] = {
     "n": F.count,
@@ -112,25 +115,90 @@ def aggregate_each(
 
 
 def code_shares(
-    df: DataFrame, codes: Mapping[str, Sequence[int]], keys: Sequence[str] = ()
+    df: DataFrame,
+    codes: Mapping[str, Sequence[int]],
+    keys: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group, ``question`` and ``code`` on its scale, even one that nobody gave.
 
     ``n`` counts the code, ``base_n`` all valid codes of the question, and ``pct`` relates the two.
-    A group needs one counter per code, so the whole questionnaire is tallied in one aggregation.
+    With ``weight``, that column says how many rows each row stands for. A group needs one counter
+    per code, so the whole questionnaire is tallied in one aggregation.
     """
-    cells = []
-    for question, scale in codes.items():
-        counts = {code: f"count_if({sql_name(question)} = {code:d})" for code in scale}
-        cells += [
-            f"struct({sql_literal(question)} AS question, {code:d} AS code, {count} AS n, "
-            f"{' + '.join(counts.values())} AS base_n)"
-            for code, count in counts.items()
-        ]
+    each = sql_name(weight) if weight else "1"
+    counters = [
+        sql_array(f"sum(IF({sql_name(question)} = {code:d}, {each}, 0))" for code in scale)
+        for question, scale in codes.items()
+    ]
+    scales = sql_array(sql_array(map(sql_literal, scale)) for scale in codes.values())
+    base = (f"coalesce(get(_counts, {index}), 0)" for index in range(max(map(len, codes.values()))))
     return (
         drop_null_keys(df, keys)
         .groupBy(*keys)
-        .agg(F.expr(f"array({', '.join(cells)}) AS _cells"))
-        .select(*keys, F.inline("_cells"))
+        .agg(F.expr(f"{sql_array(counters)} AS _counters"))
+        .select(*keys, F.posexplode("_counters").alias("_question", "_counts"))
+        .withColumn("base_n", F.expr(" + ".join(base)))
+        .selectExpr("*", "posexplode(_counts) AS (_level, _count)")
+        .select(
+            *keys,
+            value_at(F.col("_question"), list(codes)).alias("question"),
+            F.expr(f"{scales}[_question][_level] AS code"),
+            F.expr("coalesce(_count, 0) AS n"),
+            "base_n",
+        )
         .withColumn("pct", percentage("n", "base_n"))
     )
+
+
+def standardized_rates(df: DataFrame, key: str, outcome: str, strata: Sequence[str]) -> DataFrame:
+    """Compare groups on a 0/1 outcome as if they all had the same mix of strata.
+
+    ``expected`` is the number of cases that a group would have at the overall rates of its strata,
+    and ``ratio`` is ``observed`` over that. An unknown stratum value is a value like any other.
+    """
+    cells = materialize(
+        keep_on_scale(drop_null_keys(df, [key]), {outcome: (0, 1)})
+        .groupBy(key, *strata)
+        .agg(F.count(outcome).alias("n"), F.sum(outcome).alias("observed")),
+        "strata",
+    )
+    rates = cells.groupBy(*strata).agg(F.expr("sum(observed) / sum(n) AS rate"))
+    return (
+        lookup_join(cells, rates, strata, "inner")
+        .groupBy(key)
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("observed").alias("observed"),
+            F.sum(F.col("n") * F.col("rate")).alias("expected"),
+        )
+        .withColumn("ratio", F.try_divide("observed", "expected"))
+    )
+
+
+def item_reliability(df: DataFrame, codes: Mapping[str, Sequence[int]]) -> DataFrame:
+    """Whether questions add up to one scale (Cronbach, 1951), from the rows that answer them all.
+
+    Each ``question`` gets its correlation with the sum of the others, the alpha of the scale
+    without it, and the ``alpha`` of the whole scale.
+    """
+    items = list(map(sql_name, codes))
+
+    def alpha(members: Sequence[str]) -> Column:
+        parts = " + ".join(f"var_samp({item})" for item in members)
+        shared = f"1 - try_divide({parts}, var_samp({' + '.join(members)}))"
+        return F.expr(f"try_divide({len(members)} * ({shared}), {len(members) - 1})")
+
+    def figures(question: str) -> list[Column]:
+        item = sql_name(question)
+        others = [other for other in items if other != item]
+        rest = " + ".join(others)
+        spread = f"stddev_samp({item}) * stddev_samp({rest})"
+        return [
+            F.count(F.lit(1)).alias("n"),
+            F.expr(f"try_divide(covar_samp({item}, {rest}), {spread}) AS rest_correlation"),
+            alpha(others).alias("alpha_without"),
+            alpha(items).alias("alpha"),
+        ]
+
+    return aggregate_each(keep_on_scale(df, codes), [], list(codes), figures, "question")

@@ -4,7 +4,9 @@ WITH counts AS (
 cells AS (
     SELECT *, row_total * column_total / total AS expected, abs(coalesce(n, 0) - expected) AS gap
     FROM (SELECT question_a, question_b, sum(n) AS total FROM counts GROUP BY ALL)
-    NATURAL JOIN (SELECT question_a, question_b, code_a, sum(n) AS row_total FROM counts GROUP BY ALL)
+    NATURAL JOIN (
+        SELECT question_a, question_b, code_a, sum(n) AS row_total FROM counts GROUP BY ALL
+    )
     NATURAL JOIN (
         SELECT question_a, question_b, code_b, sum(n) AS column_total FROM counts GROUP BY ALL
     )

@@ -4,7 +4,8 @@ WITH tests AS (
            avg(treatment) FILTER (gender = 1) AS male_mean, avg(treatment) AS rate,
            greatest(abs(sum(gender * treatment) - male_n * rate) - 0.5, 0) AS gap,
            CASE WHEN female_n * male_n * rate * (1 - rate) = 0 THEN 0
-                ELSE gap * gap * (1 / female_n + 1 / male_n) * (1 / rate + 1 / (1 - rate)) END AS chi2,
+                ELSE gap * gap * (1 / female_n + 1 / male_n) * (1 / rate + 1 / (1 - rate))
+           END AS chi2,
            sqrt(chi2 / 2) AS root, 0.01 / (root + 4) AS step
     FROM coded_responses WHERE country IS NOT NULL AND gender IN (0, 1) AND treatment IN (0, 1)
     GROUP BY country

@@ -10,13 +10,24 @@ from crosstally.functions.statistics import (
     yates_chi_square,
 )
 from crosstally.operators import independence
-from crosstally.operators.cleaning import drop_null_keys, keep_on_scale
+from crosstally.operators.cleaning import drop_null_keys, keep_on_scale, null_off_scale
 from crosstally.operators.encoding import replace_values
 from crosstally.operators.ordering import highest_first
-from crosstally.operators.pairs import PAIR, pair_chi_squares, pair_correlations, pair_counts
-from crosstally.operators.summaries import code_shares, mean_interval
+from crosstally.operators.pairs import (
+    PAIR,
+    all_codes,
+    pair_chi_squares,
+    pair_correlations,
+    pair_counts,
+)
+from crosstally.operators.summaries import (
+    code_shares,
+    item_reliability,
+    mean_interval,
+    standardized_rates,
+)
 from crosstally.plans.preparation.stages import preprocess
-from crosstally.questionnaire import CODES, QUESTIONS, SCALES, codes_of
+from crosstally.questionnaire import CODES, QUESTIONS, SCALES, SYMPTOMS, codes_of
 from crosstally.sources.tables import read_table
 
 # The two-valued questions whose link with treatment may be confounded by country and occupation.
@@ -35,6 +46,29 @@ def chi_square_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_chi_squares(_coded(spark, data_dir), CODES)
 
 
+def breakdown_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each question's answers differ by country, season and weekday, and how strongly.
+
+    Occupation is left out, as its tail of rare write-ins is too sparse for this test.
+    """
+    stacked = _coded(spark, data_dir).unpivot(
+        list(QUESTIONS), ["country", "season", "day_name"], "breakdown", "group_label"
+    )
+    cells = code_shares(stacked, CODES, ["breakdown", "group_label"]).where("n > 0")
+    return independence.chi_square_test(
+        cells, "group_label", "code", all_codes(CODES), by=["breakdown", "question"], weight="n"
+    )
+
+
+def scale_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the symptom questions are consistent enough to be summed into one score.
+
+    Time indoors is left out, since its codes are not in order of severity.
+    """
+    items = codes_of(*(question for question in SYMPTOMS if question != "days_indoors"))
+    return item_reliability(_coded(spark, data_dir), items)
+
+
 def answer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear and rank correlations between all questions.
 
@@ -90,6 +124,12 @@ def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def standardized_treatment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's treatment count against what its mix of respondents would predict."""
+    valid = null_off_scale(_coded(spark, data_dir), codes_of(*EXPOSURES))
+    return standardized_rates(valid, "country", "treatment", strata=EXPOSURES)
+
+
 def interaction_fit_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, whether the link of family history with treatment depends on work interest."""
     return independence.homogeneity_test(

@@ -12,8 +12,8 @@ from crosstally.operators.cleaning import keep_on_scale, null_off_scale
 from crosstally.operators.lookups import lookup_join
 from crosstally.operators.ordering import highest_first
 from crosstally.operators.profiling import column_modes
-from crosstally.plans.preparation.stages import IMPUTED_QUESTION, distinct_responses, said_yes
-from crosstally.questionnaire import CODES, QUESTIONS, SCALES, codes_of
+from crosstally.plans.preparation.stages import IMPUTED_QUESTION, deduplicate_once, said_yes
+from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS, SCALES, codes_of
 from crosstally.sources.outputs import save_model, save_report, save_table
 from crosstally.sources.tables import read_table, use_all_cores
 from crosstally.sources.workspace import materialize, scratch_folder
@@ -68,22 +68,20 @@ def impute_self_employed_model(
     """
     output_dir = output_dir or scratch_folder(spark, "self-employment-model")
     label, gap = said_yes(IMPUTED_QUESTION), F.isnull(IMPUTED_QUESTION)
-    held_out = label.isNotNull() & is_held_out(readable_time("submitted"))
-    responses = materialize(
-        distinct_responses(spark, data_dir).withColumn("held_out", held_out), "distinct-responses"
-    )
+    raw = read_table(spark, data_dir, "responses")
+    responses = deduplicate_once(raw, held_out=is_held_out(readable_time("submitted")))
     training = responses.where(label.isNotNull()).where("NOT held_out")
     features = {name: only(name, SCALES[name]) for name in QUESTIONS if name != IMPUTED_QUESTION}
     features |= {name: F.col(name) for name in _CONTEXT}
     model = fit_classifier(training, features, label)
 
-    wanted = responses.where(gap | F.col("held_out")).drop("held_out")
+    wanted = responses.where(gap | label.isNotNull() & F.col("held_out")).select(*RAW_COLUMNS)
     predicted = F.when(F.col("probability") > 0.5, "Yes").otherwise("No")
     scored = save_table(
         with_probability(model, wanted, features).withColumn("predicted", predicted),
         f"{output_dir}/predictions",
     )
-    given = responses.where(~gap).drop("held_out").withColumn("imputed", F.lit(False))
+    given = responses.where(~gap).selectExpr(*RAW_COLUMNS, "false AS imputed")
     filled = scored.where(gap).withColumns({IMPUTED_QUESTION: predicted, "imputed": F.lit(True)})
     save_table(given.union(filled.select(*given.columns)), f"{output_dir}/filled_responses")
 

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from crosstally.models.raking import rake
 from crosstally.operators import sampling
 from crosstally.operators.cleaning import drop_null_keys
+from crosstally.operators.encoding import encode_ordinal
 from crosstally.operators.independence import fourfold_counts
-from crosstally.plans.preparation.stages import distinct_responses, said_yes
+from crosstally.operators.summaries import code_shares
+from crosstally.plans.preparation.stages import deduplicate_once, said_yes
+from crosstally.questionnaire import CODES, SCALES
 from crosstally.sources.outputs import save_report, save_table
 from crosstally.sources.tables import read_table
-from crosstally.sources.workspace import materialize, scratch_folder
+from crosstally.sources.workspace import scratch_folder
 
 # The columns that are weighted to the census, in the order in which a sweep adjusts them.
 WEIGHTED_BY = ("country", "gender", "self_employed")
@@ -52,19 +55,19 @@ def bootstrap_history_gap(spark: SparkSession, data_dir: str, seed: int = 0) ->
     )
 
 
-def weight_responses(distinct: DataFrame, margins: DataFrame, output_dir: str) -> DataFrame:
-    """Rake responses to the census, save them with their ``weight``, and report on the fit."""
-    raking = rake(materialize(distinct, "distinct-responses"), margins, WEIGHTED_BY)
+def weight_responses(raw: DataFrame, margins: DataFrame, output_dir: str) -> DataFrame:
+    """Rake the different responses to the census, save each with its ``weight``, and report."""
+    raking = rake(deduplicate_once(raw).drop("copies"), margins, WEIGHTED_BY)
     weighted = save_table(raking.weighted, f"{output_dir}/weighted_responses")
     figures = {"sweeps": raking.sweeps, "converged": raking.converged}
-    save_report(distinct.sparkSession, f"{output_dir}/raking.json", figures)
+    save_report(raw.sparkSession, f"{output_dir}/raking.json", figures)
     return weighted
 
 
 def raking_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The census weight of each country, gender and self-employment, with weighted treatment."""
     weighted = weight_responses(
-        distinct_responses(spark, data_dir),
+        read_table(spark, data_dir, "responses"),
         read_table(spark, data_dir, "population_margins"),
         output_dir or scratch_folder(spark, "raking"),
     )
@@ -73,3 +76,13 @@ def raking_weights(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.max("weight").alias("weight"),
         (F.max("weight") * F.count_if(said_yes("treatment"))).alias("weighted_treated"),
     )
+
+
+def weighted_answer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer's share before and after weighting to the census, among the rows it covers."""
+    distinct = deduplicate_once(read_table(spark, data_dir, "responses"))
+    raking = rake(distinct, read_table(spark, data_dir, "population_margins"), WEIGHTED_BY)
+    coded, keys = encode_ordinal(raking.weighted, SCALES), ["question", "code"]
+    sample = code_shares(coded, CODES).select(*keys, "n", "pct")
+    population = code_shares(coded, CODES, weight="weight").selectExpr(*keys, "pct AS weighted_pct")
+    return sample.join(population, keys)

@@ -12,7 +12,7 @@ from crosstally.questionnaire import RAW_COLUMNS
 from crosstally.session import run_together
 from crosstally.sources.csv_files import write_csv
 from crosstally.sources.outputs import save_report
-from crosstally.sources.workspace import materialize, scratch_folder
+from crosstally.sources.workspace import scratch_folder
 
 ENCODED_FOLDER = "encoded"
 CLEANING_REPORT = "cleaning_report.json"
@@ -23,13 +23,11 @@ def preprocess_export(
 ) -> DataFrame:
     """Clean and encode a headed CSV export, save it as CSV, and return the encoded table.
 
-    The export is parsed and shuffled once. Its different rows are stored as Parquet, from which the
-    report, the saved CSV and any later analysis read only the columns they need.
+    The export is parsed and shuffled once. The report, the saved CSV and any later analysis all
+    read a compact stored copy of its different rows.
     """
-    counted = stages.deduplicate_counting(read_export(spark, export_path))
-    distinct = materialize(
-        counted.withColumn("time", stages.submission_time(time_format)), "distinct-responses"
-    )
+    raw = read_export(spark, export_path)
+    distinct = stages.deduplicate_once(raw, time=stages.submission_time(time_format))
     imputed = stages.impute(distinct)
     coded = stages.encode(imputed, F.col("time"))
     _, figures = run_together(

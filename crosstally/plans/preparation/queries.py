@@ -13,11 +13,11 @@ from crosstally.operators.encoding import replace_by_table, translate_by_table
 from crosstally.plans.preparation.stages import (
     IMPUTED_QUESTION,
     deduplicate_counting,
+    deduplicate_once,
     distinct_responses,
 )
 from crosstally.questionnaire import CODES, MISSING_MARKERS, QUESTIONS, RAW_COLUMNS
 from crosstally.sources.tables import read_table
-from crosstally.sources.workspace import materialize
 
 _GROUPING_KEYS = ("country", "occupation")
 
@@ -35,7 +35,7 @@ def impute_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Self-employment filled from people of the same country and occupation, or else everyone."""
-    distinct = materialize(distinct_responses(spark, data_dir), "distinct-responses")
+    distinct = deduplicate_once(read_table(spark, data_dir, "responses")).drop("copies")
     return imputation.impute_mode_by_group(distinct, IMPUTED_QUESTION, _GROUPING_KEYS)
 
 

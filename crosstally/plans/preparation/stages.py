@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from crosstally.functions.dates import day_name, month_of, parse_timestamp, readable_time, season
 from crosstally.functions.recoding import recode
 from crosstally.operators.cleaning import select_columns
-from crosstally.operators.duplicates import count_copies, drop_duplicate_rows
+from crosstally.operators.duplicates import count_copies, drop_duplicate_rows, store_copies
 from crosstally.operators.encoding import encode_ordinal
 from crosstally.operators.imputation import impute_mode
 from crosstally.questionnaire import CODED_COLUMNS, MISSING_MARKERS, RAW_COLUMNS, SCALES
@@ -29,6 +29,11 @@ def deduplicate_counting(raw: DataFrame) -> DataFrame:
     return count_copies(select_columns(raw, RAW_COLUMNS), SCALES, MISSING_MARKERS)
 
 
+def deduplicate_once(raw: DataFrame, **derived: Column) -> DataFrame:
+    """:func:`deduplicate_counting`, stored for a job that reads it several times."""
+    return store_copies(select_columns(raw, RAW_COLUMNS), SCALES, MISSING_MARKERS, **derived)
+
+
 def impute(distinct: DataFrame) -> DataFrame:
     """Fill the gaps in self-employment with its commonest answer."""
     return impute_mode(distinct, [IMPUTED_QUESTION])

@@ -10,7 +10,7 @@ from crosstally.operators.lookups import lookup_join
 from crosstally.operators.profiling import row_count
 from crosstally.questionnaire import MISSING_MARKERS, RAW_COLUMNS, SCALES
 from crosstally.sources.outputs import save_report, save_table
-from crosstally.sources.tables import read_table
+from crosstally.sources.tables import read_table, use_all_cores
 from crosstally.sources.workspace import scratch_folder
 
 
@@ -39,7 +39,7 @@ def quarantine_faulty(raw: DataFrame, countries: DataFrame, output_dir: str) ->
     One pass writes both folders. The job fails unless they add up to the input.
     """
     verdict = F.when(F.col("fault_count") > 0, "quarantined").otherwise("accepted")
-    judged = find_faults(raw, countries).withColumn("verdict", verdict)
+    judged = find_faults(use_all_cores(raw), countries).withColumn("verdict", verdict)
     written = save_table(judged, f"{output_dir}/responses", "verdict")
 
     sizes = {"accepted": 0, "quarantined": 0} | dict(written.groupBy("verdict").count().collect())

@@ -1,4 +1,4 @@
-"""Exact profiles of the current wave. Repeated responses count once unless said otherwise."""
+"""Exact profiles. Unless said otherwise, they describe the current wave without its repeats."""
 
 from functools import reduce
 
@@ -13,14 +13,14 @@ from crosstally.operators.ordering import preview
 from crosstally.plans.interchange.files import export_responses, read_export
 from crosstally.plans.preparation import stages
 from crosstally.plans.preparation.stages import distinct_responses, said_yes
-from crosstally.questionnaire import RAW_COLUMNS, SCALES
+from crosstally.questionnaire import QUESTIONS, RAW_COLUMNS, SCALES
 from crosstally.sources.tables import read_table
 from crosstally.sources.workspace import materialize
 
 
 def profile_stages(raw: DataFrame) -> DataFrame:
     """Rows, surplus copies and each column's gaps at the stages raw, distinct and imputed."""
-    counted = materialize(stages.deduplicate_counting(raw), "distinct-responses")
+    counted = stages.deduplicate_once(raw)
     distinct = counted.drop("copies")
     imputed = stages.impute(distinct)
     profiles = {
@@ -66,6 +66,11 @@ def profile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_stages(read_export(spark, export_responses(spark, data_dir)))
 
 
+def profile_coded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place, type and gaps of each column of the encoded table, repeats included."""
+    return profiling.schema_profile(read_table(spark, data_dir, "coded_responses"))
+
+
 def preview_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earliest responses, whatever order they are stored in."""
     return earliest_responses(read_table(spark, data_dir, "responses"))
@@ -93,6 +98,30 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_patterns(distinct_responses(spark, data_dir))
 
 
+def breakoff_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which question respondents give up, and which ones they skip and then go on."""
+    return profiling.breakoff_funnel(distinct_responses(spark, data_dir), QUESTIONS)
+
+
+def disclosure_risk(spark: SparkSession, data_dir: str, smallest_cell: int = 5) -> DataFrame:
+    """Per country, the respondents whom gender and occupation would nearly single out.
+
+    A respondent is exposed if fewer than ``smallest_cell`` people share all three, and unique if
+    nobody does. Check this before publishing health answers by occupation.
+    """
+    cells = distinct_responses(spark, data_dir).groupBy("country", "gender", "occupation").count()
+    size = F.col("count")
+    return (
+        cells.groupBy("country")
+        .agg(
+            F.sum(size).alias("n"),
+            F.count_if(size == 1).alias("unique_count"),
+            F.sum(F.when(size < smallest_cell, size).otherwise(0)).alias("exposed_count"),
+        )
+        .withColumn("exposed_pct", percentage("exposed_count", "n"))
+    )
+
+
 def responses_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of responses on every day of the collection period, quiet days included."""
     date = readable_time("submitted").cast("date").alias("submitted_date")

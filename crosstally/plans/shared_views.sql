@@ -82,7 +82,8 @@ encoded_forms AS (
     FROM (
         SELECT 'export' AS origin, * FROM distinct_rows
         UNION ALL
-        SELECT DISTINCT 'feed', * EXCLUDE (message_id, response_id, revision, received_at, withdrawn)
+        SELECT DISTINCT 'feed',
+               * EXCLUDE (message_id, response_id, revision, received_at, withdrawn)
         FROM messages WHERE NOT withdrawn
     ) LEFT JOIN readable_times USING (submitted)
 ),
@@ -109,13 +110,14 @@ code_pairs AS (
 -- The fields of each export line, or null if the pieces that look like fields do not cover it.
 export_fields AS (
     SELECT file_id, line_no, line_no > 1 AND line_text <> '' AS is_data,
-           CASE WHEN array_to_string(pieces, '') = line THEN
+           CASE WHEN array_to_string(pieces, '') = nullif(line, ',') THEN
                [CASE WHEN piece[1] = '"' THEN replace(piece[2:-3], '""', '"') ELSE piece[:-2] END
                 FOR piece IN pieces]
            END AS fields
     FROM (
         SELECT *,
-               if(line_no = 1 AND line_text[1] = chr(65279), line_text[2:], line_text) || ',' AS line,
+               if(line_no = 1 AND line_text[1] = chr(65279), line_text[2:], line_text) || ','
+                   AS line,
                regexp_extract_all(line, '("([^"]|"")*"|[^",][^,]*)?,') AS pieces
         FROM export_lines
     )
@@ -127,10 +129,11 @@ header_names AS (
             'Social_Weakness', 'mental_health_interview', 'care_options'] AS expected
 ),
 export_headers AS (
-    SELECT *, list_bool_and([len([f FOR f IN header IF f = name]) = 1 FOR name IN expected]) AS usable
+    SELECT *,
+           list_bool_and([len([f FOR f IN header IF f = name]) = 1 FOR name IN expected]) AS usable
     FROM (
         SELECT file_id, (FROM header_names) AS expected,
-               coalesce(any_value(fields) FILTER (line_no = 1 AND fields <> ['']), []) AS header
+               coalesce(any_value(fields) FILTER (line_no = 1), []) AS header
         FROM export_fields GROUP BY file_id
     )
 ),

@@ -14,7 +14,12 @@ from crosstally.functions.recoding import interaction_label, recode
 from crosstally.functions.statistics import chi_square_tail, yates_chi_square
 from crosstally.operators.cleaning import null_off_scale, require_columns
 from crosstally.operators.encoding import relabel_groups
-from crosstally.operators.ordering import highest_first, reindex_rows
+from crosstally.operators.ordering import (
+    highest_first,
+    reindex_rows,
+    sort_by_category,
+    sort_by_measure,
+)
 from crosstally.operators.reshaping import melt, pivot_counts, row_total, share_table
 from crosstally.operators.summaries import (
     group_means,
@@ -23,7 +28,7 @@ from crosstally.operators.summaries import (
     mean_interval,
     sem_by_group_count,
 )
-from crosstally.questionnaire import ANSWERS, OUTCOMES, answer_columns, codes_of
+from crosstally.questionnaire import ANSWERS, OUTCOMES, SCALES, answer_columns, codes_of
 
 # The chart labels of the codes of two questions.
 INTEREST_LABELS = {1: "No Interest", 2: "Maybe Interest", 3: "Interest"}
@@ -55,9 +60,10 @@ def treatment_by_interest_and_history(coded: DataFrame) -> DataFrame:
     )
     labelled = null_off_scale(coded, codes_of("treatment")).withColumn("interaction", interaction)
     six_groups = Window.orderBy(*highest_first("mean", ["interaction"]))
-    return mean_interval(group_sem(labelled, ["interaction"], "treatment")).select(
+    rates = mean_interval(group_sem(labelled, ["interaction"], "treatment")).select(
         F.row_number().over(six_groups).alias("place"), "interaction", "mean", "sem", "margin"
     )
+    return sort_by_measure(rates, "mean", ["interaction"])
 
 
 def outcomes_by_family_history(coded: DataFrame) -> DataFrame:
@@ -97,9 +103,10 @@ def outcomes_by_days_indoors(coded: DataFrame) -> DataFrame:
     stats = group_stats(valid, ["days_indoors"], OUTCOMES, ["mean", "std", "sem"])
     bands = relabel_groups(stats, "days_indoors", ANSWERS["days_indoors"])
     suffixes = ("mean", "std", "sem", "sem_by_groups")
-    return sem_by_group_count(bands, OUTCOMES).select(
+    table = sem_by_group_count(bands, OUTCOMES).select(
         "days_indoors", *(f"{outcome}_{suffix}" for outcome in OUTCOMES for suffix in suffixes)
     )
+    return sort_by_category(table, "days_indoors", list(SCALES["days_indoors"]))
 
 
 def history_by_country(coded: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.dates import WEEKDAYS, month_index
 from crosstally.functions.numbers import format_label, percentage
-from crosstally.operators.cleaning import drop_null_keys, keep_on_scale, null_off_scale
+from crosstally.functions.recoding import value_at
+from crosstally.operators.cleaning import (
+    drop_null_keys,
+    keep_on_scale,
+    markers_to_null,
+    null_off_scale,
+)
 from crosstally.operators.duplicates import drop_duplicate_rows
 from crosstally.operators.ordering import highest_first, number_rows
 from crosstally.operators.reshaping import (
@@ -21,6 +27,7 @@ from crosstally.operators.summaries import code_shares, mean_interval, stats_by_
 from crosstally.questionnaire import (
     ANSWERS,
     CODES,
+    MESSAGE_PRECEDENCE,
     MISSING_MARKERS,
     OUTCOMES,
     QUESTIONS,
@@ -53,6 +60,30 @@ def melt_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return melt(messages, keys, "question", "answer")
 
 
+def answer_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each answer was changed to each other one, which points at unclear questions.
+
+    A response's first version is compared with the one that stands. Withdrawn ones are left out.
+    """
+    feed = markers_to_null(read_table(spark, data_dir, "response_feed"), MISSING_MARKERS)
+    answers, precedence = F.array(*QUESTIONS), F.struct(*MESSAGE_PRECEDENCE)
+    is_form = ~F.col("withdrawn")
+    return (
+        feed.groupBy("response_id")
+        .agg(
+            F.min_by(answers, F.when(is_form, precedence)).alias("first"),
+            F.max_by(F.when(is_form, answers), precedence).alias("final"),
+        )
+        .where("first != final")
+        .selectExpr("final", "posexplode(first) AS (place, first_answer)")
+        .withColumn("final_answer", F.expr("final[place]"))
+        .where("first_answer IS DISTINCT FROM final_answer")
+        .withColumn("question", value_at(F.col("place"), QUESTIONS))
+        .groupBy("question", "first_answer", "final_answer")
+        .agg(F.count("question").alias("n"))
+    )
+
+
 def history_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal history for each country on the map. A country without answers is blank."""
     counts = answer_columns("mental_health_history", "_count")

@@ -95,7 +95,7 @@ def parse_exports(
 
 def _headers(lines: DataFrame, expected: Collection[str]) -> DataFrame:
     """For each file with a first line: where it keeps the expected names, and what is amiss."""
-    first_line = F.regexp_replace("line_text", r"\A\uFEFF", "")
+    first_line = F.nullif(F.regexp_replace("line_text", r"\A\uFEFF", ""), F.lit(""))
     names, wanted = F.col("names"), F.expr(f"array({sql_list(expected)})")
 
     def occurrences(name: Column) -> Column:

@@ -21,11 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan with very few splits before costly row-by-row work, such as writing CSV.
 
-    Any table that is large for its cluster has enough splits already and is not shuffled.
+    Rows are dealt out by their first column, which is the time in all response tables. Any table
+    that is large for its cluster has enough splits already and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.rdd.getNumPartitions()
-    return scan.repartition(min(cores, 8 * splits)) if 0 < 2 * splits < cores else scan
+    if not 0 < 2 * splits < cores:
+        return scan
+    return scan.repartition(min(cores, 8 * splits), scan[0])
 
 
 def constant_table(

@@ -25,7 +25,8 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> Da
     if is_file(spark, path):
         # A file stream follows a folder or a pattern, so one file is named by a pattern.
         path = re.sub(r"([^/]+)\Z", r"{\1}", path)
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def start_job(

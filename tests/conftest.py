@@ -1,9 +1,13 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from crosstally.operators import encoding, lookups
+from crosstally.session import session_defaults
+from tests.awkward import write_awkward_data
+from tests.support import write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-Duser.language=de -Duser.country=DE")
+        .config("spark.driver.extraJavaOptions", "-Duser.language=de -XX:TieredStopAtLevel=1")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -36,9 +40,31 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_data", "awkward_data", "empty_data"])
+def any_data(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def nothing_is_small(monkeypatch):
     """Send every lookup down the path that is meant for very large and skewed tables."""
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookups, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(encoding, "INLINE_ENTRIES", 0)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    with ExitStack() as restore:
+        yield lambda changes: restore.enter_context(session_defaults(spark, changes))

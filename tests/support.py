@@ -3,7 +3,10 @@
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from types import ModuleType
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from crosstally.questionnaire import CODED_SCHEMA, CODES, FEED_SCHEMA, RAW_SCHEMA, SCALES
+from crosstally.questionnaire import (
+    CODED_SCHEMA,
+    CODES,
+    FEED_SCHEMA,
+    MISSING_MARKERS,
+    RAW_SCHEMA,
+    SCALES,
+)
 
 SCHEMAS = {
     "responses": RAW_SCHEMA,
@@ -71,10 +81,43 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
+def load(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def raw_responses(data_dir: str) -> list[dict]:
+    """The current wave with missing markers as ``None``."""
+    return [
+        {name: None if value in MISSING_MARKERS else value for name, value in row.items()}
+        for row in load(data_dir, "responses")
+    ]
+
+
+def distinct_responses(data_dir: str) -> list[dict]:
+    return list({tuple(row.values()): row for row in raw_responses(data_dir)}.values())
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping(module: ModuleType | type, name: str, after_calls: int = 0):
+    """A context in which a function works ``after_calls`` times and then raises ``Stopped``."""
+    original, calls = getattr(module, name), count()
+
+    def replacement(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    return patch.object(module, name, replacement)
+
+
 def records(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
