@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crosstally.functions.recoding import value_at
+from crosstally.functions.sql_text import sql_name
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -15,13 +16,17 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 SEASONS = ("Spring", "Summer", "Autumn", "Winter")
 
 # The collector's time format, as in 8/7/2023 1:29. The calendar has no year 0.
-_FORM_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)\z"
+_FORM_TIME = r"\A\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d\z"
 
 
-def readable_time(text: Column | str) -> Column:
+def readable_time(column: str) -> Column:
     """Parse ``month/day/year hour:minute``; null for other text and for impossible dates."""
-    iso = F.regexp_replace(text, _FORM_TIME, "$3-$1-$2 $4")
-    return F.when(F.regexp_like(text, F.lit(_FORM_TIME)), iso.try_cast("timestamp_ntz"))
+    text = sql_name(column)
+    year = f"left(substring_index({text}, '/', -1), 4)"
+    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+    iso = f"concat({year}, '-', {month_and_day}, ' ', substring_index({text}, ' ', -1))"
+    well_formed = F.regexp_like(text, F.lit(_FORM_TIME))
+    return F.when(well_formed, F.expr(f"try_cast({iso} AS TIMESTAMP_NTZ)"))
 
 
 def parse_timestamp(text: Column | str, pattern: str) -> Column:

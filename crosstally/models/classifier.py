@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from crosstally.sources.tables import constant_table
 
 Features = Mapping[str, Column]
 
-_HASH_BUCKETS = 1 << 14
+_HASH_BUCKETS = 1 << 15
 
 # Predictions settle within this many passes; later ones only polish the rarest categories.
 _PASSES = 20
@@ -24,29 +24,30 @@ def fit_classifier(
 ) -> PipelineModel:
     """Fit a logistic model with one coefficient per category, null being a category too.
 
-    Categories are hashed, so free text needs no vocabulary and the model's size is fixed. ``ridge``
-    is a prior that pulls rarely seen categories towards no effect. Laplace's prior of one case per
-    label does the same for the intercept, so that even an empty training set gives a model.
+    Categories are hashed, so free text needs no vocabulary and the model's size is fixed. Equal
+    examples enter once, with their count as weight. ``ridge`` is a prior that pulls rarely seen
+    categories towards no effect. Laplace's prior of one case per label does the same for the
+    intercept, so that even an empty training set gives a model.
     """
-    inputs = _as_categories(features)
-    prior = constant_table(training.sparkSession, [(0.0,), (1.0,)], "label double")
-    examples = training.select(*inputs.values(), label.cast("double").alias("label"))
+    examples = training.groupBy(_categories(features), label.cast("double").alias("label")).count()
+    prior = constant_table(training.sparkSession, [([], 0.0, 1), ([], 1.0, 1)], examples.schema)
     stages = [
-        FeatureHasher(inputCols=list(inputs), outputCol="_features", numFeatures=_HASH_BUCKETS),
+        HashingTF(inputCol="_categories", outputCol="_features", numFeatures=_HASH_BUCKETS),
         LogisticRegression(
             featuresCol="_features",
             probabilityCol="_chances",
+            weightCol="count",
             regParam=ridge / (training.count() + 2),
             standardization=False,
             maxIter=_PASSES,
         ),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True))
+    return Pipeline(stages=stages).fit(examples.unionByName(prior))
 
 
 def with_probability(model: PipelineModel, df: DataFrame, features: Features) -> DataFrame:
     """Add each row's ``probability`` of the label being true."""
-    scored = model.transform(df.select("*", *_as_categories(features).values()))
+    scored = model.transform(df.select("*", _categories(features)))
     return scored.select(*df.columns, vector_to_array("_chances")[1].alias("probability"))
 
 
@@ -61,8 +62,7 @@ def squared_errors(
     return df.agg(F.count(F.lit(1)).alias("rows"), *errors).first().asDict()
 
 
-def _as_categories(features: Features) -> dict[str, Column]:
-    return {
-        f"_{name}": F.coalesce(value.cast("string"), F.lit("")).alias(f"_{name}")
-        for name, value in features.items()
-    }
+def _categories(features: Features) -> Column:
+    """One number per feature and value. MLlib takes these in far faster than a row of text."""
+    numbers = (F.hash(F.lit(name), value) for name, value in features.items())
+    return F.array(*numbers).alias("_categories")

@@ -4,8 +4,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,9 @@ from crosstally.sources.tables import constant_table
 # Values rarer than this share one level, so that a column has at most 200 levels of its own.
 _RAREST_LEVEL = 0.005
 
+_SMALLEST_LEAF = 20
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 _Shares = Mapping[str, Mapping[str, float]]
 
 
@@ -36,27 +38,35 @@ def permutation_importance(
     if size == 0:
         return constant_table(spark, [], "factor string, error double, error_increase double")
     shares = _level_shares(training, factors, size)
-    assembler = VectorAssembler(inputCols=list(factors), outputCol="features")
+    levels = [f"_level_{index}" for index in range(len(factors))]
+    examples = _with_levels(training, shares, levels).groupBy(*levels, label).count()
     forest = RandomForestClassifier(
-        labelCol=label,
-        numTrees=16,
+        weightCol="count",
+        numTrees=12,
         maxDepth=7,
-        maxBins=max(len(levels) for levels in shares.values()) + 2,
-        minInstancesPerNode=20,
+        maxBins=max(map(len, shares.values())) + 2,
+        minWeightFractionPerNode=min(_SMALLEST_LEAF / size, 0.25),
         featureSubsetStrategy="0.5",
+        bootstrap=False,
         seed=seed,
-    ).fit(assembler.transform(_as_levels(training, shares)).withMetadata(label, _nominal(2)))
+    ).fit(
+        examples.select(
+            _features(levels, shares), F.col(label).alias("label", metadata=_TWO_CLASSES), "count"
+        )
+    )
 
     # Variant -1 is the row as it is; variant i has factor i redrawn.
+    redrawn = list(map(_redrawn, levels, range(len(factors)), shares.values()))
     variants = (
-        _as_levels(held_out.withColumn("_row", row_hash(held_out.drop(label).columns)), shares)
+        _with_levels(held_out, shares, levels)
+        .withColumn("_row", row_hash(held_out.drop(label).columns))
         .withColumn("_variant", F.explode(F.sequence(F.lit(-1), F.lit(len(factors) - 1))))
         .withColumn("_draw", F.xxhash64("_row", "_variant", F.lit(seed)) / 2.0**64 + 0.5)
-        .withColumns({name: _redrawn(name, i, shares[name]) for i, name in enumerate(factors)})
+        .select("_variant", label, _features(redrawn, shares))
     )
     miss = vector_to_array("probability")[1] - F.col(label)
     errors = (
-        forest.transform(assembler.transform(variants))
+        forest.transform(variants)
         .groupBy("_variant")
         .agg(F.avg(miss**2).alias("error"))
         .agg(F.map_from_entries(F.collect_list(F.struct("_variant", "error"))).alias("errors"))
@@ -84,18 +94,21 @@ def _as_text(df: DataFrame, factors: Sequence[str]) -> DataFrame:
     return df.withColumns({name: F.col(name).cast("string") for name in factors})
 
 
-def _as_levels(df: DataFrame, shares: _Shares) -> DataFrame:
-    """Number the levels of each factor. The last stands for rare values and null."""
-    levels = [
-        position_in(name, list(values), len(values)).alias(name, metadata=_nominal(len(values) + 1))
-        for name, values in shares.items()
-    ]
-    return _as_text(df, list(shares)).select(*df.drop(*shares).columns, *levels)
+def _with_levels(df: DataFrame, shares: _Shares, names: Sequence[str]) -> DataFrame:
+    """Add the number of each factor's level. The last level stands for rare values and null."""
+    numbers = [position_in(factor, list(values), len(values)) for factor, values in shares.items()]
+    return _as_text(df, list(shares)).withColumns(dict(zip(names, numbers)))
 
 
-def _nominal(levels: int) -> dict:
-    """Column metadata that makes a tree split by subsets of levels instead of by thresholds."""
-    return {"ml_attr": {"type": "nominal", "num_vals": max(levels, 2)}}
+def _features(levels: Sequence[Column | str], shares: _Shares) -> Column:
+    """A vector whose metadata makes a tree split by subsets of levels, not by thresholds."""
+    nominal = [
+        {"idx": index, "num_vals": max(len(values) + 1, 2)}
+        for index, values in enumerate(shares.values())
+    ]
+    metadata = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(nominal)}}
+    vector = array_to_vector(F.array(*levels).cast("array<double>"))
+    return vector.alias("features", metadata=metadata)
 
 
 def _redrawn(name: str, variant: int, shares: Mapping[str, float]) -> Column:

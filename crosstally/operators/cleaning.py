@@ -25,13 +25,13 @@ def select_columns(df: DataFrame, columns: Sequence[str], source: str = "The tab
     return require_columns(df, columns, source).selectExpr(*map(sql_name, columns))
 
 
-def markers_to_null(df: DataFrame, markers: Collection[str]) -> DataFrame:
-    """Turn text that only marks a missing value into null, in every text column."""
-    if not markers:
-        return df
-    return df.withColumns(
-        {name: without(name, markers) for name, kind in df.dtypes if kind == "string"}
-    )
+def markers_to_null(
+    df: DataFrame, markers: Collection[str], columns: Collection[str] | None = None
+) -> DataFrame:
+    """Turn text that only marks a missing value into null, by default in every text column."""
+    text = [name for name, kind in df.dtypes if kind == "string"] if markers else []
+    chosen = [name for name in text if columns is None or name in columns]
+    return df.withColumns({name: without(name, markers) for name in chosen}) if chosen else df
 
 
 def null_off_scale(df: DataFrame, scales: Mapping[str, Collection[Scalar]]) -> DataFrame:

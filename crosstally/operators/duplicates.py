@@ -1,58 +1,49 @@
 """Exact handling of rows that are equal in every column, nulls included.
 
-Comparing whole rows takes the one large shuffle of the cleaning chain, so rows cross it packed. The
-caller lists the usual values of each answer column (its *dictionary*). An answer is then sent as a
-few bits of one integer, and only unusual text travels in full. Packing loses nothing, so unlike a
-row hash it can never merge different rows. Copies collapse before the shuffle, however many there
-are.
+Copies collapse before the shuffle, however many there are. ``dictionaries`` list the usual values
+of text columns, which makes the shuffle narrower but never changes a result; see
+:mod:`crosstally.operators.packing`. Text listed in ``missing`` counts as null and becomes null.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.sql_text import sql_list, sql_literal, sql_name
+from crosstally.functions.sql_text import sql_name
 from crosstally.operators.lookups import keys_match, narrow_to_keys
-from crosstally.sources.workspace import materialize
+from crosstally.operators.packing import Dictionaries, PackedRows, group_equal_rows
 
-Dictionaries = Mapping[str, Collection[str]]
 
-_PACKED_BITS = 63
+def group_copies(
+    df: DataFrame, dictionaries: Dictionaries | None = None, missing: Collection[str] = ()
+) -> PackedRows:
+    """One row of each set of equal rows, still packed, with the size of the set as ``copies``."""
+    return group_equal_rows(df, df.columns, F.expr("count(*) AS copies"), dictionaries, missing)
 
 
-def count_copies(
+def drop_duplicate_rows(
     df: DataFrame, dictionaries: Dictionaries | None = None, missing: Collection[str] = ()
 ) -> DataFrame:
-    """One row of each set of equal rows, with the size of the set as ``copies``.
-
-    Text listed in ``missing`` counts as null and is returned as null.
-    """
-    packer = _RowPacker(df, dictionaries, missing)
-    return packer.unpack(packer.group(df, "count(*) AS copies"))
+    """One row of each set of equal rows."""
+    return group_copies(df, dictionaries, missing).unpack().drop("copies")
 
 
-def store_copies(
-    df: DataFrame,
-    dictionaries: Dictionaries | None = None,
-    missing: Collection[str] = (),
-    **derived: Column,
+def duplicate_count(
+    df: DataFrame, dictionaries: Dictionaries | None = None, missing: Collection[str] = ()
 ) -> DataFrame:
-    """:func:`count_copies`, computed now and stored still packed, for a job that reads it often.
-
-    ``derived`` columns are stored with it. They may use the columns that have no dictionary.
-    """
-    packer = _RowPacker(df, dictionaries, missing)
-    counted = packer.group(df, "count(*) AS copies").withColumns(derived)
-    return packer.unpack(materialize(counted, "distinct-rows"))
+    """One row with ``surplus_rows``, the number of rows that deduplication would remove."""
+    counted = group_copies(df, dictionaries, missing).groups
+    return counted.selectExpr("coalesce(sum(copies - 1), 0) AS surplus_rows")
 
 
-def drop_duplicate_rows(
-    df: DataFrame, dictionaries: Dictionaries | None = None, missing: Collection[str] = ()
+def first_copies(
+    df: DataFrame, order: Sequence[str], dictionaries: Dictionaries | None = None
 ) -> DataFrame:
-    """One row of each set of equal rows."""
-    packer = _RowPacker(df, dictionaries, missing)
-    return packer.unpack(packer.group(df))
+    """Of each set of rows equal apart from the ``order`` columns, the one that comes first."""
+    columns = [name for name in df.columns if name not in order]
+    first = group_equal_rows(df, columns, F.min(F.struct(*order)).alias("_first"), dictionaries)
+    return first.unpack().selectExpr("_first.*", *map(sql_name, columns))
 
 
 def first_sightings(
@@ -63,27 +54,10 @@ def first_sightings(
     ``dropDuplicates`` on a stream would send every copy of a row to the same task. An aggregation
     combines them first, and its state tells whether an earlier batch had the row.
     """
-    packer = _RowPacker(stream, dictionaries, missing)
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    sightings = packer.group(stamped, "min(_batch_time) = max(_batch_time) AS _is_new")
-    return packer.unpack(sightings.where("_is_new").drop("_is_new"))
-
-
-def duplicate_count(
-    df: DataFrame, dictionaries: Dictionaries | None = None, missing: Collection[str] = ()
-) -> DataFrame:
-    """One row with ``surplus_rows``, the number of rows that deduplication would remove."""
-    counted = count_copies(df, dictionaries, missing)
-    return counted.selectExpr("coalesce(sum(copies - 1), 0) AS surplus_rows")
-
-
-def first_copies(
-    df: DataFrame, order: Sequence[str], dictionaries: Dictionaries | None = None
-) -> DataFrame:
-    """Of each set of rows equal apart from the ``order`` columns, the one that comes first."""
-    packer = _RowPacker(df.drop(*order), dictionaries)
-    first = packer.group(df, f"min(struct({', '.join(map(sql_name, order))})) AS _first")
-    return packer.unpack(first).selectExpr("_first.*", *map(sql_name, packer.columns))
+    is_new = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
+    sightings = group_equal_rows(stamped, stream.columns, is_new, dictionaries, missing)
+    return sightings.unpack().where("_is_new").drop("_is_new")
 
 
 def row_hash(columns: Sequence[str]) -> Column:
@@ -101,78 +75,3 @@ def rows_not_in(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> Da
     fingerprint = row_hash(columns).alias("_hash")
     similar = narrow_to_keys(known.select(*columns, fingerprint), rows.select(fingerprint))
     return rows.join(similar, keys_match(rows, similar, columns), "left_anti")
-
-
-class _RowPacker:
-    """A reversible, narrow spelling of the rows of one table.
-
-    ``_slots`` holds, for each packed column, its value's place in the dictionary, counted from 2.
-    Slot 1 stands for null and slot 0 for other text, which is kept in the array ``_unlisted``.
-    Columns without a dictionary, or for which no bits are left, stay as they are.
-    """
-
-    def __init__(
-        self, df: DataFrame, dictionaries: Dictionaries | None, missing: Collection[str] = ()
-    ):
-        self.columns, self.missing = df.columns, missing
-        self.text_columns = {name for name, kind in df.dtypes if kind == "string"}
-        self.dictionaries: dict[str, Collection[str]] = {}
-        self.bits: dict[str, tuple[int, int]] = {}
-        offset = 0
-        for name, values in (dictionaries or {}).items():
-            width = (len(values) + 1).bit_length()
-            if name in self.text_columns and offset + width <= _PACKED_BITS:
-                self.dictionaries[name] = [value for value in values if value not in missing]
-                self.bits[name] = offset, (1 << width) - 1
-                offset += width
-        self.plain_columns = [name for name in self.columns if name not in self.bits]
-
-    def group(self, df: DataFrame, *aggregates: str) -> DataFrame:
-        """Pack the rows and aggregate those that are equal."""
-        keys = [*map(sql_name, self.plain_columns), "_unlisted", "_slots AS _key"]
-        # Returning the slots as an aggregate keeps later filters on answers above the shuffle.
-        # Pushed below it, each of them would repeat the whole packing expression.
-        results = ["max(_slots) AS _slots", *aggregates]
-        return self._pack(df).groupBy(*map(F.expr, keys)).agg(*map(F.expr, results)).drop("_key")
-
-    def unpack(self, packed: DataFrame) -> DataFrame:
-        """Restore the original columns, followed by any that were added since packing."""
-        values = {name: sql_name(name) for name in self.columns}
-        for index, (name, (offset, mask)) in enumerate(self.bits.items()):
-            slot = f"INT(shiftright(_slots, {offset}) & {mask})"
-            listed = f"get(array({sql_list([None, None, *self.dictionaries[name]])}), {slot})"
-            values[name] = f"coalesce({listed}, get(_unlisted, {index})) AS {sql_name(name)}"
-        internal = {*self.columns, "_slots", "_unlisted"}
-        added = [sql_name(name) for name in packed.columns if name not in internal]
-        return packed.selectExpr(*values.values(), *added)
-
-    def _pack(self, df: DataFrame) -> DataFrame:
-        """Replace the packed columns by ``_slots`` and ``_unlisted``."""
-        slots = {name: f"_slot_{index}" for index, name in enumerate(self.bits)}
-        shifted = [f"shiftleft(BIGINT({slots[name]}), {self.bits[name][0]})" for name in slots]
-        any_unlisted = " OR ".join(["false", *(f"{slot} = 0" for slot in slots.values())])
-        unlisted = [f"IF({slot} = 0, {sql_name(name)}, NULL)" for name, slot in slots.items()]
-        others = [sql_name(name) for name in df.columns if name not in self.columns]
-        return df.selectExpr(
-            "*", *(f"{self._slot(name)} AS {slot}" for name, slot in slots.items())
-        ).selectExpr(
-            *(f"{self._plain(name)} AS {sql_name(name)}" for name in self.plain_columns),
-            f"{' | '.join(shifted) or 0} AS _slots",
-            f"CAST(IF({any_unlisted}, array({', '.join(unlisted)}), NULL) AS ARRAY<STRING>)"
-            " AS _unlisted",
-            *others,
-        )
-
-    def _slot(self, name: str) -> str:
-        column = sql_name(name)
-        listed = (
-            f"WHEN {column} = {sql_literal(value)} THEN {slot}"
-            for slot, value in enumerate(self.dictionaries[name], start=2)
-        )
-        return f"CASE {' '.join(listed)} WHEN {self._plain(name)} IS NULL THEN 1 ELSE 0 END"
-
-    def _plain(self, name: str) -> str:
-        column = sql_name(name)
-        if self.missing and name in self.text_columns:
-            return f"IF({column} IN ({sql_list(self.missing)}), NULL, {column})"
-        return column

@@ -172,10 +172,11 @@ def infer_kinds(text: DataFrame) -> DataFrame:
     The kinds are integer, decimal, timestamp and text. A column without values is text.
     """
     value = F.col("value")
+    is_digit = (F.octet_length(value) == 1) & value.between("0", "9")
     is_time = value.rlike(_DATE_WITH_TIME) & value.try_cast("timestamp_ntz").isNotNull()
     narrowest = (
         F.when(value.isNull() | (value == ""), None)
-        .when(value.rlike(_WHOLE_NUMBER), "integer")
+        .when(is_digit | value.rlike(_WHOLE_NUMBER), "integer")
         .when(is_time, "timestamp")
         .when(value.rlike(_NUMBER), "decimal")
         .otherwise("text")

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.operators.duplicates import count_copies, row_hash
+from crosstally.operators.duplicates import group_copies, row_hash
 from crosstally.operators.lookups import lookup_join
 from crosstally.sources.workspace import materialize
 
@@ -30,9 +30,14 @@ def stratified_sample(
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, got {fraction}")
-    tickets = materialize(_with_tickets(df, seed), "tickets")
-    bucket_bits = max(6, (tickets.count() // BLOCK_ROWS).bit_length())
-    tickets = tickets.withColumn("_bucket", F.shiftright("_ticket", 64 - bucket_bits))
+    counted = group_copies(df).stored(_row=row_hash(df.columns)).unpack()
+    (size,) = counted.selectExpr("coalesce(sum(copies), 0)").first()
+    bucket_bits = max(6, (size // BLOCK_ROWS).bit_length())
+    tickets = (
+        _number_copies(counted)
+        .withColumn("_ticket", F.xxhash64(F.lit(seed), "_row", "_copy"))
+        .withColumn("_bucket", F.shiftright("_ticket", 64 - bucket_bits))
+    )
 
     stratum = Window.partitionBy(*strata)
     share, whole = fraction.as_integer_ratio()
@@ -83,22 +88,15 @@ def bootstrap_gap_interval(
     return interval(F.struct(*(value.alias(name) for name, value in inputs.items())))
 
 
-def _with_tickets(df: DataFrame, seed: int) -> DataFrame:
-    """All rows, each with a hash of its values and of its number among its copies."""
-    counted = count_copies(df)
+def _number_copies(counted: DataFrame) -> DataFrame:
+    """Repeat each row as often as it has ``copies``, numbered by ``_copy``."""
     few = counted.where(f"copies <= {BLOCK_ROWS}").withColumn("_first", F.lit(1).cast("bigint"))
-    # A row with very many copies is dealt out in blocks before it is multiplied again.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A row with very many copies is dealt out in blocks before it is multiplied.
+    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     many = (
         counted.where(f"copies > {BLOCK_ROWS}")
         .withColumn("_first", F.expr(f"explode(sequence(1L, copies, {BLOCK_ROWS}))"))
-        .repartition(partitions, "_first", *df.columns)
-    )
-    return (
-        few.unionByName(many)
-        .withColumn("_row", row_hash(df.columns))
-        .withColumn(
-            "_copy", F.expr(f"explode(sequence(_first, least(copies, _first + {BLOCK_ROWS - 1})))")
-        )
-        .select(*df.columns, F.xxhash64(F.lit(seed), "_row", "_copy").alias("_ticket"))
+        .repartition(partitions, "_row", "_first")
     )
+    block = f"sequence(_first, least(copies, _first + {BLOCK_ROWS - 1}))"
+    return few.unionByName(many).withColumn("_copy", F.explode(F.expr(block)))

@@ -1,6 +1,6 @@
 """Estimates from fixed-size sketches, for a first look at a table too large to shuffle.
 
-Sketches are merged in two steps, so that no task has to merge one from every input partition.
+The larger sketches are merged in two steps, so that no task receives one from every partition.
 """
 
 import math
@@ -24,9 +24,10 @@ def approx_distinct_counts(
 
     The expressions are text or whole numbers, and nulls do not count. Null keys form a group.
     """
-    partial = df.groupBy(*keys, _merge_group()).agg(
+    inputs = df.select(*keys, _merge_group(), *(values[name].alias(name) for name in values))
+    partial = inputs.groupBy(*keys, "_merge_group").agg(
         F.count(F.lit(1)).alias("row_count"),
-        *(F.hll_sketch_agg(value, _REGISTER_BITS).alias(name) for name, value in values.items()),
+        *(F.hll_sketch_agg(name, _REGISTER_BITS).alias(name) for name in values),
     )
     merged = partial.groupBy(*keys).agg(
         F.sum("row_count").alias("row_count"),
@@ -68,7 +69,7 @@ def approx_quantiles(
     keys: Sequence[str],
     column: str,
     quantiles: Mapping[str, float],
-    rank_error: float = 0.001,
+    rank_error: float = 0.002,
 ) -> DataFrame:
     """Per group, the exact ``n``, first and last value, and the named quantiles between them."""
     estimates = F.percentile_approx(column, list(quantiles.values()), round(1 / rank_error))

@@ -14,6 +14,7 @@ from crosstally.functions.sql_text import sql_array, sql_literal, sql_name
 from crosstally.functions.statistics import Z_95, code_moments, standard_error
 from crosstally.operators.cleaning import drop_null_keys, keep_on_scale
 from crosstally.operators.lookups import lookup_join
+from crosstally.operators.ordering import reindex_rows
 from crosstally.sources.workspace import materialize
 
 STATISTICS: dict[str, Callable[[Column | str], Column]] = {
@@ -182,23 +183,35 @@ def item_reliability(df: DataFrame, codes: Mapping[str, Sequence[int]]) -> DataF
     Each ``question`` gets its correlation with the sum of the others, the alpha of the scale
     without it, and the ``alpha`` of the whole scale.
     """
-    items = list(map(sql_name, codes))
-
-    def alpha(members: Sequence[str]) -> Column:
-        parts = " + ".join(f"var_samp({item})" for item in members)
-        shared = f"1 - try_divide({parts}, var_samp({' + '.join(members)}))"
-        return F.expr(f"try_divide({len(members)} * ({shared}), {len(members) - 1})")
-
-    def figures(question: str) -> list[Column]:
-        item = sql_name(question)
-        others = [other for other in items if other != item]
-        rest = " + ".join(others)
-        spread = f"stddev_samp({item}) * stddev_samp({rest})"
-        return [
-            F.count(F.lit(1)).alias("n"),
-            F.expr(f"try_divide(covar_samp({item}, {rest}), {spread}) AS rest_correlation"),
-            alpha(others).alias("alpha_without"),
-            alpha(items).alias("alpha"),
-        ]
-
-    return aggregate_each(keep_on_scale(df, codes), [], list(codes), figures, "question")
+    items, size = list(map(sql_name, codes)), len(codes)
+
+    def scatter(score: str) -> Column:
+        """Aggregate: a constant multiple of the variance, from exact sums."""
+        n, total, squares = (
+            F.expr(f"CAST(sum(count * {term}) AS DECIMAL(18, 0))")
+            for term in ("1", score, f"{score} * {score}")
+        )
+        return (n * squares - total * total).cast("double").alias(score)
+
+    def alpha(count: int, parts: Column, whole: Column) -> Column:
+        return F.try_divide((1 - F.try_divide(parts, whole)) * count, F.lit(count - 1))
+
+    spreads = (
+        keep_on_scale(df, codes)
+        .groupBy(*items)
+        .count()
+        .withColumn("total", F.expr(" + ".join(items)))
+        .unpivot(["count", "total"], items, "question", "own")
+        .withColumn("rest", F.expr("total - own"))
+        .groupBy("question")
+        .agg(F.sum("count").alias("n"), scatter("own"), scatter("rest"), scatter("total"))
+    )
+    own, rest, total = map(F.col, ["own", "rest", "total"])
+    all_items = F.sum(own).over(Window.partitionBy())
+    return reindex_rows(spreads, "question", list(codes)).select(
+        "question",
+        F.coalesce("n", F.lit(0)).alias("n"),
+        F.try_divide(total - own - rest, 2 * F.sqrt(own * rest)).alias("rest_correlation"),
+        alpha(size - 1, all_items - own, rest).alias("alpha_without"),
+        alpha(size, all_items, total).alias("alpha"),
+    )

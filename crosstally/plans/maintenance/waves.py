@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.statistics import statistics_from_moments
 from crosstally.operators.cleaning import null_off_scale
 from crosstally.operators.summaries import moments_by_measure
-from crosstally.plans.preparation.stages import distinct_responses, encode
+from crosstally.plans.preparation.stages import encoded_responses
 from crosstally.questionnaire import CODED_SCHEMA, OUTCOMES, codes_of
 from crosstally.sources.monthly_folders import PERIOD, read_by_month, write_by_month
 from crosstally.sources.stored_tables import TotalsTable
@@ -38,7 +38,7 @@ def refresh_wave_statistics(
     """The earlier wave's stored statistics by country, updated with the current wave."""
     summary = wave_summary(spark, output_dir or scratch_folder(spark, "wave-summary"))
     fold_in_wave(summary, read_table(spark, data_dir, "coded_responses"), "earlier")
-    fold_in_wave(summary, encode(distinct_responses(spark, data_dir)), "current")
+    fold_in_wave(summary, encoded_responses(spark, data_dir), "current")
     return summary_statistics(summary)
 
 

@@ -12,7 +12,7 @@ from crosstally.operators.cleaning import keep_on_scale, null_off_scale
 from crosstally.operators.lookups import lookup_join
 from crosstally.operators.ordering import highest_first
 from crosstally.operators.profiling import column_modes
-from crosstally.plans.preparation.stages import IMPUTED_QUESTION, deduplicate_once, said_yes
+from crosstally.plans.preparation.stages import IMPUTED_QUESTION, deduplicate, said_yes
 from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS, SCALES, codes_of
 from crosstally.sources.outputs import save_model, save_report, save_table
 from crosstally.sources.tables import read_table, use_all_cores
@@ -69,7 +69,7 @@ def impute_self_employed_model(
     output_dir = output_dir or scratch_folder(spark, "self-employment-model")
     label, gap = said_yes(IMPUTED_QUESTION), F.isnull(IMPUTED_QUESTION)
     raw = read_table(spark, data_dir, "responses")
-    responses = deduplicate_once(raw, held_out=is_held_out(readable_time("submitted")))
+    responses = deduplicate(raw).stored(held_out=is_held_out(readable_time("submitted"))).unpack()
     training = responses.where(label.isNotNull()).where("NOT held_out")
     features = {name: only(name, SCALES[name]) for name in QUESTIONS if name != IMPUTED_QUESTION}
     features |= {name: F.col(name) for name in _CONTEXT}
@@ -107,9 +107,9 @@ def treatment_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _treatment_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The training and the held-out responses, of those that answer on treatment."""
-    coded = use_all_cores(read_table(spark, data_dir, "coded_responses"))
+    coded = read_table(spark, data_dir, "coded_responses")
     answered, held_out = keep_on_scale(coded, codes_of("treatment")), is_held_out("submitted")
-    return answered.where(~held_out), answered.where(held_out)
+    return answered.where(~held_out), use_all_cores(answered.where(held_out))
 
 
 def _support_group() -> Column:

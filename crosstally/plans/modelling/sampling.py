@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from crosstally.models.raking import rake
 from crosstally.operators import sampling
 from crosstally.operators.cleaning import drop_null_keys
-from crosstally.operators.encoding import encode_ordinal
+from crosstally.operators.encoding import encode_binary
 from crosstally.operators.independence import fourfold_counts
 from crosstally.operators.summaries import code_shares
-from crosstally.plans.preparation.stages import deduplicate_once, said_yes
+from crosstally.plans.preparation.stages import deduplicate, said_yes
 from crosstally.questionnaire import CODES, SCALES
 from crosstally.sources.outputs import save_report, save_table
 from crosstally.sources.tables import read_table
@@ -57,7 +57,7 @@ def bootstrap_history_gap(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 def weight_responses(raw: DataFrame, margins: DataFrame, output_dir: str) -> DataFrame:
     """Rake the different responses to the census, save each with its ``weight``, and report."""
-    raking = rake(deduplicate_once(raw).drop("copies"), margins, WEIGHTED_BY)
+    raking = rake(deduplicate(raw).stored().unpack().drop("copies"), margins, WEIGHTED_BY)
     weighted = save_table(raking.weighted, f"{output_dir}/weighted_responses")
     figures = {"sweeps": raking.sweeps, "converged": raking.converged}
     save_report(raw.sparkSession, f"{output_dir}/raking.json", figures)
@@ -80,9 +80,11 @@ def raking_weights(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def weighted_answer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every answer's share before and after weighting to the census, among the rows it covers."""
-    distinct = deduplicate_once(read_table(spark, data_dir, "responses"))
+    others = {name: scale for name, scale in SCALES.items() if name not in WEIGHTED_BY}
+    distinct = deduplicate(read_table(spark, data_dir, "responses")).stored().unpack(others)
     raking = rake(distinct, read_table(spark, data_dir, "population_margins"), WEIGHTED_BY)
-    coded, keys = encode_ordinal(raking.weighted, SCALES), ["question", "code"]
+    coded = encode_binary(raking.weighted, ["gender"], one="Male", zero="Female")
+    coded, keys = encode_binary(coded, ["self_employed"]), ["question", "code"]
     sample = code_shares(coded, CODES).select(*keys, "n", "pct")
     population = code_shares(coded, CODES, weight="weight").selectExpr(*keys, "pct AS weighted_pct")
     return sample.join(population, keys)

@@ -27,14 +27,13 @@ def preprocess_export(
     read a compact stored copy of its different rows.
     """
     raw = read_export(spark, export_path)
-    distinct = stages.deduplicate_once(raw, time=stages.submission_time(time_format))
-    imputed = stages.impute(distinct)
-    coded = stages.encode(imputed, F.col("time"))
+    distinct = stages.deduplicate(raw).stored(time=stages.submission_time(time_format))
+    coded = stages.impute_and_encode(distinct, F.col("time"))
     _, figures = run_together(
         spark,
         [
             lambda: write_csv(coded, f"{output_dir}/{ENCODED_FOLDER}"),
-            lambda: _cleaning_figures(distinct, imputed),
+            lambda: _cleaning_figures(distinct.unpack()),
         ],
     )
     save_report(spark, f"{output_dir}/{CLEANING_REPORT}", figures)
@@ -49,13 +48,15 @@ def preprocess_responses(
     return preprocess_export(spark, export_responses(spark, data_dir), output_dir)
 
 
-def _cleaning_figures(distinct: DataFrame, imputed: DataFrame) -> dict[str, Any]:
+def _cleaning_figures(distinct: DataFrame) -> dict[str, Any]:
     """What cleaning did: rows and repeats, nulls before and after imputation, and the period."""
     rows, kept = distinct.selectExpr("coalesce(sum(copies), 0)", "count(*)").first()
     nulls_before = dict(null_counts(distinct.select(*RAW_COLUMNS)).collect())
-    nulls_left = dict(null_counts(imputed.select(stages.IMPUTED_QUESTION)).collect())
+    imputed = stages.impute(distinct.select(stages.IMPUTED_QUESTION))
+    nulls_left = dict(null_counts(imputed).collect())
     return {
         "rows": {"before_deduplication": rows, "after_deduplication": kept},
+        # Deduplication groups by all columns, so it leaves no repeats to count in a second shuffle.
         "repeated_rows": {"before_deduplication": rows - kept, "after_deduplication": 0},
         "nulls": {"before_imputation": nulls_before, "after_imputation": nulls_before | nulls_left},
         "period": time_range(distinct, "submitted", F.col("time")).first().asDict(),

@@ -10,12 +10,7 @@ from crosstally.operators.cleaning import (
     select_columns,
 )
 from crosstally.operators.encoding import replace_by_table, translate_by_table
-from crosstally.plans.preparation.stages import (
-    IMPUTED_QUESTION,
-    deduplicate_counting,
-    deduplicate_once,
-    distinct_responses,
-)
+from crosstally.plans.preparation.stages import IMPUTED_QUESTION, deduplicate, distinct_responses
 from crosstally.questionnaire import CODES, MISSING_MARKERS, QUESTIONS, RAW_COLUMNS
 from crosstally.sources.tables import read_table
 
@@ -24,7 +19,7 @@ _GROUPING_KEYS = ("country", "occupation")
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each different raw response once, with the number of times it was sent."""
-    return deduplicate_counting(read_table(spark, data_dir, "responses"))
+    return deduplicate(read_table(spark, data_dir, "responses")).unpack()
 
 
 def impute_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +30,9 @@ def impute_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Self-employment filled from people of the same country and occupation, or else everyone."""
-    distinct = deduplicate_once(read_table(spark, data_dir, "responses")).drop("copies")
-    return imputation.impute_mode_by_group(distinct, IMPUTED_QUESTION, _GROUPING_KEYS)
+    distinct = deduplicate(read_table(spark, data_dir, "responses")).stored().unpack()
+    filled = imputation.impute_mode_by_group(distinct, IMPUTED_QUESTION, _GROUPING_KEYS)
+    return filled.drop("copies")
 
 
 def encode_with_codebook(spark: SparkSession, data_dir: str) -> DataFrame:

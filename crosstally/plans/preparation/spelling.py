@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.operators.cleaning import markers_to_null
+from crosstally.functions.recoding import is_one_of
 from crosstally.operators.profiling import value_counts
 from crosstally.questionnaire import MISSING_MARKERS, QUESTIONS
 from crosstally.sources.tables import read_table
@@ -48,13 +48,13 @@ def closest_spellings(found: DataFrame, proper: DataFrame) -> DataFrame:
 
 def suggest_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely misspellings of answers and countries that are not yet listed, with their counts."""
-    responses = markers_to_null(read_table(spark, data_dir, "responses"), MISSING_MARKERS)
     answers = read_table(spark, data_dir, "codebook").select("question", "answer")
     countries = read_table(spark, data_dir, "countries").selectExpr("'country'", "country")
     proper = answers.union(countries).toDF("column_name", "new_text")
     settled = read_table(spark, data_dir, "spelling_fixes").select("column_name", "old_text")
     unexplained = (
-        value_counts(responses, ["country", *QUESTIONS])
+        value_counts(read_table(spark, data_dir, "responses"), ["country", *QUESTIONS])
+        .where(~is_one_of("category", MISSING_MARKERS))
         .withColumnRenamed("category", "old_text")
         .join(settled.union(proper), ["column_name", "old_text"], "left_anti")
     )

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from crosstally.functions.dates import day_name, month_of, parse_timestamp, readable_time, season
 from crosstally.functions.recoding import recode
 from crosstally.operators.cleaning import select_columns
-from crosstally.operators.duplicates import count_copies, drop_duplicate_rows, store_copies
+from crosstally.operators.duplicates import group_copies
 from crosstally.operators.encoding import encode_ordinal
 from crosstally.operators.imputation import impute_mode
+from crosstally.operators.packing import PackedRows
 from crosstally.questionnaire import CODED_COLUMNS, MISSING_MARKERS, RAW_COLUMNS, SCALES
 from crosstally.sources.tables import read_table
 
@@ -19,26 +20,38 @@ from crosstally.sources.tables import read_table
 IMPUTED_QUESTION = "self_employed"
 
 
-def deduplicate(raw: DataFrame) -> DataFrame:
-    """The different raw responses, with missing markers as null."""
-    return drop_duplicate_rows(select_columns(raw, RAW_COLUMNS), SCALES, MISSING_MARKERS)
-
-
-def deduplicate_counting(raw: DataFrame) -> DataFrame:
-    """:func:`deduplicate`, with ``copies`` saying how often each response was sent."""
-    return count_copies(select_columns(raw, RAW_COLUMNS), SCALES, MISSING_MARKERS)
+def preprocess(raw: DataFrame, time_format: str | None = None) -> DataFrame:
+    """The whole chain as one lazy plan, with one scan and one shuffle of the responses."""
+    return impute_and_encode(deduplicate(raw), submission_time(time_format))
 
 
-def deduplicate_once(raw: DataFrame, **derived: Column) -> DataFrame:
-    """:func:`deduplicate_counting`, stored for a job that reads it several times."""
-    return store_copies(select_columns(raw, RAW_COLUMNS), SCALES, MISSING_MARKERS, **derived)
+def deduplicate(raw: DataFrame) -> PackedRows:
+    """The different raw responses, with missing markers as null and their number of ``copies``."""
+    return group_copies(select_columns(raw, RAW_COLUMNS), SCALES, MISSING_MARKERS)
 
 
 def impute(distinct: DataFrame) -> DataFrame:
-    """Fill the gaps in self-employment with its commonest answer."""
+    """Fill the gaps in self-employment with its commonest text."""
     return impute_mode(distinct, [IMPUTED_QUESTION])
 
 
+def encode(responses: DataFrame, time: Column | None = None) -> DataFrame:
+    """Encode the answers that are still text, parse the time, and add its weekday and season."""
+    text = [name for name, kind in responses.dtypes if name in SCALES and kind == "string"]
+    return (
+        encode_ordinal(responses, {name: SCALES[name] for name in text})
+        .withColumn("submitted", submission_time() if time is None else time)
+        .withColumns({"day_name": day_name("submitted"), "season": season(month_of("submitted"))})
+        .transform(select_columns, CODED_COLUMNS)
+    )
+
+
+def impute_and_encode(distinct: PackedRows, time: Column) -> DataFrame:
+    """The last two stages. Only the imputed question needs its text; the others unpack as codes."""
+    others = {name: scale for name, scale in SCALES.items() if name != IMPUTED_QUESTION}
+    return encode(impute(distinct.unpack(others)), time)
+
+
 def submission_time(time_format: str | None = None) -> Column:
     """The time in the ``submitted`` text.
 
@@ -50,26 +63,16 @@ def submission_time(time_format: str | None = None) -> Column:
     return readable_time("submitted")
 
 
-def encode(responses: DataFrame, time: Column | None = None) -> DataFrame:
-    """Give answers their codes, parse the time, and add its weekday and season."""
-    return (
-        encode_ordinal(responses, SCALES)
-        .withColumn("submitted", submission_time() if time is None else time)
-        .withColumns({"day_name": day_name("submitted"), "season": season(month_of("submitted"))})
-        .transform(select_columns, CODED_COLUMNS)
-    )
-
-
-def preprocess(raw: DataFrame, time_format: str | None = None) -> DataFrame:
-    """The whole chain as one lazy plan, with one scan and one shuffle of the responses."""
-    return encode(impute(deduplicate(raw)), submission_time(time_format))
+def said_yes(question: str) -> Column:
+    """Whether the text of a yes/no question is Yes; null if it is neither answer."""
+    return recode(question, {"No": False, "Yes": True})
 
 
 def distinct_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated current wave of a data folder, still as text."""
-    return deduplicate(read_table(spark, data_dir, "responses"))
+    """The deduplicated current wave of a data folder, as text."""
+    return deduplicate(read_table(spark, data_dir, "responses")).unpack().drop("copies")
 
 
-def said_yes(question: str) -> Column:
-    """Whether the text of a yes/no question is Yes; null if it is neither answer."""
-    return recode(question, {"No": False, "Yes": True})
+def encoded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated current wave of a data folder, encoded but not imputed."""
+    return encode(deduplicate(read_table(spark, data_dir, "responses")).unpack(SCALES))

@@ -39,7 +39,7 @@ def quarantine_faulty(raw: DataFrame, countries: DataFrame, output_dir: str) ->
     One pass writes both folders. The job fails unless they add up to the input.
     """
     verdict = F.when(F.col("fault_count") > 0, "quarantined").otherwise("accepted")
-    judged = find_faults(use_all_cores(raw), countries).withColumn("verdict", verdict)
+    judged = find_faults(raw, countries).withColumn("verdict", verdict)
     written = save_table(judged, f"{output_dir}/responses", "verdict")
 
     sizes = {"accepted": 0, "quarantined": 0} | dict(written.groupBy("verdict").count().collect())
@@ -55,7 +55,7 @@ def validate_responses(
 ) -> DataFrame:
     """The quarantined responses of the current wave, each naming its faulty columns."""
     return quarantine_faulty(
-        read_table(spark, data_dir, "responses"),
+        use_all_cores(read_table(spark, data_dir, "responses")),
         read_table(spark, data_dir, "countries"),
         output_dir or scratch_folder(spark, "validation"),
     )

@@ -10,7 +10,7 @@ from crosstally.operators.sketches import (
     approx_frequent_values,
     approx_quantiles,
 )
-from crosstally.questionnaire import MISSING_MARKERS, QUESTIONS, RAW_COLUMNS
+from crosstally.questionnaire import MISSING_MARKERS, QUESTIONS
 from crosstally.sources.tables import read_table
 
 # An occupation is worth a bar of its own from this share of the responses.
@@ -20,12 +20,13 @@ CHARTABLE_SHARE = 0.001
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, about how many different rows, answer patterns and occupations there are."""
     responses = markers_to_null(read_table(spark, data_dir, "responses"), MISSING_MARKERS)
+    hashed = responses.withColumn("pattern", row_hash(QUESTIONS))
     values = {
-        "distinct_rows": row_hash(RAW_COLUMNS),
-        "distinct_patterns": row_hash(QUESTIONS),
+        "distinct_rows": row_hash(["pattern", "submitted", "occupation"]),
+        "distinct_patterns": F.col("pattern"),
         "distinct_occupations": F.col("occupation"),
     }
-    return approx_distinct_counts(responses, ["country"], values)
+    return approx_distinct_counts(hashed, ["country"], values)
 
 
 def approx_frequent_occupations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from crosstally.sources.workspace import materialize
 
 def profile_stages(raw: DataFrame) -> DataFrame:
     """Rows, surplus copies and each column's gaps at the stages raw, distinct and imputed."""
-    counted = stages.deduplicate_once(raw)
+    counted = stages.deduplicate(raw).stored().unpack()
     distinct = counted.drop("copies")
     imputed = stages.impute(distinct)
     profiles = {
@@ -58,7 +58,7 @@ def earliest_responses(raw: DataFrame, n: int = 5) -> DataFrame:
     cutoff = first_times.agg(F.when(F.count("time") == n, F.max("time"))).scalar()
     candidates = raw.where(cutoff.isNull() | (time <= cutoff))
     order = [time.asc_nulls_last(), *map(F.asc_nulls_last, RAW_COLUMNS)]
-    return preview(stages.deduplicate(candidates), order, n)
+    return preview(stages.deduplicate(candidates).unpack().drop("copies"), order, n)
 
 
 def profile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def responses_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, how far deduplication and imputation move the reported rates."""
-    counted = stages.deduplicate_counting(read_table(spark, data_dir, "responses"))
+    counted = stages.deduplicate(read_table(spark, data_dir, "responses")).unpack()
     cells = materialize(
         counted.groupBy("country", "self_employed", "treatment").agg(
             F.sum("copies").alias("raw"), F.count("copies").alias("kept")

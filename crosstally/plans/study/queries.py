@@ -8,54 +8,54 @@ table, call its function in :mod:`crosstally.plans.study.analyses`.
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.plans.interchange.files import export_encoded, read_encoded
-from crosstally.plans.preparation.stages import distinct_responses, encode
+from crosstally.plans.preparation.stages import encoded_responses
 from crosstally.plans.study import analyses
 from crosstally.sources.csv_files import read_inferred_csv
 
 
 def treatment_by_interest_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment rate by work interest and family history in the current wave, highest first."""
-    return analyses.treatment_by_interest_and_history(_current_wave(spark, data_dir))
+    return analyses.treatment_by_interest_and_history(encoded_responses(spark, data_dir))
 
 
 def outcomes_by_family_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three mean outcomes with and without a family history, in the current wave."""
-    return analyses.outcomes_by_family_history(_current_wave(spark, data_dir))
+    return analyses.outcomes_by_family_history(encoded_responses(spark, data_dir))
 
 
 def treatment_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment rate by gender in the current wave, with a test of the difference."""
-    return analyses.treatment_by_gender(_current_wave(spark, data_dir))
+    return analyses.treatment_by_gender(encoded_responses(spark, data_dir))
 
 
 def outcomes_by_days_indoors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five outcomes by time spent indoors in the current wave, with error bars."""
-    return analyses.outcomes_by_days_indoors(_current_wave(spark, data_dir))
+    return analyses.outcomes_by_days_indoors(encoded_responses(spark, data_dir))
 
 
 def history_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers on personal history by country, in the current wave."""
-    return analyses.history_by_country(_current_wave(spark, data_dir))
+    return analyses.history_by_country(encoded_responses(spark, data_dir))
 
 
 def treatment_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treatment split by season, in the current wave."""
-    return analyses.treatment_by_season(_current_wave(spark, data_dir))
+    return analyses.treatment_by_season(encoded_responses(spark, data_dir))
 
 
 def days_indoors_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time spent indoors by season, in the current wave."""
-    return analyses.days_indoors_by_season(_current_wave(spark, data_dir))
+    return analyses.days_indoors_by_season(encoded_responses(spark, data_dir))
 
 
 def gender_share_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender split by occupation, in the current wave."""
-    return analyses.gender_share_by_occupation(_current_wave(spark, data_dir))
+    return analyses.gender_share_by_occupation(encoded_responses(spark, data_dir))
 
 
 def work_interest_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work interest by occupation, in the current wave."""
-    return analyses.work_interest_by_occupation(_current_wave(spark, data_dir))
+    return analyses.work_interest_by_occupation(encoded_responses(spark, data_dir))
 
 
 def treatment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +84,5 @@ def gender_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.gender_by_occupation(saved)
 
 
-def _current_wave(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoded current wave without imputation, which none of these analyses would see."""
-    return encode(distinct_responses(spark, data_dir))
-
-
 def _saved_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_encoded(spark, export_encoded(spark, data_dir))

@@ -36,8 +36,10 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> N
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read every column as text, named by the header."""
-    return _reader(spark).csv(path)
+    """Read every column as text, named exactly as in the header, where a name may be empty."""
+    header = _reader(spark).csv(path, header=False).first() or ()
+    schema = StructType([StructField(name or "", StringType()) for name in header])
+    return _reader(spark).schema(schema).csv(path)
 
 
 def read_export_csv(

@@ -22,7 +22,7 @@ def test_packed_counts_equal_a_brute_force_count(spark, table, partitions):
     table += table[::3]
     expected = Counter(tuple(None if cell in MISSING else cell for cell in row) for row in table)
     df = constant_table(spark, table, SCHEMA).repartition(partitions)
-    counted = duplicates.count_copies(df, DICTIONARIES, MISSING)
+    counted = duplicates.group_copies(df, DICTIONARIES, MISSING).unpack()
     assert_rows(counted, [(*row, copies) for row, copies in expected.items()])
 
 
@@ -39,15 +39,16 @@ def test_columns_beyond_the_packed_bits_still_count(spark):
     names = [f"question.{number}" for number in range(35)]
     table = [["Yes" if i == differing else "No" for i in range(35)] for differing in range(35)]
     df = spark.createDataFrame(table * 2).toDF(*names)
-    counted = duplicates.count_copies(df, dict.fromkeys(names, ["No", "Yes"]))
+    counted = duplicates.group_copies(df, dict.fromkeys(names, ["No", "Yes"])).unpack()
     assert counted.columns == [*names, "copies"]
     assert_rows(counted, [(*row, 2) for row in table])
 
 
-def test_stored_copies_keep_derived_columns(spark):
-    df = constant_table(spark, [("No", "abc", "NA"), ("No", "abc", None)], SCHEMA)
-    stored = duplicates.store_copies(df, DICTIONARIES, MISSING, size=F.length("b"))
-    assert_rows(stored, [("No", "abc", None, 2, 3)])
+def test_stored_rows_unpack_as_text_or_as_codes(spark):
+    df = constant_table(spark, [("No", "abc", "odd")] * 2, SCHEMA)
+    stored = duplicates.group_copies(df, DICTIONARIES).stored(size=F.length("b"))
+    assert_rows(stored.unpack(), [("No", "abc", "odd", 2, 3)])
+    assert_rows(stored.unpack(dict.fromkeys("ac", {"No": 7})), [(7, "abc", None, 2, 3)])
 
 
 def test_first_copy_is_chosen_by_all_order_columns_together(spark):

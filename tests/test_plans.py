@@ -57,7 +57,7 @@ def test_the_responses_are_scanned_once_and_never_cross_joined(spark, small_data
 def test_cleaning_shuffles_packed_rows_once(spark, small_data, explain):
     plan = final_operators(explain(preprocess(read_table(spark, small_data, "responses"))))
     (keys,) = re.findall(r"^Exchange hashpartitioning\((submitted.*?)\)", plan, re.MULTILINE)
-    assert " ".join(re.findall(r"(\w+)#", keys)) == "submitted country occupation _unlisted _slots"
+    assert " ".join(re.findall(r"(\w+)#", keys)) == "submitted country occupation _unlisted _key"
 
 
 def test_scans_are_pruned_and_filtered(spark, small_data, explain):

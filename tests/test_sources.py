@@ -37,7 +37,7 @@ def test_written_csv_is_what_a_standard_reader_expects(spark, tmp_path):
 
 def test_an_export_is_read_by_header_name(spark, tmp_path):
     export = tmp_path / "export.csv"
-    export.write_bytes('\ufeffJob,Note,Time\r\n"a, ""b""",x,NA\r\n back\\ ,x\r\n'.encode())
+    export.write_bytes('\ufeffJob,,Time\r\n"a, ""b""",x,NA\r\n back\\ ,x\r\n'.encode())
     found = csv_files.read_export_csv(spark, str(export), HEADERS, missing=["NA"])
     assert found.columns == ["time", "job"]
     assert_rows(found, [(None, 'a, "b"'), (None, " back\\ ")])
