@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from crosstally.catalog import QUERIES, purpose
@@ -26,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("crosstally").setLevel(logging.INFO)
     try:
         options.action(build_session(options.master), options)
-    except (ValueError, FileExistsError) as problem:
+    except (ValueError, FileExistsError, AnalysisException) as problem:
         raise SystemExit(f"crosstally: {problem}") from problem
 
 
@@ -37,15 +39,20 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name the queries and say what each returns")
 
     jobs = [
-        ("study", _study, "turn a raw CSV export into the encoded table and all result tables"),
-        ("prepare", _prepare, "turn a raw CSV export into the encoded table"),
+        ("study", run_study, "turn a raw CSV export into the encoded table and all result tables"),
+        ("prepare", preprocess_export, "turn a raw CSV export into the encoded table"),
     ]
-    for name, action, summary in jobs:
+    for name, function, summary in jobs:
         job = commands.add_parser(name, help=summary)
         job.add_argument("export", help="a headed CSV file, or a folder of them")
         job.add_argument("output_dir")
         job.add_argument("--time-format", help="Spark datetime pattern, if not M/d/yyyy H:mm")
-        job.set_defaults(action=action)
+        job.add_argument(
+            "--splittable",
+            action="store_true",
+            help="no value holds a line break, so many tasks may share one file",
+        )
+        job.set_defaults(action=partial(_process_export, function))
 
     run = commands.add_parser("run", help="run one query on a data folder")
     run.add_argument("query", choices=QUERIES, metavar="query")
@@ -58,14 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _study(spark: SparkSession, options: argparse.Namespace) -> None:
-    results = run_study(spark, options.export, options.output_dir, options.time_format)
-    print(f"Wrote {len(results)} result tables to {options.output_dir}")
-
-
-def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
-    preprocess_export(spark, options.export, options.output_dir, options.time_format)
-    print(f"Wrote the encoded table to {options.output_dir}")
+def _process_export(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
+    job(spark, options.export, options.output_dir, options.time_format, options.splittable)
+    print(f"The results are in {options.output_dir}")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

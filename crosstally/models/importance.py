@@ -42,12 +42,11 @@ def permutation_importance(
     examples = _with_levels(training, shares, levels).groupBy(*levels, label).count()
     forest = RandomForestClassifier(
         weightCol="count",
-        numTrees=12,
-        maxDepth=7,
+        numTrees=10,
+        maxDepth=9,
         maxBins=max(map(len, shares.values())) + 2,
         minWeightFractionPerNode=min(_SMALLEST_LEAF / size, 0.25),
         featureSubsetStrategy="0.5",
-        bootstrap=False,
         seed=seed,
     ).fit(
         examples.select(

@@ -8,9 +8,9 @@ from crosstally.sources.tables import read_table, use_all_cores
 from crosstally.sources.workspace import scratch_folder
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """The 17 text columns of a raw export. Its missing markers are left to deduplication."""
-    return read_export_csv(spark, path, CSV_HEADERS)
+    return read_export_csv(spark, path, CSV_HEADERS, splittable=splittable)
 
 
 def read_encoded(spark: SparkSession, path: str) -> DataFrame:

@@ -7,24 +7,21 @@ from crosstally.plans.interchange.files import export_encoded, read_encoded
 from crosstally.questionnaire import CSV_HEADERS, MISSING_MARKERS
 from crosstally.sources.csv_files import read_text_csv
 from crosstally.sources.export_lines import check_exports, parse_exports
-from crosstally.sources.outputs import save_table
+from crosstally.sources.outputs import run_folder, save_table
 from crosstally.sources.tables import read_table
-from crosstally.sources.workspace import scratch_folder
 
 
-def load_exports(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """The responses in a delivery of export lines. Bad lines and files go to the quarantine."""
+def read_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The sound lines of all usable export files as raw responses, with their file and line.
+
+    Rejected lines, and all lines of unusable files, go to a quarantine table with the reason.
+    """
+    lines = read_table(spark, data_dir, "export_lines")
     parsed = parse_exports(lines, CSV_HEADERS, MISSING_MARKERS)
-    save_table(parsed.rejected, quarantine_path)
+    save_table(parsed.rejected, f"{run_folder(spark, output_dir)}/quarantine")
     return parsed.rows
 
 
-def read_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The sound lines of all usable export files as raw responses, with their file and line."""
-    output_dir = output_dir or scratch_folder(spark, "exports")
-    return load_exports(read_table(spark, data_dir, "export_lines"), f"{output_dir}/quarantine")
-
-
 def check_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each export file, the faults of its header and the number of lines it would lose."""
     return check_exports(read_table(spark, data_dir, "export_lines"), CSV_HEADERS.values())

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators.duplicates import first_copies, rows_not_in
-from crosstally.plans.interchange.queries import load_exports
 from crosstally.plans.preparation.stages import distinct_responses
-from crosstally.questionnaire import RAW_COLUMNS, RAW_SCHEMA, SCALES
+from crosstally.questionnaire import CSV_HEADERS, MISSING_MARKERS, RAW_COLUMNS, RAW_SCHEMA, SCALES
+from crosstally.sources.export_lines import parse_exports
 from crosstally.sources.stored_tables import StoredTable
 from crosstally.sources.tables import read_table
 from crosstally.sources.workspace import materialize, scratch_folder
@@ -17,6 +17,12 @@ def response_archive(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/responses", schema)
 
 
+def rejected_lines(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The quarantine: each delivery's bad lines and unusable files, with the reason."""
+    schema = "file_id bigint, line_no bigint, line_text string, reason string"
+    return StoredTable(spark, f"{output_dir}/quarantine", schema)
+
+
 def add_delivery(lines: DataFrame, output_dir: str, label: str) -> DataFrame:
     """Append the responses of a delivery that the archive lacks, and return them.
 
@@ -25,7 +31,8 @@ def add_delivery(lines: DataFrame, output_dir: str, label: str) -> DataFrame:
     """
     archive = response_archive(lines.sparkSession, output_dir)
     if not archive.has(label):
-        rows = load_exports(lines, f"{output_dir}/quarantine/{label}")
+        rows, rejected = parse_exports(lines, CSV_HEADERS, MISSING_MARKERS)
+        rejected_lines(lines.sparkSession, output_dir).append(rejected, label)
         delivered = materialize(first_copies(rows, ["file_id", "line_no"], SCALES), "delivery")
         archive.append(rows_not_in(delivered, archive.read(), RAW_COLUMNS), label)
     return archive.read_batch(label)

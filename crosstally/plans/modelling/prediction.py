@@ -14,9 +14,9 @@ from crosstally.operators.ordering import highest_first
 from crosstally.operators.profiling import column_modes
 from crosstally.plans.preparation.stages import IMPUTED_QUESTION, deduplicate, said_yes
 from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS, SCALES, codes_of
-from crosstally.sources.outputs import save_model, save_report, save_table
+from crosstally.sources.outputs import run_folder, save_report, save_table
 from crosstally.sources.tables import read_table, use_all_cores
-from crosstally.sources.workspace import materialize, scratch_folder
+from crosstally.sources.workspace import materialize
 
 _CONTEXT = ("country", "occupation")
 
@@ -40,12 +40,12 @@ def predict_treatment(
     The report sets the model's error beside that of a baseline, which predicts the training rate
     of those with the same family history and care options.
     """
-    output_dir = output_dir or scratch_folder(spark, "treatment-model")
+    folder = run_folder(spark, output_dir)
     training, held_out = _treatment_split(spark, data_dir)
     features, label = treatment_features(), F.col("treatment")
-    save_model(spark, fit_classifier(training, features, label), f"{output_dir}/model")
-    model = PipelineModel.load(f"{output_dir}/model")
-    scored = save_table(with_probability(model, held_out, features), f"{output_dir}/held_out")
+    fit_classifier(training, features, label).save(f"{folder}/model")
+    model = PipelineModel.load(f"{folder}/model")
+    scored = save_table(with_probability(model, held_out, features), f"{folder}/held_out")
 
     group = _support_group().alias("support")
     rates = materialize(training.groupBy(group).agg(F.avg(label).alias("rate")), "baseline")
@@ -54,7 +54,7 @@ def predict_treatment(
         "baseline_error": F.coalesce("rate", training.agg(F.avg(label)).scalar()),
     }
     compared = lookup_join(scored.select("*", group), rates, ["support"])
-    save_report(spark, f"{output_dir}/errors.json", squared_errors(compared, label, predictions))
+    save_report(spark, f"{folder}/errors.json", squared_errors(compared, label, predictions))
     return scored
 
 
@@ -66,7 +66,7 @@ def impute_self_employed_model(
     All different responses are saved with their gaps filled and marked as ``imputed``. The report
     sets the held-out error beside that of giving every gap the commonest answer.
     """
-    output_dir = output_dir or scratch_folder(spark, "self-employment-model")
+    folder = run_folder(spark, output_dir)
     label, gap = said_yes(IMPUTED_QUESTION), F.isnull(IMPUTED_QUESTION)
     raw = read_table(spark, data_dir, "responses")
     responses = deduplicate(raw).stored(held_out=is_held_out(readable_time("submitted"))).unpack()
@@ -79,16 +79,16 @@ def impute_self_employed_model(
     predicted = F.when(F.col("probability") > 0.5, "Yes").otherwise("No")
     scored = save_table(
         with_probability(model, wanted, features).withColumn("predicted", predicted),
-        f"{output_dir}/predictions",
+        f"{folder}/predictions",
     )
     given = responses.where(~gap).selectExpr(*RAW_COLUMNS, "false AS imputed")
     filled = scored.where(gap).withColumns({IMPUTED_QUESTION: predicted, "imputed": F.lit(True)})
-    save_table(given.union(filled.select(*given.columns)), f"{output_dir}/filled_responses")
+    save_table(given.union(filled.select(*given.columns)), f"{folder}/filled_responses")
 
     mode = column_modes(training, [IMPUTED_QUESTION]).select(label.cast("double")).scalar()
     predictions = {"model_error": F.col("probability"), "mode_error": mode}
     errors = squared_errors(scored.where(~gap), label, predictions)
-    save_report(spark, f"{output_dir}/errors.json", errors)
+    save_report(spark, f"{folder}/errors.json", errors)
     return scored
 
 

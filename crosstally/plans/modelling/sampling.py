@@ -13,9 +13,8 @@ from crosstally.operators.independence import fourfold_counts
 from crosstally.operators.summaries import code_shares
 from crosstally.plans.preparation.stages import deduplicate, said_yes
 from crosstally.questionnaire import CODES, SCALES
-from crosstally.sources.outputs import save_report, save_table
+from crosstally.sources.outputs import run_folder, save_report, save_table
 from crosstally.sources.tables import read_table
-from crosstally.sources.workspace import scratch_folder
 
 # The columns that are weighted to the census, in the order in which a sweep adjusts them.
 WEIGHTED_BY = ("country", "gender", "self_employed")
@@ -69,7 +68,7 @@ def raking_weights(spark: SparkSession, data_dir: str, output_dir: str | None =
     weighted = weight_responses(
         read_table(spark, data_dir, "responses"),
         read_table(spark, data_dir, "population_margins"),
-        output_dir or scratch_folder(spark, "raking"),
+        run_folder(spark, output_dir),
     )
     return weighted.groupBy(*WEIGHTED_BY).agg(
         F.count("weight").alias("n"),

@@ -8,9 +8,8 @@ from crosstally.models.logistic import odds_ratios
 from crosstally.models.segments import assign_segments, fit_centres
 from crosstally.operators.cleaning import keep_on_scale
 from crosstally.questionnaire import QUESTIONS, SYMPTOMS, codes_of
-from crosstally.sources.outputs import save_table
+from crosstally.sources.outputs import run_folder, save_table
 from crosstally.sources.tables import constant_table, read_table
-from crosstally.sources.workspace import scratch_folder
 
 RESPONDENT_KINDS = 4
 
@@ -23,8 +22,8 @@ def answer_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
     codes = codes_of(*SYMPTOMS)
     complete = keep_on_scale(read_table(spark, data_dir, "coded_responses"), codes)
     centres = fit_centres(complete, codes, RESPONDENT_KINDS)
-    output_dir = output_dir or scratch_folder(spark, "segments")
-    members = save_table(assign_segments(complete, centres), f"{output_dir}/segmented_responses")
+    path = f"{run_folder(spark, output_dir)}/segmented_responses"
+    members = save_table(assign_segments(complete, centres), path)
 
     typical_answers = constant_table(
         spark,

@@ -19,14 +19,18 @@ CLEANING_REPORT = "cleaning_report.json"
 
 
 def preprocess_export(
-    spark: SparkSession, export_path: str, output_dir: str, time_format: str | None = None
+    spark: SparkSession,
+    export_path: str,
+    output_dir: str,
+    time_format: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Clean and encode a headed CSV export, save it as CSV, and return the encoded table.
 
     The export is parsed and shuffled once. The report, the saved CSV and any later analysis all
     read a compact stored copy of its different rows.
     """
-    raw = read_export(spark, export_path)
+    raw = read_export(spark, export_path, splittable)
     distinct = stages.deduplicate(raw).stored(time=stages.submission_time(time_format))
     coded = stages.impute_and_encode(distinct, F.col("time"))
     _, figures = run_together(

@@ -9,9 +9,8 @@ from crosstally.operators.cleaning import markers_to_null
 from crosstally.operators.lookups import lookup_join
 from crosstally.operators.profiling import row_count
 from crosstally.questionnaire import MISSING_MARKERS, RAW_COLUMNS, SCALES
-from crosstally.sources.outputs import save_report, save_table
+from crosstally.sources.outputs import run_folder, save_report, save_table
 from crosstally.sources.tables import read_table, use_all_cores
-from crosstally.sources.workspace import scratch_folder
 
 
 def find_faults(raw: DataFrame, countries: DataFrame) -> DataFrame:
@@ -57,5 +56,5 @@ def validate_responses(
     return quarantine_faulty(
         use_all_cores(read_table(spark, data_dir, "responses")),
         read_table(spark, data_dir, "countries"),
-        output_dir or scratch_folder(spark, "validation"),
+        run_folder(spark, output_dir),
     )

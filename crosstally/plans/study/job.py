@@ -12,7 +12,7 @@ from crosstally.plans.preparation.job import ENCODED_FOLDER, preprocess_export
 from crosstally.plans.study import analyses
 from crosstally.session import run_together
 from crosstally.sources.filesystem import write_text
-from crosstally.sources.outputs import save_table
+from crosstally.sources.outputs import replace_table
 from crosstally.sources.workspace import materialize, scratch_folder
 
 RESULTS_FOLDER = "results"
@@ -64,7 +64,11 @@ _RELOADED_COLUMNS = (
 
 
 def run_study(
-    spark: SparkSession, export_path: str, output_dir: str, time_format: str | None = None
+    spark: SparkSession,
+    export_path: str,
+    output_dir: str,
+    time_format: str | None = None,
+    splittable: bool = False,
 ) -> dict[str, DataFrame]:
     """Run the study on a raw CSV export and return its saved result tables by name.
 
@@ -74,11 +78,11 @@ def run_study(
     started again. The status file says ``complete`` only when all outputs stem from one run.
     """
     write_text(spark, f"{output_dir}/{STATUS_FILE}", "running\n")
-    prepared = preprocess_export(spark, export_path, output_dir, time_format)
+    prepared = preprocess_export(spark, export_path, output_dir, time_format, splittable)
 
     def publish(analysis: Analysis, coded: DataFrame) -> tuple[str, DataFrame]:
         path = f"{output_dir}/{RESULTS_FOLDER}/{analysis.name}"
-        return analysis.name, save_table(analysis.compute(coded), path)
+        return analysis.name, replace_table(analysis.compute(coded), path)
 
     saved = read_encoded(spark, f"{output_dir}/{ENCODED_FOLDER}")
     reloaded = materialize(saved.select(*_RELOADED_COLUMNS), "reloaded-responses")

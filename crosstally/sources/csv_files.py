@@ -1,7 +1,8 @@
 """Headed CSV files in the dialect of RFC 4180, read and written without loss.
 
 Values may hold line breaks, so a file cannot be split between tasks. The writer therefore keeps
-files moderate in size, and the readers take their parallelism from the number of files.
+files moderate in size, and the readers take their parallelism from the number of files. A huge file
+known to have one line per row can be declared ``splittable``.
 """
 
 from collections.abc import Collection, Mapping
@@ -35,22 +36,27 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> N
     writer.csv(path, emptyValue="", lineSep="\n")
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """Read every column as text, named exactly as in the header, where a name may be empty."""
-    header = _reader(spark).csv(path, header=False).first() or ()
+    header = _reader(spark, splittable).csv(path, header=False).first() or ()
     schema = StructType([StructField(name or "", StringType()) for name in header])
-    return _reader(spark).schema(schema).csv(path)
+    return _reader(spark, splittable).schema(schema).csv(path)
 
 
 def read_export_csv(
-    spark: SparkSession, path: str, headers: Mapping[str, str], missing: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, str],
+    missing: Collection[str] = (),
+    splittable: bool = False,
 ) -> DataFrame:
     """Read raw text columns by header name, in whatever order the export has them.
 
     ``headers`` maps each wanted column to its name in the header. Other columns are ignored, an
     absent one raises ``ValueError``, and values in ``missing`` become null.
     """
-    export = select_columns(read_text_csv(spark, path), list(headers.values()), source=path)
+    text = read_text_csv(spark, path, splittable)
+    export = select_columns(text, list(headers.values()), source=path)
     return markers_to_null(export.toDF(*headers), missing)
 
 
@@ -78,6 +84,6 @@ def read_inferred_csv(
     return _reader(spark).schema(schema).csv(path)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
+def _reader(spark: SparkSession, splittable: bool = False) -> DataFrameReader:
     """A reader that rejects any file whose header differs from that of the others."""
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    return spark.read.options(**_DIALECT, multiLine=not splittable, enforceSchema=False)

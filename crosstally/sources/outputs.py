@@ -1,14 +1,15 @@
-"""Result tables, fitted models and run reports."""
+"""Result tables and run reports."""
 
 import json
 import logging
+import re
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from crosstally.sources.filesystem import is_file, list_names, write_text
+from crosstally.sources.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -16,39 +17,47 @@ logger = logging.getLogger(__name__)
 _WRITER_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
 
 
-def replacing_writer(df: DataFrame, path: str, *partition_by: str) -> DataFrameWriter:
-    """A writer that takes the place of an earlier output at ``path``, and of nothing else.
+def run_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where one run of a job puts its files, so that those of earlier runs stay as they are.
 
-    A mistyped path must not cost anyone their files, so a folder with foreign content is refused.
+    That is the next of ``run-0001``, ``run-0002``, ... in ``output_dir``, or else a scratch folder.
     """
-    partitions = [f"{column}=" for column in partition_by[:1]]
-    _refuse_foreign_content(df.sparkSession, path, (*_WRITER_FILES, *partitions))
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by) if partition_by else writer
+    if output_dir is None:
+        return scratch_folder(spark, "run")
+    runs = (re.fullmatch(r"run-(\d+)", name) for name in list_names(spark, output_dir))
+    folder = f"{output_dir}/run-{1 + max((int(run[1]) for run in runs if run), default=0):04d}"
+    logger.info("Writing to %s", folder)
+    return folder
 
 
-def save_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a result as Parquet, replacing the earlier one, and return a scan of it."""
-    replacing_writer(df, path, *partition_by).parquet(path)
+def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a result as Parquet to a path that does not exist yet, and return a scan of it."""
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save a fitted model, replacing the earlier one."""
-    _refuse_foreign_content(spark, path, ("metadata", "stages"))
-    model.write().overwrite().save(path)
-
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a result as Parquet in place of its earlier version, and return a scan of it."""
+    replacing_writer(df, path).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def save_report(spark: SparkSession, path: str, figures: Mapping[str, Any]) -> None:
-    """Log the figures of a run and keep them as a JSON file beside its output."""
-    text = json.dumps(figures, indent=2, default=str)
-    logger.info("%s: %s", path, text)
-    write_text(spark, path, text + "\n")
 
+def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier output at ``path``, and of nothing else.
 
-def _refuse_foreign_content(spark: SparkSession, path: str, own: tuple[str, ...]) -> None:
+    A mistyped path must not cost anyone their files, so a folder with foreign content is refused.
+    """
+    spark = df.sparkSession
     if is_file(spark, path):
         raise FileExistsError(f"{path} is a file, not an earlier output")
-    foreign = [name for name in list_names(spark, path) if not name.startswith(own)]
+    foreign = [name for name in list_names(spark, path) if not name.startswith(_WRITER_FILES)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
+    return df.write.mode("overwrite")
+
+
+def save_report(spark: SparkSession, path: str, figures: Mapping[str, Any]) -> None:
+    """Log the figures of a run and keep them as a JSON file beside its output."""
+    text = json.dumps(figures, indent=2, default=str)
+    logger.info("%s: %s", path, text)
+    write_text(spark, path, text + "\n")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.questionnaire import FEED_SCHEMA
-from crosstally.session import session_defaults
+from crosstally.session import is_local, session_defaults
 from crosstally.sources.filesystem import is_file
 from crosstally.sources.tables import table_path
 from crosstally.sources.workspace import scratch_folder
@@ -57,7 +57,11 @@ def start_job(
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with session_defaults(stream.sparkSession, _STATE_ON_DISK):
+    spark, settings = stream.sparkSession, dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every partition opens a state store, and the default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_defaults(spark, settings):
         return writer.start()
 
 

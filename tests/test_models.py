@@ -71,7 +71,7 @@ def test_odds_ratios_need_both_outcomes_and_stay_finite(spark, tmp_path):
 def test_segments_are_stable_and_cover_every_complete_row(spark, any_data, tmp_path):
     counted = np.array([[row[q] for q in SYMPTOMS] for row in complete_rows(any_data, SYMPTOMS)])
     segments = sorted(rows(structure.answer_segments(spark, any_data, str(tmp_path))))
-    assert spark.read.parquet(f"{tmp_path}/segmented_responses").count() == len(counted)
+    assert spark.read.parquet(f"{tmp_path}/run-0001/segmented_responses").count() == len(counted)
     assert [segment[0] for segment in segments] == ([1, 2, 3, 4] if len(counted) else [])
     distances = np.array([(counted != segment[1:-2]).sum(axis=1) for segment in segments])
     for number, *centre, n, mismatches in segments:
@@ -141,9 +141,9 @@ def test_raking_equals_a_row_by_row_version(spark, any_data, tmp_path):
         if all((column, row[column]) in people for column in WEIGHTED_BY)
     ]
     found = raking_weights(spark, any_data, str(tmp_path))
-    report = json.loads((tmp_path / "raking.json").read_text())
+    report = json.loads((tmp_path / "run-0001/raking.json").read_text())
     assert report["converged"]
-    assert spark.read.parquet(f"{tmp_path}/weighted_responses").count() == len(counted)
+    assert spark.read.parquet(f"{tmp_path}/run-0001/weighted_responses").count() == len(counted)
 
     responses = pd.DataFrame(counted, columns=RAW_COLUMNS)
     responses["weight"] = rake_row_by_row(responses[list(WEIGHTED_BY)], people, sweeps=30)
@@ -156,7 +156,7 @@ def test_raking_equals_a_row_by_row_version(spark, any_data, tmp_path):
 
 def test_weighted_shares_follow_from_the_saved_weights(spark, awkward_data, tmp_path):
     raking_weights(spark, awkward_data, str(tmp_path))
-    saved = spark.read.parquet(f"{tmp_path}/weighted_responses").toPandas()
+    saved = spark.read.parquet(f"{tmp_path}/run-0001/weighted_responses").toPandas()
     expected = []
     for question, scale in SCALES.items():
         valid = saved[saved[question].isin(list(scale))]
@@ -203,7 +203,7 @@ def test_the_treatment_model_beats_its_baseline(spark, medium_data, tmp_path):
     baseline = np.mean([(rates.get(group(r), overall) - r["treatment"]) ** 2 for r in held_out])
     error = np.mean([(p - y) ** 2 for p, y in rows(scored.select("probability", "treatment"))])
     assert error < 0.95 * baseline
-    assert json.loads((tmp_path / "errors.json").read_text()) == pytest.approx(
+    assert json.loads((tmp_path / "run-0001/errors.json").read_text()) == pytest.approx(
         {"rows": len(held_out), "model_error": error, "baseline_error": baseline}
     )
 
@@ -230,7 +230,7 @@ def test_rows_are_scored_even_with_nothing_to_learn_from(spark, tmp_path):
 def test_modelled_imputation_fills_every_gap_and_beats_occupation_shares(spark, any_data, tmp_path):
     scored = prediction.impute_self_employed_model(spark, any_data, str(tmp_path)).toPandas()
     responses = pd.DataFrame(distinct_responses(any_data), columns=RAW_COLUMNS)
-    filled = spark.read.parquet(f"{tmp_path}/filled_responses").toPandas()
+    filled = spark.read.parquet(f"{tmp_path}/run-0001/filled_responses").toPandas()
     gaps = responses.self_employed.isna().sum()
     assert (len(filled), filled.imputed.sum()) == (len(responses), gaps)
     assert filled.self_employed.notna().all() and scored.self_employed.isna().sum() == gaps
@@ -246,7 +246,7 @@ def test_modelled_imputation_fills_every_gap_and_beats_occupation_shares(spark,
         baseline = ((held_out.occupation.map(shares).fillna(yes.mean()) - truth) ** 2).mean()
         error = ((held_out.probability - truth) ** 2).mean()
         assert error <= baseline
-        assert json.loads((tmp_path / "errors.json").read_text()) == pytest.approx(
+        assert json.loads((tmp_path / "run-0001/errors.json").read_text()) == pytest.approx(
             {"rows": len(held_out), "model_error": error, "mode_error": truth.mean()}
         )
 

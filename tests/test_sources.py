@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crosstally.sources import csv_files, export_lines, workspace
-from crosstally.sources.outputs import save_table
+from crosstally.sources.outputs import replace_table
 from crosstally.sources.tables import constant_table
 from tests.awkward import HARD_TEXT
 from tests.support import assert_rows, rows
@@ -35,16 +35,25 @@ def test_written_csv_is_what_a_standard_reader_expects(spark, tmp_path):
     assert_rows(csv_files.read_typed_csv(spark, str(tmp_path), df.schema), cells)
 
 
-def test_an_export_is_read_by_header_name(spark, tmp_path):
+@pytest.mark.parametrize("splittable", [False, True])
+def test_an_export_is_read_by_header_name(spark, tmp_path, splittable):
     export = tmp_path / "export.csv"
     export.write_bytes('\ufeffJob,,Time\r\n"a, ""b""",x,NA\r\n back\\ ,x\r\n'.encode())
-    found = csv_files.read_export_csv(spark, str(export), HEADERS, missing=["NA"])
+    found = csv_files.read_export_csv(spark, str(export), HEADERS, ["NA"], splittable)
     assert found.columns == ["time", "job"]
     assert_rows(found, [(None, 'a, "b"'), (None, " back\\ ")])
     with pytest.raises(ValueError, match="lacks required columns: Age"):
         csv_files.read_export_csv(spark, str(export), HEADERS | {"age": "Age"})
 
 
+def test_one_splittable_file_is_shared_between_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 500})
+    (tmp_path / "a.csv").write_text("Time,Job\n" + "".join(f"{n},Baker\n" for n in range(300)))
+    found = csv_files.read_export_csv(spark, str(tmp_path), HEADERS, splittable=True)
+    assert found.rdd.getNumPartitions() > 4
+    assert_rows(found, [(str(n), "Baker") for n in range(300)])
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Time,Job\n1,Baker\n")
     (tmp_path / "b.csv").write_text("Job,Time\nNurse,2\n")
@@ -106,7 +115,7 @@ def test_every_rejected_line_gets_its_reason(spark):
     )
 
 
-@pytest.mark.parametrize("write", [save_table, csv_files.write_csv])
+@pytest.mark.parametrize("write", [replace_table, csv_files.write_csv])
 def test_output_never_replaces_foreign_files(spark, tmp_path, write):
     notes = tmp_path / "notes.txt"
     notes.write_text("keep")

@@ -88,13 +88,13 @@ def test_a_delivery_is_added_once_whatever_happens(spark, tmp_path):
     texts = [",".join(CSV_HEADERS.values()), "today", "today,NA", '"broken', "tomorrow"]
     records = [{"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
     lines, folder = table(spark, "export_lines", records), str(tmp_path)
-    with stopping(stored_tables, "write_text"), pytest.raises(Stopped):
+    with stopping(stored_tables, "write_text", after_calls=1), pytest.raises(Stopped):
         deliveries.add_delivery(lines, folder, "monday")
     added = [deliveries.add_delivery(lines, folder, day) for day in ("monday", "monday", "friday")]
     assert [sorted(rows(new.select("line_no"))) for new in added] == [[(2,), (5,)]] * 2 + [[]]
     archive = deliveries.response_archive(spark, folder).read()
     assert_rows(archive.select("submitted"), [("today",), ("tomorrow",)])
-    quarantine = spark.read.parquet(f"{folder}/quarantine/monday")
+    quarantine = deliveries.rejected_lines(spark, folder).read_batch("monday")
     assert_rows(quarantine, [(1, 4, '"broken', "broken quoting")])
 
 
@@ -115,11 +115,11 @@ def test_publishing_replaces_only_the_months_in_its_input(spark, awkward_data, t
     assert_rows(waves.publish_coded_table(spark, reload, folder), expected)
 
 
-def test_validation_splits_the_input_and_replaces_its_earlier_output(spark, awkward_data, tmp_path):
+def test_validation_splits_the_input_and_keeps_earlier_runs(spark, awkward_data, tmp_path):
     for _ in range(2):
         faulty = validate_responses(spark, awkward_data, str(tmp_path)).count()
     total = read_table(spark, awkward_data, "responses").count()
-    accepted = spark.read.parquet(f"{tmp_path}/responses/verdict=accepted").count()
-    report = json.loads((tmp_path / "validation.json").read_text())
+    accepted = spark.read.parquet(f"{tmp_path}/run-0001/responses/verdict=accepted").count()
+    report = json.loads((tmp_path / "run-0002/validation.json").read_text())
     assert report == {"input": total, "accepted": accepted, "quarantined": faulty}
     assert accepted + faulty == total

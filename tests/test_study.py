@@ -23,7 +23,7 @@ from tests.support import (
 
 
 def test_a_stopped_and_repeated_study_gives_every_figure_once(spark, awkward_data, tmp_path):
-    with stopping(job, "save_table", after_calls=5), pytest.raises(Stopped):
+    with stopping(job, "replace_table", after_calls=5), pytest.raises(Stopped):
         job.study_report(spark, awkward_data, str(tmp_path))
     assert (tmp_path / "STATUS").read_text() == "running\n"
     figures = job.study_report(spark, awkward_data, str(tmp_path))
