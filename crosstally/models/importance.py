@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from crosstally.sources.tables import constant_table
 _RAREST_LEVEL = 0.005
 
 _SMALLEST_LEAF = 20
+_UNCHANGED = -1
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 _Shares = Mapping[str, Mapping[str, float]]
@@ -38,8 +39,29 @@ def permutation_importance(
     if size == 0:
         return constant_table(spark, [], "factor string, error double, error_increase double")
     shares = _level_shares(training, factors, size)
-    levels = [f"_level_{index}" for index in range(len(factors))]
-    examples = _with_levels(training, shares, levels).groupBy(*levels, label).count()
+    forest = _fit_forest(training, size, shares, label, seed)
+    miss = vector_to_array("probability")[1] - F.col(label)
+    errors = (
+        forest.transform(_variants(held_out, shares, label, seed))
+        .groupBy("_variant")
+        .agg(F.avg(miss**2).alias("error"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("_variant", "error"))).alias("errors"))
+        .selectExpr(f"errors[{_UNCHANGED}] AS error", "explode(errors) AS (variant, worsened)")
+        .select(
+            value_at(F.col("variant"), factors).alias("factor"),
+            "error",
+            F.expr("worsened - error AS error_increase"),
+        )
+    )
+    return reindex_rows(errors, "factor", factors).drop("place")
+
+
+def _fit_forest(
+    training: DataFrame, size: int, shares: _Shares, label: str, seed: int
+) -> RandomForestClassificationModel:
+    """Equal examples enter once, with their count as weight."""
+    examples = _as_levels(training, shares).groupBy(*shares, label).count()
+    target = F.col(label).alias("label", metadata=_TWO_CLASSES)
     forest = RandomForestClassifier(
         weightCol="count",
         numTrees=10,
@@ -48,35 +70,19 @@ def permutation_importance(
         minWeightFractionPerNode=min(_SMALLEST_LEAF / size, 0.25),
         featureSubsetStrategy="0.5",
         seed=seed,
-    ).fit(
-        examples.select(
-            _features(levels, shares), F.col(label).alias("label", metadata=_TWO_CLASSES), "count"
-        )
     )
+    return forest.fit(examples.select(_features(list(shares), shares), target, "count"))
+
 
-    # Variant -1 is the row as it is; variant i has factor i redrawn.
-    redrawn = list(map(_redrawn, levels, range(len(factors)), shares.values()))
-    variants = (
-        _with_levels(held_out, shares, levels)
-        .withColumn("_row", row_hash(held_out.drop(label).columns))
-        .withColumn("_variant", F.explode(F.sequence(F.lit(-1), F.lit(len(factors) - 1))))
+def _variants(held_out: DataFrame, shares: _Shares, label: str, seed: int) -> DataFrame:
+    """Each row once as it is, and once for every factor with that factor redrawn."""
+    redrawn = [_redrawn(name, variant, shares[name]) for variant, name in enumerate(shares)]
+    return (
+        _as_levels(held_out.withColumn("_row", row_hash(held_out.drop(label).columns)), shares)
+        .withColumn("_variant", F.explode(F.sequence(F.lit(_UNCHANGED), F.lit(len(shares) - 1))))
         .withColumn("_draw", F.xxhash64("_row", "_variant", F.lit(seed)) / 2.0**64 + 0.5)
         .select("_variant", label, _features(redrawn, shares))
     )
-    miss = vector_to_array("probability")[1] - F.col(label)
-    errors = (
-        forest.transform(variants)
-        .groupBy("_variant")
-        .agg(F.avg(miss**2).alias("error"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("_variant", "error"))).alias("errors"))
-        .selectExpr("errors[-1] AS error", "explode(errors) AS (variant, worsened)")
-        .select(
-            value_at(F.col("variant"), factors).alias("factor"),
-            "error",
-            F.expr("worsened - error AS error_increase"),
-        )
-    )
-    return reindex_rows(errors, "factor", factors).drop("place")
 
 
 def _level_shares(df: DataFrame, factors: Sequence[str], size: int) -> _Shares:
@@ -93,10 +99,10 @@ def _as_text(df: DataFrame, factors: Sequence[str]) -> DataFrame:
     return df.withColumns({name: F.col(name).cast("string") for name in factors})
 
 
-def _with_levels(df: DataFrame, shares: _Shares, names: Sequence[str]) -> DataFrame:
-    """Add the number of each factor's level. The last level stands for rare values and null."""
-    numbers = [position_in(factor, list(values), len(values)) for factor, values in shares.items()]
-    return _as_text(df, list(shares)).withColumns(dict(zip(names, numbers)))
+def _as_levels(df: DataFrame, shares: _Shares) -> DataFrame:
+    """Number the levels of each factor. The last level stands for rare values and null."""
+    numbers = {name: position_in(name, list(found), len(found)) for name, found in shares.items()}
+    return _as_text(df, list(shares)).withColumns(numbers)
 
 
 def _features(levels: Sequence[Column | str], shares: _Shares) -> Column:

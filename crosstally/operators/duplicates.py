@@ -69,9 +69,8 @@ def row_hash(columns: Sequence[str]) -> Column:
 def rows_not_in(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that equal no row of ``known`` in ``columns``.
 
-    When there are few of them, their hashes thin out ``known`` where it is read, so that it is
-    never shuffled. The values themselves decide in the end.
+    Hashes thin out ``known`` where it is read, so that little of it is shuffled. The values
+    themselves decide in the end.
     """
-    fingerprint = row_hash(columns).alias("_hash")
-    similar = narrow_to_keys(known.select(*columns, fingerprint), rows.select(fingerprint))
+    similar = narrow_to_keys(known, rows, columns)
     return rows.join(similar, keys_match(rows, similar, columns), "left_anti")

@@ -26,7 +26,7 @@ def newer_versions(
     Each comes with ``previous``, the stored row that it replaces, or null for a new key. Repeats
     and latecomers yield nothing, which makes a merge independent of the order of its batches.
     """
-    affected = narrow_to_keys(stored, batch.select(*keys))
+    affected = narrow_to_keys(stored, batch, keys)
     before = affected.select(*keys, F.struct(*stored.drop(*keys).columns).alias("previous"))
     previous_version = F.struct(*(f"previous.{name}" for name in version))
     return (

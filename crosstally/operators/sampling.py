@@ -32,7 +32,7 @@ def stratified_sample(
         raise ValueError(f"The fraction must be above 0 and at most 1, got {fraction}")
     counted = group_copies(df).stored(_row=row_hash(df.columns)).unpack()
     (size,) = counted.selectExpr("coalesce(sum(copies), 0)").first()
-    bucket_bits = max(6, (size // BLOCK_ROWS).bit_length())
+    bucket_bits = min(max((size // BLOCK_ROWS).bit_length(), 6), 16)
     tickets = (
         _number_copies(counted)
         .withColumn("_ticket", F.xxhash64(F.lit(seed), "_row", "_copy"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.questionnaire import CODED_SCHEMA, CSV_HEADERS, MISSING_MARKERS
 from crosstally.sources.csv_files import read_export_csv, read_typed_csv, write_csv
+from crosstally.sources.filesystem import exists
 from crosstally.sources.tables import read_table, use_all_cores
 from crosstally.sources.workspace import scratch_folder
 
@@ -18,18 +19,22 @@ def read_encoded(spark: SparkSession, path: str) -> DataFrame:
     return read_typed_csv(spark, path, CODED_SCHEMA, MISSING_MARKERS)
 
 
-def export_responses(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Save the current wave of a data folder in the form of a raw export, and return its path."""
-    responses = read_table(spark, data_dir, "responses").withColumnsRenamed(CSV_HEADERS)
-    return _save(responses, path or scratch_folder(spark, "export"))
+def csv_form(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of a table of a data folder as headed CSV, for the jobs that start from CSV.
 
+    That is ``NAME.csv`` if the folder has it. A table held only as Parquet is exported first.
+    """
+    delivered = f"{data_dir}/{name}.csv"
+    return delivered if exists(spark, delivered) else export_table(spark, data_dir, name)
 
-def export_encoded(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Save the encoded table of a data folder as CSV, and return its path."""
-    coded = read_table(spark, data_dir, "coded_responses")
-    return _save(coded, path or scratch_folder(spark, "encoded"))
 
+def export_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
+    """Save a table of a data folder as CSV, by default in a scratch folder, and return the path.
 
-def _save(scan: DataFrame, path: str) -> str:
-    write_csv(use_all_cores(scan), path)
+    Raw responses get the header names of an export.
+    """
+    table, path = read_table(spark, data_dir, name), path or scratch_folder(spark, name)
+    if name == "responses":
+        table = table.withColumnsRenamed(CSV_HEADERS)
+    write_csv(use_all_cores(table), path)
     return path

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators.profiling import infer_kinds
-from crosstally.plans.interchange.files import export_encoded, read_encoded
+from crosstally.plans.interchange.files import csv_form, export_table, read_encoded
 from crosstally.questionnaire import CSV_HEADERS, MISSING_MARKERS
 from crosstally.sources.csv_files import read_text_csv
 from crosstally.sources.export_lines import check_exports, parse_exports
@@ -31,9 +31,9 @@ def coded_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The encoded table as a recipient gets it: saved as CSV and reloaded with its schema."""
-    return read_encoded(spark, export_encoded(spark, data_dir, output_dir))
+    return read_encoded(spark, export_table(spark, data_dir, "coded_responses", output_dir))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column as a recipient of the saved CSV would infer it without a schema."""
-    return infer_kinds(read_text_csv(spark, export_encoded(spark, data_dir)))
+    return infer_kinds(read_text_csv(spark, csv_form(spark, data_dir, "coded_responses")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.operators.profiling import null_counts, time_range
-from crosstally.plans.interchange.files import export_responses, read_export
+from crosstally.plans.interchange.files import csv_form, read_export
 from crosstally.plans.preparation import stages
 from crosstally.questionnaire import RAW_COLUMNS
 from crosstally.session import run_together
@@ -49,7 +49,7 @@ def preprocess_responses(
 ) -> DataFrame:
     """The current wave deduplicated, imputed and encoded, by way of its CSV export."""
     output_dir = output_dir or scratch_folder(spark, "preparation")
-    return preprocess_export(spark, export_responses(spark, data_dir), output_dir)
+    return preprocess_export(spark, csv_form(spark, data_dir, "responses"), output_dir)
 
 
 def _cleaning_figures(distinct: DataFrame) -> dict[str, Any]:

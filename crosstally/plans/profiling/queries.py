@@ -10,7 +10,7 @@ from crosstally.functions.numbers import percentage
 from crosstally.operators import profiling
 from crosstally.operators.duplicates import duplicate_count
 from crosstally.operators.ordering import preview
-from crosstally.plans.interchange.files import export_responses, read_export
+from crosstally.plans.interchange.files import csv_form, read_export
 from crosstally.plans.preparation import stages
 from crosstally.plans.preparation.stages import distinct_responses, said_yes
 from crosstally.questionnaire import QUESTIONS, RAW_COLUMNS, SCALES
@@ -63,7 +63,7 @@ def earliest_responses(raw: DataFrame, n: int = 5) -> DataFrame:
 
 def profile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current wave's CSV export profiled before and after each cleaning stage."""
-    return profile_stages(read_export(spark, export_responses(spark, data_dir)))
+    return profile_stages(read_export(spark, csv_form(spark, data_dir, "responses")))
 
 
 def profile_coded_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators.reshaping import melt
-from crosstally.plans.interchange.files import export_responses, read_encoded
+from crosstally.plans.interchange.files import csv_form, read_encoded
 from crosstally.plans.preparation.job import ENCODED_FOLDER, preprocess_export
 from crosstally.plans.study import analyses
 from crosstally.session import run_together
@@ -113,4 +113,4 @@ def all_figures(results: Mapping[str, DataFrame]) -> DataFrame:
 def study_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every figure of the study, run from start to end on the current wave's CSV export."""
     output_dir = output_dir or scratch_folder(spark, "study")
-    return all_figures(run_study(spark, export_responses(spark, data_dir), output_dir))
+    return all_figures(run_study(spark, csv_form(spark, data_dir, "responses"), output_dir))

@@ -7,7 +7,7 @@ table, call its function in :mod:`crosstally.plans.study.analyses`.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstally.plans.interchange.files import export_encoded, read_encoded
+from crosstally.plans.interchange.files import csv_form, read_encoded
 from crosstally.plans.preparation.stages import encoded_responses
 from crosstally.plans.study import analyses
 from crosstally.sources.csv_files import read_inferred_csv
@@ -80,9 +80,9 @@ def treatment_by_coping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender counts by occupation, from the saved encoded table read without a declared schema."""
-    saved = read_inferred_csv(spark, export_encoded(spark, data_dir), text_columns=["occupation"])
-    return analyses.gender_by_occupation(saved)
+    path = csv_form(spark, data_dir, "coded_responses")
+    return analyses.gender_by_occupation(read_inferred_csv(spark, path, ["occupation"]))
 
 
 def _saved_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_encoded(spark, export_encoded(spark, data_dir))
+    return read_encoded(spark, csv_form(spark, data_dir, "coded_responses"))

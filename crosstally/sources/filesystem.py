@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names an existing file rather than a folder."""
     store, location = _locate(spark, path)

@@ -60,6 +60,7 @@ def nothing_is_small(monkeypatch):
     """Send every lookup down the path that is meant for very large and skewed tables."""
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookups, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(lookups, "_FILTER_WORDS", 1)
     monkeypatch.setattr(encoding, "INLINE_ENTRIES", 0)
 
 

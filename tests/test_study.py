@@ -65,6 +65,18 @@ def test_the_two_gender_tables_treat_gaps_differently(spark):
         analyses.gender_by_occupation(coded.drop("gender", "occupation"))
 
 
+def test_a_saved_csv_in_the_data_folder_is_read_as_it_is(spark, tmp_path):
+    saved = tmp_path / "coded_responses.csv"
+    saved.write_text("gender,occupation\n0.0,007\n1.0,007\n,7\n")
+    assert_rows(
+        QUERIES["gender_by_occupation"](spark, str(tmp_path)),
+        [("007", 1, 1, 2, 50.0, 50.0), ("7", None, 1, None, None, None)],
+    )
+    saved.write_text("gender\n1\n")
+    with pytest.raises(ValueError, match="lacks required columns: occupation"):
+        QUERIES["gender_by_occupation"](spark, str(tmp_path))
+
+
 def test_absent_categories_and_unknown_answers(spark):
     lone = coded_form(work_interest=None, family_history=None, treatment=1)
     coded = table(spark, "coded_responses", [lone])
@@ -115,8 +127,11 @@ def test_an_export_without_a_needed_column_stops_the_study(spark, tmp_path):
 def test_listing_and_running_queries_from_the_command_line(spark, small_data, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
-    cli.main(["run", "weekday_crosstab", small_data, "--save", str(tmp_path)])
+    saving = ["run", "weekday_crosstab", small_data, "--save", f"{tmp_path}/result"]
+    cli.main(saving)
     sql = equivalent_sql(QUERIES["weekday_crosstab"])
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), duck(small_data), sql)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), duck(small_data), sql)
+    with pytest.raises(SystemExit, match="already exists"):
+        cli.main(saving)
     with pytest.raises(SystemExit, match="writes no files"):
         cli.main(["run", "weekday_crosstab", small_data, "--output-dir", str(tmp_path)])
