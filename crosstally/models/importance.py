@@ -59,8 +59,13 @@ def permutation_importance(
 def _fit_forest(
     training: DataFrame, size: int, shares: _Shares, label: str, seed: int
 ) -> RandomForestClassificationModel:
-    """Equal examples enter once, with their count as weight."""
-    examples = _as_levels(training, shares).groupBy(*shares, label).count()
+    """Equal examples enter once, with their count as weight.
+
+    The pooled levels start with one case per label, as a tree needs an example for every level.
+    """
+    counted = _as_levels(training, shares).groupBy(*shares, label).count()
+    prior = [(*map(len, shares.values()), outcome, 1) for outcome in (0, 1)]
+    examples = counted.union(constant_table(training.sparkSession, prior, counted.schema))
     target = F.col(label).alias("label", metadata=_TWO_CLASSES)
     forest = RandomForestClassifier(
         weightCol="count",

@@ -227,6 +227,13 @@ def test_rows_are_scored_even_with_nothing_to_learn_from(spark, tmp_path):
     assert prediction.treatment_factor_ranking(spark, data_dir).isEmpty()
 
 
+def test_a_single_repeated_response_gives_no_factor_any_worth(spark, tmp_path):
+    forms = [coded_form()] * 3 + [coded_form(submitted=datetime(2020, 1, 5))]
+    data_dir = write_data_dir(tmp_path, coded_responses=forms)
+    ranking = prediction.treatment_factor_ranking(spark, data_dir)
+    assert_rows(ranking.select("error_increase"), [(0.0,)] * 15)
+
+
 def test_modelled_imputation_fills_every_gap_and_beats_occupation_shares(spark, any_data, tmp_path):
     scored = prediction.impute_self_employed_model(spark, any_data, str(tmp_path)).toPandas()
     responses = pd.DataFrame(distinct_responses(any_data), columns=RAW_COLUMNS)
