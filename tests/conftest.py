@@ -9,6 +9,9 @@ from crosstally.session import session_defaults
 from tests.awkward import write_awkward_data
 from tests.support import write_data_dir
 
+# Tiny jobs end before the optimising compiler pays off, so only the quick one runs.
+JVM_OPTIONS = "-Duser.language=de -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,9 +22,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-Duser.language=de -XX:TieredStopAtLevel=1")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
     )
