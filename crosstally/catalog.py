@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame
 
 from crosstally.plans.inference import queries as inference
 from crosstally.plans.interchange import queries as interchange
-from crosstally.plans.maintenance import corrections
-from crosstally.plans.maintenance import deliveries
-from crosstally.plans.maintenance import waves
-from crosstally.plans.modelling import prediction
-from crosstally.plans.modelling import sampling
-from crosstally.plans.modelling import structure
+from crosstally.plans.maintenance import corrections, deliveries, waves
+from crosstally.plans.modelling import prediction, sampling, structure
 from crosstally.plans.preparation import job as preparation_job
 from crosstally.plans.preparation import queries as preparation
 from crosstally.plans.preparation import spelling, validation
@@ -22,11 +18,7 @@ from crosstally.plans.profiling import queries as profiling
 from crosstally.plans.study import job as study_job
 from crosstally.plans.study import queries as study
 from crosstally.plans.tabulation import queries as tabulation
-from crosstally.streaming import daily_treatment
-from crosstally.streaming import encoding
-from crosstally.streaming import live_split
-from crosstally.streaming import quality
-from crosstally.streaming import sliding_stress
+from crosstally.streaming import daily_treatment, encoding, live_split, quality, sliding_stress
 
 Query = Callable[..., DataFrame]
 

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from crosstally.catalog import QUERIES, purpose
 from crosstally.plans.preparation.job import preprocess_export
 from crosstally.plans.study.job import run_study
-from crosstally.session import build_session
+from crosstally.runtime.session import build_session
 from crosstally.sources.csv_files import write_csv
 from crosstally.sources.outputs import save_table
 

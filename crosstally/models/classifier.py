@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.sources.tables import constant_table
+from crosstally.runtime.workspace import constant_table
 
 Features = Mapping[str, Column]
 

@@ -13,7 +13,7 @@ from crosstally.functions.sql_text import sql_literal, sql_name
 from crosstally.operators.duplicates import row_hash
 from crosstally.operators.ordering import reindex_rows
 from crosstally.operators.profiling import value_counts
-from crosstally.sources.tables import constant_table
+from crosstally.runtime.workspace import constant_table
 
 # Values rarer than this share one level, so that a column has at most 200 levels of its own.
 _RAREST_LEVEL = 0.005

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from crosstally.models.patterns import PatternTable, Statistic
 from crosstally.operators.cleaning import null_off_scale
-from crosstally.sources.tables import constant_table
+from crosstally.runtime.workspace import constant_table
 
 logger = logging.getLogger(__name__)
 

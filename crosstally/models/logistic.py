@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from crosstally.models.patterns import PatternTable, Statistic
 from crosstally.operators.cleaning import keep_on_scale
-from crosstally.sources.tables import constant_table
+from crosstally.runtime.workspace import constant_table
 
 _SCHEMA = "question string, code int, n bigint, odds_ratio double"
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.recoding import position_in
-from crosstally.sources.workspace import materialize
+from crosstally.runtime.workspace import materialize
 
 # If the scales allow no more patterns than this, they are fetched, and a pass costs no Spark job.
 FETCHED_PATTERNS = 100_000

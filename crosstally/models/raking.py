@@ -12,7 +12,7 @@ from crosstally.models.patterns import PatternTable, Statistic
 from crosstally.operators.encoding import translate_by_table
 from crosstally.operators.lookups import rows_if_few
 from crosstally.operators.summaries import group_sizes
-from crosstally.sources.tables import constant_table
+from crosstally.runtime.workspace import constant_table
 
 # The model has one parameter for each category of the margins.
 MAX_CATEGORIES = 1_000_000

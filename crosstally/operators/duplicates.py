@@ -38,11 +38,15 @@ def duplicate_count(
 
 
 def first_copies(
-    df: DataFrame, order: Sequence[str], dictionaries: Dictionaries | None = None
+    df: DataFrame,
+    order: Sequence[str],
+    dictionaries: Dictionaries | None = None,
+    missing: Collection[str] = (),
 ) -> DataFrame:
     """Of each set of rows equal apart from the ``order`` columns, the one that comes first."""
     columns = [name for name in df.columns if name not in order]
-    first = group_equal_rows(df, columns, F.min(F.struct(*order)).alias("_first"), dictionaries)
+    earliest = F.min(F.struct(*order)).alias("_first")
+    first = group_equal_rows(df, columns, earliest, dictionaries, missing)
     return first.unpack().selectExpr("_first.*", *map(sql_name, columns))
 
 

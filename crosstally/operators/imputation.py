@@ -10,7 +10,7 @@ from crosstally.functions.sql_text import sql_name
 from crosstally.operators.cleaning import drop_null_keys
 from crosstally.operators.lookups import lookup_join
 from crosstally.operators.profiling import column_modes, commonest
-from crosstally.sources.workspace import materialize
+from crosstally.runtime.workspace import materialize
 
 
 def impute_mode(df: DataFrame, columns: Sequence[str], count_as: str | None = None) -> DataFrame:

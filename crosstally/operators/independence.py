@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from crosstally.functions.sql_text import Scalar, sql_literal, sql_name
 from crosstally.functions.statistics import chi_square_tail
 from crosstally.operators.cleaning import drop_null_keys, keep_on_scale
+from crosstally.operators.lookups import lookup_join
 from crosstally.operators.reshaping import pivot_counts
 from crosstally.operators.summaries import aggregate_each
+from crosstally.runtime.workspace import materialize
 
 # The cells a, b, c and d of a two-by-two table, as (exposure, outcome).
 _FOURFOLD = {"a": (1, 1), "b": (1, 0), "c": (0, 1), "d": (0, 0)}
@@ -34,10 +36,12 @@ def contingency_table(
     """
     names = {category: f"_n{index}" for index, category in enumerate(categories)}
     wide = pivot_counts(df, [*by, row], column, names, weight=weight)
-    totals = wide.groupBy(*by).agg(
-        F.struct(*(F.sum(name).alias(name) for name in names.values())).alias("_totals")
-    )
-    wide = wide.join(totals, list(by)) if by else wide.withColumn("_totals", totals.scalar())
+    totals = F.struct(*(F.sum(name).alias(name) for name in names.values())).alias("_totals")
+    if by:
+        wide = materialize(wide, "contingency-rows")
+        wide = lookup_join(wide, wide.groupBy(*by).agg(totals), by, "inner")
+    else:
+        wide = wide.withColumn("_totals", wide.agg(totals).scalar())
 
     row_total = " + ".join(names.values())
     grand_total = " + ".join(f"_totals.{name}" for name in names.values())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crosstally.functions.sql_text import sql_name
-from crosstally.sources.workspace import materialize
+from crosstally.runtime.workspace import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_TASK = 1_000_000

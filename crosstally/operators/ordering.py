@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 
 from crosstally.functions.recoding import position_in
 from crosstally.functions.sql_text import Scalar
-from crosstally.sources.tables import constant_table
-from crosstally.sources.workspace import materialize
+from crosstally.runtime.workspace import constant_table, materialize
 
 
 def highest_first(measure: str, keys: Sequence[str]) -> list[Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.sql_text import Scalar, sql_array, sql_list, sql_literal, sql_name
 from crosstally.operators.cleaning import markers_to_null
-from crosstally.sources.workspace import materialize
+from crosstally.runtime.workspace import materialize
 
 Dictionaries = Mapping[str, Collection[str]]
 

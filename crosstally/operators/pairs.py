@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.recoding import value_at
 from crosstally.operators.cleaning import null_off_scale
 from crosstally.operators.independence import chi_square_test
-from crosstally.sources.tables import constant_table
+from crosstally.runtime.workspace import constant_table
 
 PAIR = ("question_a", "question_b")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crosstally.operators.duplicates import group_copies, row_hash
 from crosstally.operators.lookups import lookup_join
-from crosstally.sources.workspace import materialize
+from crosstally.runtime.workspace import materialize
 
 # About as many rows as one task is asked to number or to sort as a unit.
 BLOCK_ROWS = 100_000

@@ -15,7 +15,7 @@ from crosstally.functions.statistics import Z_95, code_moments, standard_error
 from crosstally.operators.cleaning import drop_null_keys, keep_on_scale
 from crosstally.operators.lookups import lookup_join
 from crosstally.operators.ordering import reindex_rows
-from crosstally.sources.workspace import materialize
+from crosstally.runtime.workspace import materialize
 
 STATISTICS: dict[str, Callable[[Column | str], Column]] = {
     "n": F.count,

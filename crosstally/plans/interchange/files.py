@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.questionnaire import CODED_SCHEMA, CSV_HEADERS, MISSING_MARKERS
+from crosstally.runtime.filesystem import exists
+from crosstally.runtime.workspace import scratch_folder
 from crosstally.sources.csv_files import read_export_csv, read_typed_csv, write_csv
-from crosstally.sources.filesystem import exists
 from crosstally.sources.tables import read_table, use_all_cores
-from crosstally.sources.workspace import scratch_folder
 
 
 def read_export(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from crosstally.operators.cleaning import markers_to_null
 from crosstally.operators.revisions import newer_versions
 from crosstally.questionnaire import MESSAGE_PRECEDENCE, MISSING_MARKERS, RAW_COLUMNS, RAW_SCHEMA
+from crosstally.runtime.workspace import scratch_folder
 from crosstally.sources.stored_tables import KeyedTable
 from crosstally.sources.tables import read_table
-from crosstally.sources.workspace import scratch_folder
 
 _SCHEMA = f"response_id bigint, revision int, message_id bigint, withdrawn boolean, {RAW_SCHEMA}"
 

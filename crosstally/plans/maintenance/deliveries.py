@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally.operators.duplicates import first_copies, rows_not_in
 from crosstally.plans.preparation.stages import distinct_responses
 from crosstally.questionnaire import CSV_HEADERS, MISSING_MARKERS, RAW_COLUMNS, RAW_SCHEMA, SCALES
+from crosstally.runtime.workspace import materialize, scratch_folder
 from crosstally.sources.export_lines import parse_exports
 from crosstally.sources.stored_tables import StoredTable
 from crosstally.sources.tables import read_table
-from crosstally.sources.workspace import materialize, scratch_folder
 
 
 def response_archive(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -31,9 +31,10 @@ def add_delivery(lines: DataFrame, output_dir: str, label: str) -> DataFrame:
     """
     archive = response_archive(lines.sparkSession, output_dir)
     if not archive.has(label):
-        rows, rejected = parse_exports(lines, CSV_HEADERS, MISSING_MARKERS)
+        rows, rejected = parse_exports(lines, CSV_HEADERS)
         rejected_lines(lines.sparkSession, output_dir).append(rejected, label)
-        delivered = materialize(first_copies(rows, ["file_id", "line_no"], SCALES), "delivery")
+        different = first_copies(rows, ["file_id", "line_no"], SCALES, MISSING_MARKERS)
+        delivered = materialize(different, "delivery")
         archive.append(rows_not_in(delivered, archive.read(), RAW_COLUMNS), label)
     return archive.read_batch(label)
 

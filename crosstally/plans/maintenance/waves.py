@@ -8,10 +8,10 @@ from crosstally.operators.cleaning import null_off_scale
 from crosstally.operators.summaries import moments_by_measure
 from crosstally.plans.preparation.stages import encoded_responses
 from crosstally.questionnaire import CODED_SCHEMA, OUTCOMES, codes_of
+from crosstally.runtime.workspace import scratch_folder
 from crosstally.sources.monthly_folders import PERIOD, read_by_month, write_by_month
 from crosstally.sources.stored_tables import TotalsTable
 from crosstally.sources.tables import read_table
-from crosstally.sources.workspace import scratch_folder
 
 _SUMMARY_SCHEMA = "country string, outcome string, n bigint, code_sum bigint, square_sum bigint"
 

@@ -14,9 +14,9 @@ from crosstally.operators.ordering import highest_first
 from crosstally.operators.profiling import column_modes
 from crosstally.plans.preparation.stages import IMPUTED_QUESTION, deduplicate, said_yes
 from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS, SCALES, codes_of
+from crosstally.runtime.workspace import materialize
 from crosstally.sources.outputs import run_folder, save_report, save_table
 from crosstally.sources.tables import read_table, use_all_cores
-from crosstally.sources.workspace import materialize
 
 _CONTEXT = ("country", "occupation")
 

@@ -8,8 +8,9 @@ from crosstally.models.logistic import odds_ratios
 from crosstally.models.segments import assign_segments, fit_centres
 from crosstally.operators.cleaning import keep_on_scale
 from crosstally.questionnaire import QUESTIONS, SYMPTOMS, codes_of
+from crosstally.runtime.workspace import constant_table
 from crosstally.sources.outputs import run_folder, save_table
-from crosstally.sources.tables import constant_table, read_table
+from crosstally.sources.tables import read_table
 
 RESPONDENT_KINDS = 4
 

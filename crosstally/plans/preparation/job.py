@@ -9,10 +9,10 @@ from crosstally.operators.profiling import null_counts, time_range
 from crosstally.plans.interchange.files import csv_form, read_export
 from crosstally.plans.preparation import stages
 from crosstally.questionnaire import RAW_COLUMNS
-from crosstally.session import run_together
+from crosstally.runtime.session import run_together
+from crosstally.runtime.workspace import scratch_folder
 from crosstally.sources.csv_files import write_csv
 from crosstally.sources.outputs import save_report
-from crosstally.sources.workspace import scratch_folder
 
 ENCODED_FOLDER = "encoded"
 CLEANING_REPORT = "cleaning_report.json"

@@ -14,8 +14,8 @@ from crosstally.plans.interchange.files import csv_form, read_export
 from crosstally.plans.preparation import stages
 from crosstally.plans.preparation.stages import distinct_responses, said_yes
 from crosstally.questionnaire import QUESTIONS, RAW_COLUMNS, SCALES
+from crosstally.runtime.workspace import materialize
 from crosstally.sources.tables import read_table
-from crosstally.sources.workspace import materialize
 
 
 def profile_stages(raw: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from crosstally.operators.reshaping import melt
 from crosstally.plans.interchange.files import csv_form, read_encoded
 from crosstally.plans.preparation.job import ENCODED_FOLDER, preprocess_export
 from crosstally.plans.study import analyses
-from crosstally.session import run_together
-from crosstally.sources.filesystem import write_text
+from crosstally.runtime.filesystem import write_text
+from crosstally.runtime.session import run_together
+from crosstally.runtime.workspace import materialize, scratch_folder
 from crosstally.sources.outputs import replace_table
-from crosstally.sources.workspace import materialize, scratch_folder
 
 RESULTS_FOLDER = "results"
 STATUS_FILE = "STATUS"

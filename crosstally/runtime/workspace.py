@@ -1,12 +1,16 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate tables that outlive any executor: on shared storage, or in the plan itself."""
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from crosstally.session import is_local
-from crosstally.sources.filesystem import make_temporary_folder
+from crosstally.runtime.filesystem import make_temporary_folder
+from crosstally.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,3 +46,16 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def constant_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A small table of configuration or fitted values, held in the plan itself.
+
+    Going through Arrow tells the optimizer its exact size and starts no Python workers.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.sql_text import sql_list, sql_name
 from crosstally.operators.cleaning import markers_to_null
 from crosstally.operators.lookups import lookup_join
-from crosstally.sources.workspace import materialize
+from crosstally.runtime.workspace import materialize
 
 # One field and the comma after it. A field that opens with a quote must close with one; elsewhere
 # quotes are ordinary characters. Possessive repeats keep the match linear on very long lines.

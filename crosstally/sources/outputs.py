@@ -8,8 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from crosstally.sources.filesystem import is_file, list_names, write_text
-from crosstally.sources.workspace import scratch_folder
+from crosstally.runtime.filesystem import is_file, list_names, write_text
+from crosstally.runtime.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from crosstally.operators.lookups import keys_match
 from crosstally.operators.revisions import latest_per_key
-from crosstally.sources.filesystem import list_names, write_text
-from crosstally.sources.tables import constant_table
+from crosstally.runtime.filesystem import list_names, write_text
+from crosstally.runtime.workspace import constant_table
 
 _SNAPSHOT, _INCREMENT = "snapshot", "increment"
 

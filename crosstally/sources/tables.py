@@ -1,11 +1,6 @@
-"""Input tables of a data folder, and small constant tables."""
+"""The input tables of a data folder."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,16 +24,3 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     if not 0 < 2 * splits < cores:
         return scan
     return scan.repartition(min(cores, 8 * splits), scan[0])
-
-
-def constant_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
-    """A small table of configuration or fitted values, held in the plan itself.
-
-    Going through Arrow tells the optimizer its exact size and starts no Python workers.
-    """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

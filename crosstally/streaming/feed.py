@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.questionnaire import FEED_SCHEMA
-from crosstally.session import is_local, session_defaults
-from crosstally.sources.filesystem import is_file
+from crosstally.runtime.filesystem import is_file
+from crosstally.runtime.session import is_local, session_defaults
+from crosstally.runtime.workspace import scratch_folder
 from crosstally.sources.tables import table_path
-from crosstally.sources.workspace import scratch_folder
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crosstally.operators import encoding, lookups
-from crosstally.session import session_defaults
+from crosstally.runtime.session import session_defaults
 from tests.awkward import write_awkward_data
 from tests.support import write_data_dir
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from crosstally.operators import cleaning, encoding, imputation, lookups
 from crosstally.plans.preparation.stages import preprocess
 from crosstally.questionnaire import ANSWERS, SCALES
-from crosstally.sources.tables import constant_table
+from crosstally.runtime.workspace import constant_table
 from tests.support import assert_rows, form, rows, table
 
 

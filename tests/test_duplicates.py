@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crosstally.operators import duplicates, lookups
-from crosstally.sources.tables import constant_table
+from crosstally.runtime.workspace import constant_table
 from tests.support import assert_rows
 
 SCHEMA = "a string, b string, c string"

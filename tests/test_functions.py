@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions import dates, numbers, recoding, statistics
 from crosstally.functions.sql_text import sql_list, sql_literal, sql_name
-from crosstally.sources.tables import constant_table
+from crosstally.runtime.workspace import constant_table
 from tests.awkward import HARD_TEXT, TIMES
 from tests.support import assert_rows, rows
 

@@ -2,11 +2,13 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from crosstally.operators import independence, pairs
 from crosstally.plans.inference.queries import interaction_fit_by_country
-from crosstally.sources.tables import constant_table
-from tests.support import assert_rows, duck
+from crosstally.runtime.workspace import constant_table
+from tests.support import assert_rows, duck, rows
 
 
 def from_counts(spark, counts):
@@ -33,6 +35,14 @@ def test_chi_square_on_tables_worked_by_hand(spark, counts, correction, expected
     assert_rows(test, [expected], tolerance=1e-6)
 
 
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(*[st.integers(0, 40)] * 3), min_size=2, max_size=4))
+def test_chi_square_survives_transposition(spark, counts):
+    cells = from_counts(spark, counts)
+    upright = independence.chi_square_test(cells, "i", "j", range(4), weight="n")
+    assert_rows(independence.chi_square_test(cells, "j", "i", range(4), weight="n"), rows(upright))
+
+
 def test_correlations_are_bounded_and_null_for_a_constant_answer(spark):
     df = constant_table(spark, [(1, 3, 1), (2, 2, 1), (3, 1, 1), (3, 1, 9)], "a int, b int, c int")
     assert_rows(

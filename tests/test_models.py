@@ -16,7 +16,8 @@ from crosstally.models.segments import assign_segments, fit_centres
 from crosstally.plans.modelling import prediction, structure
 from crosstally.plans.modelling.sampling import WEIGHTED_BY, raking_weights, weighted_answer_shares
 from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS, SCALES, SYMPTOMS, codes_of
-from crosstally.sources.tables import constant_table, read_table
+from crosstally.runtime.workspace import constant_table
+from crosstally.sources.tables import read_table
 from tests.support import (
     SCHEMAS,
     assert_rows,

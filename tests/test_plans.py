@@ -43,7 +43,7 @@ def final_operators(plan):
         "missing_patterns",
         "treatment_by_gender",
         "contingency_table",
-        "chi_square_all_pairs",
+        "answer_correlations",
         "gender_test_by_country",
         "banner_tables",
     ],
@@ -54,6 +54,11 @@ def test_the_responses_are_scanned_once_and_never_cross_joined(spark, small_data
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
 
 
+@pytest.mark.parametrize("name", ["chi_square_all_pairs", "breakdown_tests", "cleaning_impact"])
+def test_counts_that_are_needed_twice_come_from_a_stored_copy(spark, small_data, name):
+    assert not any("responses" in path for path in QUERIES[name](spark, small_data).inputFiles())
+
+
 def test_cleaning_shuffles_packed_rows_once(spark, small_data, explain):
     plan = final_operators(explain(preprocess(read_table(spark, small_data, "responses"))))
     (keys,) = re.findall(r"^Exchange hashpartitioning\((submitted.*?)\)", plan, re.MULTILINE)

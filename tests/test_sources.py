@@ -7,9 +7,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from crosstally.sources import csv_files, export_lines, workspace
+from crosstally.runtime import workspace
+from crosstally.runtime.workspace import constant_table
+from crosstally.sources import csv_files, export_lines
 from crosstally.sources.outputs import replace_table
-from crosstally.sources.tables import constant_table
 from tests.awkward import HARD_TEXT
 from tests.support import assert_rows, rows
 

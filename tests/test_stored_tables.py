@@ -9,10 +9,11 @@ import pytest
 from crosstally.plans.maintenance import corrections, deliveries, waves
 from crosstally.plans.preparation.validation import validate_responses
 from crosstally.questionnaire import CODED_SCHEMA, CSV_HEADERS
+from crosstally.runtime.workspace import constant_table
 from crosstally.sources import stored_tables
 from crosstally.sources.monthly_folders import PERIOD, read_by_month
 from crosstally.sources.stored_tables import KeyedTable, TotalsTable
-from crosstally.sources.tables import constant_table, read_table
+from crosstally.sources.tables import read_table
 from tests.support import (
     Stopped,
     assert_rows,

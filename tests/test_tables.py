@@ -7,7 +7,7 @@ import pytest
 from crosstally.operators import ordering, profiling, reshaping, summaries
 from crosstally.plans.profiling.queries import earliest_responses
 from crosstally.plans.tabulation.queries import pivot_observed_categories
-from crosstally.sources.tables import constant_table
+from crosstally.runtime.workspace import constant_table
 from tests.support import assert_rows, duck, form, rows, table
 
 PAIRS = "key string, answer string"
