@@ -20,12 +20,14 @@ from crosstally.operators.pairs import (
     pair_correlations,
     pair_counts,
 )
-from crosstally.operators.summaries import (
-    code_shares,
-    item_reliability,
-    mean_interval,
+from crosstally.operators.reliability import item_reliability
+from crosstally.operators.stratification import (
+    fourfold_counts,
+    homogeneity_test,
     standardized_rates,
+    stratified_odds_ratios,
 )
+from crosstally.operators.summaries import code_shares, mean_interval
 from crosstally.plans.preparation.stages import preprocess
 from crosstally.questionnaire import CODES, QUESTIONS, SCALES, SYMPTOMS, codes_of
 from crosstally.sources.tables import read_table
@@ -100,7 +102,7 @@ def gender_test_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     tests = (
         drop_null_keys(counted, ["country"])
         .groupBy("country")
-        .agg(independence.fourfold_counts("gender", "treatment").alias("cells"))
+        .agg(fourfold_counts("gender", "treatment").alias("cells"))
         .select("country", "cells.*")
         .select(
             "country",
@@ -119,7 +121,7 @@ def gender_test_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odds ratios of treatment, crude and adjusted for country and occupation."""
-    return independence.stratified_odds_ratios(
+    return stratified_odds_ratios(
         _coded(spark, data_dir), EXPOSURES, "treatment", strata=["country", "occupation"]
     )
 
@@ -132,7 +134,7 @@ def standardized_treatment_rates(spark: SparkSession, data_dir: str) -> DataFram
 
 def interaction_fit_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, whether the link of family history with treatment depends on work interest."""
-    return independence.homogeneity_test(
+    return homogeneity_test(
         _coded(spark, data_dir),
         exposure="family_history",
         outcome="treatment",

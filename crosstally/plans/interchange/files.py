@@ -6,7 +6,7 @@ from crosstally.questionnaire import CODED_SCHEMA, CSV_HEADERS, MISSING_MARKERS
 from crosstally.runtime.filesystem import exists
 from crosstally.runtime.workspace import scratch_folder
 from crosstally.sources.csv_files import read_export_csv, read_typed_csv, write_csv
-from crosstally.sources.tables import read_table, use_all_cores
+from crosstally.sources.tables import read_on_all_cores
 
 
 def read_export(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
@@ -33,8 +33,9 @@ def export_table(spark: SparkSession, data_dir: str, name: str, path: str | None
 
     Raw responses get the header names of an export.
     """
-    table, path = read_table(spark, data_dir, name), path or scratch_folder(spark, name)
+    table = read_on_all_cores(spark, data_dir, name)
     if name == "responses":
         table = table.withColumnsRenamed(CSV_HEADERS)
-    write_csv(use_all_cores(table), path)
+    path = path or scratch_folder(spark, name)
+    write_csv(table, path)
     return path

@@ -5,18 +5,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.dates import readable_time
-from crosstally.functions.recoding import only
+from crosstally.functions.recoding import is_one_of, only
 from crosstally.models.classifier import fit_classifier, squared_errors, with_probability
 from crosstally.models.importance import permutation_importance
-from crosstally.operators.cleaning import keep_on_scale, null_off_scale
+from crosstally.operators.cleaning import null_off_scale
 from crosstally.operators.lookups import lookup_join
 from crosstally.operators.ordering import highest_first
 from crosstally.operators.profiling import column_modes
 from crosstally.plans.preparation.stages import IMPUTED_QUESTION, deduplicate, said_yes
-from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS, SCALES, codes_of
+from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS, SCALES
 from crosstally.runtime.workspace import materialize
 from crosstally.sources.outputs import run_folder, save_report, save_table
-from crosstally.sources.tables import read_table, use_all_cores
+from crosstally.sources.tables import read_on_all_cores, read_table
 
 _CONTEXT = ("country", "occupation")
 
@@ -107,9 +107,11 @@ def treatment_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _treatment_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The training and the held-out responses, of those that answer on treatment."""
-    coded = read_table(spark, data_dir, "coded_responses")
-    answered, held_out = keep_on_scale(coded, codes_of("treatment")), is_held_out("submitted")
-    return answered.where(~held_out), use_all_cores(answered.where(held_out))
+    answered, held_out = is_one_of("treatment", CODES["treatment"]), is_held_out("submitted")
+    return (
+        read_table(spark, data_dir, "coded_responses").where(answered & ~held_out),
+        read_on_all_cores(spark, data_dir, "coded_responses").where(answered & held_out),
+    )
 
 
 def _support_group() -> Column:

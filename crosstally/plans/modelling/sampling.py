@@ -9,7 +9,7 @@ from crosstally.models.raking import rake
 from crosstally.operators import sampling
 from crosstally.operators.cleaning import drop_null_keys
 from crosstally.operators.encoding import encode_binary
-from crosstally.operators.independence import fourfold_counts
+from crosstally.operators.stratification import fourfold_counts
 from crosstally.operators.summaries import code_shares
 from crosstally.plans.preparation.stages import deduplicate, said_yes
 from crosstally.questionnaire import CODES, SCALES

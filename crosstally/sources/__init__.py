@@ -1 +1 @@
-"""Reading and writing: Parquet tables, CSV, stored tables and shared working folders."""
+"""Reading and writing: Parquet tables, CSV files, stored tables and run reports."""

@@ -88,8 +88,12 @@ def parse_exports(
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
         .withColumn("reason", reason)
     )
-    values = [f"get(fields, positions[{i}]) AS {sql_name(name)}" for i, name in enumerate(headers)]
-    rows = judged.where("reason IS NULL AND line_no > 1").selectExpr("file_id", "line_no", *values)
+    columns = [f"wanted[{index}] AS {sql_name(name)}" for index, name in enumerate(headers)]
+    rows = (
+        judged.where("reason IS NULL AND line_no > 1")
+        .withColumn("wanted", F.transform("positions", lambda position: F.get(fields, position)))
+        .selectExpr("file_id", "line_no", *columns)
+    )
     rejected = judged.where("reason IS NOT NULL").select(*lines.columns, "reason")
     return ParsedExports(markers_to_null(rows, missing), rejected)
 

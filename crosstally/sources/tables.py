@@ -13,14 +13,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with very few splits before costly row-by-row work, such as writing CSV.
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table for costly row-by-row work, such as writing CSV.
 
-    Rows are dealt out by their first column, which is the time in all response tables. Any table
-    that is large for its cluster has enough splits already and is not shuffled.
+    One with very few splits is dealt out by row number, which is even whatever the rows hold and
+    the same when a task is retried. Any table that is large for its cluster is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
+    scan = read_table(spark, data_dir, name)
+    cores, splits = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
     if not 0 < 2 * splits < cores:
         return scan
-    return scan.repartition(min(cores, 8 * splits), scan[0])
+    return scan.repartition(min(cores, 8 * splits), "_metadata.row_index")

@@ -7,12 +7,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from crosstally.questionnaire import RAW_COLUMNS
 from crosstally.runtime import workspace
 from crosstally.runtime.workspace import constant_table
 from crosstally.sources import csv_files, export_lines
 from crosstally.sources.outputs import replace_table
+from crosstally.sources.tables import read_on_all_cores
 from tests.awkward import HARD_TEXT
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, form, rows, write_data_dir
 
 READ_ERRORS = (PySparkException, Py4JJavaError)
 HEADERS = {"time": "Time", "job": "Job"}
@@ -126,6 +128,14 @@ def test_output_never_replaces_foreign_files(spark, tmp_path, write):
     assert notes.read_text() == "keep"
 
 
+def test_a_single_file_of_identical_rows_is_spread_evenly(spark, tmp_path):
+    data_dir = write_data_dir(tmp_path, responses=[form()] * 4000)
+    spread = read_on_all_cores(spark, data_dir, "responses")
+    sizes = [size for _, size in rows(spread.groupBy(F.spark_partition_id()).count())]
+    assert spread.columns == list(RAW_COLUMNS)
+    assert sum(sizes) == 4000 and max(sizes) < 1.3 * 4000 / spread.rdd.getNumPartitions()
+
+
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     stored = workspace.materialize(spark.range(3), "numbers")
     assert_rows(stored, [(0,), (1,), (2,)])
