@@ -39,7 +39,7 @@ def contingency_table(
     grand_total = " + ".join(f"_totals.{name}" for name in names.values())
     cells = (
         f"struct({sql_literal(category)} AS {sql_name(column)}, {name} AS observed, "
-        f"DOUBLE({row_total}) * _totals.{name} / ({grand_total}) AS expected)"
+        f"try_divide(DOUBLE({row_total}) * _totals.{name}, {grand_total}) AS expected)"
         for category, name in names.items()
     )
     return (

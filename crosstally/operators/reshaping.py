@@ -12,6 +12,7 @@ from crosstally.functions.sql_text import Scalar, sql_literal, sql_name
 from crosstally.operators.cleaning import drop_null_keys
 from crosstally.operators.lookups import rows_if_few
 from crosstally.operators.summaries import group_sizes
+from crosstally.runtime.workspace import materialize
 
 
 def pivot_counts(
@@ -50,23 +51,15 @@ def pivot_observed(
     More categories than ``spark.sql.pivotMaxValues`` raise ``ValueError``.
     """
     limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rows_if_few(drop_null_keys(df, [*keys, column]).select(column).distinct(), limit)
+    cells = materialize(group_sizes(df, [*keys, column]), "pivot-cells")
+    found = rows_if_few(cells.select(column).distinct(), limit)
     if found is None:
         raise ValueError(f"{column} has over {limit} categories; use group_sizes for a long table")
     categories = sorted(row[0] for row in found)
-    names = _unique_names([*keys, *map(str, categories)])[len(keys) :]
-    cells = (
-        f"coalesce(try_element_at(_cells, {sql_literal(category)}), {sql_literal(absent)})"
-        for category in categories
-    )
-    # A group's map has at most one entry per category, whose number has just been checked.
-    return (
-        group_sizes(df, [*keys, column])
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct(column, "n"))).alias("_cells"))
-        .selectExpr(*map(sql_name, keys), *cells)
-        .toDF(*keys, *names)
-    )
+    numbered = [f"_cell_{index}" for index in range(len(categories))]
+    wide = cells.groupBy(*keys).pivot(column, categories).sum("n").toDF(*keys, *numbered)
+    filled = wide if absent is None else wide.fillna(absent, numbered)
+    return filled.toDF(*_unique_names([*keys, *map(str, categories)]))
 
 
 def complete_columns(wide: DataFrame, expected: Sequence[str]) -> DataFrame:

@@ -32,8 +32,8 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> N
     """
     times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     text = df.withColumns({name: F.col(sql_name(name)).cast("string") for name in times})
-    writer = replacing_writer(text, path).options(**_DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.csv(path, emptyValue="", lineSep="\n")
+    writer = replacing_writer(text, path, "csv").option("maxRecordsPerFile", rows_per_file)
+    writer.options(**_DIALECT).csv(path, emptyValue="", lineSep="\n")
 
 
 def read_text_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:

@@ -13,8 +13,8 @@ from crosstally.runtime.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# How the names begin that Spark's file writers leave in a folder, finished or not.
-_WRITER_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
+# The names that Spark's writer of one format leaves in a folder, finished or not.
+_WRITER_FILES = r"\.?(part-.*\.{extension}|_SUCCESS)(\.crc)?|_temporary|\.spark-staging-.*"
 
 
 def run_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -38,11 +38,11 @@ def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> Dat
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write a result as Parquet in place of its earlier version, and return a scan of it."""
-    replacing_writer(df, path).parquet(path)
+    replacing_writer(df, path, "parquet").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+def replacing_writer(df: DataFrame, path: str, extension: str) -> DataFrameWriter:
     """A writer that takes the place of an earlier output at ``path``, and of nothing else.
 
     A mistyped path must not cost anyone their files, so a folder with foreign content is refused.
@@ -50,7 +50,8 @@ def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
     spark = df.sparkSession
     if is_file(spark, path):
         raise FileExistsError(f"{path} is a file, not an earlier output")
-    foreign = [name for name in list_names(spark, path) if not name.startswith(_WRITER_FILES)]
+    own = re.compile(_WRITER_FILES.format(extension=extension))
+    foreign = [name for name in list_names(spark, path) if not own.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
     return df.write.mode("overwrite")

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crosstally.operators import independence, pairs
+from crosstally.operators import independence, pairs, stratification
 from crosstally.plans.inference.queries import interaction_fit_by_country
 from crosstally.runtime.workspace import constant_table
 from tests.support import assert_rows, duck, rows
@@ -89,5 +89,5 @@ def test_homogeneity_with_opposite_and_with_equal_odds_ratios(spark, observed):
     observed = np.array(observed, dtype=float)
     cells = [cell for cell, n in np.ndenumerate(observed) for _ in range(int(n))]
     df = constant_table(spark, cells, "level int, x int, y int")
-    test = independence.homogeneity_test(df, "x", "y", "level", range(3))
+    test = stratification.homogeneity_test(df, "x", "y", "level", range(3))
     assert_rows(test, [(len(cells), *proportional_fit(observed))])

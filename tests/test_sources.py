@@ -128,6 +128,13 @@ def test_output_never_replaces_foreign_files(spark, tmp_path, write):
     assert notes.read_text() == "keep"
 
 
+def test_csv_output_never_replaces_a_parquet_table(spark, tmp_path):
+    stored = replace_table(spark.range(3), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        csv_files.write_csv(stored, str(tmp_path))
+    assert stored.count() == 3
+
+
 def test_a_single_file_of_identical_rows_is_spread_evenly(spark, tmp_path):
     data_dir = write_data_dir(tmp_path, responses=[form()] * 4000)
     spread = read_on_all_cores(spark, data_dir, "responses")

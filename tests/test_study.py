@@ -1,6 +1,7 @@
 """The study as a whole, its deliberate quirks, and the command line."""
 
 import json
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -135,3 +136,8 @@ def test_listing_and_running_queries_from_the_command_line(spark, small_data, tm
         cli.main(saving)
     with pytest.raises(SystemExit, match="writes no files"):
         cli.main(["run", "weekday_crosstab", small_data, "--output-dir", str(tmp_path)])
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
