@@ -17,12 +17,15 @@ tests AS (
                     ELSE plain END AS chi2,
            sqrt(chi2 / 2) AS root, 0.01 / (root + 4) AS step
     FROM cells GROUP BY breakdown, question
+),
+-- The upper tail of the distribution by Simpson's rule.
+tails AS (
+    SELECT *, list_sum([if(i = 0, 1, 2 + i % 2 * 2) * exp((dof - 1) * ln(root + i * step)
+                        - pow(root + i * step, 2) - lgamma(dof / 2))
+                        FOR i IN range(if(chi2 > 0, 16000, 0))]) * step / 1.5 AS tail
+    FROM tests
 )
 SELECT breakdown, question, size AS n, dof, chi2,
-       -- The tail of the distribution by Simpson's rule.
-       CASE WHEN chi2 = 0 THEN 1 ELSE
-           list_sum([if(i = 0, 1, 2 + i % 2 * 2) * exp((dof - 1) * ln(root + i * step)
-                     - pow(root + i * step, 2) - lgamma(dof / 2)) FOR i IN range(16000)])
-           * step / 1.5 END AS p_value,
+       if(tail < 1e-300, 0, coalesce(tail, 1)) AS p_value,
        CASE WHEN dof > 0 THEN sqrt(plain / size / (least(height, width) - 1)) END AS cramers_v
-FROM tests
+FROM tails

@@ -21,12 +21,15 @@ tests AS (
                     ELSE plain END AS chi2,
            sqrt(chi2 / 2) AS root, 0.01 / (root + 4) AS step
     FROM question_pairs NATURAL LEFT JOIN cells GROUP BY question_a, question_b
+),
+-- The upper tail of the distribution by Simpson's rule.
+tails AS (
+    SELECT *, list_sum([if(i = 0, 1, 2 + i % 2 * 2) * pow(root + i * step, dof - 1)
+                        * exp(-pow(root + i * step, 2)) FOR i IN range(if(dof > 0, 4000, 0))])
+                  * step / 1.5 / gamma(nullif(dof, 0) / 2) AS tail
+    FROM tests
 )
 SELECT question_a, question_b, size AS n, dof, chi2,
-       -- The tail of the distribution by Simpson's rule.
-       CASE WHEN dof = 0 THEN 1 ELSE
-           list_sum([if(i = 0, 1, 2 + i % 2 * 2) * pow(root + i * step, dof - 1)
-                     * exp(-pow(root + i * step, 2)) FOR i IN range(4000)])
-           * step / 1.5 / gamma(dof / 2) END AS p_value,
+       if(tail < 1e-300, 0, coalesce(tail, 1)) AS p_value,
        CASE WHEN dof > 0 THEN sqrt(plain / size / (least(height, width) - 1)) END AS cramers_v
-FROM tests
+FROM tails

@@ -8,13 +8,17 @@ WITH cells AS (
 ),
 test AS (
     SELECT if(count(*) = 4, sum(pow(greatest(abs(observed - expected) - 0.5, 0), 2) / expected), 0)
-               AS chi2,
-           sqrt(chi2 / 2) AS root, 0.01 / (root + 4) AS step
+               AS chi2
     FROM cells
+),
+tails AS (
+    SELECT sqrt(chi2 / 2) AS root, 0.01 / (root + 4) AS step,
+           -- The upper tail of the distribution by Simpson's rule.
+           list_sum([if(i = 0, 1, 2 + i % 2 * 2) * exp(-pow(root + i * step, 2))
+                     FOR i IN range(4000)]) * step / 1.5 / sqrt(pi()) AS tail
+    FROM test
 )
 SELECT ['Female', 'Male'][gender + 1] AS gender, avg(treatment) AS mean, count(treatment) AS n,
        stddev_samp(treatment) AS std, std / sqrt(n) AS sem, (SELECT chi2 FROM test) AS chi2,
-       -- The tail of the distribution by Simpson's rule.
-       (SELECT list_sum([if(i = 0, 1, 2 + i % 2 * 2) * exp(-pow(root + i * step, 2))
-                         FOR i IN range(4000)]) * step / 1.5 / sqrt(pi()) FROM test) AS p_value
+       (SELECT if(tail < 1e-300, 0, tail) FROM tails) AS p_value
 FROM current_wave w WHERE gender IS NOT NULL GROUP BY w.gender

@@ -12,6 +12,8 @@ from crosstally.runtime.session import is_local, session_defaults
 from crosstally.runtime.workspace import scratch_folder
 from crosstally.sources.tables import table_path
 
+_ARRIVAL = "arrival_time"
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,13 +23,29 @@ _STATE_ON_DISK = {
 }
 
 
-def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """The messages in a folder of Parquet files, or in a single one, as a stream."""
+def read_feed(
+    spark: SparkSession, path: str, files_per_batch: int = 1000, horizon: str | None = None
+) -> DataFrame:
+    """The messages in a folder of Parquet files, or in a single one, as a stream.
+
+    Give a ``horizon`` such as ``"30 days"`` only if the collector never delivers a message that
+    long after its ``received_at``. Jobs that count messages then forget the older ones, which
+    bounds their state, and ignore any that still come.
+    """
     if is_file(spark, path):
         # A file stream follows a folder or a pattern, so one file is named by a pattern.
         path = re.sub(r"([^/]+)\Z", r"{\1}", path)
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    feed = reader.parquet(path)
+    if horizon is None:
+        return feed
+    stamped = feed.withColumn(_ARRIVAL, feed.received_at.cast("timestamp"))
+    return stamped.withWatermark(_ARRIVAL, horizon)
+
+
+def message_key(feed: DataFrame) -> list[str]:
+    """The columns by which a job recognises a message and, past any horizon, forgets it."""
+    return [name for name in ("message_id", _ARRIVAL) if name in feed.columns]
 
 
 def start_job(

@@ -1,6 +1,7 @@
 """A streaming job's result depends neither on how the feed arrives nor on stops in between."""
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from crosstally.catalog import QUERIES, equivalent_sql
 from crosstally.sources import stored_tables
-from crosstally.streaming import daily_treatment, live_split
+from crosstally.streaming import daily_treatment, live_split, quality
 from crosstally.streaming.feed import read_feed
 from tests.support import arrow_table, assert_matches_sql, assert_rows, duck, message, stopping
 
@@ -85,3 +86,16 @@ def test_a_running_job_takes_back_corrected_and_withdrawn_votes(spark, tmp_path)
         assert_rows(live_split.live_split(spark, output), [("Borea", 1, 0, 100.0, 0.0)])
     finally:
         job.stop()
+
+
+def test_a_horizon_bounds_the_state_and_still_catches_recent_repeats(spark, tmp_path):
+    feed, output = tmp_path / "feed", str(tmp_path / "output")
+    old, recent, last = (message(day, day, received_at=datetime(2024, 1, day)) for day in (1, 8, 9))
+    for name, messages in [("first", [old, recent]), ("second", [recent, last])]:
+        deliver(feed, name, messages)
+        stream = read_feed(spark, str(feed), horizon="3 days")
+        quality.start_quality_monitor(stream, output).awaitTermination()
+    counts = quality.answer_quality(spark, output).where("question = 'gender'")
+    assert_rows(counts.selectExpr("day(received_date)", "messages"), [(1, 1), (8, 1), (9, 1)])
+    remembered = spark.read.format("statestore").load(f"{output}/checkpoint")
+    assert_rows(remembered.select("key.message_id"), [(8,), (9,)])
