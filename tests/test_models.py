@@ -50,8 +50,8 @@ def test_pattern_totals_are_the_same_fetched_or_distributed(spark, awkward_data,
 def test_odds_ratios_zero_the_gradient_of_the_penalised_loss(spark, any_data):
     counted = complete_rows(any_data, QUESTIONS)
     terms = rows(structure.treatment_odds_model(spark, any_data))
-    assert len(terms) == (25 if counted else 0)
-    if counted:
+    assert len(terms) == (25 if {row["treatment"] for row in counted} == {0, 1} else 0)
+    if terms:
         design = np.array([[row.get(q, 0) == code for q, code, *_ in terms] for row in counted])
         coefficients = np.log([ratio for *_, ratio in terms])
         misses = 1 / (1 + np.exp(-(design @ coefficients))) - [row["treatment"] for row in counted]
@@ -106,7 +106,7 @@ def likelihood_before_and_after_a_step(model, responses):
         joint = np.exp(given @ np.log(chances.to_numpy() + 1e-300)) * shares
         likelihoods.append(np.log(joint.sum(axis=1)).mean())
         members = joint / joint.sum(axis=1, keepdims=True)
-        votes = pd.DataFrame(given.T @ members, index=chances.index)
+        votes = pd.DataFrame(given.T @ members + 1e-300, index=chances.index)
         chances, shares = votes / votes.groupby("question").transform("sum"), members.mean(axis=0)
     return likelihoods
 
@@ -147,12 +147,14 @@ def test_raking_equals_a_row_by_row_version(spark, any_data, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/run-0001/weighted_responses").count() == len(counted)
 
     responses = pd.DataFrame(counted, columns=RAW_COLUMNS)
-    responses["weight"] = rake_row_by_row(responses[list(WEIGHTED_BY)], people, sweeps=30)
+    responses["weight"] = rake_row_by_row(responses[list(WEIGHTED_BY)], people, report["sweeps"])
+    further = rake_row_by_row(responses[list(WEIGHTED_BY)], people, report["sweeps"] + 5)
+    assert np.allclose(responses.weight, further, rtol=1e-8, atol=0)
     expected = [
         (*key, len(cell), cell.weight.iloc[0], cell.weight[cell.treatment == "Yes"].sum())
         for key, cell in responses.groupby(list(WEIGHTED_BY))
     ]
-    assert_rows(found, expected, tolerance=1e-8)
+    assert_rows(found, expected)
 
 
 def test_weighted_shares_follow_from_the_saved_weights(spark, awkward_data, tmp_path):
