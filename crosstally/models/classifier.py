@@ -1,6 +1,7 @@
 """A yes/no classifier over categorical features, built from MLlib stages."""
 
 from collections.abc import Mapping
+from zlib import crc32
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -9,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.runtime.workspace import constant_table
+from crosstally.runtime.workspace import constant_table, materialize
 
 Features = Mapping[str, Column]
 
@@ -36,13 +37,15 @@ def fit_classifier(
         LogisticRegression(
             featuresCol="_features",
             probabilityCol="_chances",
+            rawPredictionCol="",
             weightCol="count",
             regParam=ridge / (training.count() + 2),
             standardization=False,
             maxIter=_PASSES,
         ),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior))
+    # An estimator evaluates its input several times, and would repeat the shuffle each time.
+    return Pipeline(stages=stages).fit(materialize(examples.unionByName(prior), "examples"))
 
 
 def with_probability(model: PipelineModel, df: DataFrame, features: Features) -> DataFrame:
@@ -64,5 +67,5 @@ def squared_errors(
 
 def _categories(features: Features) -> Column:
     """One number per feature and value. MLlib takes these in far faster than a row of text."""
-    numbers = (F.hash(F.lit(name), value) for name, value in features.items())
+    numbers = (F.hash(F.lit(crc32(name.encode())), value) for name, value in features.items())
     return F.array(*numbers).alias("_categories")

@@ -13,7 +13,7 @@ from crosstally.functions.sql_text import sql_literal, sql_name
 from crosstally.operators.duplicates import row_hash
 from crosstally.operators.ordering import reindex_rows
 from crosstally.operators.profiling import value_counts
-from crosstally.runtime.workspace import constant_table
+from crosstally.runtime.workspace import constant_table, materialize
 
 # Values rarer than this share one level, so that a column has at most 200 levels of its own.
 _RAREST_LEVEL = 0.005
@@ -65,7 +65,8 @@ def _fit_forest(
     """
     counted = _as_levels(training, shares).groupBy(*shares, label).count()
     prior = [(*map(len, shares.values()), outcome, 1) for outcome in (0, 1)]
-    examples = counted.union(constant_table(training.sparkSession, prior, counted.schema))
+    with_prior = counted.union(constant_table(training.sparkSession, prior, counted.schema))
+    examples = materialize(with_prior, "examples")
     target = F.col(label).alias("label", metadata=_TWO_CLASSES)
     forest = RandomForestClassifier(
         weightCol="count",

@@ -6,6 +6,7 @@ of text columns, which makes the shuffle narrower but never changes a result; se
 """
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def first_copies(
 
 def first_sightings(
     stream: DataFrame, dictionaries: Dictionaries | None = None, missing: Collection[str] = ()
-) -> DataFrame:
+) -> PackedRows:
     """Each different row of a stream once, in the batch that first brings it (update mode).
 
     ``dropDuplicates`` on a stream would send every copy of a row to the same task. An aggregation
@@ -61,7 +62,7 @@ def first_sightings(
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
     sightings = group_equal_rows(stamped, stream.columns, is_new, dictionaries, missing)
-    return sightings.unpack().where("_is_new").drop("_is_new")
+    return replace(sightings, groups=sightings.groups.where("_is_new").drop("_is_new"))
 
 
 def row_hash(columns: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ from crosstally.operators.lookups import lookup_join
 from crosstally.operators.ordering import highest_first
 from crosstally.operators.profiling import column_modes
 from crosstally.plans.preparation.stages import IMPUTED_QUESTION, deduplicate, said_yes
-from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS, SCALES
+from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS
 from crosstally.runtime.workspace import materialize
 from crosstally.sources.outputs import run_folder, save_report, save_table
 from crosstally.sources.tables import read_on_all_cores, read_table
@@ -71,8 +71,7 @@ def impute_self_employed_model(
     raw = read_table(spark, data_dir, "responses")
     responses = deduplicate(raw).stored(held_out=is_held_out(readable_time("submitted"))).unpack()
     training = responses.where(label.isNotNull()).where("NOT held_out")
-    features = {name: only(name, SCALES[name]) for name in QUESTIONS if name != IMPUTED_QUESTION}
-    features |= {name: F.col(name) for name in _CONTEXT}
+    features = {name: F.col(name) for name in (*_CONTEXT, *QUESTIONS) if name != IMPUTED_QUESTION}
     model = fit_classifier(training, features, label)
 
     wanted = responses.where(gap | label.isNotNull() & F.col("held_out")).select(*RAW_COLUMNS)

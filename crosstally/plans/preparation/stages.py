@@ -18,6 +18,7 @@ from crosstally.sources.tables import read_table
 
 # The one question whose gaps the study fills.
 IMPUTED_QUESTION = "self_employed"
+UNIMPUTED_SCALES = {name: scale for name, scale in SCALES.items() if name != IMPUTED_QUESTION}
 
 
 def preprocess(raw: DataFrame, time_format: str | None = None) -> DataFrame:
@@ -48,8 +49,7 @@ def encode(responses: DataFrame, time: Column | None = None) -> DataFrame:
 
 def impute_and_encode(distinct: PackedRows, time: Column) -> DataFrame:
     """The last two stages. Only the imputed question needs its text; the others unpack as codes."""
-    others = {name: scale for name, scale in SCALES.items() if name != IMPUTED_QUESTION}
-    return encode(impute(distinct.unpack(others)), time)
+    return encode(impute(distinct.unpack(UNIMPUTED_SCALES)), time)
 
 
 def submission_time(time_format: str | None = None) -> Column:

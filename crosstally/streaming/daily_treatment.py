@@ -64,7 +64,7 @@ def start_daily_treatment(
         without("country", MISSING_MARKERS).alias("country"),
         said_yes("treatment").alias("treated"),
     )
-    counted = first_sightings(drop_null_keys(submissions, ["submitted", "country"]))
+    counted = first_sightings(drop_null_keys(submissions, ["submitted", "country"])).unpack()
     return start_job(counted, apply_batch, output_dir, interval)
 
 

@@ -8,7 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.operators.duplicates import first_sightings
 from crosstally.operators.profiling import column_modes
-from crosstally.plans.preparation.stages import IMPUTED_QUESTION, distinct_responses, encode
+from crosstally.plans.preparation.stages import (
+    IMPUTED_QUESTION,
+    UNIMPUTED_SCALES,
+    distinct_responses,
+    encode,
+)
 from crosstally.questionnaire import CODED_SCHEMA, MISSING_MARKERS, RAW_COLUMNS, SCALES
 from crosstally.sources.stored_tables import StoredTable
 from crosstally.streaming.feed import catch_up, start_job
@@ -24,7 +29,7 @@ def start_encoding(
 ) -> StreamingQuery:
     """Append every form not seen before, encoded, with ``fill`` for a missing self-employment."""
     forms = feed.where("NOT withdrawn").select(*RAW_COLUMNS)
-    new_forms = first_sightings(forms, SCALES, MISSING_MARKERS)
+    new_forms = first_sightings(forms, SCALES, MISSING_MARKERS).unpack(UNIMPUTED_SCALES)
     imputed = new_forms.withColumn(IMPUTED_QUESTION, F.coalesce(IMPUTED_QUESTION, F.lit(fill)))
     table = encoded_forms(feed.sparkSession, output_dir)
     return start_job(encode(imputed), table.append, output_dir, interval)

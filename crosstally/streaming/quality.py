@@ -47,7 +47,7 @@ def start_quality_monitor(
         F.to_date("received_at").alias("received_date"),
         F.concat(*map(_grade, QUESTIONS)).alias("grades"),
     )
-    return start_job(first_sightings(graded), apply_batch, output_dir, interval)
+    return start_job(first_sightings(graded).unpack(), apply_batch, output_dir, interval)
 
 
 def answer_quality(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def start_sliding_stress(
         only("days_indoors", SCALES["days_indoors"]).alias("days_indoors"),
         recode("growing_stress", SCALES["growing_stress"]).alias("stress"),
     )
-    return start_job(first_sightings(submissions.dropna()), apply_batch, output_dir, interval)
+    counted = first_sightings(submissions.dropna()).unpack()
+    return start_job(counted, apply_batch, output_dir, interval)
 
 
 def sliding_stress(spark: SparkSession, output_dir: str, window_days: int = 7) -> DataFrame:
