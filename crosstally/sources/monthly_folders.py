@@ -3,17 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.operators.lookups import lookup_join
+from crosstally.runtime.workspace import materialize
+
 PERIOD = ("year_number", "month_number")
 
 
 def write_by_month(df: DataFrame, path: str, time: str) -> None:
     """Replace the months that occur in ``df`` and leave the others. Null times share a folder.
 
-    Rebalancing gives a quiet month one file and splits a busy one over many tasks.
+    Each month is written by its share of the tasks, so a quiet one gets one file and a busy one is
+    split. Shares count rows, since many copies of one row look small to Spark once compressed.
     """
+    dated = df.withColumns(dict(zip(PERIOD, [F.year(time), F.month(time)])))
+    sizes = materialize(dated.groupBy(*PERIOD).count(), "month-sizes")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writers = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * tasks)
     (
-        df.withColumns(dict(zip(PERIOD, [F.year(time), F.month(time)])))
-        .hint("rebalance", *PERIOD)
+        lookup_join(dated, sizes.select(*PERIOD, writers.alias("_writers")), PERIOD)
+        .withColumn("_writer", F.spark_partition_id() % F.col("_writers"))
+        .hint("rebalance", *PERIOD, "_writer")
+        .drop("_writer", "_writers")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PERIOD)

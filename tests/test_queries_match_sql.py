@@ -37,6 +37,7 @@ def test_query_matches_sql(comparisons, name):
         "impute_mode_by_group",
         "append_new_exports",
         "merge_corrections",
+        "publish_coded_table",
     ],
 )
 def test_result_is_the_same_without_broadcasts(spark, awkward_data, nothing_is_small, name):
