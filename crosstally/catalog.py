@@ -123,8 +123,9 @@ def equivalent_sql(query: Query) -> str | None:
 
     It reads the tables of a data folder as views, and may use the views in ``shared_views.sql``.
     """
-    statement = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    if not statement.is_file():
+    package = query.__module__.rpartition(".")[0]
+    statement = files(package) / f"{query.__name__}.sql" if package else None
+    if not statement or not statement.is_file():
         return None
     views = (files("crosstally.plans") / "shared_views.sql").read_text("utf-8")
     return f"{views}\nSELECT * FROM (\n{statement.read_text('utf-8')})"
