@@ -87,7 +87,8 @@ def _shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
         "key", "band", f"xxhash64(band, substring(signature, band * {size} + 1, {size})) AS bucket"
     )
     extents = bands.groupBy("bucket").agg(F.min("key").alias("pivot"), F.count("*").alias("size"))
-    return bands.join(extents.where("size > 1"), "bucket").where("key > pivot")
+    shared = materialize(extents.where("size > 1"), "shared-buckets")
+    return bands.join(shared, "bucket").where("key > pivot")
 
 
 def _against_pivots(members: DataFrame) -> DataFrame:
