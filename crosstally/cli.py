@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from crosstally.catalog import QUERIES, purpose
@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("crosstally").setLevel(logging.INFO)
     try:
         options.action(build_session(options.master), options)
-    except (ValueError, FileExistsError, AnalysisException) as problem:
+    except (ValueError, FileExistsError, AnalysisException, SparkRuntimeException) as problem:
         raise SystemExit(f"crosstally: {problem}") from problem
 
 
@@ -47,11 +47,6 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("export", help="a headed CSV file, or a folder of them")
         job.add_argument("output_dir")
         job.add_argument("--time-format", help="Spark datetime pattern, if not M/d/yyyy H:mm")
-        job.add_argument(
-            "--splittable",
-            action="store_true",
-            help="no value holds a line break, so many tasks may share one file",
-        )
         job.set_defaults(action=partial(_process_export, function))
 
     run = commands.add_parser("run", help="run one query on a data folder")
@@ -66,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _process_export(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
-    job(spark, options.export, options.output_dir, options.time_format, options.splittable)
+    job(spark, options.export, options.output_dir, options.time_format)
     print(f"The results are in {options.output_dir}")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.sql_text import sql_name
-from crosstally.operators.lookups import keys_match, narrow_to_keys
+from crosstally.operators.lookups import keys_match
 from crosstally.operators.packing import Dictionaries, PackedRows, group_equal_rows
 
 
@@ -71,11 +71,24 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(parts)})")
 
 
-def rows_not_in(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal no row of ``known`` in ``columns``.
+def count_repeats(df: DataFrame) -> int:
+    """The number of surplus copies in a table that is expected to hold few or none.
 
-    Hashes thin out ``known`` where it is read, so that little of it is shuffled. The values
-    themselves decide in the end.
+    Only hashes are shuffled. Whole rows are compared where a hash repeats.
     """
-    similar = narrow_to_keys(known, rows, columns)
-    return rows.join(similar, keys_match(rows, similar, columns), "left_anti")
+    hashed = df.withColumn("_hash", row_hash(df.columns))
+    suspects = hashed.groupBy("_hash").count().where("count > 1")
+    if suspects.isEmpty():
+        return 0
+    return duplicate_count(hashed.join(suspects, "_hash", "left_semi")).first()[0]
+
+
+def content_digest(df: DataFrame) -> str:
+    """A name for what a table holds, whatever the order and partitioning of its rows."""
+    rows, total = df.agg(F.count("*"), F.sum(row_hash(df.columns).cast("decimal(28, 0)"))).first()
+    return f"{rows}-{int(total or 0) % 2**64:016x}"
+
+
+def rows_not_in(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that equal no row of ``known`` in ``columns``."""
+    return rows.join(known, keys_match(rows, known, columns), "left_anti")

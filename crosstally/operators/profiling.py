@@ -116,16 +116,20 @@ def time_range(df: DataFrame, column: str, time: Column | None = None) -> DataFr
 
     For a text column, ``time`` is the expression that parses it.
     """
-    value = F.col(sql_name(column))
-    time = value if time is None else time
-    times = df.select(value.isNull().alias("missing"), time.alias("at"))
-    return times.selectExpr(
-        f"min(at) AS {sql_name(f'first_{column}')}",
-        f"max(at) AS {sql_name(f'last_{column}')}",
-        "count(at) AS readable_count",
-        "count_if(missing) AS missing_count",
-        "count_if(at IS NULL AND NOT missing) AS unreadable_count",
-    )
+    time = F.col(sql_name(column)) if time is None else time
+    return df.withColumn("_time", time).agg(*time_extent(column, F.col("_time")))
+
+
+def time_extent(column: str, time: Column) -> list[Column]:
+    """The aggregates of :func:`time_range`, for a pass that computes others too."""
+    missing = F.isnull(sql_name(column))
+    return [
+        F.min(time).alias(f"first_{column}"),
+        F.max(time).alias(f"last_{column}"),
+        F.count(time).alias("readable_count"),
+        F.count_if(missing).alias("missing_count"),
+        F.count_if(~missing & time.isNull()).alias("unreadable_count"),
+    ]
 
 
 def missing_patterns(df: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """The preparation job: a raw CSV export in, the encoded table and a cleaning report out."""
 
+import logging
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.operators.profiling import null_counts, time_range
+from crosstally.operators.duplicates import count_repeats
+from crosstally.operators.packing import PackedRows
+from crosstally.operators.profiling import column_modes, time_extent
 from crosstally.plans.interchange.files import csv_form, read_export
 from crosstally.plans.preparation import stages
 from crosstally.questionnaire import RAW_COLUMNS
@@ -14,36 +17,50 @@ from crosstally.runtime.workspace import scratch_folder
 from crosstally.sources.csv_files import write_csv
 from crosstally.sources.outputs import save_report
 
+logger = logging.getLogger(__name__)
+
 ENCODED_FOLDER = "encoded"
 CLEANING_REPORT = "cleaning_report.json"
 
 
-def preprocess_export(
-    spark: SparkSession,
-    export_path: str,
-    output_dir: str,
-    time_format: str | None = None,
-    splittable: bool = False,
-) -> DataFrame:
-    """Clean and encode a headed CSV export, save it as CSV, and return the encoded table.
+def load_export(spark: SparkSession, path: str, time_format: str | None = None) -> PackedRows:
+    """A compact stored copy of an export's different rows, each with its ``copies`` and ``time``.
 
-    The export is parsed and shuffled once. The report, the saved CSV and any later analysis all
-    read a compact stored copy of its different rows.
+    All of the export is checked here, so a job can refuse it before touching any earlier output.
     """
-    raw = read_export(spark, export_path, splittable)
-    distinct = stages.deduplicate(raw).stored(time=stages.submission_time(time_format))
-    coded = stages.impute_and_encode(distinct, F.col("time"))
-    _, figures = run_together(
+    distinct = stages.deduplicate(read_export(spark, path))
+    return distinct.stored(time=stages.submission_time(time_format))
+
+
+def save_prepared(distinct: PackedRows, output_dir: str) -> DataFrame:
+    """Impute and encode a loaded export, save it as CSV with its report, and return it."""
+    spark, rows = distinct.groups.sparkSession, distinct.unpack()
+    (mode,) = column_modes(rows, [stages.IMPUTED_QUESTION]).first()
+    filled = F.coalesce(stages.IMPUTED_QUESTION, F.lit(mode))
+    imputed = distinct.unpack(stages.UNIMPUTED_SCALES).withColumn(stages.IMPUTED_QUESTION, filled)
+    coded = stages.encode(imputed, F.col("time"))
+    _, figures, repeats_left = run_together(
         spark,
         [
             lambda: write_csv(coded, f"{output_dir}/{ENCODED_FOLDER}"),
-            lambda: _cleaning_figures(distinct.unpack()),
+            lambda: _cleaning_figures(rows, filled),
+            lambda: count_repeats(rows.select(*RAW_COLUMNS)),
         ],
     )
+    figures["repeated_rows"]["after_deduplication"] = repeats_left
     save_report(spark, f"{output_dir}/{CLEANING_REPORT}", figures)
+    if figures["rows"]["after_deduplication"] and not figures["period"]["readable_count"]:
+        logger.warning("No time is readable, so every row counts as Winter. Try --time-format.")
     return coded
 
 
+def preprocess_export(
+    spark: SparkSession, export_path: str, output_dir: str, time_format: str | None = None
+) -> DataFrame:
+    """Clean and encode a headed CSV export, save it as CSV, and return the encoded table."""
+    return save_prepared(load_export(spark, export_path, time_format), output_dir)
+
+
 def preprocess_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -52,16 +69,19 @@ def preprocess_responses(
     return preprocess_export(spark, csv_form(spark, data_dir, "responses"), output_dir)
 
 
-def _cleaning_figures(distinct: DataFrame) -> dict[str, Any]:
-    """What cleaning did: rows and repeats, nulls before and after imputation, and the period."""
-    rows, kept = distinct.selectExpr("coalesce(sum(copies), 0)", "count(*)").first()
-    nulls_before = dict(null_counts(distinct.select(*RAW_COLUMNS)).collect())
-    imputed = stages.impute(distinct.select(stages.IMPUTED_QUESTION))
-    nulls_left = dict(null_counts(imputed).collect())
+def _cleaning_figures(distinct: DataFrame, filled: Column) -> dict[str, Any]:
+    """Rows and repeats, nulls before and after imputation, and the period, from one pass."""
+    rows, kept, nulls, gaps_left, period = distinct.agg(
+        F.expr("coalesce(sum(copies), 0)"),
+        F.count("*"),
+        F.struct(*(F.count_if(F.isnull(name)).alias(name) for name in RAW_COLUMNS)),
+        F.count_if(filled.isNull()),
+        F.struct(*time_extent("submitted", F.col("time"))),
+    ).first()
+    nulls_left = nulls.asDict() | {stages.IMPUTED_QUESTION: gaps_left}
     return {
         "rows": {"before_deduplication": rows, "after_deduplication": kept},
-        # Deduplication groups by all columns, so it leaves no repeats to count in a second shuffle.
-        "repeated_rows": {"before_deduplication": rows - kept, "after_deduplication": 0},
-        "nulls": {"before_imputation": nulls_before, "after_imputation": nulls_before | nulls_left},
-        "period": time_range(distinct, "submitted", F.col("time")).first().asDict(),
+        "repeated_rows": {"before_deduplication": rows - kept},
+        "nulls": {"before_imputation": nulls.asDict(), "after_imputation": nulls_left},
+        "period": period.asDict(),
     }

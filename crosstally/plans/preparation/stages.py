@@ -4,6 +4,8 @@ The order matters. Rows are compared as raw text, the mode is taken among the re
 rows that imputation or encoding make equal all stay.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from crosstally.functions.dates import day_name, month_of, parse_timestamp, readable_time, season
@@ -36,14 +38,17 @@ def impute(distinct: DataFrame) -> DataFrame:
     return impute_mode(distinct, [IMPUTED_QUESTION])
 
 
-def encode(responses: DataFrame, time: Column | None = None) -> DataFrame:
-    """Encode the answers that are still text, parse the time, and add its weekday and season."""
+def encode(responses: DataFrame, time: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Encode the answers that are still text, parse the time, and add its weekday and season.
+
+    Of the columns that are no part of a response, only those in ``keep`` stay.
+    """
     text = [name for name, kind in responses.dtypes if name in SCALES and kind == "string"]
     return (
         encode_ordinal(responses, {name: SCALES[name] for name in text})
         .withColumn("submitted", submission_time() if time is None else time)
         .withColumns({"day_name": day_name("submitted"), "season": season(month_of("submitted"))})
-        .transform(select_columns, CODED_COLUMNS)
+        .transform(select_columns, [*keep, *CODED_COLUMNS])
     )
 
 

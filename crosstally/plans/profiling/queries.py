@@ -1,14 +1,13 @@
 """Exact profiles. Unless said otherwise, they describe the current wave without its repeats."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.dates import day_name, month_of, readable_time, season
 from crosstally.functions.numbers import percentage
+from crosstally.functions.recoding import value_at
 from crosstally.operators import profiling
-from crosstally.operators.duplicates import duplicate_count
+from crosstally.operators.duplicates import count_repeats, duplicate_count
 from crosstally.operators.ordering import preview
 from crosstally.plans.interchange.files import csv_form, read_export
 from crosstally.plans.preparation import stages
@@ -21,29 +20,48 @@ from crosstally.sources.tables import read_table
 def profile_stages(raw: DataFrame) -> DataFrame:
     """Rows, surplus copies and each column's gaps at the stages raw, distinct and imputed."""
     counted = stages.deduplicate(raw).stored().unpack()
-    distinct = counted.drop("copies")
-    imputed = stages.impute(distinct)
-    profiles = {
-        "raw": (
-            profiling.schema_profile(counted, weight="copies"),
-            F.col("row_count") - profiling.row_count(distinct).scalar(),
-        ),
-        "distinct": (profiling.schema_profile(distinct), F.lit(0)),
-        "imputed": (profiling.schema_profile(imputed), duplicate_count(imputed, SCALES).scalar()),
-    }
-    tables = [
-        profile.select(
+    distinct, question = counted.drop("copies"), stages.IMPUTED_QUESTION
+    mode = F.lit(profiling.column_modes(distinct, [question]).first()[0])
+    filled = F.coalesce(question, mode)
+    # Imputation can make rows equal only where it leaves the mode.
+    with_mode = distinct.where(filled == mode).drop(question)
+    repeats_left = F.lit(count_repeats(distinct)).cast("long")
+
+    def profile(stage: str, weight: str, values: dict[str, Column]) -> Column:
+        def rows(counts: Column) -> Column:
+            return F.coalesce(F.sum(F.when(counts, F.expr(weight))), F.lit(0))
+
+        filled_counts = [rows(F.isnotnull(values.get(name, name))) for name in RAW_COLUMNS]
+        return F.struct(
             F.lit(stage).alias("stage"),
-            "column_name",
-            "ordinal",
+            rows(F.lit(True)).alias("row_count"),
+            F.array(*filled_counts).alias("filled_counts"),
+        )
+
+    by_stage = F.array(
+        profile("raw", "copies", {}),
+        profile("distinct", "1", {}),
+        profile("imputed", "1", {question: filled}),
+    )
+    surplus = (
+        F.when(F.col("stage") == "raw", F.col("row_count") - F.col("different"))
+        .when(F.col("stage") == "distinct", repeats_left)
+        .otherwise(repeats_left + duplicate_count(with_mode, SCALES).scalar())
+    )
+    return (
+        counted.agg(by_stage.alias("stages"), F.count("*").alias("different"))
+        .select("different", F.inline("stages"))
+        .select("*", F.posexplode("filled_counts").alias("position", "filled_count"))
+        .select(
+            "stage",
+            value_at(F.col("position"), RAW_COLUMNS).alias("column_name"),
+            F.expr("position + 1 AS ordinal"),
             "row_count",
             surplus.alias("surplus_rows"),
             "filled_count",
-            "null_count",
+            F.expr("row_count - filled_count AS null_count"),
         )
-        for stage, (profile, surplus) in profiles.items()
-    ]
-    return reduce(DataFrame.unionByName, tables)
+    )
 
 
 def earliest_responses(raw: DataFrame, n: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators.reshaping import melt
 from crosstally.plans.interchange.files import csv_form, read_encoded
-from crosstally.plans.preparation.job import ENCODED_FOLDER, preprocess_export
+from crosstally.plans.preparation.job import ENCODED_FOLDER, load_export, save_prepared
 from crosstally.plans.study import analyses
 from crosstally.runtime.filesystem import write_text
 from crosstally.runtime.session import run_together
@@ -64,21 +64,19 @@ _RELOADED_COLUMNS = (
 
 
 def run_study(
-    spark: SparkSession,
-    export_path: str,
-    output_dir: str,
-    time_format: str | None = None,
-    splittable: bool = False,
+    spark: SparkSession, export_path: str, output_dir: str, time_format: str | None = None
 ) -> dict[str, DataFrame]:
     """Run the study on a raw CSV export and return its saved result tables by name.
 
     ``output_dir`` receives the encoded table as CSV, the cleaning report and one Parquet table per
     analysis. The last five analyses read the saved CSV, parsed once for all of them, which proves
     that it can be reloaded. Every output replaces its predecessor, so a stopped run is simply
-    started again. The status file says ``complete`` only when all outputs stem from one run.
+    started again. The status file says ``complete`` only when all outputs stem from one run, and
+    an export that cannot be read leaves it as it was.
     """
+    distinct = load_export(spark, export_path, time_format)
     write_text(spark, f"{output_dir}/{STATUS_FILE}", "running\n")
-    prepared = preprocess_export(spark, export_path, output_dir, time_format, splittable)
+    prepared = save_prepared(distinct, output_dir)
 
     def publish(analysis: Analysis, coded: DataFrame) -> tuple[str, DataFrame]:
         path = f"{output_dir}/{RESULTS_FOLDER}/{analysis.name}"
@@ -107,7 +105,8 @@ def all_figures(results: Mapping[str, DataFrame]) -> DataFrame:
         )
         return melt(wide, ["analysis", "group_label"], "metric", "amount")
 
-    return reduce(DataFrame.unionByName, map(figures, FROM_PREPARED_TABLE + FROM_SAVED_TABLE))
+    given = [entry for entry in FROM_PREPARED_TABLE + FROM_SAVED_TABLE if entry.name in results]
+    return reduce(DataFrame.unionByName, map(figures, given))
 
 
 def study_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Headed CSV files in the dialect of RFC 4180, read and written without loss.
 
-Values may hold line breaks, so a file cannot be split between tasks. The writer therefore keeps
-files moderate in size, and the readers take their parallelism from the number of files. A huge file
-known to have one line per row can be declared ``splittable``.
+Values may hold line breaks, so Spark's reader cannot split a file between tasks. It serves for the
+library's own outputs, whose files are kept moderate in size. A delivered export may be one huge
+file, or a malformed one, and is read line by line instead.
 """
 
 from collections.abc import Collection, Mapping
@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crosstally.functions.sql_text import sql_name
-from crosstally.operators.cleaning import markers_to_null, select_columns
+from crosstally.operators.cleaning import markers_to_null
+from crosstally.runtime.workspace import constant_table, materialize
+from crosstally.sources.csv_records import (
+    assemble_records,
+    ends_in_open_quote,
+    record_fault,
+    split_fields,
+)
 from crosstally.sources.outputs import replacing_writer
 
 ROWS_PER_FILE = 1_000_000
@@ -36,28 +43,41 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> N
     writer.options(**_DIALECT).csv(path, emptyValue="", lineSep="\n")
 
 
-def read_text_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
-    """Read every column as text, named exactly as in the header, where a name may be empty."""
-    header = _reader(spark, splittable).csv(path, header=False).first() or ()
-    schema = StructType([StructField(name or "", StringType()) for name in header])
-    return _reader(spark, splittable).schema(schema).csv(path)
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read every column of a saved table as text, named exactly as in the header."""
+    schema = StructType([StructField(name, StringType()) for name in _header(spark, path)])
+    return _reader(spark).schema(schema).csv(path, mode="FAILFAST")
 
 
 def read_export_csv(
-    spark: SparkSession,
-    path: str,
-    headers: Mapping[str, str],
-    missing: Collection[str] = (),
-    splittable: bool = False,
+    spark: SparkSession, path: str, headers: Mapping[str, str], missing: Collection[str] = ()
 ) -> DataFrame:
     """Read raw text columns by header name, in whatever order the export has them.
 
-    ``headers`` maps each wanted column to its name in the header. Other columns are ignored, an
-    absent one raises ``ValueError``, and values in ``missing`` become null.
+    ``headers`` maps each wanted column to its name in the header. Other columns are ignored, and an
+    absent or repeated one raises ``ValueError``. Empty values, those in ``missing`` and those that
+    a short record lacks become null. A bad quote, a record with more fields than the header, or a
+    file with another header stops the job with a message that names the file and the line.
     """
-    text = read_text_csv(spark, path, splittable)
-    export = select_columns(text, list(headers.values()), source=path)
-    return markers_to_null(export.toDF(*headers), missing)
+    header = _header(spark, path)
+    if absent := [name for name in headers.values() if name not in header]:
+        raise ValueError(f"{path} lacks required columns: {', '.join(absent)}")
+    if repeated := [name for name in headers.values() if header.count(name) > 1]:
+        raise ValueError(f"{path} repeats required columns: {', '.join(repeated)}")
+
+    other_header = F.col("is_header") & (F.col("fields") != F.lit(header))
+    fault = record_fault(F.array_size("fields"), len(header))
+    fault = F.when(other_header, "a header unlike that of the other files").otherwise(fault)
+    message = F.format_string("Malformed CSV: %s in line %s of %s", fault, "line_no", "file")
+    is_row = F.when(fault.isNull(), ~F.col("is_header")).otherwise(F.raise_error(message))
+    values = (
+        f"nullif(get(fields, {header.index(name)}), '') AS {sql_name(column)}"
+        for column, name in headers.items()
+    )
+    # Coming out of a generator, the fields are split once and not again for every column.
+    fields = F.explode(F.array(split_fields(F.col("line_text"))))
+    rows = _records(spark, path).withColumn("fields", fields).where(is_row).selectExpr(*values)
+    return markers_to_null(rows, missing)
 
 
 def read_typed_csv(
@@ -81,9 +101,51 @@ def read_inferred_csv(
             for field in inferred
         ]
     )
-    return _reader(spark).schema(schema).csv(path)
+    return _reader(spark).schema(schema).csv(path, mode="FAILFAST")
 
 
-def _reader(spark: SparkSession, splittable: bool = False) -> DataFrameReader:
+def _reader(spark: SparkSession) -> DataFrameReader:
     """A reader that rejects any file whose header differs from that of the others."""
-    return spark.read.options(**_DIALECT, multiLine=not splittable, enforceSchema=False)
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    return [name or "" for name in _reader(spark).csv(path, header=False).first() or ()]
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record's ``file``, ``line_no`` and ``line_text``, and whether it ``is_header``.
+
+    Lines are numbered within the splits that read them, and stored. One row of counts per split,
+    no more than Spark itself holds to plan the scan, then gives their numbers within the files.
+    """
+    scanned = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS id",
+        "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text",
+        "IF(endswith(value, char(13)), char(13), '') || char(10) AS ending",
+    )
+    stored = materialize(scanned, "lines")
+    splits = stored.groupBy("file_id", "split").agg(
+        F.min("id"),
+        F.count("id"),
+        F.expr("min(IF(line_text = '', NULL, id))"),
+        F.bool_or(ends_in_open_quote(F.col("line_text"))),
+    )
+    shifts, lengths, header_lines, spans_lines = [], {}, {}, False
+    for file, split, first, count, first_filled, opens in sorted(splits.collect()):
+        shifts.append((file, split, lengths.get(file, 0) + 1 - first))
+        lengths[file] = lengths.get(file, 0) + count
+        spans_lines |= opens
+        if first_filled is not None:
+            header_lines.setdefault(file, first_filled + shifts[-1][2])
+
+    shift_table = constant_table(spark, shifts, "file_id string, split long, shift long")
+    lines = stored.join(F.broadcast(shift_table), ["file_id", "split"])
+    lines = lines.selectExpr("file_id", "id + shift AS line_no", "line_text", "ending")
+    records = assemble_records(lines) if spans_lines else lines.where("line_text != ''")
+    header_table = constant_table(spark, header_lines.items(), "file_id string, header_line long")
+    return records.join(F.broadcast(header_table), "file_id").selectExpr(
+        "file_id AS file", "line_no", "line_text", "line_no = header_line AS is_header"
+    )

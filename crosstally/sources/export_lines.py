@@ -14,10 +14,7 @@ from crosstally.functions.sql_text import sql_list, sql_name
 from crosstally.operators.cleaning import markers_to_null
 from crosstally.operators.lookups import lookup_join
 from crosstally.runtime.workspace import materialize
-
-# One field and the comma after it. A field that opens with a quote must close with one; elsewhere
-# quotes are ordinary characters. Possessive repeats keep the match linear on very long lines.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
+from crosstally.sources.csv_records import split_fields
 
 
 class ParsedExports(NamedTuple):
@@ -27,15 +24,6 @@ class ParsedExports(NamedTuple):
     rejected: DataFrame
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if its quoting is broken."""
-    closed = F.concat(line, F.lit(","))
-    fields = F.transform(F.regexp_extract_all(closed, F.lit(_FIELD)), _unquote)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        closed.rlike(rf"\A(?:{_FIELD})*+\z"), fields
-    )
-
-
 def check_exports(lines: DataFrame, expected: Collection[str]) -> DataFrame:
     """One row per file: what is wrong with its header and how many lines would be rejected.
 
@@ -137,8 +125,3 @@ def _header_fault() -> Column:
 
 def _is_data_line() -> Column:
     return F.expr("line_no > 1 AND line_text != ''")
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)

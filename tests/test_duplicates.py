@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crosstally.operators import duplicates, lookups
+from crosstally.operators import duplicates
 from crosstally.runtime.workspace import constant_table
 from tests.support import assert_rows
 
@@ -63,14 +63,13 @@ def test_row_hash_sees_where_the_null_is(spark):
     assert df.select(duplicates.row_hash(df.columns)).distinct().count() == 2
 
 
-def test_narrowing_keeps_every_match_and_little_else(spark):
-    narrowed = lookups.narrow_to_keys(spark.range(200_000), spark.range(0, 200_000, 10), ["id"])
-    matches, kept = narrowed.selectExpr("count_if(id % 10 = 0)", "count(*)").first()
-    assert matches == 20_000 and kept < 20_100
+def test_repeats_are_counted_exactly_even_if_all_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "row_hash", lambda columns: F.lit(0))
+    df = constant_table(spark, [("x", None, None)] * 3 + [(None, "x", None)], SCHEMA)
+    assert (duplicates.count_repeats(df), duplicates.count_repeats(df.distinct())) == (2, 0)
 
 
-def test_a_saturated_filter_loses_no_new_row(spark, monkeypatch):
-    monkeypatch.setattr(lookups, "_FILTER_WORDS", 1)
+def test_only_rows_that_are_not_known_count_as_new(spark):
     known = constant_table(spark, [(str(n), None, None) for n in range(500)], SCHEMA)
     arriving = constant_table(spark, [(str(n), None, None) for n in range(1, 501)], SCHEMA)
     assert_rows(duplicates.rows_not_in(arriving, known, known.columns), [("500", None, None)])

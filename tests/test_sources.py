@@ -38,21 +38,20 @@ def test_written_csv_is_what_a_standard_reader_expects(spark, tmp_path):
     assert_rows(csv_files.read_typed_csv(spark, str(tmp_path), df.schema), cells)
 
 
-@pytest.mark.parametrize("splittable", [False, True])
-def test_an_export_is_read_by_header_name(spark, tmp_path, splittable):
+def test_an_export_is_read_by_header_name(spark, tmp_path):
     export = tmp_path / "export.csv"
     export.write_bytes('\ufeffJob,,Time\r\n"a, ""b""",x,NA\r\n back\\ ,x\r\n'.encode())
-    found = csv_files.read_export_csv(spark, str(export), HEADERS, ["NA"], splittable)
+    found = csv_files.read_export_csv(spark, str(export), HEADERS, ["NA"])
     assert found.columns == ["time", "job"]
     assert_rows(found, [(None, 'a, "b"'), (None, " back\\ ")])
     with pytest.raises(ValueError, match="lacks required columns: Age"):
         csv_files.read_export_csv(spark, str(export), HEADERS | {"age": "Age"})
 
 
-def test_one_splittable_file_is_shared_between_tasks(spark, tmp_path, settings):
+def test_one_file_is_shared_between_tasks(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 500})
     (tmp_path / "a.csv").write_text("Time,Job\n" + "".join(f"{n},Baker\n" for n in range(300)))
-    found = csv_files.read_export_csv(spark, str(tmp_path), HEADERS, splittable=True)
+    found = csv_files.read_export_csv(spark, str(tmp_path), HEADERS)
     assert found.rdd.getNumPartitions() > 4
     assert_rows(found, [(str(n), "Baker") for n in range(300)])
 
