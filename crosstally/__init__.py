@@ -1,3 +1,3 @@
 """Crosstally: questionnaire cleaning, tabulation and inference on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -18,9 +18,6 @@ ROWS_PER_TASK = 1_000_000
 # A key is hot only above this share of all rows, so there are never more than 100,000 hot keys.
 _HOT_KEY_SHARE = 1e-5
 
-# With ten million keys, a filter of this many 64-bit words lets about 1% of other rows pass.
-_FILTER_WORDS = 1 << 21
-
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table, counting its values as text, against :data:`BROADCAST_BYTES`."""
@@ -40,23 +37,6 @@ def keys_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[C
     return [left[name].eqNullSafe(right[name]) for name in map(sql_name, keys)]
 
 
-def narrow_to_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ahead of a join, drop nearly all rows whose keys are not in ``other``, without a shuffle.
-
-    The other side's keys are broadcast as a Bloom filter of at most :data:`_FILTER_WORDS` rows. The
-    more keys there are, the more rows pass in vain, but one that matches always does. The keys must
-    have the same types on both sides.
-    """
-    key_hash = f"xxhash64({', '.join(map(sql_name, keys))})"
-    word = F.expr(f"pmod({key_hash}, {_FILTER_WORDS}) AS _word")
-    three_bits = (f"shiftleft(1L, INT(shiftright({key_hash}, {at}) & 63))" for at in (32, 38, 44))
-    bits = F.expr(" | ".join(three_bits))
-    bloom = other.groupBy(word).agg(F.bit_or(bits)).toDF("_filter_word", "_filter_bits")
-    may_match = F.expr("_word = _filter_word AND (_bits & _filter_bits) = _bits")
-    probes = df.select("*", word, bits.alias("_bits"))
-    return probes.join(F.broadcast(bloom), may_match, "left_semi").drop("_word", "_bits")
-
-
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

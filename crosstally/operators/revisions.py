@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.operators.lookups import narrow_to_keys
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the highest ``version`` columns for each key.
@@ -26,8 +24,7 @@ def newer_versions(
     Each comes with ``previous``, the stored row that it replaces, or null for a new key. Repeats
     and latecomers yield nothing, which makes a merge independent of the order of its batches.
     """
-    affected = narrow_to_keys(stored, batch, keys)
-    before = affected.select(*keys, F.struct(*stored.drop(*keys).columns).alias("previous"))
+    before = stored.select(*keys, F.struct(*stored.drop(*keys).columns).alias("previous"))
     previous_version = F.struct(*(f"previous.{name}" for name in version))
     return (
         latest_per_key(batch, keys, version)

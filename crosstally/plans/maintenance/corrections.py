@@ -9,7 +9,7 @@ from crosstally.operators.cleaning import markers_to_null
 from crosstally.operators.revisions import newer_versions
 from crosstally.questionnaire import MESSAGE_PRECEDENCE, MISSING_MARKERS, RAW_COLUMNS, RAW_SCHEMA
 from crosstally.runtime.workspace import scratch_folder
-from crosstally.sources.stored_tables import KeyedTable
+from crosstally.sources.stored_tables import KeyedTable, key_ranges
 from crosstally.sources.tables import read_table
 
 _SCHEMA = f"response_id bigint, revision int, message_id bigint, withdrawn boolean, {RAW_SCHEMA}"
@@ -17,7 +17,7 @@ _SCHEMA = f"response_id bigint, revision int, message_id bigint, withdrawn boole
 
 def correction_table(spark: SparkSession, path: str) -> KeyedTable:
     """The deciding message of every response, withdrawals included."""
-    return KeyedTable(spark, path, _SCHEMA, ["response_id"])
+    return KeyedTable(spark, path, _SCHEMA, ["response_id"], partition=key_ranges("response_id"))
 
 
 def merge_messages(table: KeyedTable, messages: DataFrame) -> None:
@@ -27,7 +27,7 @@ def merge_messages(table: KeyedTable, messages: DataFrame) -> None:
     deletion is stored as a marker, so that an older revision arriving later cannot undo it.
     """
     batch = messages.selectExpr("response_id", *MESSAGE_PRECEDENCE, "withdrawn", *RAW_COLUMNS)
-    standing = table.read().select("response_id", *MESSAGE_PRECEDENCE)
+    standing = table.read(near=batch).select("response_id", *MESSAGE_PRECEDENCE)
     changes = newer_versions(batch, standing, ["response_id"], MESSAGE_PRECEDENCE).drop("previous")
     table.upsert(markers_to_null(changes, MISSING_MARKERS), table.next_label("merge"))
 

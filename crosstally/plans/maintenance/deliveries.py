@@ -7,35 +7,42 @@ from crosstally.plans.preparation.stages import distinct_responses
 from crosstally.questionnaire import CSV_HEADERS, MISSING_MARKERS, RAW_COLUMNS, RAW_SCHEMA, SCALES
 from crosstally.runtime.workspace import materialize, scratch_folder
 from crosstally.sources.export_lines import parse_exports
-from crosstally.sources.stored_tables import StoredTable
+from crosstally.sources.stored_tables import StoredTable, key_ranges
 from crosstally.sources.tables import read_table
 
+# The month in a time such as 8/7/2023 1:29. Equal rows share it, and a delivery spans few.
+_MONTH = """12 * try_cast(left(substring_index(submitted, '/', -1), 4) AS BIGINT)
+    + try_cast(substring_index(submitted, '/', 1) AS TINYINT)"""
+
 
 def response_archive(spark: SparkSession, output_dir: str) -> StoredTable:
     """The different responses so far. Delivered ones name the file and line they first came in."""
     schema = f"file_id bigint, line_no bigint, {RAW_SCHEMA}"
-    return StoredTable(spark, f"{output_dir}/responses", schema)
+    return StoredTable(spark, f"{output_dir}/responses", schema, partition=_MONTH)
 
 
 def rejected_lines(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The quarantine: each delivery's bad lines and unusable files, with the reason."""
+    """The quarantine: every bad line and line of an unusable file once, with the reason."""
     schema = "file_id bigint, line_no bigint, line_text string, reason string"
-    return StoredTable(spark, f"{output_dir}/quarantine", schema)
+    return StoredTable(spark, f"{output_dir}/quarantine", schema, partition=key_ranges("file_id"))
 
 
 def add_delivery(lines: DataFrame, output_dir: str, label: str) -> DataFrame:
     """Append the responses of a delivery that the archive lacks, and return them.
 
     Running the same label again changes nothing and returns the same rows. Delivering the same
-    files under a new label adds nothing.
+    files under a new label adds nothing, neither to the archive nor to the quarantine. Only the
+    months that the delivery touches are read.
     """
     archive = response_archive(lines.sparkSession, output_dir)
     if not archive.has(label):
         rows, rejected = parse_exports(lines, CSV_HEADERS)
-        rejected_lines(lines.sparkSession, output_dir).append(rejected, label)
+        quarantine = rejected_lines(lines.sparkSession, output_dir)
+        known = quarantine.read(near=lines)
+        quarantine.append(rows_not_in(rejected, known, known.columns), label)
         different = first_copies(rows, ["file_id", "line_no"], SCALES, MISSING_MARKERS)
         delivered = materialize(different, "delivery")
-        archive.append(rows_not_in(delivered, archive.read(), RAW_COLUMNS), label)
+        archive.append(rows_not_in(delivered, archive.read(near=delivered), RAW_COLUMNS), label)
     return archive.read_batch(label)
 
 
@@ -45,6 +52,7 @@ def append_new_exports(
     """The exported responses that this run adds to an archive which starts as the current wave."""
     output_dir = output_dir or scratch_folder(spark, "archive")
     archive = response_archive(spark, output_dir)
-    archive.append(distinct_responses(spark, data_dir), "current-wave")
+    if not archive.has("current-wave"):
+        archive.append(distinct_responses(spark, data_dir), "current-wave")
     lines = read_table(spark, data_dir, "export_lines")
     return add_delivery(lines, output_dir, archive.next_label("delivery"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.statistics import statistics_from_moments
 from crosstally.operators.cleaning import null_off_scale
+from crosstally.operators.duplicates import content_digest
 from crosstally.operators.summaries import moments_by_measure
-from crosstally.plans.preparation.stages import encoded_responses
-from crosstally.questionnaire import CODED_SCHEMA, OUTCOMES, codes_of
+from crosstally.plans.preparation.stages import deduplicate
+from crosstally.questionnaire import CODED_SCHEMA, OUTCOMES, SCALES, codes_of
 from crosstally.runtime.workspace import scratch_folder
 from crosstally.sources.monthly_folders import PERIOD, read_by_month, write_by_month
 from crosstally.sources.stored_tables import TotalsTable
@@ -18,13 +19,17 @@ _SUMMARY_SCHEMA = "country string, outcome string, n bigint, code_sum bigint, sq
 
 def wave_summary(spark: SparkSession, path: str) -> TotalsTable:
     """The moments of five outcomes by country, over all waves folded in so far."""
-    return TotalsTable(spark, path, _SUMMARY_SCHEMA, ["country", "outcome"], compact_after=1)
+    return TotalsTable(spark, path, _SUMMARY_SCHEMA, ["country", "outcome"])
 
 
-def fold_in_wave(summary: TotalsTable, coded: DataFrame, wave: str) -> None:
-    """Merge one encoded wave into the summary, unless a wave of that name is already in it."""
-    valid = null_off_scale(coded, codes_of(*OUTCOMES))
-    summary.add(moments_by_measure(valid, ["country"], OUTCOMES, name="outcome"), wave)
+def fold_in_wave(summary: TotalsTable, raw: DataFrame) -> None:
+    """Merge a wave of raw responses into the summary, unless it is already in it.
+
+    A wave is known by its different rows, so neither their order nor further copies make it new.
+    """
+    distinct = deduplicate(raw).stored()
+    label = f"wave-{content_digest(distinct.unpack().drop('copies'))}"
+    summary.add(_moments(distinct.unpack(SCALES)), label)
 
 
 def summary_statistics(summary: TotalsTable) -> DataFrame:
@@ -35,10 +40,14 @@ def summary_statistics(summary: TotalsTable) -> DataFrame:
 def refresh_wave_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The earlier wave's stored statistics by country, updated with the current wave."""
+    """The earlier wave's stored statistics by country, updated with the current wave.
+
+    The earlier wave is read only to start the summary. Every later run adds the wave that it finds.
+    """
     summary = wave_summary(spark, output_dir or scratch_folder(spark, "wave-summary"))
-    fold_in_wave(summary, read_table(spark, data_dir, "coded_responses"), "earlier")
-    fold_in_wave(summary, encoded_responses(spark, data_dir), "current")
+    if not summary.has("earlier"):
+        summary.add(_moments(read_table(spark, data_dir, "coded_responses")), "earlier")
+    fold_in_wave(summary, read_table(spark, data_dir, "responses"))
     return summary_statistics(summary)
 
 
@@ -57,3 +66,8 @@ def publish_coded_table(
             F.max("submitted").alias("last_submitted"),
         )
     )
+
+
+def _moments(coded: DataFrame) -> DataFrame:
+    valid = null_off_scale(coded, codes_of(*OUTCOMES))
+    return moments_by_measure(valid, ["country"], OUTCOMES, name="outcome")

@@ -1,161 +1,231 @@
 """Parquet tables that incremental jobs update in labelled, all-or-nothing batches.
 
-A batch is written to a folder of its own and counts only once an empty marker file names it. A job
-that stops half-way therefore leaves the last complete table readable, and a batch whose label is
-already there is skipped. Nothing is rewritten in place or deleted. One writer at a time is assumed.
+A batch is written to a folder of its own, with a short manifest of the folders that then make up
+the table, and counts only once an empty marker file names it. A job that stops half-way therefore
+leaves the last complete table readable, and a batch whose label is already there is skipped.
+
+A table may be partitioned, so that a batch reads and rewrites only the partitions that it touches.
+Within a partition, folders are merged in tiers, which keeps their number logarithmic in that of the
+batches. Nothing is rewritten in place or deleted. One writer at a time is assumed.
 """
 
+import json
 import re
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.functions.sql_text import sql_name
 from crosstally.operators.lookups import keys_match
 from crosstally.operators.revisions import latest_per_key
-from crosstally.runtime.filesystem import list_names, write_text
+from crosstally.runtime.filesystem import exists, list_names, read_text, write_text
 from crosstally.runtime.workspace import constant_table
 
-_SNAPSHOT, _INCREMENT = "snapshot", "increment"
+# Partition numbers wrap around at this count, which bounds the manifest.
+MAX_PARTITIONS = 512
+KEYS_PER_PARTITION = 1_000_000
+
+_PARTITION = "stored_partition"
+
 
+class _Piece(NamedTuple):
+    """What one batch wrote to one partition. Its tier says how often its rows have been merged."""
 
-class _Batch(NamedTuple):
-    number: str
-    kind: str
-    label: str
-    attempt: str
+    batch: str
+    partition: int
+    tier: int
 
     @property
-    def name(self) -> str:
-        return ".".join(self)
+    def folder(self) -> str:
+        return f"{self.batch}/{_PARTITION}={self.partition}"
+
+
+def key_ranges(column: str) -> str:
+    """Partitions of neighbouring values of an integer key, so that recent keys share a few."""
+    return f"{sql_name(column)} div {KEYS_PER_PARTITION}"
 
 
 class StoredTable:
-    """A table made of its latest snapshot and the increments appended since."""
+    """A table to which batches of rows are appended.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    ``partition`` is an integer SQL expression over its columns. When more than ``compact_after``
+    folders of a partition are of one tier, they are merged into one of the next.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str | None = None,
+        compact_after: int = 7,
+    ):
         self.spark, self.path, self.schema = spark, path, schema
-        markers = list_names(spark, f"{path}/_complete")
-        self._batches = [_Batch(*name.split(".")) for name in markers if name[0].isdigit()]
+        self.partition, self.compact_after = partition, compact_after
+        self._batches = self._count_batches()
+        latest = self._manifest(self._batches - 1)["pieces"] if self._batches else []
+        self._pieces = [_Piece(*piece) for piece in latest]
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label is complete."""
-        return any(batch.label == label for batch in self._batches)
+        return self._find(label) is not None
 
     def next_label(self, prefix: str) -> str:
         """A label for a batch that is safe to repeat and so needs no name of its own."""
-        return f"{prefix}-{len(self._batches)}"
+        return f"{prefix}-{self._batches}"
 
-    def read(self) -> DataFrame:
-        """The table as of its last complete batch."""
-        return self._scan(self._live_batches())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of its last complete batch, or the partitions that ``near`` falls into."""
+        return self._scan(self._pieces_near(near))
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([batch for batch in self._batches if batch.label == label])
+        batch = self._find(label)
+        return self._scan(self._written(batch) if batch else [])
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows to the table."""
-        self._write(rows, label, _INCREMENT)
-
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows``, which may derive from :meth:`read`, the table's whole content."""
-        self._write(rows, label, _SNAPSHOT)
+        self._commit(rows, label)
+        while full := self._lowest_full_tier():
+            merged = self._merge(self._scan(full))
+            self._commit(merged, self.next_label("compaction"), full, full[0].tier + 1)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of superseded batches, which may be removed once no reader uses them."""
-        superseded = self._batches[: len(self._batches) - len(self._live_batches())]
-        return [f"{self.path}/{batch.name}" for batch in superseded]
-
-    def _write(self, rows: DataFrame, label: str, kind: str) -> None:
-        if not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"A batch label holds letters, digits, _ and - only, got {label!r}")
+        """Superseded and abandoned folders, which may be removed once no reader uses them."""
+        names = [name for name in list_names(self.spark, self.path) if name[0].isdigit()]
+        past = [name for name in names if int(name.partition(".")[0]) < self._batches]
+        written = {piece.folder for batch in past for piece in self._written(batch)}
+        live = {piece.folder for piece in self._pieces}
+        return [f"{self.path}/{folder}" for folder in sorted(written - live)]
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _commit(
+        self, rows: DataFrame, label: str, superseded: Sequence[_Piece] = (), tier: int = 0
+    ) -> None:
         if self.has(label):
             return
-        batch = _Batch(f"{len(self._batches):010d}", kind, label, uuid.uuid4().hex)
-        rows.write.parquet(f"{self.path}/{batch.name}")
-        write_text(self.spark, f"{self.path}/_complete/{batch.name}", "")
-        self._batches.append(batch)
-
-    def _live_batches(self) -> list[_Batch]:
-        snapshots = [i for i, batch in enumerate(self._batches) if batch.kind == _SNAPSHOT]
-        return self._batches[max(snapshots, default=0) :]
-
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
-        if not batches:
+        number = f"{self._batches:010d}"
+        batch = f"{number}.{label}.{uuid.uuid4().hex}"
+        placed = rows.withColumn(_PARTITION, F.expr(self._partition_number()))
+        if self.partition:
+            placed = placed.hint("rebalance", _PARTITION)
+        placed.write.parquet(f"{self.path}/{batch}", partitionBy=_PARTITION)
+
+        gone = set(superseded)
+        pieces = [piece for piece in self._pieces if piece not in gone] + self._written(batch, tier)
+        manifest = json.dumps({"label": label, "batch": batch, "pieces": pieces})
+        write_text(self.spark, f"{self.path}/_manifests/{number}.json", manifest)
+        write_text(self.spark, f"{self.path}/_labels/{label}", number)
+        write_text(self.spark, f"{self.path}/_complete/{number}", "")
+        self._batches, self._pieces = self._batches + 1, pieces
+
+    def _count_batches(self) -> int:
+        """Search for the first missing marker, which takes a few lookups however many there are."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, f"{self.path}/_complete/{number:010d}")
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        if not beyond and any("." in n for n in list_names(self.spark, f"{self.path}/_complete")):
+            raise ValueError(f"{self.path} was written by version 0.1; rebuild it in a new folder")
+        return bisect_left(range(beyond), True, key=is_missing)
+
+    def _manifest(self, number: int) -> dict:
+        return json.loads(read_text(self.spark, f"{self.path}/_manifests/{number:010d}.json"))
+
+    def _find(self, label: str) -> str | None:
+        """The folder of the complete batch with a label. A stopped attempt's claim is void."""
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"A batch label holds letters, digits, _ and - only, got {label!r}")
+        claim = f"{self.path}/_labels/{label}"
+        number = read_text(self.spark, claim) if exists(self.spark, claim) else ""
+        if not number or int(number) >= self._batches:
+            return None
+        manifest = self._manifest(int(number))
+        return manifest["batch"] if manifest["label"] == label else None
+
+    def _partition_number(self) -> str:
+        return f"INT(pmod(coalesce({self.partition or 0}, 0), {MAX_PARTITIONS}))"
+
+    def _pieces_near(self, rows: DataFrame | None) -> list[_Piece]:
+        if rows is None or len({piece.partition for piece in self._pieces}) < 2:
+            return self._pieces
+        numbers = rows.selectExpr(self._partition_number()).distinct()
+        touched = {number for (number,) in numbers.collect()}
+        return [piece for piece in self._pieces if piece.partition in touched]
+
+    def _written(self, batch: str, tier: int = 0) -> list[_Piece]:
+        names = (name.partition("=") for name in list_names(self.spark, f"{self.path}/{batch}"))
+        return [_Piece(batch, int(number), tier) for key, _, number in names if key == _PARTITION]
+
+    def _lowest_full_tier(self) -> list[_Piece]:
+        sizes = Counter((piece.partition, piece.tier) for piece in self._pieces)
+        full = [p for p in self._pieces if sizes[p.partition, p.tier] > self.compact_after]
+        lowest = min((piece.tier for piece in full), default=None)
+        return [piece for piece in full if piece.tier == lowest]
+
+    def _scan(self, pieces: Sequence[_Piece]) -> DataFrame:
+        if not pieces:
             return constant_table(self.spark, [], self.schema)
-        folders = [f"{self.path}/{batch.name}" for batch in batches]
+        folders = [f"{self.path}/{piece.folder}" for piece in pieces]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key, where a later batch's row supersedes an earlier one.
 
-    An update writes only the changed rows. Every ``compact_after`` updates are folded into a new
-    snapshot, which bounds the work that reading has to do.
+    An update writes only the changed rows. The partition must follow from the keys.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_after: int = 16,
-    ):
-        super().__init__(spark, path, f"{schema}, _batch bigint")
-        self.keys, self.compact_after = keys, compact_after
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **layout):
+        super().__init__(spark, path, f"{schema}, _batch bigint", **layout)
+        self.keys = keys
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = self._live_batches()
-        base, updates = self._scan(live[:1]), live[1:]
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those in the partitions that ``near`` falls into."""
+        oldest_first = sorted(self._pieces_near(near), key=lambda piece: (-piece.tier, piece.batch))
+        bases = {piece.partition: piece for piece in reversed(oldest_first)}
+        updates = [piece for piece in oldest_first if piece != bases[piece.partition]]
+        base = self._scan(list(bases.values()))
         if not updates:
             return base.drop("_batch")
         changed = self._scan(updates)
         unchanged = base.join(changed, keys_match(base, changed, self.keys), "left_anti")
-        if len(updates) > 1:
-            changed = latest_per_key(changed, self.keys, ["_batch"])
-        return unchanged.unionByName(changed).drop("_batch")
+        return unchanged.unionByName(self._merge(changed)).drop("_batch")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace rows, of which there must be at most one per key."""
-        self.append(rows.withColumn("_batch", F.lit(len(self._batches)).cast("bigint")), label)
-        if len(self._live_batches()) > self.compact_after:
-            self.replace(self.read(), self.next_label("compaction"))
+        self.append(rows.withColumn("_batch", F.lit(self._batches).cast("bigint")), label)
 
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, ["_batch"])
 
-class TotalsTable(StoredTable):
-    """A table of counters per key, to which each batch adds its own.
 
-    Up to ``compact_after`` batches are kept apart and summed on reading; the next one merges them.
-    """
+class TotalsTable(StoredTable):
+    """A table of counters per key, to which each batch adds its own."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_after: int = 16,
-    ):
-        super().__init__(spark, path, schema)
-        self.keys, self.compact_after = keys, compact_after
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **layout):
+        super().__init__(spark, path, schema, **layout)
+        self.keys = keys
 
-    def read(self) -> DataFrame:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
         """The totals of every key."""
-        stored = super().read()
-        return self._sum(stored) if len(self._live_batches()) > 1 else stored
+        stored = super().read(near)
+        return self._merge(stored) if len(self._pieces) > 1 else stored
 
     def add(self, counters: DataFrame, label: str) -> None:
         """Add counters, of which there must be at most one row per key."""
-        if len(self._live_batches()) < self.compact_after:
-            self.append(counters, label)
-        else:
-            self.replace(self._sum(super().read().unionByName(counters)), label)
+        self.append(counters, label)
 
-    def _sum(self, rows: DataFrame) -> DataFrame:
+    def _merge(self, rows: DataFrame) -> DataFrame:
         counters = [name for name in rows.columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counters))

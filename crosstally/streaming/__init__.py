@@ -6,6 +6,5 @@ folder and returns the result. Started again on the same ``output_dir``, a job r
 stopped, and a replayed batch is recognised by its number.
 
 The feed delivers at least once and sets no limit on lateness, and results must not depend on the
-order of arrival. So there is no watermark unless the feed is read with a ``horizon``, and the state
-lives in RocksDB, off the heap.
+order of arrival. So there is no watermark, and the state lives in RocksDB, off the heap.
 """

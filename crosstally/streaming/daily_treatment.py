@@ -12,7 +12,7 @@ from crosstally.operators.duplicates import first_sightings
 from crosstally.plans.preparation.stages import said_yes
 from crosstally.questionnaire import MISSING_MARKERS
 from crosstally.sources.stored_tables import StoredTable, TotalsTable
-from crosstally.streaming.feed import catch_up, message_key, start_job
+from crosstally.streaming.feed import catch_up, start_job
 
 # A message is late if it arrives more than this long after the form was sent.
 LATE_AFTER_HOURS = 168
@@ -57,7 +57,7 @@ def start_daily_treatment(
         counts.add(days, label)
 
     submissions = feed.where("revision = 1 AND NOT withdrawn").select(
-        *message_key(feed),
+        "message_id",
         "response_id",
         "received_at",
         readable_time("submitted").alias("submitted"),

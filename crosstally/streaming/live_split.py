@@ -9,7 +9,7 @@ from crosstally.functions.recoding import without
 from crosstally.operators.revisions import newer_versions
 from crosstally.plans.preparation.stages import said_yes
 from crosstally.questionnaire import MESSAGE_PRECEDENCE, MISSING_MARKERS
-from crosstally.sources.stored_tables import KeyedTable, TotalsTable
+from crosstally.sources.stored_tables import KeyedTable, TotalsTable, key_ranges
 from crosstally.streaming.feed import catch_up, start_job
 
 _VOTE = "struct<country: string, treated: boolean>"
@@ -28,11 +28,12 @@ def start_live_split(
     counts from what it stored. A stop between the two steps therefore loses nothing.
     """
     spark = feed.sparkSession
-    votes = KeyedTable(spark, f"{output_dir}/votes", _VOTES_SCHEMA, ["response_id"])
+    path, ranges = f"{output_dir}/votes", key_ranges("response_id")
+    votes = KeyedTable(spark, path, _VOTES_SCHEMA, ["response_id"], partition=ranges)
     counts = _counts(spark, output_dir)
 
     def apply_batch(messages: DataFrame, label: str) -> None:
-        standing = votes.read().drop("replaced")
+        standing = votes.read(near=messages).drop("replaced")
         changes = newer_versions(messages, standing, ["response_id"], MESSAGE_PRECEDENCE)
         votes.upsert(changes.select(*messages.columns, F.expr("previous.vote AS replaced")), label)
         counts.add(_count_changes(votes.read_batch(label)), label)
@@ -60,7 +61,7 @@ def stream_treatment_by_country(
 
 
 def _counts(spark: SparkSession, output_dir: str) -> TotalsTable:
-    return TotalsTable(spark, f"{output_dir}/counts", _COUNTS_SCHEMA, ["country"], compact_after=1)
+    return TotalsTable(spark, f"{output_dir}/counts", _COUNTS_SCHEMA, ["country"])
 
 
 def _vote() -> Column:

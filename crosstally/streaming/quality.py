@@ -9,7 +9,7 @@ from crosstally.functions.recoding import is_one_of, value_at, without
 from crosstally.operators.duplicates import first_sightings
 from crosstally.questionnaire import MISSING_MARKERS, QUESTIONS, SCALES
 from crosstally.sources.stored_tables import TotalsTable
-from crosstally.streaming.feed import catch_up, message_key, start_job
+from crosstally.streaming.feed import catch_up, start_job
 
 _KEYS = ("received_date", "question")
 _SCHEMA = (
@@ -43,7 +43,7 @@ def start_quality_monitor(
         counts.add(days.drop("place"), label)
 
     graded = feed.where("NOT withdrawn").select(
-        *message_key(feed),
+        "message_id",
         F.to_date("received_at").alias("received_date"),
         F.concat(*map(_grade, QUESTIONS)).alias("grades"),
     )

@@ -10,7 +10,7 @@ from crosstally.functions.statistics import MOMENT_COLUMNS, code_moments, statis
 from crosstally.operators.duplicates import first_sightings
 from crosstally.questionnaire import SCALES
 from crosstally.sources.stored_tables import TotalsTable
-from crosstally.streaming.feed import catch_up, message_key, start_job
+from crosstally.streaming.feed import catch_up, start_job
 
 _KEYS = ("submitted_date", "days_indoors")
 _SCHEMA = "submitted_date date, days_indoors string, n bigint, code_sum bigint, square_sum bigint"
@@ -26,7 +26,7 @@ def start_sliding_stress(
         days.add(messages.groupBy(*_KEYS).agg(*code_moments(F.col("stress"))), label)
 
     submissions = feed.where("revision = 1 AND NOT withdrawn").select(
-        *message_key(feed),
+        "message_id",
         F.to_date(readable_time("submitted")).alias("submitted_date"),
         only("days_indoors", SCALES["days_indoors"]).alias("days_indoors"),
         recode("growing_stress", SCALES["growing_stress"]).alias("stress"),

@@ -34,14 +34,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,7 +70,6 @@ def nothing_is_small(monkeypatch):
     """Send every lookup down the path that is meant for very large and skewed tables."""
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookups, "ROWS_PER_TASK", 10)
-    monkeypatch.setattr(lookups, "_FILTER_WORDS", 1)
     monkeypatch.setattr(encoding, "INLINE_ENTRIES", 0)
 
 

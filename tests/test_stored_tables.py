@@ -12,12 +12,13 @@ from crosstally.questionnaire import CODED_SCHEMA, CSV_HEADERS
 from crosstally.runtime.workspace import constant_table
 from crosstally.sources import stored_tables
 from crosstally.sources.monthly_folders import PERIOD, read_by_month
-from crosstally.sources.stored_tables import KeyedTable, TotalsTable
+from crosstally.sources.stored_tables import KeyedTable, StoredTable, TotalsTable
 from crosstally.sources.tables import read_table
 from tests.support import (
     Stopped,
     assert_rows,
     coded_form,
+    form,
     message,
     rows,
     stopping,
@@ -42,6 +43,25 @@ def test_keyed_table_keeps_the_latest_row_across_compactions(spark, tmp_path):
     assert not any(folder in path for folder in obsolete for path in in_use)
 
 
+def test_a_batch_of_one_key_reads_and_rewrites_one_partition(spark, tmp_path):
+    path, schema = str(tmp_path), "key bigint, n bigint"
+    stored = KeyedTable(spark, path, schema, ["key"], partition="key div 10", compact_after=1)
+    stored.upsert(spark.range(40).selectExpr("id AS key", "0L AS n"), "start")
+    before, change = set(stored.read().inputFiles()), constant_table(spark, [(25, 1)], schema)
+    assert_rows(stored.read(near=change), [(key, 0) for key in range(20, 30)])
+    stored.upsert(change, "change")
+    assert len(before ^ set(stored.read().inputFiles())) == 2 and len(before) == 4
+    assert_rows(stored.read(), [(key, int(key == 25)) for key in range(40)])
+
+
+def test_folders_stay_few_after_many_batches(spark, tmp_path):
+    for number in [*range(50), 3]:
+        stored = StoredTable(spark, str(tmp_path), "id bigint")
+        stored.append(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+    assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 6 + 2
+    assert_rows(stored.read(), [(number,) for number in range(50)])
+
+
 def test_totals_count_each_label_once_across_compactions(spark, tmp_path):
     counters = constant_table(spark, [("a", 1), (None, 10)], COUNTS)
     for label in "abcadb":
@@ -85,17 +105,18 @@ def test_a_stopped_merge_leaves_the_last_complete_table(spark, tmp_path):
     assert_rows(standing(), [(4,)])
 
 
-def test_a_delivery_is_added_once_whatever_happens(spark, tmp_path):
+@pytest.mark.parametrize("files_written", [2, 3])
+def test_a_delivery_is_added_once_whatever_happens(spark, tmp_path, files_written):
     texts = [",".join(CSV_HEADERS.values()), "today", "today,NA", '"broken', "tomorrow"]
     records = [{"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
     lines, folder = table(spark, "export_lines", records), str(tmp_path)
-    with stopping(stored_tables, "write_text", after_calls=1), pytest.raises(Stopped):
+    with stopping(stored_tables, "write_text", after_calls=files_written), pytest.raises(Stopped):
         deliveries.add_delivery(lines, folder, "monday")
     added = [deliveries.add_delivery(lines, folder, day) for day in ("monday", "monday", "friday")]
     assert [sorted(rows(new.select("line_no"))) for new in added] == [[(2,), (5,)]] * 2 + [[]]
     archive = deliveries.response_archive(spark, folder).read()
     assert_rows(archive.select("submitted"), [("today",), ("tomorrow",)])
-    quarantine = deliveries.rejected_lines(spark, folder).read_batch("monday")
+    quarantine = deliveries.rejected_lines(spark, folder).read()
     assert_rows(quarantine, [(1, 4, '"broken', "broken quoting")])
 
 
@@ -104,6 +125,25 @@ def test_a_wave_is_folded_in_once(spark, awkward_data, tmp_path):
     assert_rows(waves.refresh_wave_statistics(spark, awkward_data, str(tmp_path)), first)
 
 
+def test_a_third_wave_is_added_without_the_earlier_responses(spark, tmp_path):
+    first = write_data_dir(tmp_path / "first", coded_responses=[coded_form()], responses=[form()])
+    waves.refresh_wave_statistics(spark, first, f"{tmp_path}/summary")
+    treated = [form(treatment="Yes"), form(treatment="Yes", gender="Male")]
+    for name, responses in [("third", treated), ("again", treated[::-1] * 2)]:
+        table(spark, "responses", responses).write.parquet(f"{tmp_path}/{name}/responses.parquet")
+        found = waves.refresh_wave_statistics(spark, f"{tmp_path}/{name}", f"{tmp_path}/summary")
+        expected = ("Aland", "treatment", 4, 0.5, 3**-0.5, 3**-0.5 / 2)
+        assert_rows(found.where("outcome = 'treatment'"), [expected])
+
+
+def test_repeated_runs_leave_the_quarantine_as_after_one(spark, awkward_data, tmp_path):
+    outcomes = []
+    for _ in range(3):
+        added = deliveries.append_new_exports(spark, awkward_data, str(tmp_path)).count()
+        outcomes.append((added, deliveries.rejected_lines(spark, str(tmp_path)).read().count()))
+    assert min(outcomes[0]) > 0 and outcomes[1:] == [(0, outcomes[0][1])] * 2
+
+
 def test_publishing_replaces_only_the_months_in_its_input(spark, awkward_data, tmp_path):
     folder = str(tmp_path / "by_month")
     listing = rows(waves.publish_coded_table(spark, awkward_data, folder))

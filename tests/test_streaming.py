@@ -88,14 +88,11 @@ def test_a_running_job_takes_back_corrected_and_withdrawn_votes(spark, tmp_path)
         job.stop()
 
 
-def test_a_horizon_bounds_the_state_and_still_catches_recent_repeats(spark, tmp_path):
+def test_a_message_counts_once_however_late_it_comes(spark, tmp_path):
     feed, output = tmp_path / "feed", str(tmp_path / "output")
-    old, recent, last = (message(day, day, received_at=datetime(2024, 1, day)) for day in (1, 8, 9))
-    for name, messages in [("first", [old, recent]), ("second", [recent, last])]:
+    old, recent = (message(year, year, received_at=datetime(year, 1, 1)) for year in (2014, 2024))
+    for name, messages in [("first", [recent]), ("second", [recent, old])]:
         deliver(feed, name, messages)
-        stream = read_feed(spark, str(feed), horizon="3 days")
-        quality.start_quality_monitor(stream, output).awaitTermination()
+        quality.start_quality_monitor(read_feed(spark, str(feed)), output).awaitTermination()
     counts = quality.answer_quality(spark, output).where("question = 'gender'")
-    assert_rows(counts.selectExpr("day(received_date)", "messages"), [(1, 1), (8, 1), (9, 1)])
-    remembered = spark.read.format("statestore").load(f"{output}/checkpoint")
-    assert_rows(remembered.select("key.message_id"), [(8,), (9,)])
+    assert_rows(counts.selectExpr("year(received_date)", "messages"), [(2014, 1), (2024, 1)])
