@@ -1,57 +1,101 @@
 """A yes/no classifier over categorical features, built from MLlib stages."""
 
-from collections.abc import Mapping
-from zlib import crc32
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.functions.sql_text import Scalar, sql_list, sql_name
+from crosstally.models.rates import CategoryRates, fit_rates
+from crosstally.runtime.filesystem import read_text, write_text
 from crosstally.runtime.workspace import constant_table, materialize
 
-Features = Mapping[str, Column]
+# A fit stops when it has converged. This bound only ends one that never would, and is reported.
+_MAX_ITERATIONS = 10_000
+
+
+class Features(NamedTuple):
+    """What a model sees: columns with known values, and columns with any number of values."""
+
+    scales: Mapping[str, Sequence[Scalar]]
+    open_ended: Sequence[str]
+
+    def terms(self) -> list[str]:
+        """An indicator for each value and for none of them; for the others, the log odds."""
+        terms = []
+        for name, values in self.scales.items():
+            column = sql_name(name)
+            terms += [f"DOUBLE({column} <=> {sql_list([value])})" for value in values]
+            terms.append(f"IF({column} IN ({sql_list(values)}), 0D, 1D)")
+        rates = (sql_name(f"{name}_rate") for name in self.open_ended)
+        return terms + [f"ln({rate} / (1 - {rate}))" for rate in rates]
+
 
-_HASH_BUCKETS = 1 << 15
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted model, with the ``iterations`` that its fit took and whether it ``converged``."""
 
-# Predictions settle within this many passes; later ones only polish the rarest categories.
-_PASSES = 20
+    features: Features
+    rates: CategoryRates
+    regression: LogisticRegressionModel
+    fit: Mapping[str, int | bool]
+
+    def with_probability(self, df: DataFrame) -> DataFrame:
+        """Add each row's ``probability`` of the label being true."""
+        vector = array_to_vector(_row(self.features))
+        scored = self.regression.transform(self.rates.attach(df).withColumn("_features", vector))
+        return scored.select(*df.columns, vector_to_array("_chances")[1].alias("probability"))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.regression.save(f"{path}/regression")
+        self.rates.table.write.parquet(f"{path}/rates")
+        settings = {"features": self.features, "overall_rate": self.rates.overall, "fit": self.fit}
+        write_text(self.rates.table.sparkSession, f"{path}/settings.json", json.dumps(settings))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        """Read a model that :meth:`save` wrote."""
+        settings = json.loads(read_text(spark, f"{path}/settings.json"))
+        features, table = Features(*settings["features"]), spark.read.parquet(f"{path}/rates")
+        rates = CategoryRates(table, features.open_ended, settings["overall_rate"])
+        regression = LogisticRegressionModel.load(f"{path}/regression")
+        return cls(features, rates, regression, settings["fit"])
 
 
 def fit_classifier(
     training: DataFrame, features: Features, label: Column, ridge: float = 3.0
-) -> PipelineModel:
-    """Fit a logistic model with one coefficient per category, null being a category too.
+) -> Classifier:
+    """Fit a logistic model. No two categories share a coefficient, and none is left out.
 
-    Categories are hashed, so free text needs no vocabulary and the model's size is fixed. Equal
-    examples enter once, with their count as weight. ``ridge`` is a prior that pulls rarely seen
-    categories towards no effect. Laplace's prior of one case per label does the same for the
-    intercept, so that even an empty training set gives a model.
+    ``ridge`` is a prior that pulls coefficients towards no effect. Laplace's prior of one case per
+    label does the same for the intercept, so that even an empty training set gives a model.
     """
-    examples = training.groupBy(_categories(features), label.cast("double").alias("label")).count()
-    prior = constant_table(training.sparkSession, [([], 0.0, 1), ([], 1.0, 1)], examples.schema)
-    stages = [
-        HashingTF(inputCol="_categories", outputCol="_features", numFeatures=_HASH_BUCKETS),
-        LogisticRegression(
-            featuresCol="_features",
-            probabilityCol="_chances",
-            rawPredictionCol="",
-            weightCol="count",
-            regParam=ridge / (training.count() + 2),
-            standardization=False,
-            maxIter=_PASSES,
-        ),
-    ]
-    # An estimator evaluates its input several times, and would repeat the shuffle each time.
-    return Pipeline(stages=stages).fit(materialize(examples.unionByName(prior), "examples"))
-
-
-def with_probability(model: PipelineModel, df: DataFrame, features: Features) -> DataFrame:
-    """Add each row's ``probability`` of the label being true."""
-    scored = model.transform(df.select("*", _categories(features)))
-    return scored.select(*df.columns, vector_to_array("_chances")[1].alias("probability"))
+    rates = fit_rates(training, features.open_ended, label)
+    examples = rates.attach(training, training=True).select(
+        _row(features).alias("_features"), label.cast("double").alias("label")
+    )
+    blank = [0.0] * len(features.terms())
+    prior = constant_table(training.sparkSession, [(blank, 0.0), (blank, 1.0)], examples.schema)
+    # An estimator evaluates its input several times, and would repeat the joins each time.
+    stored = materialize(examples.unionByName(prior), "examples")
+    estimator = LogisticRegression(
+        featuresCol="_features",
+        probabilityCol="_chances",
+        rawPredictionCol="",
+        regParam=ridge / stored.count(),
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
+    )
+    regression = estimator.fit(stored.withColumn("_features", array_to_vector("_features")))
+    iterations = regression.summary.totalIterations
+    fit = {"iterations": iterations, "converged": iterations < _MAX_ITERATIONS}
+    return Classifier(features, rates, regression, fit)
 
 
 def squared_errors(
@@ -65,7 +109,5 @@ def squared_errors(
     return df.agg(F.count(F.lit(1)).alias("rows"), *errors).first().asDict()
 
 
-def _categories(features: Features) -> Column:
-    """One number per feature and value. MLlib takes these in far faster than a row of text."""
-    numbers = (F.hash(F.lit(crc32(name.encode())), value) for name, value in features.items())
-    return F.array(*numbers).alias("_categories")
+def _row(features: Features) -> Column:
+    return F.expr(f"array({', '.join(features.terms())})")

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.recoding import position_in, value_at
 from crosstally.functions.sql_text import sql_literal, sql_name
+from crosstally.models.rates import fit_rates
 from crosstally.operators.duplicates import row_hash
 from crosstally.operators.ordering import reindex_rows
 from crosstally.operators.profiling import value_counts
 from crosstally.runtime.workspace import constant_table, materialize
 
-# Values rarer than this share one level, so that a column has at most 200 levels of its own.
-_RAREST_LEVEL = 0.005
+# Trees see the rate of an open-ended factor in this many steps, as they bin any other number.
+_RATE_STEPS = 100
 
 _SMALLEST_LEAF = 20
 _UNCHANGED = -1
@@ -26,7 +27,12 @@ _Shares = Mapping[str, Mapping[str, float]]
 
 
 def permutation_importance(
-    training: DataFrame, held_out: DataFrame, factors: Sequence[str], label: str, seed: int = 0
+    training: DataFrame,
+    held_out: DataFrame,
+    questions: Sequence[str],
+    open_ended: Sequence[str],
+    label: str,
+    seed: int = 0,
 ) -> DataFrame:
     """One row per ``factor``: the held-out ``error`` and its ``error_increase`` without the factor.
 
@@ -34,12 +40,24 @@ def permutation_importance(
     factor away, its values are redrawn from their overall distribution. That breaks its link with
     the label and with all other factors, as shuffling the column would, but moves no row. All
     factors are scored in one pass. The result is empty if there is nothing to train on.
+
+    ``questions`` have a few values each. An ``open_ended`` factor may have any number, and enters
+    as its category's out-of-fold rate of the label. Null is a value of its own in both.
     """
     spark, size = training.sparkSession, training.count()
     if size == 0:
         return constant_table(spark, [], "factor string, error double, error_increase double")
+    rates, factors = fit_rates(training, open_ended, F.col(label)), [*open_ended, *questions]
+    steps = {name: F.floor(F.col(f"{name}_rate") * _RATE_STEPS) for name in open_ended}
+    held_out = held_out.withColumn("_row", row_hash(held_out.drop(label).columns))
+    held_out = rates.attach(held_out).withColumns(steps)
+    training = rates.attach(training, training=True).withColumns(steps)
+    training = materialize(training.select(*factors, label), "training-rows")
+
     shares = _level_shares(training, factors, size)
-    forest = _fit_forest(training, size, shares, label, seed)
+    for name in open_ended:
+        shares[name] = {str(step): shares[name].get(str(step), 0) for step in range(_RATE_STEPS)}
+    forest = _fit_forest(training, size, shares, open_ended, label, seed)
     miss = vector_to_array("probability")[1] - F.col(label)
     errors = (
         forest.transform(_variants(held_out, shares, label, seed))
@@ -57,11 +75,11 @@ def permutation_importance(
 
 
 def _fit_forest(
-    training: DataFrame, size: int, shares: _Shares, label: str, seed: int
+    training: DataFrame, size: int, shares: _Shares, ordered: Sequence[str], label: str, seed: int
 ) -> RandomForestClassificationModel:
     """Equal examples enter once, with their count as weight.
 
-    The pooled levels start with one case per label, as a tree needs an example for every level.
+    The null levels start with one case per label, as a tree needs an example for every level.
     """
     counted = _as_levels(training, shares).groupBy(*shares, label).count()
     prior = [(*map(len, shares.values()), outcome, 1) for outcome in (0, 1)]
@@ -77,26 +95,26 @@ def _fit_forest(
         featureSubsetStrategy="0.5",
         seed=seed,
     )
-    return forest.fit(examples.select(_features(list(shares), shares), target, "count"))
+    features = _vector(list(shares)).alias("features", metadata=_kinds(shares, ordered))
+    return forest.fit(examples.select(features, target, "count"))
 
 
 def _variants(held_out: DataFrame, shares: _Shares, label: str, seed: int) -> DataFrame:
     """Each row once as it is, and once for every factor with that factor redrawn."""
     redrawn = [_redrawn(name, variant, shares[name]) for variant, name in enumerate(shares)]
     return (
-        _as_levels(held_out.withColumn("_row", row_hash(held_out.drop(label).columns)), shares)
+        _as_levels(held_out, shares)
         .withColumn("_variant", F.explode(F.sequence(F.lit(_UNCHANGED), F.lit(len(shares) - 1))))
         .withColumn("_draw", F.xxhash64("_row", "_variant", F.lit(seed)) / 2.0**64 + 0.5)
-        .select("_variant", label, _features(redrawn, shares))
+        .select("_variant", label, _vector(redrawn).alias("features"))
     )
 
 
 def _level_shares(df: DataFrame, factors: Sequence[str], size: int) -> _Shares:
-    """The frequent values of each factor, as text, with their share of the rows."""
+    """The values of each factor, as text, with their share of the rows."""
     counts = value_counts(_as_text(df, factors), factors)
-    frequent = counts.dropna().where(F.col("n") >= size * _RAREST_LEVEL)
     shares: dict[str, dict[str, float]] = {name: {} for name in factors}
-    for name, value, count in sorted(frequent.collect()):
+    for name, value, count in sorted(counts.dropna().collect()):
         shares[name][value] = count / size
     return shares
 
@@ -106,20 +124,24 @@ def _as_text(df: DataFrame, factors: Sequence[str]) -> DataFrame:
 
 
 def _as_levels(df: DataFrame, shares: _Shares) -> DataFrame:
-    """Number the levels of each factor. The last level stands for rare values and null."""
+    """Number the levels of each factor. The last level stands for null and unseen values."""
     numbers = {name: position_in(name, list(found), len(found)) for name, found in shares.items()}
     return _as_text(df, list(shares)).withColumns(numbers)
 
 
-def _features(levels: Sequence[Column | str], shares: _Shares) -> Column:
-    """A vector whose metadata makes a tree split by subsets of levels, not by thresholds."""
-    nominal = [
-        {"idx": index, "num_vals": max(len(values) + 1, 2)}
-        for index, values in enumerate(shares.values())
-    ]
-    metadata = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(nominal)}}
-    vector = array_to_vector(F.array(*levels).cast("array<double>"))
-    return vector.alias("features", metadata=metadata)
+def _vector(levels: Sequence[Column | str]) -> Column:
+    return array_to_vector(F.array(*levels).cast("array<double>"))
+
+
+def _kinds(shares: _Shares, ordered: Sequence[str]) -> dict:
+    """Metadata that makes a tree split ordered factors by thresholds, and others by subsets."""
+    kinds = {"nominal": [], "numeric": []}
+    for index, (name, values) in enumerate(shares.items()):
+        if name in ordered:
+            kinds["numeric"].append({"idx": index})
+        else:
+            kinds["nominal"].append({"idx": index, "num_vals": max(len(values) + 1, 2)})
+    return {"ml_attr": {"attrs": kinds, "num_attrs": len(shares)}}
 
 
 def _redrawn(name: str, variant: int, shares: Mapping[str, float]) -> Column:

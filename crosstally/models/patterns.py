@@ -18,6 +18,7 @@ from crosstally.runtime.workspace import materialize
 
 # If the scales allow no more patterns than this, they are fetched, and a pass costs no Spark job.
 FETCHED_PATTERNS = 100_000
+_DRAWN_PATTERNS = 100_000
 
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -45,8 +46,7 @@ class PatternTable:
         self._counts = df.groupBy(*keys).agg(F.sum(weight or F.lit(1)).alias("n"))
         self._fetched = None
         if math.prod(size + 1 for size in sizes) <= FETCHED_PATTERNS:
-            order = [("n", "descending"), *((name, "ascending") for name in self._names)]
-            self._fetched = self._to_block(self._counts.toArrow().sort_by(order))
+            self._fetched = self._ordered_block(self._counts)
         else:
             self._counts = materialize(self._counts, "patterns")
 
@@ -56,12 +56,20 @@ class PatternTable:
         positions = [position_in(name, scale, len(scale)) for name, scale in codes.items()]
         return cls(df, positions, [len(scale) for scale in codes.values()])
 
-    def commonest(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """The most frequent patterns and their counts, in a repeatable order."""
+    def draw(self, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """Patterns to start a fit from, with their counts, in a repeatable order.
+
+        These are all of them if they can be fetched, or else a draw from all, weighted by count.
+        """
         if self._fetched is not None:
-            return self._fetched[0][:limit], self._fetched[1][:limit]
-        top = self._counts.orderBy(F.desc("n"), *self._names).limit(limit)
-        return self._to_block(top.toArrow())
+            return self._fetched
+        uniform = F.xxhash64(F.lit(seed), *self._names) / 2.0**64 + 0.5
+        drawn = self._counts.orderBy(-F.log(uniform) / F.col("n"), *self._names)
+        return self._ordered_block(drawn.limit(_DRAWN_PATTERNS))
+
+    def _ordered_block(self, counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        order = [("n", "descending"), *((name, "ascending") for name in self._names)]
+        return self._to_block(counts.toArrow().sort_by(order))
 
     def total(self, statistic: Statistic) -> np.ndarray:
         """The sum of a statistic over all patterns. It may use NumPy and its closure only."""

@@ -12,9 +12,6 @@ from crosstally.operators.cleaning import keep_on_scale
 
 Centre = dict[str, int]
 
-# Centres start from the commonest patterns. All patterns take part in moving them.
-_STARTING_PATTERNS = 10_000
-
 
 def fit_centres(
     df: DataFrame, codes: Mapping[str, Sequence[int]], k: int, starts: int = 64, seed: int = 0
@@ -25,7 +22,7 @@ def fit_centres(
     commonest answer of its members to every question. The start with the fewest mismatches wins.
     """
     table = PatternTable.of_codes(keep_on_scale(df, codes), codes)
-    patterns, counts = table.commonest(_STARTING_PATTERNS)
+    patterns, counts = table.draw(seed)
     best = patterns
     if len(patterns) > k:
         random = np.random.default_rng(seed)

@@ -1,19 +1,20 @@
 """Models that predict one answer from the others, judged on responses they never saw."""
 
-from pyspark.ml import PipelineModel
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.dates import readable_time
 from crosstally.functions.recoding import is_one_of, only
-from crosstally.models.classifier import fit_classifier, squared_errors, with_probability
+from crosstally.models.classifier import Classifier, Features, fit_classifier, squared_errors
 from crosstally.models.importance import permutation_importance
 from crosstally.operators.cleaning import null_off_scale
 from crosstally.operators.lookups import lookup_join
 from crosstally.operators.ordering import highest_first
 from crosstally.operators.profiling import column_modes
 from crosstally.plans.preparation.stages import IMPUTED_QUESTION, deduplicate, said_yes
-from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS
+from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS, SCALES
 from crosstally.runtime.workspace import materialize
 from crosstally.sources.outputs import run_folder, save_report, save_table
 from crosstally.sources.tables import read_on_all_cores, read_table
@@ -26,10 +27,9 @@ def is_held_out(time: Column | str) -> Column:
     return F.coalesce(F.dayofmonth(time) % 5 == 0, F.lit(False))
 
 
-def treatment_features() -> dict[str, Column]:
-    """What the treatment model sees of an encoded response."""
-    answers = {name: only(name, codes) for name, codes in CODES.items() if name != "treatment"}
-    return {**answers, **{name: F.col(name) for name in _CONTEXT}, "support": _support_group()}
+def features_without(question: str, scales: Mapping[str, Collection]) -> Features:
+    """Country, occupation and the answers to all other questions."""
+    return Features({name: list(scales[name]) for name in scales if name != question}, _CONTEXT)
 
 
 def predict_treatment(
@@ -42,10 +42,10 @@ def predict_treatment(
     """
     folder = run_folder(spark, output_dir)
     training, held_out = _treatment_split(spark, data_dir)
-    features, label = treatment_features(), F.col("treatment")
+    features, label = features_without("treatment", CODES), F.col("treatment")
     fit_classifier(training, features, label).save(f"{folder}/model")
-    model = PipelineModel.load(f"{folder}/model")
-    scored = save_table(with_probability(model, held_out, features), f"{folder}/held_out")
+    model = Classifier.load(spark, f"{folder}/model")
+    scored = save_table(model.with_probability(held_out), f"{folder}/held_out")
 
     group = _support_group().alias("support")
     rates = materialize(training.groupBy(group).agg(F.avg(label).alias("rate")), "baseline")
@@ -54,7 +54,8 @@ def predict_treatment(
         "baseline_error": F.coalesce("rate", training.agg(F.avg(label)).scalar()),
     }
     compared = lookup_join(scored.select("*", group), rates, ["support"])
-    save_report(spark, f"{folder}/errors.json", squared_errors(compared, label, predictions))
+    errors = squared_errors(compared, label, predictions)
+    save_report(spark, f"{folder}/errors.json", errors | model.fit)
     return scored
 
 
@@ -71,13 +72,12 @@ def impute_self_employed_model(
     raw = read_table(spark, data_dir, "responses")
     responses = deduplicate(raw).stored(held_out=is_held_out(readable_time("submitted"))).unpack()
     training = responses.where(label.isNotNull()).where("NOT held_out")
-    features = {name: F.col(name) for name in (*_CONTEXT, *QUESTIONS) if name != IMPUTED_QUESTION}
-    model = fit_classifier(training, features, label)
+    model = fit_classifier(training, features_without(IMPUTED_QUESTION, SCALES), label)
 
     wanted = responses.where(gap | label.isNotNull() & F.col("held_out")).select(*RAW_COLUMNS)
     predicted = F.when(F.col("probability") > 0.5, "Yes").otherwise("No")
     scored = save_table(
-        with_probability(model, wanted, features).withColumn("predicted", predicted),
+        model.with_probability(wanted).withColumn("predicted", predicted),
         f"{folder}/predictions",
     )
     given = responses.where(~gap).selectExpr(*RAW_COLUMNS, "false AS imputed")
@@ -87,7 +87,7 @@ def impute_self_employed_model(
     mode = column_modes(training, [IMPUTED_QUESTION]).select(label.cast("double")).scalar()
     predictions = {"model_error": F.col("probability"), "mode_error": mode}
     errors = squared_errors(scored.where(~gap), label, predictions)
-    save_report(spark, f"{folder}/errors.json", errors)
+    save_report(spark, f"{folder}/errors.json", errors | model.fit)
     return scored
 
 
@@ -96,10 +96,10 @@ def treatment_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A factor's worth is the rise in held-out error without it, so its interactions count too.
     """
-    factors = [*_CONTEXT, *(question for question in QUESTIONS if question != "treatment")]
+    questions = [question for question in QUESTIONS if question != "treatment"]
     training, held_out = (null_off_scale(part, CODES) for part in _treatment_split(spark, data_dir))
     by_worth = Window.orderBy(*highest_first("error_increase", ["factor"]))
-    return permutation_importance(training, held_out, factors, "treatment").select(
+    return permutation_importance(training, held_out, questions, _CONTEXT, "treatment").select(
         F.row_number().over(by_worth).alias("place"), "*"
     )
 

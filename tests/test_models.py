@@ -29,6 +29,12 @@ from tests.support import (
 )
 
 
+def errors_of_converged_fit(output_dir):
+    report = json.loads((output_dir / "run-0001/errors.json").read_text())
+    assert report.pop("converged") and report.pop("iterations") > 0
+    return report
+
+
 def complete_rows(data_dir, questions):
     responses = load(data_dir, "coded_responses")
     return [row for row in responses if all(row[name] in CODES[name] for name in questions)]
@@ -44,7 +50,7 @@ def test_pattern_totals_are_the_same_fetched_or_distributed(spark, awkward_data,
         return (indicators.T * counts) @ indicators
 
     assert np.array_equal(fetched.total(cooccurrence), distributed.total(cooccurrence))
-    assert all(map(np.array_equal, fetched.commonest(7), distributed.commonest(7)))
+    assert all(map(np.array_equal, fetched.draw(seed=7), distributed.draw(seed=7)))
 
 
 def test_odds_ratios_zero_the_gradient_of_the_penalised_loss(spark, any_data):
@@ -206,7 +212,7 @@ def test_the_treatment_model_beats_its_baseline(spark, medium_data, tmp_path):
     baseline = np.mean([(rates.get(group(r), overall) - r["treatment"]) ** 2 for r in held_out])
     error = np.mean([(p - y) ** 2 for p, y in rows(scored.select("probability", "treatment"))])
     assert error < 0.95 * baseline
-    assert json.loads((tmp_path / "run-0001/errors.json").read_text()) == pytest.approx(
+    assert errors_of_converged_fit(tmp_path) == pytest.approx(
         {"rows": len(held_out), "model_error": error, "baseline_error": baseline}
     )
 
@@ -256,7 +262,7 @@ def test_modelled_imputation_fills_every_gap_and_beats_occupation_shares(spark,
         baseline = ((held_out.occupation.map(shares).fillna(yes.mean()) - truth) ** 2).mean()
         error = ((held_out.probability - truth) ** 2).mean()
         assert error <= baseline
-        assert json.loads((tmp_path / "run-0001/errors.json").read_text()) == pytest.approx(
+        assert errors_of_converged_fit(tmp_path) == pytest.approx(
             {"rows": len(held_out), "model_error": error, "mode_error": truth.mean()}
         )
 
@@ -274,3 +280,15 @@ def test_the_ranking_finds_factors_that_matter_only_together(spark, tmp_path):
     places, factors, _, increases = zip(*sorted(rows(ranking)))
     assert places == tuple(range(1, 16))
     assert set(factors[:2]) == {"gender", "coping_struggles"} and increases[1] > 5 * increases[2]
+
+
+@pytest.mark.parametrize("factor", ["occupation", "country"])
+def test_a_factor_with_many_equally_common_values_can_rank_first(spark, tmp_path, factor):
+    random, forms = np.random.default_rng(3), []
+    for number in range(5000):
+        answers = {name: int(random.choice(codes)) for name, codes in CODES.items()}
+        answers |= {factor: f"value {number % 250}", "treatment": number % 2}
+        forms.append(coded_form(**answers, submitted=datetime(2020, 1, 1 + number % 27)))
+    data_dir = write_data_dir(tmp_path, coded_responses=forms)
+    first, second, *_ = sorted(rows(prediction.treatment_factor_ranking(spark, data_dir)))
+    assert first[1] == factor and first[3] > 0.2 > 20 * second[3]
