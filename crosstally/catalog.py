@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 
 from crosstally.plans.inference import queries as inference
 from crosstally.plans.interchange import queries as interchange
-from crosstally.plans.maintenance import corrections, deliveries, waves
+from crosstally.plans.interchange import release, strict
+from crosstally.plans.maintenance import corrections, deliveries, pooling, waves
 from crosstally.plans.modelling import prediction, sampling, structure
 from crosstally.plans.preparation import job as preparation_job
 from crosstally.plans.preparation import queries as preparation
 from crosstally.plans.preparation import spelling, validation
-from crosstally.plans.profiling import estimates
+from crosstally.plans.profiling import estimates, time_formats
 from crosstally.plans.profiling import queries as profiling
+from crosstally.plans.study import annotations as chart_annotations
 from crosstally.plans.study import job as study_job
 from crosstally.plans.study import queries as study
 from crosstally.plans.tabulation import queries as tabulation
@@ -37,13 +39,16 @@ QUERIES: dict[str, Query] = {
         preparation.impute_mode_by_group,
         interchange.read_raw_csv,
         interchange.check_export_columns,
+        strict.refuse_malformed_csv,
         interchange.coded_csv_round_trip,
         interchange.infer_csv_schema,
+        release.release_public_table,
         profiling.profile_responses,
         profiling.profile_coded_table,
         profiling.describe_columns,
         profiling.distinct_values,
         profiling.collection_period,
+        time_formats.detect_time_formats,
         profiling.preview_responses,
         profiling.responses_by_day,
         profiling.missing_patterns,
@@ -68,6 +73,7 @@ QUERIES: dict[str, Query] = {
         study.social_weakness_by_mood,
         study.treatment_by_coping,
         study.gender_by_occupation,
+        chart_annotations.annotate_study_charts,
         tabulation.weekday_crosstab,
         tabulation.pivot_observed_categories,
         tabulation.melt_answers,
@@ -84,6 +90,7 @@ QUERIES: dict[str, Query] = {
         inference.breakdown_tests,
         inference.gender_test_by_country,
         inference.interaction_scan,
+        inference.treatment_answer_rules,
         inference.answer_correlations,
         inference.scale_reliability,
         inference.adjusted_odds_ratios,
@@ -94,6 +101,7 @@ QUERIES: dict[str, Query] = {
         corrections.merge_corrections,
         waves.refresh_wave_statistics,
         waves.publish_coded_table,
+        pooling.pool_survey_waves,
         encoding.stream_preprocess,
         live_split.stream_treatment_by_country,
         daily_treatment.stream_daily_treatment,

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.operators.cleaning import drop_null_keys
+from crosstally.operators.lookups import lookup_join
+from crosstally.runtime.workspace import materialize
 
 # 2^14 registers give a standard error of about 0.8%.
 _REGISTER_BITS = 14
@@ -71,15 +73,28 @@ def approx_quantiles(
     quantiles: Mapping[str, float],
     rank_error: float = 0.002,
 ) -> DataFrame:
-    """Per group, the exact ``n``, first and last value, and the named quantiles between them."""
-    estimates = F.percentile_approx(column, list(quantiles.values()), round(1 / rank_error))
+    """Per group, the exact ``n``, first and last value, and the named quantiles between them.
+
+    The sketch works in doubles, which cannot hold every time or large integer. A second pass
+    therefore moves each estimate to the nearest value that the group holds.
+    """
+    present, value = drop_null_keys(df, [*keys, column]).select(*keys, column), F.col(column)
+    sketch = F.percentile_approx(column, list(quantiles.values()), round(1 / rank_error))
+    estimates = materialize(present.groupBy(*keys).agg(sketch.alias("_estimates")), "estimates")
+
+    def nearest(estimate: Column) -> Column:
+        below = F.max(F.when(value <= estimate, value))
+        above = F.min(F.when(value > estimate, value))
+        is_above = above - F.first(estimate) < F.first(estimate) - below
+        return F.coalesce(F.when(is_above, above), below, above)
+
     return (
-        drop_null_keys(df, [*keys, column])
+        lookup_join(present, estimates, keys)
         .groupBy(*keys)
         .agg(
             F.count(column).alias("n"),
             F.min(column).alias(f"first_{column}"),
-            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
+            *(nearest(F.col("_estimates")[at]).alias(name) for at, name in enumerate(quantiles)),
             F.max(column).alias(f"last_{column}"),
         )
     )

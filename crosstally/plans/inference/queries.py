@@ -10,6 +10,7 @@ from crosstally.functions.statistics import (
     yates_chi_square,
 )
 from crosstally.operators import independence
+from crosstally.operators.association import frequent_conditions
 from crosstally.operators.cleaning import drop_null_keys, keep_on_scale, null_off_scale
 from crosstally.operators.encoding import replace_values
 from crosstally.operators.ordering import highest_first
@@ -35,6 +36,9 @@ from crosstally.sources.tables import read_table
 # The two-valued questions whose link with treatment may be confounded by country and occupation.
 EXPOSURES = ("gender", "self_employed", "family_history", "coping_struggles")
 
+_GOING_OUT = SCALES["days_indoors"]["Go out Every day"]
+_RISING_CODES = CODES | {"days_indoors": range(_GOING_OUT)}
+
 
 def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and expected counts of occupation against time indoors, with residuals."""
@@ -63,22 +67,33 @@ def breakdown_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the symptom questions are consistent enough to be summed into one score.
-
-    Time indoors is left out, since its codes are not in order of severity.
-    """
-    items = codes_of(*(question for question in SYMPTOMS if question != "days_indoors"))
-    return item_reliability(_coded(spark, data_dir), items)
+    """Whether the symptom questions are consistent enough to be summed into one score."""
+    items = {question: _RISING_CODES[question] for question in SYMPTOMS}
+    return item_reliability(_in_rising_order(_coded(spark, data_dir)), items)
 
 
 def answer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear and rank correlations between all questions.
+    """Linear and rank correlations between all questions."""
+    return pair_correlations(_in_rising_order(_coded(spark, data_dir)), _RISING_CODES)
 
-    Going out every day has the highest code but means the least time indoors, so it counts as 0.
-    """
-    going_out = SCALES["days_indoors"]["Go out Every day"]
-    ordered = replace_values(_coded(spark, data_dir), "days_indoors", {0: None, going_out: 0})
-    return pair_correlations(ordered, CODES | {"days_indoors": range(going_out)})
+
+def treatment_answer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every set of answers that 1% of respondents give, as a rule for seeking treatment."""
+    answered = keep_on_scale(_coded(spark, data_dir), codes_of("treatment"))
+    total, treated = answered.selectExpr("count(*)", "count_if(treatment = 1)").first()
+    questions = [question for question in CODES if question != "treatment"]
+    conditions = frequent_conditions(
+        null_off_scale(answered, CODES), questions, F.expr("treatment = 1"), -(-total // 100)
+    )
+    answers = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in questions)))
+    return conditions.select(
+        F.array_join(answers, ",").alias("answers"),
+        F.size(answers).alias("answer_count"),
+        "n",
+        F.col("hits").alias("treated"),
+        F.expr("hits / n AS confidence"),
+        F.expr(f"try_divide(hits / n, try_divide({treated}, {total})) AS lift"),
+    )
 
 
 def interaction_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +182,8 @@ def wave_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "coded_responses")
+
+
+def _in_rising_order(coded: DataFrame) -> DataFrame:
+    """Going out daily has the highest code but means the least time indoors, so it becomes 0."""
+    return replace_values(coded, "days_indoors", {0: None, _GOING_OUT: 0})

@@ -1,5 +1,7 @@
 """Proposals for the hand-kept list of spelling fixes."""
 
+import unicodedata
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,19 @@ from crosstally.sources.tables import read_table
 # In shorter answers, such as Yes and No, one wrong letter is too much to guess from.
 SHORTEST_WITH_TYPOS = 4
 
+# The characters that Unicode counts as white space.
+_WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
+    character for character in map(chr, range(0x3001)) if unicodedata.category(character)[0] == "Z"
+)
+
 
 def closest_spellings(found: DataFrame, proper: DataFrame) -> DataFrame:
     """Give each ``old_text`` of ``found`` the ``new_text`` in ``proper`` that it clearly means.
 
-    Texts of the same ``column_name`` are compared without case and outer spaces, and may differ by
-    one edit. A text that is equally close to two proper ones gets no proposal. Texts within one
-    edit become equal when at most one letter is dropped from each, so an equi-join finds them all.
+    Texts of the same ``column_name`` are compared without case and outer white space, and may
+    differ by one edit. A text that is equally close to two proper ones gets no proposal. Texts
+    within one edit become equal when at most one letter is dropped from each, so an equi-join finds
+    them all.
     """
     longest = proper.agg(F.max(F.length(F.lower("new_text")))).scalar()
 
@@ -25,7 +33,7 @@ def closest_spellings(found: DataFrame, proper: DataFrame) -> DataFrame:
         shortened = f"i -> left({folded}, i) || substring({folded}, i + 2)"
         variants = f"array_distinct(transform(sequence(0, length({folded})), {shortened}))"
         return (
-            df.withColumn(folded, F.lower(F.trim(text)))
+            df.withColumn(folded, F.lower(F.btrim(text, F.lit(_WHITE_SPACE))))
             .where(F.length(folded) <= longest + 1)
             .withColumn("variant", F.explode(F.expr(variants)))
         )

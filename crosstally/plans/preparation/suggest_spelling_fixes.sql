@@ -8,8 +8,9 @@ found AS (
 closest AS (
     -- Edits are counted in bytes here, so each character is first given a one-byte stand-in.
     SELECT column_name, old_text, new_text, n,
-           string_split(lower(trim(old_text, ' ')), '') AS a,
-           string_split(lower(trim(new_text, ' ')), '') AS b,
+           '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$' AS outer_space,
+           string_split(lower(regexp_replace(old_text, outer_space, '', 'g')), '') AS a,
+           string_split(lower(regexp_replace(new_text, outer_space, '', 'g')), '') AS b,
            levenshtein(array_to_string([chr(coalesce(list_position(b, c), 127)) FOR c IN a], ''),
                        array_to_string([chr(list_position(b, c)) FOR c IN b], '')) AS edits
     FROM found ANTI JOIN spelling_fixes USING (column_name, old_text)
