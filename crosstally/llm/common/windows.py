@@ -125,6 +125,8 @@ def _shared_segments(
     segments = materialize(docs.select("key", "text").mapInArrow(cut, _SEGMENTS), "segments")
     test = "count(*) > 1 OR any(recurs)" if windowing.within_documents else "min(key) < max(key)"
     shared = segments.groupBy("bucket").agg(F.expr(test).alias("shared")).where("shared")
+    # Both sides of this join are stored, which lets Spark split the partition of a hot bucket.
+    shared = materialize(shared.select("bucket"), "shared-buckets")
     return materialize(segments.drop("recurs").join(shared, "bucket", "left_semi"), "candidates")
 
 
@@ -193,6 +195,13 @@ def _cut_block(
     joined = np.concatenate([tokens[at : at + size] for at, size in zip(first, sizes)])
     grams = gram_hashes(joined, anchor)
     buckets = slide(grams, width - anchor + 1, np.minimum)
+    periodic = np.zeros(len(buckets), bool)
+    if anchor == width:
+        # In text such as "ha ha ha" the whole window's hash changes at every token. Its minimizer
+        # does not, so the run stays one segment, and few different windows can share that bucket.
+        periodic = _has_short_period(joined, width)
+        steady = slide(gram_hashes(joined, width - width // 2), width // 2 + 1, np.minimum)
+        buckets = np.where(periodic, steady, buckets)
 
     changes = np.flatnonzero(buckets[1:] != buckets[:-1]) + 1
     edges = np.union1d(changes, np.concatenate([begins, begins + windows]))
@@ -200,6 +209,7 @@ def _cut_block(
     # Two windows of one segment can be equal only if its minimizer outlasts one of its occurrences.
     outlasts = np.flatnonzero(grams[: len(buckets) - 1] == buckets[1:])
     recurs = np.searchsorted(outlasts, starts) < np.searchsorted(outlasts, ends - 1)
+    recurs |= periodic[starts]
 
     stretch = np.searchsorted(begins, starts, "right") - 1
     offsets = starts - begins[stretch]
@@ -207,6 +217,14 @@ def _cut_block(
     return _Segments(*(column[offsets < windows[stretch]] for column in runs))
 
 
+def _has_short_period(tokens: np.ndarray, width: int) -> np.ndarray:
+    """Whether each window consists of twelve or more turns of one pattern."""
+    periodic = np.zeros(len(tokens) - width + 1, bool)
+    for period in range(1, width // 12 + 1):
+        periodic |= slide(tokens[period:] == tokens[:-period], width - period, np.logical_and)
+    return periodic
+
+
 def _extract(windowing: Windowing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_chunks(batch["text"]):

@@ -26,6 +26,7 @@ def tangled_texts() -> list[str | None]:
     ]
     long_text = f"{prose(50, 40_000)}\n{prose(0, 120)} {prose(50, 70)}"
     periodic = ["a" * 199, "b" * 200, "c" * 201, "dé" * 900, "x y " * 300, "x\ty\n" * 25]
+    periodic += [f"{prose(n, 3)} {'ha ' * (60 + n)}{prose(-n, 3)}" for n in range(1, 20)]
     return [*quotes, None, "", *periodic, prose(51, 60), prose(51, 60), long_text, "é" * 100 + "è"]
 
 
