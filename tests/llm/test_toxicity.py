@@ -1,7 +1,6 @@
 """Accuracy on documents whose labels the classifier has not seen. The rude words are made up."""
 
 import random
-from collections import Counter
 
 import pytest
 
