@@ -1,38 +1,48 @@
 """Frequent combinations of answers, found by growing conditions a few questions at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.sql_text import sql_name
+from crosstally.functions.recoding import position_in, value_at
 from crosstally.operators.lookups import lookup_join
 from crosstally.runtime.workspace import materialize
 
-_QUESTIONS_PER_STEP = 3
+_QUESTIONS_PER_PRUNING = 3
 
 
 def frequent_conditions(
-    df: DataFrame, questions: Sequence[str], outcome: Column, min_rows: int
+    df: DataFrame, codes: Mapping[str, Sequence[int]], outcome: Column, min_rows: int
 ) -> DataFrame:
     """Every condition that ``min_rows`` or more rows meet, with their ``n`` and outcome ``hits``.
 
-    A condition has an answer in some of the question columns and null in the rest. Each step lets a
-    pattern of answers go on both with and without its next few, and merges patterns that become
-    equal. Those whose condition so far is too rare go, as no longer one can be more frequent. After
-    the first step the work depends on the number of patterns, not of rows.
+    A condition has a code in some of the question columns and null in the rest; a code off its
+    scale is no answer. Each step lets a pattern of answers go on both with and without its next
+    one, and merges patterns that become equal. Those whose condition so far is too rare go, as no
+    longer one can be more frequent. The work depends on the number of patterns, not of rows.
     """
-    names = [sql_name(name) for name in questions]
-    totals = [F.sum("n").alias("n"), F.sum("hits").alias("hits")]
-    patterns = df.groupBy(*names).agg(F.count("*").alias("n"), F.count_if(outcome).alias("hits"))
-    for start in range(0, len(questions), _QUESTIONS_PER_STEP):
-        if start:
-            patterns = materialize(patterns, "patterns")
-            support = patterns.groupBy(*names[:start]).agg(F.sum("n").alias("n"))
-            frequent = support.where(F.col("n") >= min_rows).drop("n")
-            patterns = lookup_join(patterns, frequent, questions[:start], "inner")
-        for question in questions[start : start + _QUESTIONS_PER_STEP]:
-            choices = F.expr(f"array_distinct(array({sql_name(question)}, NULL))")
-            patterns = patterns.withColumn(question, F.explode(choices))
-        patterns = patterns.groupBy(*names).agg(*totals)
-    return patterns.where(F.col("n") >= min_rows).dropna("all", subset=names)
+    # A pattern is one integer with a digit per question, in which 0 stands for no answer.
+    units = list(accumulate((len(scale) + 1 for scale in codes.values()), mul, initial=1))
+    if units[-1] >= 2**63:
+        raise ValueError(f"The answers to these {len(codes)} questions do not fit in 63 bits")
+    digits = (position_in(name, scale, -1).cast("long") + 1 for name, scale in codes.items())
+    packed = sum(digit * unit for digit, unit in zip(digits, units)).alias("pattern")
+    patterns = df.groupBy(packed).agg(F.count("*").alias("n"), F.count_if(outcome).alias("hits"))
+
+    pattern, answers = F.col("pattern"), []
+    for step, (name, unit, next_unit) in enumerate(zip(codes, units, units[1:])):
+        if step and step % _QUESTIONS_PER_PRUNING == 0:
+            patterns = materialize(patterns, "patterns").withColumn("condition", pattern % unit)
+            support = patterns.groupBy("condition").agg(F.sum("n").alias("n"))
+            frequent = support.where(F.col("n") >= min_rows).select("condition")
+            patterns = lookup_join(patterns, frequent, ["condition"], "inner")
+        digit = F.expr(f"pattern % {next_unit} div {unit}")
+        both = F.array(pattern, pattern - digit * unit)
+        ways = F.when(digit > 0, both).otherwise(F.array(pattern))
+        merged = patterns.withColumn("pattern", F.explode(ways)).groupBy("pattern")
+        patterns = merged.agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+        answers.append(value_at((digit - 1).cast("int"), codes[name]).alias(name))
+    return patterns.where((F.col("n") >= min_rows) & (pattern > 0)).select(*answers, "n", "hits")

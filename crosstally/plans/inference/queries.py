@@ -82,9 +82,8 @@ def treatment_answer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     answered = keep_on_scale(_coded(spark, data_dir), codes_of("treatment"))
     total, treated = answered.selectExpr("count(*)", "count_if(treatment = 1)").first()
     questions = [question for question in CODES if question != "treatment"]
-    conditions = frequent_conditions(
-        null_off_scale(answered, CODES), questions, F.expr("treatment = 1"), -(-total // 100)
-    )
+    is_treated, one_percent = F.col("treatment") == 1, -(-total // 100)
+    conditions = frequent_conditions(answered, codes_of(*questions), is_treated, one_percent)
     answers = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in questions)))
     return conditions.select(
         F.array_join(answers, ",").alias("answers"),
