@@ -101,7 +101,7 @@ QUERIES: dict[str, Query] = {
         corrections.merge_corrections,
         waves.refresh_wave_statistics,
         waves.publish_coded_table,
-        pooling.pool_survey_waves,
+        pooling.pool_waves,
         encoding.stream_preprocess,
         live_split.stream_treatment_by_country,
         daily_treatment.stream_daily_treatment,

@@ -33,9 +33,7 @@ from crosstally.sources.tables import read_table
 logger = logging.getLogger(__name__)
 
 
-def pool_survey_waves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def pool_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The earlier wave, all current exports and the live feed as one repaired, encoded table.
 
     ``output_dir`` receives ``pooled``, the ``quarantine`` of rejected export lines and

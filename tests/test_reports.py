@@ -93,7 +93,7 @@ def test_pooling_accounts_for_every_row_and_can_be_repeated(spark, tmp_path, cap
         spelling_fixes=[dict(zip(["column_name", "old_text", "new_text"], fix)) for fix in fixes],
     )
     for _ in range(2):
-        pooled = QUERIES["pool_survey_waves"](spark, data_dir, str(tmp_path))
+        pooled = QUERIES["pool_waves"](spark, data_dir, str(tmp_path))
     assert_rows(
         pooled.select("wave", "response_id", "country", "self_employed", "season"),
         [("earlier", None, "Aland", None, "Summer"), ("current", None, "Aland", 0, "Summer")] * 2
