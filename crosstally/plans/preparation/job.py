@@ -13,7 +13,7 @@ from crosstally.plans.interchange.files import csv_form, read_export
 from crosstally.plans.preparation import stages
 from crosstally.questionnaire import RAW_COLUMNS
 from crosstally.runtime.session import run_together
-from crosstally.runtime.workspace import scratch_folder
+from crosstally.runtime.workspace import scratch_folder, short_lived
 from crosstally.sources.csv_files import write_csv
 from crosstally.sources.outputs import save_report
 
@@ -28,8 +28,8 @@ def load_export(spark: SparkSession, path: str, time_format: str | None = None)
 
     All of the export is checked here, so a job can refuse it before touching any earlier output.
     """
-    distinct = stages.deduplicate(read_export(spark, path))
-    return distinct.stored(time=stages.submission_time(time_format))
+    with short_lived(read_export, spark, path) as raw:
+        return stages.deduplicate(raw).stored(time=stages.submission_time(time_format))
 
 
 def save_prepared(distinct: PackedRows, output_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any store that Spark itself can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -48,9 +50,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that lasts until the application exits. It must not exist yet."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that lasts until the application exits. It must not exist yet.
+
+    Returns a function that removes this very folder sooner.
+    """
     store, location = _locate(spark, path)
     if store.exists(location) or not store.mkdirs(location):
         raise OSError(f"Cannot create a new folder at {path}")
     store.deleteOnExit(location)
+
+    def remove() -> None:
+        if store.delete(location, True):
+            store.cancelDeleteOnExit(location)
+
+    return remove

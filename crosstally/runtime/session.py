@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,9 +37,10 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's tail leaves no cores idle.
 
-    The actions keep the caller's job group and scheduler pool. Results come back in order, and the
-    first failure is raised once all actions have ended.
+    The actions keep the caller's job group, scheduler pool and scratch scope. Results come back in
+    order, and the first failure is raised once all actions have ended.
     """
+    inheriting = map(inheritable_thread_target(spark), actions)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in running]

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ from crosstally.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -31,12 +35,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside the shared one, removed again when the application exits."""
+    """A new folder inside the shared one, removed when its scope or else the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
+    remove = make_temporary_folder(spark, folder)
+    if removals := _removals.get():
+        removals.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[ExitStack]:
+    """Remove, at the end of a block, the scratch folders and tables that were made inside it.
+
+    A DataFrame built in the block may read them, so save or collect it before the block ends.
+    """
+    with ExitStack() as removals:
+        outer = _removals.set(removals)
+        try:
+            yield removals
+        finally:
+            _removals.reset(outer)
+
+
+@contextmanager
+def short_lived(build: Callable[..., DataFrame], *arguments: object) -> Iterator[DataFrame]:
+    """Build a table for use in one block, and then remove the scratch tables behind it.
+
+    Whatever the block itself stores stays.
+    """
+    with scratch_scope() as scope:
+        df = build(*arguments)
+        removals = scope.pop_all()
+    with removals:
+        yield df
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a table once, store it as Parquet and return a scan of it.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crosstally.questionnaire import FEED_SCHEMA
 from crosstally.runtime.filesystem import is_file
 from crosstally.runtime.session import is_local, session_defaults
-from crosstally.runtime.workspace import scratch_folder
+from crosstally.runtime.workspace import scratch_folder, scratch_scope
 from crosstally.sources.tables import table_path
 
 _STATE_ON_DISK = {
@@ -48,7 +48,8 @@ def start_job(
         rows.persist()
         try:
             rows.write.format("noop").mode("append").save()
-            apply_batch(rows, f"batch-{number}")
+            with scratch_scope():
+                apply_batch(rows, f"batch-{number}")
         finally:
             rows.unpersist()
 

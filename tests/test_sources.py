@@ -1,5 +1,6 @@
 import csv
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crosstally.questionnaire import RAW_COLUMNS
 from crosstally.runtime import workspace
+from crosstally.runtime.session import run_together
 from crosstally.runtime.workspace import constant_table
 from crosstally.sources import csv_files, export_lines
 from crosstally.sources.outputs import replace_table
@@ -148,6 +150,29 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_made_in_it_even_if_it_fails(spark):
+    def new_folder():
+        return Path(workspace.scratch_folder(spark, "scoped"))
+
+    earlier = new_folder()
+    with pytest.raises(InterruptedError), workspace.scratch_scope():
+        own = [new_folder(), *run_together(spark, [new_folder, new_folder])]
+        with workspace.scratch_scope():
+            nested = new_folder()
+        assert all(map(Path.exists, own)) and not nested.exists()
+        raise InterruptedError
+    assert earlier.exists() and new_folder().exists() and not any(map(Path.exists, own))
+
+
+def test_what_is_stored_from_a_short_lived_table_outlasts_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with workspace.short_lived(workspace.materialize, spark.range(3), "passing") as numbers:
+        doubled = workspace.materialize(numbers.selectExpr("2 * id AS id"), "doubled")
+        assert list(shared.glob("passing-*"))
+    assert not list(shared.glob("passing-*"))
+    assert_rows(doubled, [(0,), (2,), (4,)])
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
