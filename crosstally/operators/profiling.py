@@ -84,14 +84,12 @@ def commonest(value: str, count: str) -> Column:
 
 def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row holding each column's commonest value; null for a column without values."""
-    counts = value_counts(df, columns)
-    modes = counts.groupBy("column_name").agg(commonest("category", "n").alias("mode"))
-    return modes.selectExpr(
-        *(
-            f"max(IF(column_name = {sql_literal(name)}, mode, NULL)) AS {sql_name(name)}"
-            for name in columns
-        )
-    )
+    own_values = {
+        f"value_{index}": F.expr(f"IF(column_name = {sql_literal(name)}, category, NULL)")
+        for index, name in enumerate(columns)
+    }
+    counts = value_counts(df, columns).withColumns(own_values)
+    return counts.agg(*(commonest(value, "n") for value in own_values)).toDF(*columns)
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Headed CSV files in the dialect of RFC 4180, read and written without loss.
 
 Values may hold line breaks, so Spark's reader cannot split a file between tasks. It serves for the
-library's own outputs, whose files are kept moderate in size. A delivered export may be one huge
-file, or a malformed one, and is read line by line instead.
+library's own outputs, whose files are kept moderate in size. A delivered export may be malformed,
+so its records are checked one by one. Many small files are cut into records where they are read.
+Larger files are read line by line, which lets many tasks share each.
 """
 
 from collections.abc import Collection, Mapping
@@ -19,10 +20,13 @@ from crosstally.sources.csv_records import (
     ends_in_open_quote,
     record_fault,
     split_fields,
+    split_records,
 )
 from crosstally.sources.outputs import replacing_writer
 
 ROWS_PER_FILE = 1_000_000
+# The largest file that a task may hold in memory as one value.
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _DIALECT = {
     "header": True,
@@ -30,6 +34,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINE_TEXT = "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text"
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -57,7 +62,7 @@ def read_export_csv(
     ``headers`` maps each wanted column to its name in the header. Other columns are ignored, and an
     absent or repeated one raises ``ValueError``. Empty values, those in ``missing`` and those that
     a short record lacks become null. A bad quote, a record with more fields than the header, or a
-    file with another header stops the job with a message that names the file and the line.
+    file with another header stops the job with a message that names the file and the line or record.
     """
     header = _header(spark, path)
     if absent := [name for name in headers.values() if name not in header]:
@@ -65,10 +70,14 @@ def read_export_csv(
     if repeated := [name for name in headers.values() if header.count(name) > 1]:
         raise ValueError(f"{path} repeats required columns: {', '.join(repeated)}")
 
+    if _has_small_even_files(spark, path):
+        records, unit = _records_by_file(spark, path), "record"
+    else:
+        records, unit = _records_by_line(spark, path), "line"
     other_header = F.col("is_header") & (F.col("fields") != F.lit(header))
     fault = record_fault(F.array_size("fields"), len(header))
     fault = F.when(other_header, "a header unlike that of the other files").otherwise(fault)
-    message = F.format_string("Malformed CSV: %s in line %s of %s", fault, "line_no", "file")
+    message = F.format_string(f"Malformed CSV: %s in {unit} %s of %s", fault, "number", "file")
     is_row = F.when(fault.isNull(), ~F.col("is_header")).otherwise(F.raise_error(message))
     values = (
         f"nullif(get(fields, {header.index(name)}), '') AS {sql_name(column)}"
@@ -76,7 +85,7 @@ def read_export_csv(
     )
     # Coming out of a generator, the fields are split once and not again for every column.
     fields = F.explode(F.array(split_fields(F.col("line_text"))))
-    rows = _records(spark, path).withColumn("fields", fields).where(is_row).selectExpr(*values)
+    rows = records.withColumn("fields", fields).where(is_row).selectExpr(*values)
     return markers_to_null(rows, missing)
 
 
@@ -113,8 +122,39 @@ def _header(spark: SparkSession, path: str) -> list[str]:
     return [name or "" for name in _reader(spark).csv(path, header=False).first() or ()]
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Each record's ``file``, ``line_no`` and ``line_text``, and whether it ``is_header``.
+def _has_small_even_files(spark: SparkSession, path: str) -> bool:
+    """Whether every file fits in a task, and none holds over twice a core's share of the export.
+
+    A file with another extension may be compressed, so its size proves nothing.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    plain, largest, total = files.selectExpr(
+        "bool_and(endswith(lower(path), '.csv'))", "max(length)", "sum(length)"
+    ).first()
+    cores = max(spark.sparkContext.defaultParallelism, 4)
+    return bool(plain) and largest <= min(WHOLE_FILE_BYTES, 2 * total / cores)
+
+
+def _records_by_file(spark: SparkSession, path: str) -> DataFrame:
+    """Each record's ``file``, ``number`` and ``line_text``, and whether it ``is_header``.
+
+    This is one scan, with nothing stored, joined or shuffled.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), split_records(F.col("value")).alias("records")
+    )
+    first_filled = "get(array_remove(array_remove(records, ''), char(13)), 0)"
+    # For an inner generator Spark adds a filter on the array, which would split each file again.
+    return (
+        files.withColumn("header", F.expr(f"array_position(records, {first_filled})"))
+        .selectExpr("file", "header", "posexplode_outer(records) AS (before, value)")
+        .selectExpr("file", "before + 1 AS number", _LINE_TEXT, "before + 1 = header AS is_header")
+        .where("line_text != ''")
+    )
+
+
+def _records_by_line(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`_records_by_file` for files of any size; ``number`` is a record's first line.
 
     Lines are numbered within the splits that read them, and stored. One row of counts per split,
     no more than Spark itself holds to plan the scan, then gives their numbers within the files.
@@ -123,7 +163,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS id",
-        "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text",
+        _LINE_TEXT,
         "IF(endswith(value, char(13)), char(13), '') || char(10) AS ending",
     )
     stored = materialize(scanned, "lines")
@@ -147,5 +187,5 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     records = assemble_records(lines) if spans_lines else lines.where("line_text != ''")
     header_table = constant_table(spark, header_lines.items(), "file_id string, header_line long")
     return records.join(F.broadcast(header_table), "file_id").selectExpr(
-        "file_id AS file", "line_no", "line_text", "line_no = header_line AS is_header"
+        "file_id AS file", "line_no AS number", "line_text", "line_no = header_line AS is_header"
     )

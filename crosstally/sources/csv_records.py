@@ -18,6 +18,9 @@ BAD_QUOTE, TOO_MANY_FIELDS = "bad quote", "too many fields"
 # Possessive repeats keep the match linear on very long lines.
 _OPENED = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'({_OPENED}"|(?!")[^,]*+),'
+# In a whole file, a record is a line without quotes, well-formed fields, or else one broken line.
+_FIELD_IN_FILE = rf'(?:{_OPENED}"|(?!")[^,\n]*+)'
+_RECORD = rf'([^"\n]*+|(?:{_FIELD_IN_FILE},)*+{_FIELD_IN_FILE}\r?|[^\n]*+)(?:\n|\z)'
 
 BLOCK_LINES = 100_000
 
@@ -29,6 +32,11 @@ def split_fields(record: Column) -> Column:
     return F.when(~record.contains('"'), F.split(record, ",")).when(_is_closed(record), fields)
 
 
+def split_records(content: Column) -> Column:
+    """The records of a whole file, empty ones included, without line feed and byte-order mark."""
+    return F.regexp_extract_all(content, F.lit(rf"(?:\A\uFEFF)?+{_RECORD}"))
+
+
 def ends_in_open_quote(line: Column) -> Column:
     """Whether a record that starts with this line goes on in the next."""
     return line.contains('"') & line.rlike(rf"\A(?:{_FIELD})*+{_OPENED}\z")

@@ -17,7 +17,8 @@ from crosstally.operators.packing import PackedRows
 from crosstally.plans.interchange.strict import refuse_malformed_csv
 from crosstally.plans.preparation import stages
 from crosstally.questionnaire import CSV_HEADERS, RAW_COLUMNS
-from crosstally.sources import csv_records
+from crosstally.runtime.workspace import constant_table
+from crosstally.sources import csv_files, csv_records
 from crosstally.sources.csv_files import read_export_csv
 from tests.support import assert_rows, form, rows, write_data_dir
 
@@ -93,6 +94,54 @@ def test_one_file_with_quoted_line_breaks_is_shared_between_tasks(spark, tmp_pat
     assert_rows(found, written)
 
 
+def test_a_whole_file_splits_into_the_records_that_its_characters_give(spark):
+    draw = random.Random(1)
+    files = [
+        [draw.choice(["a,b,c", '\ufeff"a",b'])]
+        + ["".join(draw.choices('"",a', k=draw.randrange(5))) for _ in range(draw.randrange(14))]
+        for _ in range(2000)
+    ]
+    texts = ("\n".join(lines) + draw.choice(["", "\n"]) for lines in files)
+    contents = constant_table(spark, enumerate(texts), "file int, content string")
+    records = F.array_remove(csv_records.split_records(F.col("content")), "")
+    found = dict(contents.select("file", F.transform(records, csv_records.split_fields)).collect())
+    for file, lines in enumerate(files):
+        assert found[file] == [fields for _, fields in parse_file(lines)]
+
+
+def write_parts(spark, folder, *last_lines: str) -> list[tuple[str, str]]:
+    """Write twice as many files as there are cores, in several dialects, and return their rows."""
+    jobs = ["Baker", "a\nb", "\n", 'x\r\n"y",\n\nz\r', "1,2\n" * 700, "\ufeffa", "Time,Job"]
+    written = []
+    for part in range(2 * max(spark.sparkContext.defaultParallelism, 4)):
+        own = [(f"{part}.{n}", job) for n, job in enumerate(jobs)] + [("Time", "Job")]
+        with open(folder / f"{part}.csv", "w", newline="", encoding="utf-8") as export:
+            export.write(["", "\ufeff", "\r\n\r\n"][part % 3])
+            quoting = csv.QUOTE_ALL if part % 2 else csv.QUOTE_MINIMAL
+            csv.writer(export, quoting=quoting).writerows([("Time", "Job"), *own])
+            export.writelines(last_lines * (part == 0))
+        written += own
+    return written
+
+
+@pytest.mark.parametrize("whole_file_bytes, read_in_place", [(10_000, True), (1_000, False)])
+def test_many_files_are_read_in_place_only_if_small(
+    spark, tmp_path, monkeypatch, whole_file_bytes, read_in_place
+):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    written = write_parts(spark, tmp_path, "\n", "short")
+    found = read_export_csv(spark, str(tmp_path), {"time": "Time", "job": "Job"})
+    assert all(path.endswith(".csv") for path in found.inputFiles()) == read_in_place
+    assert_rows(found, [*written, ("short", None)])
+
+
+@pytest.mark.parametrize("line, fault", [('1,"a\n', "bad quote"), ("1,a,b\n", "too many fields")])
+def test_a_fault_in_one_of_many_files_is_named(spark, tmp_path, line, fault):
+    write_parts(spark, tmp_path, line, "2,Baker\n")
+    with pytest.raises(PySparkException, match=f"{fault} in record 10 of .*/0.csv"):
+        read_export_csv(spark, str(tmp_path), {"time": "Time"}).count()
+
+
 def write_export(folder, occupation: str) -> str:
     forms = [form(), form(occupation=occupation), form(), form(country="Borovia")]
     lines = [CSV_HEADERS.values(), *([row[name] for name in RAW_COLUMNS] for row in forms)]
