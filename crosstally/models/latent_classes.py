@@ -16,6 +16,8 @@ logger = logging.getLogger(__name__)
 _SCHEMA = "class_number int, question string, code int, class_share double, probability double"
 
 _TRIAL_STEPS = 25
+# The lengths of leap that one pass compares. A leap of 1 lands where plain EM does.
+_LEAPS = 2.0 ** np.arange(8)
 
 # Keeps the logarithm of an answer that a class never gives finite.
 _FLOOR = 1e-200
@@ -41,7 +43,8 @@ def latent_classes(
 
     A row contributes the questions that it answers, so incomplete forms count too. All starts get a
     short trial in the same passes (Biernacki, Celeux and Govaert, 2003). The best then runs until a
-    step adds less than ``tolerance`` to the mean log-likelihood.
+    step adds less than ``tolerance`` to the mean log-likelihood. After every two steps it leaps
+    ahead along their curve (Varadhan and Roland, 2008), which saves passes where classes overlap.
     """
     answering = null_off_scale(df, codes).dropna(how="all", subset=list(codes))
     table = PatternTable.of_codes(answering, codes)
@@ -50,13 +53,13 @@ def latent_classes(
 
     for _ in range(_TRIAL_STEPS):
         fits, likelihoods = _improve(table, fits)
-    best = likelihoods.argmax()
-    fits, reached = _Fits(fits.shares[[best]], fits.chances[[best]]), likelihoods[best]
-    for _ in range(max_steps):
-        fits, (likelihood,) = _improve(table, fits)
-        if likelihood - reached < tolerance:
+    fits = _best(fits, likelihoods)
+    for _ in range(0, max_steps, 3):
+        once, (before,) = _improve(table, fits)
+        twice, (after,) = _improve(table, once)
+        fits = _best(*_improve(table, _leaps(fits, once, twice, table.slices)))
+        if after - before < tolerance:
             break
-        reached = likelihood
     else:
         logger.warning("The latent classes were still moving after %d steps", max_steps)
 
@@ -78,6 +81,22 @@ def _improve(table: PatternTable, fits: _Fits) -> tuple[_Fits, np.ndarray]:
     return _normalized(members, answers, table.slices), mean_likelihoods
 
 
+def _best(fits: _Fits, likelihoods: np.ndarray) -> _Fits:
+    best = [likelihoods.argmax()]
+    return _Fits(fits.shares[best], fits.chances[best])
+
+
+def _leaps(start: _Fits, once: _Fits, twice: _Fits, slices: Sequence[slice]) -> _Fits:
+    """Models further along the curve through three in a row. No chance falls over tenfold."""
+
+    def extended(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        step, bend = second - first, third - 2 * second + first
+        ahead = [first + 2 * leap * step + leap**2 * bend for leap in _LEAPS]
+        return np.maximum(np.concatenate(ahead), third / 10)
+
+    return _normalized(*map(extended, start, once, twice), slices)
+
+
 def _expected_counts(shares: np.ndarray, chances: np.ndarray) -> Statistic:
     """Per start and class: the members giving each answer, all members, and their likelihood."""
     log_shares, log_chances = np.log(shares)[..., None], np.log(chances)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.recoding import position_in
 from crosstally.runtime.workspace import materialize
 
-# If the scales allow no more patterns than this, they are fetched, and a pass costs no Spark job.
+# Up to this many patterns are fetched, and a pass over them then costs no Spark job.
 FETCHED_PATTERNS = 100_000
 _DRAWN_PATTERNS = 100_000
 
@@ -44,11 +44,11 @@ class PatternTable:
         self._to_block = _block_reader(list(sizes), one_hot)
         keys = [position.alias(name) for position, name in zip(positions, self._names)]
         self._counts = df.groupBy(*keys).agg(F.sum(weight or F.lit(1)).alias("n"))
-        self._fetched = None
-        if math.prod(size + 1 for size in sizes) <= FETCHED_PATTERNS:
-            self._fetched = self._ordered_block(self._counts)
-        else:
+        at_most = math.prod(size + 1 for size in sizes)
+        if at_most > FETCHED_PATTERNS:
             self._counts = materialize(self._counts, "patterns")
+            at_most = max(self._counts.count(), 1)
+        self._fetched = self._ordered_block(self._counts) if at_most <= FETCHED_PATTERNS else None
 
     @classmethod
     def of_codes(cls, df: DataFrame, codes: Mapping[str, Sequence[int]]) -> "PatternTable":

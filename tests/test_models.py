@@ -130,6 +130,23 @@ def test_latent_classes_converge_and_beat_two_classes(spark, any_data):
         assert reached > likelihood_before_and_after_a_step(simpler, responses)[0]
 
 
+def test_few_patterns_are_fetched_however_many_the_scales_allow(spark, small_data, monkeypatch):
+    coded = read_table(spark, small_data, "coded_responses")
+    monkeypatch.setattr(type(coded), "mapInArrow", None)
+    model = latent_classes(coded, CODES, classes=3).toPandas()
+    responses = load(small_data, "coded_responses")
+    reached, stepped = likelihood_before_and_after_a_step(model, responses)
+    assert stepped - reached < 1e-6
+
+
+def test_latent_classes_are_the_same_fetched_or_distributed(spark, small_data, monkeypatch):
+    coded, codes = read_table(spark, small_data, "coded_responses"), codes_of(*SYMPTOMS)
+    fetched = latent_classes(coded, codes, classes=2).toPandas()
+    monkeypatch.setattr(patterns, "FETCHED_PATTERNS", 0)
+    distributed = latent_classes(coded, codes, classes=2).toPandas()
+    pd.testing.assert_frame_equal(fetched, distributed, atol=1e-4)
+
+
 def rake_row_by_row(responses, people, sweeps):
     weights = pd.Series(1.0, responses.index)
     for column in [*responses.columns] * sweeps:
