@@ -25,8 +25,8 @@ def stratified_sample(
     """Draw exactly ``fraction`` of every stratum, rounded up, without replacement.
 
     Each row, and each copy of a repeated row, gets a pseudo-random ticket, and a stratum's lowest
-    tickets win. A histogram of the tickets shows up to which bucket they win, so that no stratum is
-    ever sorted as a whole. Null is a stratum like any other.
+    tickets win. A histogram of the tickets shows up to which bucket they win, so that only the rows of
+    that bucket are sorted. Null is a stratum like any other.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, got {fraction}")
@@ -50,14 +50,12 @@ def stratified_sample(
         .where("_left BETWEEN 1 AND _size")
         .select(*strata, F.col("_bucket").alias("_last_bucket"), "_left")
     )
-    bucket = Window.partitionBy(*strata, "_bucket").orderBy("_ticket")
-    return (
-        lookup_join(tickets, materialize(cutoffs, "cutoffs"), strata, "inner")
-        .where("_bucket <= _last_bucket")
-        .withColumn("_rank", F.row_number().over(bucket))
-        .where("_bucket < _last_bucket OR _rank <= _left")
-        .select(*df.columns)
+    judged = lookup_join(tickets, materialize(cutoffs, "cutoffs"), strata, "inner")
+    ranked = judged.where("_bucket = _last_bucket").withColumn(
+        "_rank", F.row_number().over(stratum.orderBy("_ticket"))
     )
+    outright = judged.where("_bucket < _last_bucket").select(*df.columns)
+    return outright.union(ranked.where("_rank <= _left").select(*df.columns))
 
 
 def bootstrap_gap_interval(

@@ -121,29 +121,37 @@ def code_shares(
     """One row per group, ``question`` and ``code`` on its scale, even one that nobody gave.
 
     ``n`` counts the code, ``base_n`` all valid codes of the question, and ``pct`` relates the two.
-    With ``weight``, that column says how many rows each row stands for. A group needs one counter
-    per code, so the whole questionnaire is tallied in one aggregation.
+    A ``weight`` column, which says how many rows each row stands for, adds ``weighted_pct``. A
+    group needs one counter per code, so the whole questionnaire is tallied in one aggregation.
     """
-    each = sql_name(weight) if weight else "1"
-    counters = [
-        sql_array(f"sum(IF({sql_name(question)} = {code:d}, {each}, 0))" for code in scale)
-        for question, scale in codes.items()
-    ]
+
+    def counters(each: str) -> str:
+        return sql_array(
+            sql_array(f"sum(IF({sql_name(question)} = {code:d}, {each}, 0))" for code in scale)
+            for question, scale in codes.items()
+        )
+
+    def tally(totals: str, level: int | str = "_level") -> Column:
+        return F.expr(f"coalesce(get({totals}[_question], {level}), 0)")
+
+    def base(totals: str) -> Column:
+        return sum(tally(totals, level) for level in range(max(map(len, codes.values()))))
+
+    sums = [F.expr(f"{counters('1')} AS _counts")]
+    shares = [percentage("n", "base_n").alias("pct")]
+    figures = {"n": tally("_counts"), "base_n": base("_counts")}
+    if weight:
+        sums.append(F.expr(f"{counters(sql_name(weight))} AS _weights"))
+        shares.append(percentage("_weight", "_base_weight").alias("weighted_pct"))
+        figures |= {"_weight": tally("_weights"), "_base_weight": base("_weights")}
     scales = sql_array(sql_array(map(sql_literal, scale)) for scale in codes.values())
-    base = (f"coalesce(get(_counts, {index}), 0)" for index in range(max(map(len, codes.values()))))
+    question = value_at(F.col("_question"), list(codes)).alias("question")
     return (
         drop_null_keys(df, keys)
         .groupBy(*keys)
-        .agg(F.expr(f"{sql_array(counters)} AS _counters"))
-        .select(*keys, F.posexplode("_counters").alias("_question", "_counts"))
-        .withColumn("base_n", F.expr(" + ".join(base)))
-        .selectExpr("*", "posexplode(_counts) AS (_level, _count)")
-        .select(
-            *keys,
-            value_at(F.col("_question"), list(codes)).alias("question"),
-            F.expr(f"{scales}[_question][_level] AS code"),
-            F.expr("coalesce(_count, 0) AS n"),
-            "base_n",
-        )
-        .withColumn("pct", percentage("n", "base_n"))
+        .agg(*sums)
+        .selectExpr("*", f"posexplode({scales}) AS (_question, _scale)")
+        .selectExpr("*", "posexplode(_scale) AS (_level, code)")
+        .withColumns(figures)
+        .select(*keys, question, "code", "n", "base_n", *shares)
     )

@@ -83,7 +83,5 @@ def weighted_answer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = deduplicate(read_table(spark, data_dir, "responses")).stored().unpack(others)
     raking = rake(distinct, read_table(spark, data_dir, "population_margins"), WEIGHTED_BY)
     coded = encode_binary(raking.weighted, ["gender"], one="Male", zero="Female")
-    coded, keys = encode_binary(coded, ["self_employed"]), ["question", "code"]
-    sample = code_shares(coded, CODES).select(*keys, "n", "pct")
-    population = code_shares(coded, CODES, weight="weight").selectExpr(*keys, "pct AS weighted_pct")
-    return sample.join(population, keys)
+    coded = encode_binary(coded, ["self_employed"])
+    return code_shares(coded, CODES, weight="weight").drop("base_n")
