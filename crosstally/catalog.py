@@ -50,6 +50,7 @@ QUERIES: dict[str, Query] = {
         profiling.collection_period,
         time_formats.detect_time_formats,
         profiling.preview_responses,
+        profiling.preview_coded_table,
         profiling.responses_by_day,
         profiling.missing_patterns,
         profiling.breakoff_funnel,

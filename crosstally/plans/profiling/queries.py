@@ -12,7 +12,7 @@ from crosstally.operators.ordering import preview
 from crosstally.plans.interchange.files import csv_form, read_export
 from crosstally.plans.preparation import stages
 from crosstally.plans.preparation.stages import distinct_responses, said_yes
-from crosstally.questionnaire import QUESTIONS, RAW_COLUMNS, SCALES
+from crosstally.questionnaire import CODED_COLUMNS, QUESTIONS, RAW_COLUMNS, SCALES
 from crosstally.runtime.workspace import materialize
 from crosstally.sources.tables import read_table
 
@@ -94,6 +94,12 @@ def preview_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return earliest_responses(read_table(spark, data_dir, "responses"))
 
 
+def preview_coded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five earliest rows of the encoded table, repeats included, to see what encoding made."""
+    coded = read_table(spark, data_dir, "coded_responses").select(*CODED_COLUMNS)
+    return preview(coded, [F.asc_nulls_last(name) for name in CODED_COLUMNS])
+
+
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column: its filled and different values, and the commonest with its count."""
     return profiling.describe_categorical(distinct_responses(spark, data_dir), RAW_COLUMNS)
