@@ -6,6 +6,7 @@ so tasks can report counts and groups instead of pairs.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -97,7 +98,21 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
 
 
 def _cell_members(distinct: DataFrame, family: LatticeHash) -> DataFrame:
-    """Each vector on the left of the cells that it probes, and on the right of its home cells."""
+    """Each vector on the right of its home cells, and on the left of those that it probes.
+
+    Most probes find no vector with a larger key at home. These are neither stored nor counted.
+    """
+    homes = materialize(_cells(distinct, replace(family, probes=1)), "home-cells")
+    occupied = homes.groupBy("bucket", "table").agg(F.max("key").alias("last"))
+    probes = _cells(distinct, family).drop("table")
+    answered = probes.join(materialize(occupied, "occupied-cells"), "bucket").where("key < last")
+    columns = ["bucket", "key", "key AS rank", "table"]
+    lefts = answered.selectExpr(*columns, "true AS left")
+    return lefts.union(homes.selectExpr(*columns, "false AS left"))
+
+
+def _cells(distinct: DataFrame, family: LatticeHash) -> DataFrame:
+    """A ``bucket`` for each vector, table and probe."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = (pa.Table.from_batches([batch]) for batch in batches)
@@ -114,10 +129,8 @@ def _cell_members(distinct: DataFrame, family: LatticeHash) -> DataFrame:
 
     spaced = distinct.selectExpr("key", "vector", "xxhash64(label, size(vector)) AS space")
     cells = spaced.mapInArrow(hashed, "key long, space long, table int, cells array<long>")
-    sides = cells.selectExpr("*", "posexplode(array_prepend(cells, cells[0])) AS (probe, cell)")
-    return sides.selectExpr(
-        "xxhash64(space, table, cell) AS bucket", "probe > 0 AS left", "key", "key AS rank", "table"
-    )
+    probes = cells.selectExpr("*", "explode(cells) AS cell")
+    return probes.selectExpr("xxhash64(space, table, cell) AS bucket", "key", "table")
 
 
 def _compare_tiles(
