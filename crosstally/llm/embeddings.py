@@ -26,6 +26,8 @@ TILE_SIDE_ROWS = 512
 _HASHED_ROWS = 1024
 _COMPARABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < DOUBLE('Infinity'))"""
+# Rows find their result by these 128 bits. The hash skips nulls, so the size has to be part of it.
+_DIGEST = "struct(xxhash64(size(vector), vector), xxhash64(vector, size(vector))) AS digest"
 
 
 def group_similar_vectors(
@@ -55,21 +57,24 @@ def group_similar_vectors(
         raise ValueError("Threshold and recall lie between 0 and 1, and probes from 1 to 240")
     table = KeyedTable(vectors, id=id_col, vector=vector_col, label=label_col)
     usable = table.rows.select("key", "label", "vector").where(_COMPARABLE)
-    copies = usable.groupBy("label", "vector").agg(F.min("key").alias("key"), F.count("*"))
-    distinct = materialize(copies.toDF("label", "vector", "key", "copies"), "distinct-vectors")
+    copies = usable.groupBy("label", "vector").agg(
+        F.min("key").alias("key"), F.count("*").alias("copies")
+    )
+    distinct = materialize(copies.selectExpr("*", _DIGEST), "distinct-vectors")
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     family = design_hash(threshold, recall, largest, probes, seed)
 
     tiles = deal_tiles(_cell_members(distinct, family), TILE_SIDE_ROWS)
-    filled = tiles.join(distinct.drop("label"), "key")
+    filled = tiles.join(distinct.drop("label", "digest"), "key")
     compare = partial(_compare_tiles, family, threshold)
     found = materialize(map_groups(filled, "tile", compare, "key long, root long, n long"), "links")
     components = connected_components(found.where("key != root").select("key", "root"))
     counted = distinct.join(found.groupBy("key").agg(F.sum("n").alias("n")), "key", "left")
-    linked = counted.selectExpr("label", "vector", "key AS root", "copies - 1 + nvl(n, 0) AS n")
+    linked = counted.selectExpr("label", "digest", "key AS root", "copies - 1 + nvl(n, 0) AS n")
     linked = materialize(with_roots(linked, components, "root"), "linked-vectors")
 
-    grouped = table.rows.join(linked, ["label", "vector"], "left").withColumns(
+    digested = table.rows.selectExpr("*", _DIGEST)
+    grouped = digested.join(linked, ["label", "digest"], "left").withColumns(
         {"root": F.coalesce("root", "key"), "kept": F.expr("coalesce(root, key) = key")}
     )
     return table.result(

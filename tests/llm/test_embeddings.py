@@ -52,6 +52,14 @@ def test_unusable_vectors_link_with_nothing_and_repeated_rows_with_each_other(sp
     assert verdicts[3:-1] == [(0, number, True) for number in range(3, 19)]
 
 
+def test_a_gap_makes_another_vector_but_the_sign_of_a_zero_does_not(spark):
+    vectors = [[1.0, 0.0], [1.0, -0.0], [1.0, None, 0.0], [-0.0, 1.0], [-0.0, 1.0]]
+    table = constant_table(spark, [(n, vector, 0) for n, vector in enumerate(vectors)], VECTORS)
+    found = in_id_order(group_similar_vectors(table), "vec_id")
+    assert [row["component_id"] for row in found] == [0, 0, 2, 3, 3]
+    assert [row["n_links"] for row in found] == [1, 1, 0, 1, 1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert group_similar_vectors(constant_table(spark, [], VECTORS)).count() == 0
 
