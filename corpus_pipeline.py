@@ -16,7 +16,7 @@ from crosstally.llm.packing import pack_documents, with_piece_texts
 from crosstally.llm.personal_data import find_personal_data
 from crosstally.llm.queries import MIX, TOXIC_SCORE
 from crosstally.llm.toxicity import fit_from_labels
-from crosstally.runtime.workspace import materialize
+from crosstally.runtime.workspace import materialize, short_lived
 from crosstally.sources.tables import read_table
 
 
@@ -80,8 +80,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each one's result as Parquet."""
+    """Apply all stages to the folder's ``documents``, storing each one's result as Parquet.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with short_lived(stage, spark, docs, sf_dir) as result:
+            docs = materialize(result, name)
     return docs
