@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -63,6 +64,14 @@ def test_an_empty_corpus_gives_no_sequences(spark, small_data, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_a_run_leaves_only_the_results_of_its_stages(spark, small_data):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
+    assert corpus_pipeline.run(spark, small_data).count() > 0
+    left = [folder.name.rpartition("-")[0] for folder in set(shared.iterdir()) - earlier]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
+
+
 def test_held_out_labels_are_predicted_but_never_read(spark, medium_data, tmp_path):
     labels = {row["doc_id"]: row["toxic"] for row in load(medium_data, "labels")}
     held_out = {key for key in labels if zlib.crc32(str(key).encode()) % 3 == 1}
