@@ -25,8 +25,8 @@ def stratified_sample(
     """Draw exactly ``fraction`` of every stratum, rounded up, without replacement.
 
     Each row, and each copy of a repeated row, gets a pseudo-random ticket, and a stratum's lowest
-    tickets win. A histogram of the tickets shows up to which bucket they win, so that only the rows of
-    that bucket are sorted. Null is a stratum like any other.
+    tickets win. A histogram of the tickets shows up to which bucket they win, so that only the rows
+    of that bucket are sorted. Null is a stratum like any other.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, got {fraction}")

@@ -62,7 +62,8 @@ def read_export_csv(
     ``headers`` maps each wanted column to its name in the header. Other columns are ignored, and an
     absent or repeated one raises ``ValueError``. Empty values, those in ``missing`` and those that
     a short record lacks become null. A bad quote, a record with more fields than the header, or a
-    file with another header stops the job with a message that names the file and the line or record.
+    file with another header stops the job with a message that names the file and the line or
+    record.
     """
     header = _header(spark, path)
     if absent := [name for name in headers.values() if name not in header]:
