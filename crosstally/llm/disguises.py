@@ -4,6 +4,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 # Cyrillic and Greek letters, dashes and dots, beside the ASCII characters that they resemble.
@@ -19,11 +20,13 @@ _MARKED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ "
 _DOMAIN_END = r"(?:com|org|net|edu|gov|info|biz|example|[a-z]{2})\b"
 # A bare "at" is ordinary prose unless a domain with a disguised dot follows it.
 _BARE_AT = rf" at (?=(?:[\w-]{{1,63}}(?:\.|{_DOT})){{0,8}}[\w-]{{1,63}}{_DOT}{_DOMAIN_END})"
+# Layouts that show where a number ends: an IP address, and a card number unbroken or in fours.
+_WHOLE_NUMBER = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}|[0-9]{12,19}|[3-6][0-9]{3}(?:[ -][0-9]{4}){3}"
 
 # Every text that some transducer would change matches this pattern, which is valid in RE2.
 MAY_BE_DISGUISED = (
     r"[^\x00-\x7F\x{C0}-\x{17E}]|[0-9][OoIl]+[0-9]"
-    rf"|(?i:{_DIGIT}|plus [0-9]|{_DOT}|{_MARKED_AT})"
+    rf"|(?i:{_DIGIT}|plus [0-9]|{_DOT}|{_MARKED_AT})|{_WHOLE_NUMBER}"
 )
 
 
@@ -68,6 +71,10 @@ _TRANSDUCERS = (
     Transducer(re.compile(f"(?ai){_MARKED_AT}|{_BARE_AT}"), lambda _: "@"),
     Transducer(re.compile(f"(?ai){_DOT}"), lambda _: "."),
 )
+_SET_NUMBERS_APART = Transducer(
+    re.compile(rf"(?<![0-9])(?<![0-9][.-])(?:{_WHOLE_NUMBER})(?![.-]?[0-9])"),
+    lambda match: f";{match[0]};",
+)
 
 
 def homoglyph_table() -> dict[int, str]:
@@ -80,22 +87,33 @@ def homoglyph_table() -> dict[int, str]:
     return table
 
 
-class PlainText:
-    """A text without its disguises, which can map its spans back to the original."""
+class Reading(NamedTuple):
+    """A rewritten text, which can map its spans back to the original."""
+
+    text: str
+    stages: tuple[list[_Edit], ...] = ()
 
-    def __init__(self, original: str, homoglyphs: dict[int, str]):
-        self.text, self._stages = original.translate(homoglyphs), []
-        for transducer in _TRANSDUCERS:
-            self.text, edits = transducer.apply(self.text)
-            self._stages.append(edits)
+    def through(self, transducer: Transducer) -> "Reading":
+        text, edits = transducer.apply(self.text)
+        return Reading(text, (*self.stages, edits))
 
     def source_span(self, start: int, end: int) -> tuple[int, int]:
         """The characters of the original that a non-empty span stands for."""
-        for edits in reversed(self._stages):
+        for edits in reversed(self.stages):
             start, end = _origin(edits, start)[0], _origin(edits, end - 1)[1]
         return start, end
 
 
+def plain_readings(original: str, homoglyphs: dict[int, str]) -> list[Reading]:
+    """A text without its disguises, and that with its numbers set apart, where they differ from it.
+
+    Both are needed, since what looks like a number of its own may also be part of an identifier.
+    """
+    plain = reduce(Reading.through, _TRANSDUCERS, Reading(original.translate(homoglyphs)))
+    steps = ((original, plain), (plain.text, plain.through(_SET_NUMBERS_APART)))
+    return [reading for before, reading in steps if reading.text != before]
+
+
 def _origin(edits: list[_Edit], place: int) -> tuple[int, int]:
     edit = edits[bisect_right(edits, place, key=lambda edit: edit.start) - 1]
     if place < edit.end:

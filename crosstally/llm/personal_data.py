@@ -1,12 +1,13 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Each text is searched as it stands, and again without its disguises: look-alike and invisible
-characters, spelled digits, and "at" and "dot" in words or brackets. What the second search finds is
-mapped back to the characters of the original.
+characters, spelled digits, "at" and "dot" in words or brackets, and neighbouring numbers that run
+into an identifier. What that reveals is mapped back to the characters of the original.
 """
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import starmap
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from crosstally.llm.common.frames import WorkTable
-from crosstally.llm.disguises import MAY_BE_DISGUISED, PlainText, homoglyph_table
+from crosstally.llm.disguises import MAY_BE_DISGUISED, Reading, homoglyph_table, plain_readings
 
 _FINDINGS = (
     "spans array<struct<kind: string, start: long, end: long, disguised: boolean>>, redacted string"
@@ -98,7 +99,8 @@ def find_personal_data(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         suspect = pc.or_(disguised, pc.match_substring_regex(texts, "[0-9@]"))
         for row in pc.indices_nonzero(suspect).to_pylist():
             text = texts[row].as_py()
-            spans = _spans(text, PlainText(text, homoglyphs) if disguised[row].as_py() else None)
+            readings = plain_readings(text, homoglyphs) if disguised[row].as_py() else []
+            spans = _spans(text, readings)
             found[row] = (list(map(tuple, spans)), _redact(text, spans) if spans else None)
         return pa.array(found, arrow_type)
 
@@ -108,16 +110,15 @@ def find_personal_data(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     return table.result(searched, spans="found.spans", redacted=redacted)
 
 
-def _spans(text: str, plain: PlainText | None) -> list[Span]:
+def _spans(text: str, readings: list[Reading]) -> list[Span]:
     spans = []
     for kind, detector in _DETECTORS.items():
         covered = bytearray(len(text))
-        for start, end in detector.spans(text):
-            spans.append(Span(kind, start, end, False))
-            covered[start:end] = b"\1" * (end - start)
-        if plain and plain.text != text:
-            hidden = (plain.source_span(*span) for span in detector.spans(plain.text))
-            spans += [Span(kind, *span, True) for span in hidden if 0 in covered[slice(*span)]]
+        for reading in (Reading(text), *readings):
+            for start, end in starmap(reading.source_span, detector.spans(reading.text)):
+                if 0 in covered[start:end]:
+                    spans.append(Span(kind, start, end, disguised=bool(reading.stages)))
+                    covered[start:end] = b"\1" * (end - start)
     return sorted(spans, key=lambda span: span.start)
 
 

@@ -60,6 +60,26 @@ def test_disguised_identifiers_map_back_to_their_characters(spark):
         assert row["redacted"] == f"𝄞 two\u200b, [{kind.upper()}]; seven"
 
 
+def test_a_neighbouring_number_hides_no_identifier(spark):
+    years = " ".join(map(str, range(1990, 2030)))
+    expected = {
+        "+1 (555) 010-0199 192.0.2.1 up": "[PHONE] [IP] up",
+        f"+1 (555) 010-0199 {CARD}": "[PHONE] [CARD]",
+        f"192.0.2.1 {CARD}": "[IP] [CARD]",
+        f"{CARD} {CARD} 12/30": "[CARD] [CARD] 12/30",
+        "4111111111111112 4111111111111111.": "4111111111111112 [CARD].",
+        "plus 1 555 010 0199 192[.]0[.]2[.]1": "[PHONE] [IP]",
+        "123456789012 [at] example.com, plus 49 301234567891": "[EMAIL], [PHONE]",
+        years: years,
+    }
+    found = in_id_order(find_personal_data(documents(spark, expected)))
+    assert [row["redacted"] for row in found] == list(expected.values())
+    assert [tuple(span.values()) for span in found[0]["spans"]] == [
+        ("phone", 0, 17, True),
+        ("ip", 18, 27, False),
+    ]
+
+
 def test_prose_is_left_alone_and_very_long_runs_are_searched_to_the_end(spark):
     clean = ["Look at example.com at one.", "Version 2.0, plus 3", "a dot at last", "9" * 500_000]
     texts = [*clean, "a" * 500_000 + " one ann@example.com", "1.2.3.4@example.com"]
