@@ -3,7 +3,8 @@
 The documents of a source are laid along a line, each over a stretch as long as its expected number
 of copies. The line is shifted by one random offset, and a document is taken once for every integer
 that falls on its stretch. Laying them out by size leaves a source's total within one document of
-its target, which independent draws would not.
+its target, which independent draws would not. So that this is a small document, the few that
+dominate a source get stretches of whole length, and the others make up the difference.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,6 +20,13 @@ from crosstally.runtime.workspace import constant_table, materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# A document dominates its source above this share of the words, so fewer than 50 of a source do.
+DOMINANT_SHARE = 0.02
+
+_ORDER = ("size", "lot", "key")
+# Decimals add up exactly, so the prefix sums do not depend on where ranges begin.
+_EXACT = "decimal(18, 12)"
+
 
 def plan_mix(
     docs: DataFrame,
@@ -38,7 +46,9 @@ def plan_mix(
     ``max_repeats`` times its words; the excess is shared by weight among the others.
 
     Adds ``size`` (words), ``source_size``, ``target`` (the source's words in the mix) and
-    ``copies``. The result depends on the rows and the seed, but not on their partitioning.
+    ``copies``, which is the source's rate rounded up or down. A source misses its target by no more
+    than :data:`DOMINANT_SHARE` of its words, unless its small documents are too few to balance the
+    dominant ones. The result depends on the rows and the seed, but not on their partitioning.
 
     A null source is a source, and a null or empty text has size 0; a source without words gets no
     copies. Long texts are counted whole. Repeated rows and null ids are documents like any other,
@@ -57,15 +67,13 @@ def plan_mix(
         "source", "source_size", _target(sources, total_share, max_repeats).alias("target")
     )
 
-    # Decimals add up exactly, so the prefix sums do not depend on where ranges begin.
-    expected = F.expr("CAST(coalesce(try_divide(target, source_size), 0) AS DECIMAL(18, 12))")
+    expected = F.expr("coalesce(try_divide(target, source_size), 0)").cast(_EXACT)
     rated = lookup_join(sized, targets, ["source"]).withColumns(
         {"expected": expected, "lot": F.xxhash64(F.lit(seed), "key")}
     )
     offset = F.expr(f"CAST(pmod(xxhash64({int(seed)}, source), 1000000) / 1e6 AS DECIMAL(6, 6))")
-    end = F.col("reached") + offset
-    copies = (F.floor(end) - F.floor(end - F.col("expected"))).cast("long")
-    plan = _prefix_sums(rated, ["size", "lot", "key"]).select(
+    copies = _crossings(F.col("reached") + offset)
+    plan = _prefix_sums(_balanced(rated, offset), _ORDER).select(
         "key", "size", "source_size", "target", copies.alias("copies")
     )
     outputs = {name: name for name in plan.columns[1:]}
@@ -100,6 +108,24 @@ def _target(sources: DataFrame, total_share: float, max_repeats: float) -> Colum
         level = raised
 
 
+def _crossings(end: Column) -> Column:
+    """The number of integers on a stretch of ``expected`` length."""
+    return (F.floor(end) - F.floor(end - F.col("expected"))).cast("long")
+
+
+def _balanced(rated: DataFrame, offset: Column) -> DataFrame:
+    """Round ``expected`` for dominant documents, and spread the words this moves over the rest."""
+    dominant = F.col("size") > F.col("source_size") * DOMINANT_SHARE
+    reached = F.sum("expected").over(Window.partitionBy("source").orderBy(*_ORDER))
+    whole = rated.where(dominant).withColumn("expected", _crossings(reached + offset).cast(_EXACT))
+    whole = materialize(whole, "dominant-documents")
+    needed = F.expr("try_divide(max(target) - sum(size * expected), max(source_size) - sum(size))")
+    rates = whole.groupBy("source").agg(needed.alias("needed"))
+    rest = lookup_join(rated.where(~dominant), rates, ["source"])
+    rate = F.expr("least(greatest(coalesce(needed, expected), floor(expected)), ceil(expected))")
+    return whole.unionByName(rest.withColumn("expected", rate.cast(_EXACT)).drop("needed"))
+
+
 def _prefix_sums(rated: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``reached``, the sum of ``expected`` within the source up to and including the row.
 

@@ -1,6 +1,6 @@
 """Targets by hand, and the guarantees of systematic sampling."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -36,6 +36,19 @@ def test_every_document_gets_its_rate_rounded_and_a_source_misses_by_one_at_most
         assert abs(sum(row["copies"] * row["size"] for row in own) - own[0]["target"]) < 50
 
 
+def test_small_documents_balance_those_that_dominate_their_source(spark):
+    sizes = [2000, 900, 400, *range(20, 120)]
+    texts = [("w " * size, str(source)) for source in range(30) for size in sizes]
+    docs = constant_table(spark, [(n, *text) for n, text in enumerate(texts)], DOCUMENTS)
+    plan = in_id_order(plan_mix(docs, [1], total_share=1.5))
+    taken = Counter()
+    for row in plan:
+        taken[row["source"]] += row["copies"] * row["size"]
+    assert all(abs(words - 1.5 * sum(sizes)) < 120 for words in taken.values())
+    assert {row["copies"] for row in plan} == {1, 2}
+    assert 38 <= sum(row["copies"] for row in plan if row["size"] == 2000) <= 52
+
+
 def test_odd_rows_are_documents_like_any_other(spark):
     plan = plan_mix(odd_documents(spark, "size", "weight"), [1], total_share=2)
     found = in_id_order(repeat_rows(plan))
