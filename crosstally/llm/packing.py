@@ -98,17 +98,16 @@ def with_piece_texts(
 ) -> DataFrame:
     """Add its text to each piece of the documents. A document's pieces concatenate to its text."""
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array) -> pa.Array:
-        parts = (text and _cut_text(text.encode(), bins.capacity) for text in texts.to_pylist())
-        return pa.array(parts, pa.list_(pa.string()))
+        parts = (text and _cut_text(text, bins.capacity) for text in texts.to_pylist())
+        return pa.array(parts, pa.list_(pa.binary()))
 
     rows = WorkTable(docs, id=id_col, text=text_col).rows
     texts = rows.selectExpr("xxhash64(id) AS owner", "xxhash64(text) AS digest", "text")
-    may_be_long = F.when(F.octet_length("text") > 2 * bins.capacity, F.col("text"))
-    texts = texts.dropDuplicates(["owner", "digest"]).select(
-        "owner", "digest", F.coalesce(cut(may_be_long), F.array("text")).alias("parts")
-    )
+    may_be_long = F.when(F.octet_length("text") > 2 * bins.capacity, F.col("text").cast("binary"))
+    parts = F.coalesce(cut(may_be_long).cast("array<string>"), F.array("text")).alias("parts")
+    texts = texts.dropDuplicates(["owner", "digest"]).select("owner", "digest", parts)
     table = WorkTable(placed, id=id_col, digest="digest", piece="piece")
     joined = table.rows.withColumn("owner", F.xxhash64("id")).join(texts, ["owner", "digest"])
     return table.result(joined, **{text_col: F.get("parts", F.col("piece"))})
@@ -154,6 +153,6 @@ def _pack_shard(shard: pa.Table, bins: Bins) -> pa.Table:
     return shard.append_column("bin_id", bin_ids).append_column("bin_offset", pa.array(offsets))
 
 
-def _cut_text(text: bytes, words: int) -> list[str]:
+def _cut_text(text: bytes, words: int) -> list[bytes]:
     cuts = [0, *word_edges(text)[words:-1:words], len(text)]
-    return [text[start:end].decode() for start, end in pairwise(cuts)]
+    return [text[start:end] for start, end in pairwise(cuts)]

@@ -86,8 +86,9 @@ def find_personal_data(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     ``[PHONE]``; overlapping spans take the first one's mark.
 
     A null or empty text has no spans and stays as it is. Long texts are searched whole, and
-    repeated rows alike. An empty table gives an empty result. Other columns pass through, nulls
-    included, unless they have an output's name.
+    repeated rows alike. Bytes that are not UTF-8 count as U+FFFD, and become it in a text with a
+    span. An empty table gives an empty result. Other columns pass through, nulls included, unless
+    they have an output's name.
     """
     homoglyphs, schema = homoglyph_table(), StructType.fromDDL(_FINDINGS)
     arrow_type = to_arrow_type(schema)
@@ -105,7 +106,7 @@ def find_personal_data(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         return pa.array(found, arrow_type)
 
     table = WorkTable(docs, text=text_col)
-    searched = table.rows.withColumn("found", findings("text"))
+    searched = table.rows.withColumn("found", findings(F.make_valid_utf8("text")))
     redacted = F.coalesce("found.redacted", "text")
     return table.result(searched, spans="found.spans", redacted=redacted)
 

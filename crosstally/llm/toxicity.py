@@ -70,8 +70,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, which depends on the whole text and on nothing else.
 
-        A null text scores as an empty one, and repeated rows alike. An empty table gives an empty
-        result. Other columns pass through, nulls included, unless they are named ``score``.
+        A null text scores as an empty one, bytes that are not UTF-8 as U+FFFD, and repeated rows
+        alike. An empty table gives an empty result. Other columns pass through, nulls included,
+        unless they are named ``score``.
         """
         cues, weights = self.cues, self.weights
 
@@ -82,8 +83,8 @@ class ToxicityModel:
 
         table = WorkTable(docs, text=text_col)
         # Marked so that a caller's filter on the score reuses it instead of computing it again.
-        scored = table.rows.withColumn("score", toxicity.asNondeterministic()("text"))
-        return table.result(scored, score="score")
+        score = toxicity.asNondeterministic()(F.make_valid_utf8("text"))
+        return table.result(table.rows.withColumn("score", score), score="score")
 
 
 def fit_toxicity(
@@ -102,8 +103,9 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior is a share from 0 to 1, got {prior}")
-    positives = materialize(WorkTable(confirmed, text=text_col).rows.select("text"), "confirmed")
-    corpus = WorkTable(unlabelled, text=text_col).rows.select("text")
+    text = F.make_valid_utf8("text").alias("text")
+    positives = materialize(WorkTable(confirmed, text=text_col).rows.select(text), "confirmed")
+    corpus = WorkTable(unlabelled, text=text_col).rows.select(text)
     cues = _select_cues(positives, corpus, prior, max_terms)
     if not len(cues):
         guess = min(max(prior, 1e-9), 0.5)

@@ -58,6 +58,20 @@ def test_odd_rows_and_clashing_columns_pass_all_stages(spark, tmp_path):
     assert Counter(row["text"] for row in packed) == Counter(row["text"] for row in mixed)
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    # The corrupted texts and the address are made up.
+    texts = [b"\xff ann@example.com", prose(0, 3000).encode() + b" \xc3"]
+    docs = constant_table(spark, enumerate(texts), "doc_id long, text binary")
+    docs = docs.selectExpr("doc_id", "STRING(text) AS text", "'web' AS source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    constant_table(spark, [(0, 1), (1, 0)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    pieces = sorted(set(rows(packed.selectExpr("doc_id", "piece", "BINARY(text)"))))
+    redacted, beginning, rest = (text for _, _, text in pieces)
+    assert redacted.decode() == "\ufffd [EMAIL]" and beginning + rest == texts[1]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, small_data, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, small_data, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
