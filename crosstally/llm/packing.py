@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crosstally.llm.common.frames import WorkTable
 from crosstally.llm.common.text import word_count, word_edges
+from crosstally.operators import lookups
 from crosstally.operators.ordering import number_rows
 from crosstally.runtime.workspace import materialize
 
@@ -96,7 +97,10 @@ def with_piece_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Add its text to each piece of the documents. A document's pieces concatenate to its text."""
+    """Add its text to each piece of the documents. A document's pieces concatenate to its text.
+
+    Texts are shuffled once, unless a row is repeated so often that its pieces need several tasks.
+    """
 
     @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array) -> pa.Array:
@@ -107,9 +111,15 @@ def with_piece_texts(
     texts = rows.selectExpr("xxhash64(id) AS owner", "xxhash64(text) AS digest", "text")
     may_be_long = F.when(F.octet_length("text") > 2 * bins.capacity, F.col("text").cast("binary"))
     parts = F.coalesce(cut(may_be_long).cast("array<string>"), F.array("text")).alias("parts")
-    texts = texts.dropDuplicates(["owner", "digest"]).select("owner", "digest", parts)
+    keys = ["owner", "digest"]
+    texts = texts.dropDuplicates(keys).select(*keys, parts)
+
     table = WorkTable(placed, id=id_col, digest="digest", piece="piece")
-    joined = table.rows.withColumn("owner", F.xxhash64("id")).join(texts, ["owner", "digest"])
+    pieces = materialize(table.rows.withColumn("owner", F.xxhash64("id")), "placed-pieces")
+    if pieces.groupBy(keys).count().where(F.col("count") > lookups.ROWS_PER_TASK).isEmpty():
+        joined = pieces.join(texts, keys)
+    else:
+        joined = lookups.lookup_join(pieces, materialize(texts, "piece-texts"), keys, "inner")
     return table.result(joined, **{text_col: F.get("parts", F.col("piece"))})
 
 

@@ -3,20 +3,21 @@
 from collections import defaultdict
 from itertools import accumulate
 
-from hypothesis import given, settings
+import hypothesis
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crosstally.llm import packing
 from crosstally.llm.packing import Bins, best_fit, pack_documents, with_piece_texts
-from tests.llm.corpus import documents, in_id_order, odd_documents, prose, words_of
+from crosstally.runtime.workspace import constant_table
+from tests.llm.corpus import DOCUMENTS, documents, in_id_order, odd_documents, prose, words_of
 from tests.support import records, rows
 
 PIECES = st.tuples(st.integers(0, 10), st.sampled_from(["a", "b", "c", None]), st.integers(0, 9))
 
 
-@settings(deadline=None)
-@given(st.lists(PIECES))
+@hypothesis.settings(deadline=None)
+@hypothesis.given(st.lists(PIECES))
 def test_each_piece_goes_to_the_tightest_bin_that_admits_it(pieces):
     contents, expected = {}, []
     for size, source, cluster in pieces:
@@ -63,5 +64,22 @@ def test_every_odd_row_is_packed_and_repeated_rows_part(spark):
     assert len({(row["bin_id"], row["text"]) for row in found}) == 7
 
 
+def test_the_pieces_of_a_very_common_row_get_their_text_in_several_tasks(
+    spark, settings, nothing_is_small
+):
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+    docs = constant_table(spark, [(None, "a b c", "web")] * 60 + [(1, "d", "web")], DOCUMENTS)
+    bins = Bins(capacity=2)
+    filled = with_piece_texts(pack_documents(docs, bins).repartition(8), docs, bins)
+    found = in_id_order(filled.selectExpr("*", "spark_partition_id() AS task"))
+    assert sorted(row["text"] for row in found) == ["a b "] * 60 + ["c"] * 60 + ["d"]
+    assert len({row["task"] for row in found if row["doc_id"] is None}) > 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert pack_documents(documents(spark, [])).count() == 0
