@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from crosstally.functions.sql_text import sql_name
 from crosstally.operators.cleaning import markers_to_null
+from crosstally.runtime.filesystem import is_file
 from crosstally.runtime.workspace import constant_table, materialize
 from crosstally.sources.csv_records import (
     assemble_records,
@@ -71,7 +72,7 @@ def read_export_csv(
     if repeated := [name for name in headers.values() if header.count(name) > 1]:
         raise ValueError(f"{path} repeats required columns: {', '.join(repeated)}")
 
-    if _has_small_even_files(spark, path):
+    if not is_file(spark, path) and _has_small_even_files(spark, path):
         records, unit = _records_by_file(spark, path), "record"
     else:
         records, unit = _records_by_line(spark, path), "line"
@@ -186,7 +187,15 @@ def _records_by_line(spark: SparkSession, path: str) -> DataFrame:
     lines = stored.join(F.broadcast(shift_table), ["file_id", "split"])
     lines = lines.selectExpr("file_id", "id + shift AS line_no", "line_text", "ending")
     records = assemble_records(lines) if spans_lines else lines.where("line_text != ''")
-    header_table = constant_table(spark, header_lines.items(), "file_id string, header_line long")
-    return records.join(F.broadcast(header_table), "file_id").selectExpr(
+    return _with_header_line(records, header_lines).selectExpr(
         "file_id AS file", "line_no AS number", "line_text", "line_no = header_line AS is_header"
     )
+
+
+def _with_header_line(records: DataFrame, header_lines: Mapping[str, int]) -> DataFrame:
+    """Add each file's ``header_line``. It is looked up only if a file begins with empty lines."""
+    if set(header_lines.values()) == {1}:
+        return records.withColumn("header_line", F.lit(1))
+    schema = "file_id string, header_line long"
+    by_file = constant_table(records.sparkSession, header_lines.items(), schema)
+    return records.join(F.broadcast(by_file), "file_id")
