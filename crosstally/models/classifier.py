@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from crosstally.functions.sql_text import Scalar, sql_list, sql_name
 from crosstally.models.rates import CategoryRates, fit_rates
 from crosstally.runtime.filesystem import read_text, write_text
+from crosstally.runtime.session import session_defaults
 from crosstally.runtime.workspace import constant_table, materialize
 
 # A fit stops when it has converged. This bound only ends one that never would, and is reported.
 _MAX_ITERATIONS = 10_000
+# Examples are far larger in memory than on disk, so tasks share them by number and not by bytes.
+EXAMPLES_PER_TASK = 500_000
 
 
 class Features(NamedTuple):
@@ -83,16 +86,21 @@ def fit_classifier(
     blank = [0.0] * len(features.terms())
     prior = constant_table(training.sparkSession, [(blank, 0.0), (blank, 1.0)], examples.schema)
     # An estimator evaluates its input several times, and would repeat the joins each time.
-    stored = materialize(examples.unionByName(prior), "examples")
+    stored = materialize(
+        examples.unionByName(prior), "examples", maxRecordsPerFile=EXAMPLES_PER_TASK // 2
+    )
+    spark, size = training.sparkSession, stored.count()
+    tasks = max(size // EXAMPLES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
     estimator = LogisticRegression(
         featuresCol="_features",
         probabilityCol="_chances",
         rawPredictionCol="",
-        regParam=ridge / stored.count(),
+        regParam=ridge / size,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
     )
-    regression = estimator.fit(stored.withColumn("_features", array_to_vector("_features")))
+    with session_defaults(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+        regression = estimator.fit(stored.withColumn("_features", array_to_vector("_features")))
     iterations = regression.summary.totalIterations
     fit = {"iterations": iterations, "converged": iterations < _MAX_ITERATIONS}
     return Classifier(features, rates, regression, fit)

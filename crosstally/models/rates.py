@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.sql_text import sql_literal, sql_name
 from crosstally.operators.duplicates import row_hash
-from crosstally.operators.lookups import lookup_join
+from crosstally.operators.lookups import long_tail_join
 from crosstally.runtime.workspace import materialize
 
 _FOLDS = 10
@@ -36,7 +36,7 @@ class CategoryRates:
         for name in self.columns:
             rates = self.table.where(F.col("column_name") == name).select("category", "rates")
             keyed = df.withColumn("_category", F.col(sql_name(name)).cast("string"))
-            joined = lookup_join(keyed, rates.toDF("_category", "_rates"), ["_category"])
+            joined = long_tail_join(keyed, rates.toDF("_category", "_rates"), ["_category"])
             rate = F.coalesce(F.get("_rates", F.col("_fold")), F.lit(self.overall))
             df = joined.withColumn(f"{name}_rate", rate).drop("_category", "_rates")
         return df.drop("_fold")

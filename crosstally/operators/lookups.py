@@ -17,6 +17,8 @@ ROWS_PER_TASK = 1_000_000
 
 # A key is hot only above this share of all rows, so there are never more than 100,000 hot keys.
 _HOT_KEY_SHARE = 1e-5
+# Likewise, there are never more than 10,000 common keys.
+_COMMON_KEY_SHARE = 1e-4
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -59,6 +61,27 @@ def lookup_join(
     return joined.selectExpr(*map(sql_name, columns))
 
 
+def long_tail_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup_join` for keys of which a few are common and very many are rare.
+
+    Where the rare keys make the lookup too large to broadcast, the common ones are looked up on
+    their own, so that their facts stay out of the shuffle. Both sides are read several times.
+    """
+    if fits_broadcast(lookup):
+        return lookup_join(facts, lookup, keys)
+    key_hash = F.xxhash64(*(F.col(sql_name(key)).cast(facts.schema[key].dataType) for key in keys))
+    load = facts.groupBy(key_hash.alias("_common")).count()
+    least = load.agg(F.sum("count") * _COMMON_KEY_SHARE).scalar()
+    common = load.where(F.col("count") > least).drop("count")
+    common = F.broadcast(materialize(common, "common-keys"))
+
+    def joined(side: str) -> DataFrame:
+        parts = (df.join(common, key_hash == F.col("_common"), side) for df in (facts, lookup))
+        return lookup_join(*parts, keys)
+
+    return joined("left_semi").union(joined("left_anti"))
+
+
 def _salt_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -70,14 +70,15 @@ def short_lived(build: Callable[..., DataFrame], *arguments: object) -> Iterator
         yield df
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, **options: str | int) -> DataFrame:
     """Compute a table once, store it as Parquet and return a scan of it.
 
     This cuts the lineage like a checkpoint, and later steps read only the columns they need.
+    ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

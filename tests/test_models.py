@@ -8,11 +8,14 @@ from itertools import combinations, product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from crosstally.models import patterns
+from crosstally.models import classifier, patterns
 from crosstally.models.latent_classes import latent_classes
 from crosstally.models.raking import rake
+from crosstally.models.rates import fit_rates
 from crosstally.models.segments import assign_segments, fit_centres
+from crosstally.operators import lookups
 from crosstally.plans.modelling import prediction, structure
 from crosstally.plans.modelling.sampling import WEIGHTED_BY, raking_weights, weighted_answer_shares
 from crosstally.questionnaire import CODES, QUESTIONS, RAW_COLUMNS, SCALES, SYMPTOMS, codes_of
@@ -309,3 +312,37 @@ def test_a_factor_with_many_equally_common_values_can_rank_first(spark, tmp_path
     data_dir = write_data_dir(tmp_path, coded_responses=forms)
     first, second, *_ = sorted(rows(prediction.treatment_factor_ranking(spark, data_dir)))
     assert first[1] == factor and first[3] > 0.2 > 20 * second[3]
+
+
+def test_more_examples_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    fit, loads = classifier.LogisticRegression.fit, []
+
+    def counting(estimator, examples):
+        loads.extend(n for _, n in examples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(classifier.LogisticRegression, "fit", counting)
+    monkeypatch.setattr(classifier, "EXAMPLES_PER_TASK", 100)
+    size = 300 * spark.sparkContext.defaultParallelism
+    training = spark.range(size).selectExpr("id", "id % 2 AS answer", "STRING(id % 7) AS job")
+    features = classifier.Features({"answer": [0, 1]}, ["job"])
+    model = classifier.fit_classifier(training, features, F.expr("id % 4 = 0"))
+    assert model.fit["converged"]
+    assert sum(loads) == size + 2 and max(loads) <= 150
+
+
+def test_rows_of_common_categories_stay_out_of_the_shuffle(spark, monkeypatch):
+    job = "IF(id < 30000, nullif(STRING(id % 3), '0'), 'rare ' || id) AS job"
+    training = spark.range(30_500).selectExpr("id", job)
+    rates = fit_rates(training, ["job"], F.expr("id % 4 = 0"))
+    expected = rows(rates.attach(training, training=True))
+    salt, shuffled = lookups._salt_hot_keys, []
+
+    def counting(facts, lookup, keys):
+        shuffled.append(facts.count())
+        return salt(facts, lookup, keys)
+
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(lookups, "_salt_hot_keys", counting)
+    assert_rows(rates.attach(training, training=True), expected)
+    assert shuffled == [500]
