@@ -64,6 +64,11 @@ class PackedRows:
         """
         return replace(self, groups=materialize(self.groups.withColumns(derived), "packed-rows"))
 
+    def split(self) -> tuple["PackedRows", "PackedRows"]:
+        """The rows whose packed columns hold only listed text and nulls, and all other rows."""
+        listed = F.isnull("_unlisted") if self.slots else F.lit(True)
+        return tuple(replace(self, groups=self.groups.where(side)) for side in (listed, ~listed))
+
     def unpack(self, scales: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
         """The original columns, followed by the aggregates and derived columns.
 

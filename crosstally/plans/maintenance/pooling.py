@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from crosstally.operators.cleaning import markers_to_null, null_off_scale
 from crosstally.operators.duplicates import count_repeats
-from crosstally.operators.encoding import replace_by_table
+from crosstally.operators.encoding import encode_ordinal, replace_by_table
 from crosstally.operators.ordering import preview
-from crosstally.operators.packing import group_equal_rows
+from crosstally.operators.packing import PackedRows, group_equal_rows
 from crosstally.operators.revisions import latest_per_key
 from crosstally.plans.preparation import stages
 from crosstally.questionnaire import (
@@ -24,8 +24,8 @@ from crosstally.questionnaire import (
     RAW_COLUMNS,
     SCALES,
 )
-from crosstally.runtime.session import run_together
-from crosstally.runtime.workspace import materialize, scratch_folder
+from crosstally.runtime.session import run_together, wide_expressions
+from crosstally.runtime.workspace import constant_table, materialize, scratch_folder
 from crosstally.sources.export_lines import parse_exports
 from crosstally.sources.outputs import replace_table, save_report
 from crosstally.sources.tables import read_table
@@ -39,7 +39,11 @@ def pool_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None
     ``output_dir`` receives ``pooled``, the ``quarantine`` of rejected export lines and
     ``report.json``, each in place of its earlier version. The report ends with five pooled rows.
     """
-    output_dir = output_dir or scratch_folder(spark, "pooled-waves")
+    with wide_expressions(spark):
+        return _pool(spark, data_dir, output_dir or scratch_folder(spark, "pooled-waves"))
+
+
+def _pool(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     table = partial(read_table, spark, data_dir)
     fixes = table("spelling_fixes").select("column_name", "old_text", "new_text")
     exported, rejected = parse_exports(table("export_lines"), CSV_HEADERS)
@@ -54,10 +58,11 @@ def pool_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None
     )
 
     earlier = replace_by_table(table("coded_responses"), fixes, ["country", "occupation"])
+    live = _repaired(deciding.where("NOT withdrawn"), fixes, "response_id")
     waves = {
         "earlier": null_off_scale(earlier, CODES),
-        "current": _repaired_and_encoded(current, fixes),
-        "live": _repaired_and_encoded(deciding.where("NOT withdrawn"), fixes, "response_id"),
+        "current": stages.encode(stages.impute(_repaired_packed(current, fixes))),
+        "live": stages.encode(stages.impute(live), keep=["response_id"]),
     }
     named = (rows.withColumn("wave", F.lit(wave)) for wave, rows in waves.items())
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
@@ -67,8 +72,8 @@ def pool_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None
     sources, repeats_left, first_rows = run_together(
         spark,
         [
-            lambda: _account(table, pooled, quarantine, current, deciding),
-            lambda: count_repeats(current.select(*RAW_COLUMNS)),
+            lambda: _account(table, pooled, quarantine, current.groups, deciding),
+            lambda: count_repeats(current.unpack().select(*RAW_COLUMNS)),
             lambda: preview(pooled, pooled.columns).toArrow().to_pylist(),
         ],
     )
@@ -82,19 +87,42 @@ def pool_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return pooled
 
 
-def _different_responses(stored: DataFrame, exported: DataFrame) -> DataFrame:
+def _different_responses(stored: DataFrame, exported: DataFrame) -> PackedRows:
     """The different rows of both, each with its ``copies`` in ``stored`` and in ``exported``."""
     both = stored.selectExpr(*RAW_COLUMNS, "true AS is_stored").union(
         exported.selectExpr(*RAW_COLUMNS, "false")
     )
     copies = "struct(count_if(is_stored) AS stored, count_if(NOT is_stored) AS exported) AS copies"
     grouped = group_equal_rows(both, RAW_COLUMNS, F.expr(copies), SCALES, MISSING_MARKERS)
-    return grouped.stored().unpack()
+    return grouped.stored()
 
 
-def _repaired_and_encoded(responses: DataFrame, fixes: DataFrame, *ids: str) -> DataFrame:
+def _repaired(responses: DataFrame, fixes: DataFrame, *ids: str) -> DataFrame:
+    """The responses with their text repaired, and the questions that are not imputed as codes."""
     repaired = replace_by_table(responses.select(*ids, *RAW_COLUMNS), fixes, RAW_COLUMNS)
-    return stages.encode(stages.impute(repaired), keep=ids)
+    return encode_ordinal(repaired, stages.UNIMPUTED_SCALES)
+
+
+def _repaired_packed(responses: PackedRows, fixes: DataFrame) -> DataFrame:
+    """Like :func:`_repaired`, but an answer on a scale is repaired once and not in every row."""
+    listed, others = responses.split()
+    scales = _repaired_scales(fixes)
+    text = [name for name in RAW_COLUMNS if name not in scales]
+    repaired = replace_by_table(listed.unpack(scales).select(*RAW_COLUMNS), fixes, text)
+    return repaired.unionByName(_repaired(others.unpack(), fixes))
+
+
+def _repaired_scales(fixes: DataFrame) -> dict[str, dict[str, int | None]]:
+    """For each question that is not imputed, the code that its answers have after repair."""
+    scales = stages.UNIMPUTED_SCALES
+    texts = sorted({(answer,) for scale in scales.values() for answer in scale})
+    answers = constant_table(fixes.sparkSession, texts, "answer string")
+    forms = answers.withColumns(dict.fromkeys(scales, F.col("answer")))
+    repaired = replace_by_table(forms, fixes, list(scales)).collect()
+    return {
+        question: {form.answer: scale.get(form[question]) for form in repaired}
+        for question, scale in scales.items()
+    }
 
 
 def _account(

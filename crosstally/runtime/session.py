@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -34,6 +34,15 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def wide_expressions(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for actions that rewrite every column of a wide table.
+
+    Spark fuses a stage into one method, which the JVM only interprets if it is above 8,000 bytes.
+    In this block, such a stage runs as several compiled methods instead.
+    """
+    return session_defaults(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"})
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's tail leaves no cores idle.
 

@@ -1,8 +1,10 @@
 import os
-from contextlib import ExitStack
+from contextlib import ExitStack, redirect_stdout
+from io import StringIO
+from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from crosstally.operators import encoding, lookups
 from crosstally.runtime.session import session_defaults
@@ -78,3 +80,18 @@ def settings(spark):
     """Change session settings for one test."""
     with ExitStack() as restore:
         yield lambda changes: restore.enter_context(session_defaults(spark, changes))
+
+
+@pytest.fixture
+def writes(spark, monkeypatch):
+    """The ``path``, ``plan`` and session ``settings`` of each Parquet write in one test."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def recording(writer, path, **options):
+        with redirect_stdout(StringIO()) as plan:
+            writer._df.explain("formatted")
+        seen.append(SimpleNamespace(path=path, plan=plan.getvalue(), settings=spark.conf.getAll))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen

@@ -171,3 +171,17 @@ def test_a_country_is_expected_to_follow_its_mix_of_respondents(run):
     women = [coded_form(treatment=1)] + [coded_form(country="Borovia")] * 3
     found = run("standardized_treatment_rates", coded_responses=men + women)
     assert_rows(found, [("Aland", 2, 2, 0.75, 2 / 0.75), ("Borovia", 4, 0, 1.25, 0.0)])
+
+
+def test_pooling_repairs_listed_answers_once_and_in_compiled_code(run, writes):
+    fixes = [("treatment", "No", "Yes"), ("treatment", "N", "No"), ("gender", "Female", "Woman")]
+    pooled = run(
+        "pool_waves",
+        responses=[form(), form(treatment="N"), form(gender="Male", mood_swings="odd")],
+        spelling_fixes=[dict(zip(["column_name", "old_text", "new_text"], fix)) for fix in fixes],
+    )
+    expected = [(None, 1, 1), (None, 0, 1), (1, 1, None)]
+    assert_rows(pooled.select("gender", "treatment", "mood_swings"), expected)
+    (write,) = [write for write in writes if write.path.endswith("/pooled")]
+    assert "isnull(_unlisted" in write.plan
+    assert write.settings["spark.sql.codegen.hugeMethodLimit"] == "8000"
