@@ -9,12 +9,15 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from crosstally.runtime.filesystem import is_file, list_names, write_text
+from crosstally.runtime.session import session_defaults
 from crosstally.runtime.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
 # The names that Spark's writer of one format leaves in a folder, finished or not.
 _WRITER_FILES = r"\.?(part-.*\.{extension}|_SUCCESS)(\.crc)?|_temporary|\.spark-staging-.*"
+# A task that may keep only one file open has to sort all of its rows by folder first.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def run_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -32,7 +35,8 @@ def run_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a result as Parquet to a path that does not exist yet, and return a scan of it."""
-    df.write.parquet(path, partitionBy=partition_by)
+    with session_defaults(df.sparkSession, _OPEN_FILES if partition_by else {}):
+        df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -164,3 +164,12 @@ def test_validation_splits_the_input_and_keeps_earlier_runs(spark, awkward_data,
     report = json.loads((tmp_path / "run-0002/validation.json").read_text())
     assert report == {"input": total, "accepted": accepted, "quarantined": faulty}
     assert accepted + faulty == total
+
+
+def test_validation_keeps_both_folders_open_instead_of_sorting(spark, tmp_path, writes):
+    responses = [form(country=None), form(country=None, gender="odd")] * 2
+    faulty = validate_responses(spark, write_data_dir(tmp_path, responses=responses))
+    assert_rows(faulty.select("faults"), [("gender",)] * 2)
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    assert [int(write.settings.get(open_files, 0)) > 2 for write in writes] == [True]
+    assert spark.conf.get(open_files, None) is None
