@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.sql_text import sql_name
 from crosstally.operators.lookups import keys_match
-from crosstally.operators.packing import Dictionaries, PackedRows, group_equal_rows
+from crosstally.operators.packing import Dictionaries, PackedRows, group_equal_rows, pack_rows
 
 
 def group_copies(
@@ -89,6 +89,16 @@ def content_digest(df: DataFrame) -> str:
     return f"{rows}-{int(total or 0) % 2**64:016x}"
 
 
-def rows_not_in(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+def rows_not_in(
+    rows: DataFrame,
+    known: DataFrame,
+    columns: Sequence[str],
+    dictionaries: Dictionaries | None = None,
+) -> DataFrame:
     """The rows that equal no row of ``known`` in ``columns``."""
-    return rows.join(known, keys_match(rows, known, columns), "left_anti")
+    if not dictionaries:
+        return rows.join(known, keys_match(rows, known, columns), "left_anti")
+    # Unless the packed rows are stored, Spark moves the join below the packing.
+    packed = pack_rows(rows, columns, dictionaries).stored()
+    absent = rows_not_in(packed.groups, pack_rows(known, columns, dictionaries).groups, packed.keys)
+    return replace(packed, groups=absent).unpack().select(*map(sql_name, rows.columns))

@@ -1,4 +1,4 @@
-"""A narrow, lossless spelling of rows for the one large shuffle of the cleaning chain.
+"""A narrow, lossless spelling of rows for large shuffles, such as that of the cleaning chain.
 
 The caller lists the usual values of each answer column, its *dictionary*. An answer then takes a
 few bits of one integer, and only unusual text is kept in full. Unlike a row hash, this can never
@@ -47,7 +47,7 @@ class _Slot:
 
 @dataclass(frozen=True)
 class PackedRows:
-    """The different rows of a table, still packed.
+    """The rows of a table, or its groups of equal rows, still packed.
 
     In ``groups``, the packed columns are one integer, ``_slots``, and an array of their unlisted
     text, ``_unlisted``, which is null for most rows.
@@ -57,6 +57,12 @@ class PackedRows:
     columns: Sequence[str]
     slots: Mapping[str, _Slot]
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns of ``groups`` that are all equal exactly if the original ones are."""
+        plain = [name for name in self.columns if name not in self.slots]
+        return [*plain, "_unlisted", "_slots"] if self.slots else plain
+
     def stored(self, **derived: Column) -> "PackedRows":
         """Compute the rows now and keep them on shared storage, for a job that reads them often.
 
@@ -87,16 +93,15 @@ class PackedRows:
         )
 
 
-def group_equal_rows(
+def pack_rows(
     df: DataFrame,
     columns: Sequence[str],
-    aggregate: Column,
     dictionaries: Dictionaries | None = None,
     missing: Collection[str] = (),
 ) -> PackedRows:
-    """Aggregate the rows that are equal in ``columns``, with text in ``missing`` counted as null.
+    """Every row with its ``columns`` packed, and text in ``missing`` as null. Other columns stay.
 
-    Columns without a dictionary, or for which no bits are left, are compared as they are.
+    Columns without a dictionary, or for which no bits are left, are kept as they are.
     """
     slots, used_bits = {}, 0
     for name in columns:
@@ -105,18 +110,34 @@ def group_equal_rows(
             if used_bits + slot.width <= _PACKED_BITS:
                 slots[name], used_bits = slot, used_bits + slot.width
 
-    plain = [name for name in columns if name not in slots]
-    rows, keys, aggregates = markers_to_null(df, missing, plain), map(sql_name, plain), [aggregate]
+    rows = markers_to_null(df, missing, [name for name in columns if name not in slots])
     if slots:
         bits = {sql_name(name): slot.write(sql_name(name), missing) for name, slot in slots.items()}
         unlisted = sql_array(f"IF({value} = 0, {name}, NULL)" for name, value in bits.items())
         rows = rows.selectExpr(
-            "*",
+            *(sql_name(name) for name in df.columns if name not in slots),
             f"IF(least(1L, {', '.join(bits.values())}) = 0, {unlisted}, NULL) AS _unlisted",
-            f"{' | '.join(bits.values())} AS _key",
+            f"{' | '.join(bits.values())} AS _slots",
         )
-        keys = [*keys, "_unlisted", "_key"]
-        # Returning the slots as an aggregate keeps later filters on answers above the shuffle.
-        # Pushed below it, each of them would repeat the whole packing expression.
-        aggregates.append(F.expr("max(_key) AS _slots"))
-    return PackedRows(rows.groupBy(*keys).agg(*aggregates).drop("_key"), columns, slots)
+    return PackedRows(rows, columns, slots)
+
+
+def group_equal_rows(
+    df: DataFrame,
+    columns: Sequence[str],
+    aggregate: Column,
+    dictionaries: Dictionaries | None = None,
+    missing: Collection[str] = (),
+) -> PackedRows:
+    """Aggregate the rows that are equal in ``columns``, with text in ``missing`` counted as null.
+
+    Columns without a dictionary, or for which no bits are left, are compared as they are.
+    ``aggregate`` may use the columns that are not packed.
+    """
+    packed = pack_rows(df, columns, dictionaries, missing)
+    keys = [sql_name("_key" if name == "_slots" else name) for name in packed.keys]
+    # Returning the slots as an aggregate keeps later filters on answers above the shuffle.
+    # Pushed below it, each of them would repeat the whole packing expression.
+    aggregates = [aggregate, F.expr("max(_key) AS _slots")] if packed.slots else [aggregate]
+    rows = packed.groups.withColumnRenamed("_slots", "_key")
+    return replace(packed, groups=rows.groupBy(*keys).agg(*aggregates).drop("_key"))

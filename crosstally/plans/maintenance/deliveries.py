@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally.operators.duplicates import first_copies, rows_not_in
 from crosstally.plans.preparation.stages import distinct_responses
 from crosstally.questionnaire import CSV_HEADERS, MISSING_MARKERS, RAW_COLUMNS, RAW_SCHEMA, SCALES
+from crosstally.runtime.session import wide_expressions
 from crosstally.runtime.workspace import materialize, scratch_folder
 from crosstally.sources.export_lines import parse_exports
 from crosstally.sources.stored_tables import StoredTable, key_ranges
@@ -18,7 +19,7 @@ _MONTH = """12 * try_cast(left(substring_index(submitted, '/', -1), 4) AS BIGINT
 def response_archive(spark: SparkSession, output_dir: str) -> StoredTable:
     """The different responses so far. Delivered ones name the file and line they first came in."""
     schema = f"file_id bigint, line_no bigint, {RAW_SCHEMA}"
-    return StoredTable(spark, f"{output_dir}/responses", schema, partition=_MONTH)
+    return StoredTable(spark, f"{output_dir}/responses", schema, _MONTH, dictionaries=SCALES)
 
 
 def rejected_lines(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -42,7 +43,9 @@ def add_delivery(lines: DataFrame, output_dir: str, label: str) -> DataFrame:
         quarantine.append(rows_not_in(rejected, known, known.columns), label)
         different = first_copies(rows, ["file_id", "line_no"], SCALES, MISSING_MARKERS)
         delivered = materialize(different, "delivery")
-        archive.append(rows_not_in(delivered, archive.read(near=delivered), RAW_COLUMNS), label)
+        with wide_expressions(lines.sparkSession):
+            new = rows_not_in(delivered, archive.read(near=delivered), RAW_COLUMNS, SCALES)
+            archive.append(new, label)
     return archive.read_batch(label)
 
 
@@ -53,6 +56,7 @@ def append_new_exports(
     output_dir = output_dir or scratch_folder(spark, "archive")
     archive = response_archive(spark, output_dir)
     if not archive.has("current-wave"):
-        archive.append(distinct_responses(spark, data_dir), "current-wave")
+        with wide_expressions(spark):
+            archive.append(distinct_responses(spark, data_dir), "current-wave")
     lines = read_table(spark, data_dir, "export_lines")
     return add_delivery(lines, output_dir, archive.next_label("delivery"))

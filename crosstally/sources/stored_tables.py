@@ -15,6 +15,7 @@ import uuid
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.sql_text import sql_name
 from crosstally.operators.lookups import keys_match
+from crosstally.operators.packing import Dictionaries, pack_rows
 from crosstally.operators.revisions import latest_per_key
 from crosstally.runtime.filesystem import exists, list_names, read_text, write_text
 from crosstally.runtime.workspace import constant_table
@@ -54,7 +56,8 @@ class StoredTable:
     """A table to which batches of rows are appended.
 
     ``partition`` is an integer SQL expression over its columns. When more than ``compact_after``
-    folders of a partition are of one tier, they are merged into one of the next.
+    folders of a partition are of one tier, they are merged into one of the next. ``dictionaries``
+    list the usual values of text columns, which then travel to their partition packed.
     """
 
     def __init__(
@@ -64,9 +67,11 @@ class StoredTable:
         schema: str,
         partition: str | None = None,
         compact_after: int = 7,
+        dictionaries: Dictionaries | None = None,
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self.partition, self.compact_after = partition, compact_after
+        self.dictionaries = dictionaries
         self._batches = self._count_batches()
         latest = self._manifest(self._batches - 1)["pieces"] if self._batches else []
         self._pieces = [_Piece(*piece) for piece in latest]
@@ -113,10 +118,7 @@ class StoredTable:
             return
         number = f"{self._batches:010d}"
         batch = f"{number}.{label}.{uuid.uuid4().hex}"
-        placed = rows.withColumn(_PARTITION, F.expr(self._partition_number()))
-        if self.partition:
-            placed = placed.hint("rebalance", _PARTITION)
-        placed.write.parquet(f"{self.path}/{batch}", partitionBy=_PARTITION)
+        self._placed(rows).write.parquet(f"{self.path}/{batch}", partitionBy=_PARTITION)
 
         gone = set(superseded)
         pieces = [piece for piece in self._pieces if piece not in gone] + self._written(batch, tier)
@@ -126,6 +128,15 @@ class StoredTable:
         write_text(self.spark, f"{self.path}/_complete/{number}", "")
         self._batches, self._pieces = self._batches + 1, pieces
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the number of their partition, and each partition gathered in few tasks."""
+        numbered = rows.withColumn(_PARTITION, F.expr(self._partition_number()))
+        if not self.partition:
+            return numbered
+        packed = pack_rows(numbered, rows.columns, self.dictionaries)
+        together = packed.groups.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION)
+        return replace(packed, groups=together).unpack()
+
     def _count_batches(self) -> int:
         """Search for the first missing marker, which takes a few lookups however many there are."""
 

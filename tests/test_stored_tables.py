@@ -1,6 +1,7 @@
 """Incremental jobs: batches in any order, repeated batches and stops half-way."""
 
 import json
+import re
 from datetime import datetime
 from itertools import permutations
 
@@ -173,3 +174,16 @@ def test_validation_keeps_both_folders_open_instead_of_sorting(spark, tmp_path,
     open_files = "spark.sql.maxConcurrentOutputFileWriters"
     assert [int(write.settings.get(open_files, 0)) > 2 for write in writes] == [True]
     assert spark.conf.get(open_files, None) is None
+
+
+def test_a_delivery_shuffles_answers_only_in_packed_form(spark, tmp_path, settings, writes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    known = [form(), form(gender="odd"), form(gender="")]
+    new = [form(gender="other"), form(treatment="odd"), form(gender="Male")]
+    texts = [",".join(row[name] for name in CSV_HEADERS) for row in [CSV_HEADERS, *known, *new]]
+    lines = [{"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
+    data_dir = write_data_dir(tmp_path, responses=known, export_lines=lines)
+    expected = [(1, n, *(row[name] for name in CSV_HEADERS)) for n, row in enumerate(new, 5)]
+    assert_rows(deliveries.append_new_exports(spark, data_dir), expected)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(write.plan for write in writes))
+    assert shuffled and not any("days_indoors" in columns for columns in shuffled)
