@@ -6,7 +6,10 @@ from crosstally.questionnaire import CODED_SCHEMA, CSV_HEADERS, MISSING_MARKERS
 from crosstally.runtime.filesystem import exists
 from crosstally.runtime.workspace import scratch_folder
 from crosstally.sources.csv_files import read_export_csv, read_typed_csv, write_csv
-from crosstally.sources.tables import read_on_all_cores
+from crosstally.sources.tables import read_on_all_cores, read_table
+
+# CSV is many times the size of Parquet, so a working copy of more rows than this is compressed.
+PLAIN_EXPORT_ROWS = 1_000_000
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -25,10 +28,15 @@ def csv_form(spark: SparkSession, data_dir: str, name: str) -> str:
     That is ``NAME.csv`` if the folder has it. A table held only as Parquet is exported first.
     """
     delivered = f"{data_dir}/{name}.csv"
-    return delivered if exists(spark, delivered) else export_table(spark, data_dir, name)
+    if exists(spark, delivered):
+        return delivered
+    is_large = read_table(spark, data_dir, name).count() > PLAIN_EXPORT_ROWS
+    return export_table(spark, data_dir, name, gzip=is_large)
 
 
-def export_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
+def export_table(
+    spark: SparkSession, data_dir: str, name: str, path: str | None = None, gzip: bool = False
+) -> str:
     """Save a table of a data folder as CSV, by default in a scratch folder, and return the path.
 
     Raw responses get the header names of an export.
@@ -37,5 +45,5 @@ def export_table(spark: SparkSession, data_dir: str, name: str, path: str | None
     if name == "responses":
         table = table.withColumnsRenamed(CSV_HEADERS)
     path = path or scratch_folder(spark, name)
-    write_csv(table, path)
+    write_csv(table, path, gzip=gzip)
     return path

@@ -38,14 +38,17 @@ _DIALECT = {
 _LINE_TEXT = "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text"
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv(
+    df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, gzip: bool = False
+) -> None:
     """Save a table as a folder of headed CSV files, replacing the earlier output.
 
     Null is an empty field, and a time keeps a fraction of a second only if it has one.
     """
     times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     text = df.withColumns({name: F.col(sql_name(name)).cast("string") for name in times})
-    writer = replacing_writer(text, path, "csv").option("maxRecordsPerFile", rows_per_file)
+    writer = replacing_writer(text, path, r"csv\.gz" if gzip else "csv")
+    writer = writer.options(maxRecordsPerFile=rows_per_file, compression="gzip" if gzip else "none")
     writer.options(**_DIALECT).csv(path, emptyValue="", lineSep="\n")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from crosstally import cli
 from crosstally.catalog import QUERIES, equivalent_sql
+from crosstally.plans.interchange import files
 from crosstally.plans.interchange.files import read_encoded
 from crosstally.plans.study import analyses, job
 from crosstally.questionnaire import CSV_HEADERS, RAW_COLUMNS
@@ -141,3 +142,20 @@ def test_listing_and_running_queries_from_the_command_line(spark, small_data, tm
 def test_the_readme_lists_every_query():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
+@pytest.mark.parametrize(
+    "name, source",
+    [
+        ("preprocess_responses", "responses"),
+        ("treatment_by_country", "coded_responses"),
+        ("gender_by_occupation", "coded_responses"),
+        ("infer_csv_schema", "coded_responses"),
+    ],
+)
+def test_a_large_working_copy_is_compressed(spark, awkward_data, monkeypatch, name, source):
+    monkeypatch.setattr(files, "PLAIN_EXPORT_ROWS", 10)
+    parts = spark.read.text(files.csv_form(spark, awkward_data, source)).inputFiles()
+    assert parts and all(part.endswith(".csv.gz") for part in parts)
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, awkward_data), duck(awkward_data), equivalent_sql(query))
