@@ -35,6 +35,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Stored lines shrink so much that only small files keep a task from getting too many of them.
+_LINE_STORAGE = {"compression": "zstd", "maxRecordsPerFile": 250_000}
 _LINE_TEXT = "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text"
 
 
@@ -171,7 +173,7 @@ def _records_by_line(spark: SparkSession, path: str) -> DataFrame:
         _LINE_TEXT,
         "IF(endswith(value, char(13)), char(13), '') || char(10) AS ending",
     )
-    stored = materialize(scanned, "lines")
+    stored = materialize(scanned, "lines", **_LINE_STORAGE)
     splits = stored.groupBy("file_id", "split").agg(
         F.min("id"),
         F.count("id"),

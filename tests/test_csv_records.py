@@ -94,6 +94,13 @@ def test_one_file_with_quoted_line_breaks_is_shared_between_tasks(spark, tmp_pat
     assert_rows(found, written)
 
 
+def test_the_stored_lines_of_an_export_are_compact_and_in_small_files(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("Time\n" + "1\n" * 250_000)
+    found = read_export_csv(spark, str(tmp_path / "export.csv"), {"time": "Time"})
+    assert [path.endswith(".zstd.parquet") for path in found.inputFiles()] == [True, True]
+    assert_rows(found.groupBy("time").count(), [("1", 250_000)])
+
+
 def test_a_whole_file_splits_into_the_records_that_its_characters_give(spark):
     draw = random.Random(1)
     files = [
